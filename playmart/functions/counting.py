@@ -1,4 +1,4 @@
-"""Aggregates over rows that already stand for a count."""
+"""Aggregates for counting in two steps: first per fine group, then over those groups."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,3 +8,18 @@ def total(amount: Column | str, where: Column | None = None) -> Column:
     """The sum of ``amount`` over the rows that meet ``where``; 0, not null, if there are none."""
     amount = F.col(amount) if isinstance(amount, str) else amount
     return F.coalesce(F.sum(amount if where is None else F.when(where, amount)), F.lit(0))
+
+
+def word_of(number: str) -> Column:
+    """The 64-bit word in which the integer column ``number`` has its bit.
+
+    For an exact distinct count, group by the word, combine ``bit_of`` with ``bit_or`` and add up
+    the ``bit_count``. Dense numbers then cost one shuffled row per word instead of one each, and
+    sparse ones, unlike in Spark's 4 KB bitmaps, no more than they would have anyway.
+    """
+    return F.shiftright(number, 6)
+
+
+def bit_of(number: str) -> Column:
+    """The bit that stands for the integer column ``number`` within its ``word_of``."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(number, 64).cast("int"))

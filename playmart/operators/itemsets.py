@@ -20,16 +20,15 @@ def frequent_itemsets(
 ) -> DataFrame:
     """Every set that at least ``min_support`` of the non-empty baskets contain.
 
-    ``baskets`` has an array of distinct ``items``. The result has the sorted ``items``, the number
-    of ``baskets`` that contain them and the ``support``.
+    The input has arrays of distinct ``items`` with the number of ``baskets`` that each stands for.
+    The result has the sorted ``items``, the ``baskets`` that contain them and the ``support``.
 
     Sets grow by one item per step, and only frequent ones grow on. A working row is a set, the
     later items of some baskets that contain it, and the number of those baskets. Once all remaining
     extensions come to at most ``listing_budget`` rows, they are listed in one last step.
     """
-    weighted = snapshot(
-        baskets.groupBy(F.sort_array("items").alias("later")).agg(F.count("*").alias("baskets"))
-    ).where(F.size("later") > 0)
+    in_order = baskets.select(F.sort_array("items").alias("later"), "baskets")
+    weighted = snapshot(_folded(in_order)).where(F.size("later") > 0)
     basket_count = weighted.agg(F.sum("baskets")).first()[0] or 0
     needed = math.ceil(Fraction(str(min_support)) * basket_count)
 

@@ -2,23 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.sizing import fits_broadcast
 from playmart.session import shuffle_partitions
+from playmart.sources.scratch import snapshot
 
 # A key is hot if it has more rows than this fraction of one task's fair share.
 _SLICES_PER_TASK = 4
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size is within ``spark.sql.autoBroadcastJoinThreshold``.
-
-    The size is that of the files or the cache behind the table. Spark does not credit filters or
-    aggregates with shrinking it, so a derived table is overestimated unless it is stored first.
-    """
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+# The share of rows that is inspected for hot keys. The join itself always takes all rows.
+_INSPECTED_SHARE = 0.01
 
 
 def lookup(
@@ -40,28 +34,30 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
 
-    hot = _hot_keys(rows if traffic is None else traffic, keys)
+    # Both sides must see the same hot keys, so they are stored and not sampled a second time.
+    hot = snapshot(_hot_keys(rows if traffic is None else traffic, keys))
+    if hot.isEmpty():
+        return rows.join(table, keys, how)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot), F.struct(*keys) == F.col("_hot_key"), "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
+
     ways = F.coalesce("_ways", F.lit(1))
     # The partition id separates equal rows, and a retried task gives each row the same salt again.
-    one_salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), ways)
-    every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
-    spread, copied = (
-        side.join(hot, F.struct(*keys) == F.col("_hot_key"), "left").select(
-            *side.columns, salt.alias("_salt")
-        )
-        for side, salt in ((rows, one_salt), (table, every_salt))
-    )
+    spread = salted(rows, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), ways))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), ways - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The keys with more than one slice of the rows, and over how many tasks to spread each.
 
-    There are fewer such keys than slices, whatever the size of the data, so they are broadcast.
+    There are fewer such keys than slices, whatever the size of the data, so they can be broadcast.
     """
     slices = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    slice_rows = counts.agg(F.sum("_rows") / slices).scalar()
-    ways = F.ceil(F.col("_rows") / slice_rows).cast("int")
+    counts = rows.select(keys).sample(_INSPECTED_SHARE, seed=0).groupBy(keys).count()
+    slice_rows = counts.agg(F.sum("count") / slices).scalar()
+    ways = F.ceil(F.col("count") / slice_rows).cast("int")
     sized = counts.select(F.struct(*keys).alias("_hot_key"), ways.alias("_ways"))
-    return F.broadcast(sized.where(F.col("_ways") > 1))
+    return sized.where(F.col("_ways") > 1)

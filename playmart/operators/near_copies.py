@@ -1,12 +1,13 @@
 """Finding texts that are one edit apart without comparing them in pairs."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.lookup import lookup
-from playmart.session import shuffle_partitions
+from playmart.operators.sizing import spread_if_small
 from playmart.sources.scratch import snapshot
 
+_BLOCKS = 6
 _UNCUT = 0
 
 
@@ -17,32 +18,50 @@ def one_edit_links(texts: DataFrame) -> DataFrame:
     texts differ by a replacement if the same cut leaves the same remainder, and by an insertion if
     one's remainder is the other. Texts that share a cut are all linked to each other, so each gets
     one edge to the lowest of them, and the edges grow with the texts and not with their pairs.
-
-    Remainders travel as hashes. Only those whose hash occurs twice are spelled out and compared, so
-    a collision can neither add nor hide a link.
     """
+    text, cut = F.col("text"), F.col("cut")
+    remainder = F.concat(F.left(text, cut - 1), F.substr(text, cut + 1))
     cuts = snapshot(
-        texts.repartition(shuffle_partitions(texts.sparkSession), "node")
-        .withColumn("cut", F.explode(F.sequence(F.lit(_UNCUT), F.length("text"))))
-        .select("node", "cut", F.xxhash64(_remainder()).alias("digest"))
-    )
-    spread = cuts.groupBy("digest").agg((F.min("node") < F.max("node")).alias("shared"))
-    shared = snapshot(spread.where("shared").select("digest"))
-    candidates = snapshot(
-        lookup(cuts, shared, "digest", "left_semi")
+        _promising_cuts(texts)
         .join(texts, "node")
-        .select("node", "cut", _remainder().alias("remainder"))
-    )
-
-    hubs = candidates.groupBy("remainder", "cut").agg(F.min("node").alias("b"))
-    partner_cuts = F.explode(F.array("cut", F.lit(_UNCUT))).alias("cut")
-    seekers = candidates.where(F.col("cut") != _UNCUT).select(
-        F.col("node").alias("a"), "remainder", partner_cuts
+        .withColumn("cut", F.explode("cuts"))
+        .select("node", "cut", remainder.alias("remainder"))
     )
+    hubs = cuts.groupBy("remainder", "cut").agg(F.min("node").alias("b"), F.count("*").alias("n"))
+    hubs = snapshot(hubs.where((F.col("n") > 1) | (cut == _UNCUT)).drop("n"))
+    partner_cuts = F.explode(F.array(cut, F.lit(_UNCUT))).alias("cut")
+    seekers = cuts.where(cut != _UNCUT).select(F.col("node").alias("a"), "remainder", partner_cuts)
     links = lookup(seekers, hubs, ["remainder", "cut"], "inner")
     return links.where(F.col("a") != F.col("b")).select("a", "b")
 
 
-def _remainder() -> Column:
-    text, cut = F.col("text"), F.col("cut")
-    return F.concat(F.left(text, cut - 1), F.substr(text, cut + 1))
+def _promising_cuts(texts: DataFrame) -> DataFrame:
+    """Per ``node`` that may have a link: the ``cuts`` worth trying, the uncut text among them.
+
+    A single edit lies within one block of the shorter text, and all around that block the two texts
+    are equal. So a block needs cutting only if another text has the same surroundings. These travel
+    as hashes, whose collisions cost some needless cuts but can neither add nor hide a link.
+    """
+    text, size, block = F.col("text"), F.col("size"), F.col("block")
+    start, end = ((size * edge / _BLOCKS).cast("int") for edge in (block, block + 1))
+    surroundings = F.xxhash64(size, block, F.left(text, start), F.right(text, size - end))
+    # Each text takes part as the shorter one of a pair, and as the longer one.
+    blocks = snapshot(
+        spread_if_small(texts, texts, "node")
+        .withColumn("size", F.explode(F.array(F.length(text), F.length(text) - 1)))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(_BLOCKS - 1))))
+        .select(
+            "node",
+            surroundings.alias("surroundings"),
+            (start + 1).alias("first_cut"),
+            (end + F.length(text) - size).alias("last_cut"),
+        )
+    )
+    counts = blocks.groupBy("surroundings").count()
+    shared = snapshot(counts.where(F.col("count") > 1).select("surroundings"))
+    in_blocks = F.flatten(F.collect_list(F.sequence("first_cut", "last_cut")))
+    return (
+        lookup(blocks, shared, "surroundings", "left_semi")
+        .groupBy("node")
+        .agg(F.array_union(in_blocks, F.array(F.lit(_UNCUT))).alias("cuts"))
+    )

@@ -15,7 +15,7 @@ def running_totals(rows: DataFrame, order: Order, totals: Mapping[str, Column])
     """Add running sums of integer columns over the whole table, without sorting it in one task.
 
     The rows are cut into ranges of ``order``, which must have no ties. Each range is summed up by
-    its own task, starting from the sum of the ranges before it; the driver sees one row per range.
+    its own task, starting from the sum of the ranges before it; one row per range is collected.
     Range bounds are sampled anew on every evaluation, so the ranges are stored before they are
     measured.
     """

@@ -6,26 +6,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.ranking import number_rows
+from playmart.operators.sizing import fits_broadcast
 from playmart.schemas import Dimension
 from playmart.sources.scratch import scratch_scope
-from playmart.warehouse import MAIN_LANE, Warehouse
+from playmart.warehouse import Warehouse
 
 
-def unknown_values(values: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
-    """The rows of ``values``, one per value, whose value ``members`` lack.
-
-    Null is a value like any other, so it enters a dimension once and not once per load. It never
-    enters a dimension that is keyed by the value itself.
-    """
-    if not dimension.surrogate:
-        values = values.where(F.col(dimension.value).isNotNull())
-    known = members.select(F.col(dimension.value).alias("_known")).distinct()
-    return values.join(known, F.col(dimension.value).eqNullSafe(F.col("_known")), "left_anti")
+def load_dimension(warehouse: Warehouse, dimension: Dimension, staged: DataFrame) -> None:
+    """Add the members that the staged batch needs. A second run adds nothing."""
+    with warehouse.star_lease():
+        add_members(warehouse, dimension, replace_delta(warehouse, dimension, staged))
 
 
-def highest_id(ids: DataFrame) -> Column:
-    """The largest value of a one-column table, or 0 if it is empty."""
-    return ids.agg(F.coalesce(F.max(ids.columns[0]), F.lit(0))).scalar()
+def replace_delta(warehouse: Warehouse, dimension: Dimension, staged: DataFrame) -> DataFrame:
+    """Make the staged batch's distinct values the dimension's delta table, and return that."""
+    delta = warehouse.deltas[dimension]
+    with warehouse.star_lease():
+        delta.replace(staged.select(dimension.value).distinct())
+        return delta.read()
 
 
 def add_members(
@@ -48,14 +46,6 @@ def add_members(
         table.append(new)
 
 
-def load_dimension(warehouse: Warehouse, dimension: Dimension, lane: str = MAIN_LANE) -> None:
-    """Replace the delta table with the staged batch's distinct values and add the unknown ones."""
-    delta = warehouse.deltas[dimension]
-    with warehouse.lane_lease(lane), warehouse.star_lease():
-        delta.replace(warehouse.staged(lane).select(dimension.value).distinct())
-        add_members(warehouse, dimension, delta.read())
-
-
 def remove_members(warehouse: Warehouse, dimension: Dimension, ids: DataFrame) -> None:
     """Delete the members with the given ids, after noting that their ids stay used."""
     table = warehouse.dimensions[dimension]
@@ -63,3 +53,26 @@ def remove_members(warehouse: Warehouse, dimension: Dimension, ids: DataFrame) -
         mark = ids.agg(F.max(dimension.surrogate).alias("highest_id"))
         warehouse.retired_keys.append(mark.withColumn("dimension", F.lit(dimension.name)))
         table.replace(table.read().join(ids, dimension.surrogate, "left_anti"))
+
+
+def unknown_values(values: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
+    """The rows of ``values``, one per value, whose value ``members`` lack.
+
+    Null is a value like any other, so it enters a dimension once and not once per load. It never
+    enters a dimension that is keyed by the value itself.
+    """
+    value = F.col(dimension.value)
+    if not dimension.surrogate:
+        values = values.where(value.isNotNull())
+    known, is_known = members.select(value.alias("known")), value.eqNullSafe(F.col("known"))
+    if fits_broadcast(known):
+        return values.join(F.broadcast(known), is_known, "left_anti")
+    if fits_broadcast(values):
+        # For a small batch, a large dimension is only scanned and not shuffled.
+        known = known.join(F.broadcast(values), is_known, "left_semi")
+    return values.join(known.distinct(), is_known, "left_anti")
+
+
+def highest_id(ids: DataFrame) -> Column:
+    """The largest value of a one-column table, or 0 if it is empty."""
+    return ids.agg(F.coalesce(F.max(ids.columns[0]), F.lit(0))).scalar()

@@ -3,19 +3,21 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.times import month_of
 from playmart.operators.lookup import lookup
-from playmart.plans.facts import Members, with_names
-from playmart.schemas import DIM_VIDEO, TEXT, TIME, columns
-from playmart.sources.table import Table
-from playmart.warehouse import BY_MONTH, Warehouse, with_month
+from playmart.plans.facts import with_names
+from playmart.schemas import DIM_VIDEO, TEXT, TIME, Dimension, Members, columns
+from playmart.sources.table import BY_MONTH, Table
+from playmart.warehouse import Warehouse
 
 FLAT_PLAYS = columns(date_time=TIME, platform=TEXT, site_name=TEXT, video=TEXT)
 
 
 def export_flat(facts: DataFrame, members: Members, path: str) -> Table:
-    """Store one row per play with readable names, a folder per month, in place of an older export."""
+    """Store a row per play with readable names, a folder per month, replacing an older export."""
+    # Facts are stored by month already, so the wide rows are written where they are, unshuffled.
     export = Table(facts.sparkSession, path, FLAT_PLAYS, BY_MONTH)
-    export.replace(with_month(with_names(facts, members)))
+    export.replace(with_names(facts, members).withColumn("month_start", month_of("date_time")))
     return export
 
 
@@ -34,12 +36,8 @@ def extract_sample(facts: DataFrame, members: Members, target: Warehouse, share:
     plays = lookup(facts, videos.select("video_id"), "video_id", "left_semi")
     target.import_tables(dim_video=videos, fact_plays=plays)
 
-    extracted = target.facts.read()
-    referred_to = {
-        dimension.table: rows.join(
-            extracted.select(dimension.key).distinct(), dimension.key, "left_semi"
-        )
-        for dimension, rows in members.items()
-        if dimension != DIM_VIDEO
-    }
-    target.import_tables(**referred_to)
+    def referred_to(dimension: Dimension) -> DataFrame:
+        keys = target.facts.read().select(dimension.key).distinct()
+        return members[dimension].join(keys, dimension.key, "left_semi")
+
+    target.import_tables(**{dim.table: referred_to(dim) for dim in members if dim != DIM_VIDEO})

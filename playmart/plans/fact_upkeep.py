@@ -8,48 +8,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playmart.functions.times import dated, day_of, month_of
+from playmart.functions.counting import total
+from playmart.functions.times import dated, day_of
+from playmart.operators.combine import side_by_side, union_all
 from playmart.plans.dimensions import add_members
 from playmart.plans.facts import fact_rows
 from playmart.schemas import DIMENSIONS, FACT_PLAYS, LONG, Dimension, columns
 from playmart.session import in_parallel
 from playmart.sources.scratch import scratch_scope
-from playmart.sources.table import Table
-from playmart.warehouse import BY_MONTH, MAIN_LANE, Warehouse, in_batch, with_month
+from playmart.sources.table import BY_MONTH, Table
+from playmart.warehouse import Warehouse, in_batch
 
 COMPACT_PLAYS = StructType([*FACT_PLAYS, *columns(plays=LONG)])
 
+_MONTHLY_GRAIN = ["month_start", "platform_id", "site_id", "video_id"]
 
-def restate_days(warehouse: Warehouse, batch_id: str, lane: str = MAIN_LANE) -> None:
+
+def restate_days(warehouse: Warehouse, staged: DataFrame, batch_id: str) -> None:
     """Replace the facts of every day that the staged batch covers with that batch.
 
     Each dated play gives exactly one fact row, with the lowest id where members repeat. Only the
     folders that hold such a day are rewritten, in one write, and a rerun leaves the same table.
     """
-    facts = warehouse.facts
-    with warehouse.lane_lease(lane), warehouse.star_lease(), scratch_scope(warehouse.spark):
-        plays = dated(warehouse.staged(lane))
-        days = [day for (day,) in plays.select(day_of("date_time")).distinct().collect()]
-        if not days:
-            return
-        months = [{"month_start": first} for first in {day.replace(day=1) for day in days}]
-        if any(map(warehouse.archive.has_partition, months)):
+    facts, plays = warehouse.facts, dated(staged)
+    days = [day for (day,) in plays.select(day_of("date_time")).distinct().collect()]
+    if not days:
+        return
+    months = [{"month_start": first} for first in {day.replace(day=1) for day in days}]
+    with warehouse.star_lease(), scratch_scope(warehouse.spark):
+        if warehouse.archive.has_rows(months):
             raise ValueError("The batch covers archived months, whose totals are not kept by day")
-
-        def sole_members(dimension: Dimension) -> DataFrame:
-            add_members(warehouse, dimension, plays.select(dimension.value).distinct())
-            members = warehouse.dimensions[dimension].read()
-            if not dimension.surrogate:
-                return members.distinct()
-            return members.groupBy(dimension.value).agg(F.min(dimension.key).alias(dimension.key))
-
-        members = in_parallel(warehouse.spark, [partial(sole_members, dim) for dim in DIMENSIONS])
-        restated = in_batch(with_month(fact_rows(plays, dict(zip(DIMENSIONS, members)))), batch_id)
+        steps = [partial(_one_member_per_value, warehouse, dim, plays) for dim in DIMENSIONS]
+        members = dict(zip(DIMENSIONS, in_parallel(warehouse.spark, steps)))
+        restated = in_batch(fact_rows(plays, members), batch_id)
 
         outdated = _on_days(days)
         own_folders = [{**month, "batch_id": batch_id} for month in months]
         touched = facts.partitions_of(facts.scan(months).where(outdated)) + own_folders
-        facts.replace(facts.scan(touched).where(~outdated).unionByName(restated), touched)
+        facts.replace(union_all([facts.scan(touched).where(~outdated), restated]), touched)
 
 
 def archive_old_plays(warehouse: Warehouse, keep_months: int = 6) -> None:
@@ -61,25 +57,29 @@ def archive_old_plays(warehouse: Warehouse, keep_months: int = 6) -> None:
     """
     facts, archive = warehouse.facts, warehouse.archive
     with warehouse.star_lease():
-        folders = facts.partitions_of(facts.scan().where(F.col("month_start").isNotNull()))
-        if not folders:
-            return
-        cutoff = max(_month_number(folder["month_start"]) for folder in folders) - keep_months
-        old = [folder for folder in folders if _month_number(folder["month_start"]) < cutoff]
-        if pending := [folder for folder in old if not archive.has_partition(folder)]:
-            grain = ["month_start", "batch_id", "platform_id", "site_id", "video_id"]
-            totals = facts.scan(pending).groupBy(grain).agg(F.count("*").alias("plays"))
-            archive.replace(totals, pending)
-        for month in {folder["month_start"] for folder in old}:
-            facts.truncate({"month_start": month})
+        in_facts = facts.scan().where(F.col("month_start").isNotNull())
+        folders = side_by_side(
+            archive.partitioning.names, plays=in_facts, totals=archive.scan()
+        ).collect()
+        months = {folder.month_start for folder in folders if folder.plays}
+        old_months = {month for month in months if _months_apart(month, max(months)) > keep_months}
+        pending = [
+            {"month_start": folder.month_start, "batch_id": folder.batch_id}
+            for folder in folders
+            if folder.month_start in old_months and not folder.totals
+        ]
+        if pending:
+            totals = facts.scan(pending).groupBy("batch_id", *_MONTHLY_GRAIN)
+            archive.replace(totals.agg(F.count("*").alias("plays")), pending)
+        steps = [partial(facts.truncate, {"month_start": month}) for month in old_months]
+        in_parallel(warehouse.spark, steps)
 
 
 def compact_facts(facts: DataFrame, path: str) -> Table:
     """Store the facts by month at ``path``, with equal rows folded into a count of ``plays``."""
-    spark = facts.sparkSession
-    compact = Table(spark, path, COMPACT_PLAYS, BY_MONTH, sort_by=FACT_PLAYS.names)
-    compact.replace(with_month(facts.groupBy(FACT_PLAYS.names).agg(F.count("*").alias("plays"))))
-    stored, expected = compact.read().agg(F.sum("plays")).first()[0] or 0, facts.count()
+    compact = Table(facts.sparkSession, path, COMPACT_PLAYS, BY_MONTH, time_column="date_time")
+    compact.replace(facts.groupBy(FACT_PLAYS.names).agg(F.count("*").alias("plays")))
+    stored, expected = compact.read().agg(total("plays")).first()[0], facts.count()
     if stored != expected:
         raise RuntimeError(f"{path} holds {stored} plays, but the facts have {expected} rows")
     return compact
@@ -87,19 +87,26 @@ def compact_facts(facts: DataFrame, path: str) -> Table:
 
 def monthly_plays(warehouse: Warehouse) -> DataFrame:
     """All plays per month and ids, with the ``tier`` that holds them: 'archive' or 'detail'."""
-    ids = ["platform_id", "site_id", "video_id"]
-    archived = warehouse.archive.scan().select(
-        "month_start", *ids, F.lit("archive").alias("tier"), "plays"
-    )
-    detail = warehouse.facts.read().select(month_of("date_time"), *ids, F.lit("detail"), F.lit(1))
-    both = archived.union(detail)
-    return both.groupBy("month_start", *ids, "tier").agg(F.sum("plays").alias("plays"))
+    archived = warehouse.archive.scan().withColumn("tier", F.lit("archive"))
+    detail = warehouse.facts.scan().withColumns({"tier": F.lit("detail"), "plays": F.lit(1)})
+    both = union_all([archived, detail])
+    return both.groupBy(*_MONTHLY_GRAIN, "tier").agg(F.sum("plays").alias("plays"))
+
+
+def _one_member_per_value(
+    warehouse: Warehouse, dimension: Dimension, plays: DataFrame
+) -> DataFrame:
+    """Add the members that ``plays`` need, and return the one with the lowest id for each value."""
+    add_members(warehouse, dimension, plays.select(dimension.value).distinct())
+    members = warehouse.dimensions[dimension].read()
+    if not dimension.surrogate:
+        return members.distinct()
+    return members.groupBy(dimension.value).agg(F.min(dimension.key).alias(dimension.key))
 
 
 def _on_days(days: Iterable[date]) -> Column:
-    listed = ", ".join(f"DATE '{day}'" for day in days)
-    return F.expr(f"to_date(date_time) IN ({listed})")
+    return day_of("date_time").isin([F.lit(day.isoformat()).cast("date") for day in days])
 
 
-def _month_number(day: date) -> int:
-    return day.year * 12 + day.month
+def _months_apart(earlier: date, later: date) -> int:
+    return (later.year - earlier.year) * 12 + later.month - earlier.month

@@ -1,19 +1,52 @@
 """From staged plays to fact rows, and from fact rows back to readable names."""
 
-from collections.abc import Mapping
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.lookup import fits_broadcast, lookup
+from playmart.functions.times import dated, month_of
+from playmart.operators.combine import side_by_side, union_all
+from playmart.operators.lookup import lookup
 from playmart.operators.repeat import repeat_rows
-from playmart.schemas import FACT_PLAYS, Dimension
-from playmart.session import in_parallel
+from playmart.operators.sizing import fits_broadcast
+from playmart.schemas import DIM_DATE, FACT_PLAYS, NAMED_DIMENSIONS, Dimension, Members
 from playmart.sources.scratch import scratch_scope, snapshot
-from playmart.warehouse import MAIN_LANE, Warehouse, in_batch, with_month
+from playmart.warehouse import Warehouse, in_batch
+
+
+def append_facts(warehouse: Warehouse, staged: DataFrame, batch_id: str) -> None:
+    """Add a staged batch to the fact table.
+
+    The rows go into folders of the batch's own, so another attempt under the same id replaces them
+    instead of doubling them. A batch that is recorded as finished is left as it is.
+    """
+    with warehouse.star_lease(), scratch_scope(warehouse.spark):
+        if not warehouse.is_finished(batch_id):
+            rows = in_batch(fact_rows(staged, warehouse.members()), batch_id)
+            warehouse.facts.replace(rows, [{"batch_id": batch_id}])
+
+
+def append_missing_facts(warehouse: Warehouse, staged: DataFrame, batch_id: str) -> DataFrame:
+    """Complete an append that stopped without leaving a record of what it had written.
 
-Members = Mapping[Dimension, DataFrame]
+    Facts have no key, so rows are compared by count. Returns, for each distinct fact row that the
+    staged batch calls for, how many copies were ``wanted``, ``present`` and now ``appended``.
+    Only the months that the batch covers are read.
+    """
+    with warehouse.star_lease():
+        called_for = fact_rows(staged, warehouse.members())
+        wanted = snapshot(called_for.groupBy(FACT_PLAYS.names).agg(F.count("*").alias("wanted")))
+        months = wanted.select(month_of("date_time").alias("month_start")).distinct().collect()
+        present = warehouse.facts.read([month.asDict() for month in months])
+        tally = snapshot(
+            union_all([wanted, present.withColumn("present", F.lit(1))])
+            .groupBy(FACT_PLAYS.names)
+            .agg(F.sum("wanted").alias("wanted"), F.count("present").alias("present"))
+            .where(F.col("wanted").isNotNull())
+            .withColumn("appended", F.greatest(F.col("wanted") - F.col("present"), F.lit(0)))
+        )
+        missing = repeat_rows(tally.drop("wanted", "present"), "appended")
+        warehouse.facts.append(in_batch(missing, batch_id))
+    return tally
 
 
 def fact_rows(staged: DataFrame, members: Members) -> DataFrame:
@@ -22,27 +55,13 @@ def fact_rows(staged: DataFrame, members: Members) -> DataFrame:
     A value that no member holds, or null, gives a null key and keeps its row. A value that several
     members hold gives a row for each of them.
     """
-    steps = [partial(_keys_by_value, staged, *entry) for entry in members.items()]
-    rows = staged.select([dimension.value for dimension in members])
-    for dimension, keys in zip(members, in_parallel(staged.sparkSession, steps)):
-        rows = lookup(rows, keys, dimension.value, traffic=staged)
-        rows = rows.drop(dimension.value).withColumnRenamed("_key", dimension.key)
+    rows = _look_up_times(staged.select([dim.value for dim in members]), members[DIM_DATE])
+    for dimension in NAMED_DIMENSIONS:
+        in_use = _members_in_use(staged, members[dimension], dimension)
+        rows = lookup(rows, in_use, dimension.value, traffic=staged).drop(dimension.value)
     return rows.select(FACT_PLAYS.names)
 
 
-def _keys_by_value(staged: DataFrame, dimension: Dimension, members: DataFrame) -> DataFrame:
-    """A dimension's keys by value; if they are many, only those of the values in the batch.
-
-    Dates and videos accumulate for years while a batch uses few of them. That part usually fits a
-    broadcast again, which saves shuffling the whole batch once per dimension.
-    """
-    keys = members.select(dimension.value, F.col(dimension.key).alias("_key"))
-    if fits_broadcast(keys):
-        return keys
-    in_use = staged.select(dimension.value).distinct()
-    return snapshot(keys.join(in_use, dimension.value, "left_semi"))
-
-
 def with_names(facts: DataFrame, members: Members) -> DataFrame:
     """Add each dimension's value to rows that hold its id; it is null for a null or unknown id."""
     rows = facts
@@ -52,39 +71,39 @@ def with_names(facts: DataFrame, members: Members) -> DataFrame:
     return rows
 
 
-def append_facts(warehouse: Warehouse, batch_id: str, lane: str = MAIN_LANE) -> None:
-    """Add the staged batch to the fact table.
+def _look_up_times(rows: DataFrame, dates: DataFrame) -> DataFrame:
+    """The rows with their time as the date dimension has it: not at all, once or repeatedly.
 
-    The rows go into folders of the batch's own, so another attempt under the same id replaces them
-    instead of doubling them. A batch that is recorded as finished is left as it is.
+    A time that is held once comes out as it went in. So if the dimension is too large to broadcast,
+    the rows are joined only to the exceptions, which are few once the dimension has been loaded.
     """
-    with warehouse.lane_lease(lane), warehouse.star_lease(), scratch_scope(warehouse.spark):
-        if not warehouse.is_finished(batch_id):
-            rows = fact_rows(warehouse.staged(lane), warehouse.members())
-            warehouse.facts.replace(in_batch(with_month(rows), batch_id), [{"batch_id": batch_id}])
-
-
-def append_missing_facts(warehouse: Warehouse, batch_id: str, lane: str = MAIN_LANE) -> DataFrame:
-    """Complete an append that stopped without leaving a record of what it had written.
-
-    Facts have no key, so rows are compared by count. Returns, for each distinct fact row that the
-    staged batch calls for, how many copies were ``wanted``, ``present`` and now ``appended``.
-    Only the months that the batch covers are read.
+    if fits_broadcast(dates):
+        listed, held_if_unlisted = dates.withColumn("held", F.lit(True)), False
+    else:
+        listed, held_if_unlisted = _irregular_times(rows, dates), True
+    is_held = F.coalesce("held", F.lit(held_if_unlisted))
+    matched = lookup(rows, listed, "date_time")
+    return matched.withColumn("date_time", F.when(is_held, F.col("date_time"))).drop("held")
+
+
+def _irregular_times(rows: DataFrame, dates: DataFrame) -> DataFrame:
+    """A row for each time of ``rows`` that is not ``held``, and for each copy of a repeated one."""
+    copies = F.col("copies")
+    irregular = (
+        side_by_side(["date_time"], used=dated(rows), copies=dates)
+        .where((F.col("used") > 0) & (copies != 1))
+        .select("date_time", (copies > 0).alias("held"), F.greatest(copies, F.lit(1)).alias("rows"))
+    )
+    return snapshot(repeat_rows(irregular, "rows"))
+
+
+def _members_in_use(staged: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
+    """A dimension's members; if they are many, only those whose value is in the batch.
+
+    Videos accumulate for years while a batch uses few of them. That part often fits a broadcast
+    again, which saves shuffling the whole batch.
     """
-    facts = warehouse.facts
-    with warehouse.lane_lease(lane), warehouse.star_lease():
-        called_for = fact_rows(warehouse.staged(lane), warehouse.members())
-        wanted = snapshot(called_for.groupBy(FACT_PLAYS.names).agg(F.count("*").alias("wanted")))
-        months = with_month(wanted).select("month_start").distinct().collect()
-        present = facts.read([month.asDict() for month in months])
-        counts = (
-            wanted.unionByName(present.withColumn("present", F.lit(1)), allowMissingColumns=True)
-            .groupBy(FACT_PLAYS.names)
-            .agg(F.sum("wanted").alias("wanted"), F.count("present").alias("present"))
-            .where(F.col("wanted").isNotNull())
-        )
-        shortfall = F.greatest(F.col("wanted") - F.col("present"), F.lit(0))
-        tally = snapshot(counts.withColumn("appended", shortfall))
-        missing = repeat_rows(tally.drop("wanted", "present"), "appended")
-        facts.append(in_batch(with_month(missing), batch_id))
-    return tally
+    if fits_broadcast(members):
+        return members
+    values = snapshot(staged.select(dimension.value).distinct())
+    return snapshot(lookup(members, values, dimension.value, "left_semi"))

@@ -21,6 +21,7 @@ from playmart.plans.staging import (
     StagingRules,
     quarantine,
     reject_reason,
+    repaired_plays,
     replace_staging,
     stage_batch,
     staged_plays,
@@ -28,14 +29,16 @@ from playmart.plans.staging import (
 from playmart.schemas import DIMENSIONS, Dimension
 from playmart.session import in_parallel
 from playmart.sources.scratch import snapshot
-from playmart.warehouse import MAIN_LANE, Warehouse
+from playmart.warehouse import MAIN_LANE, Warehouse, checked_name
 
 log = logging.getLogger(__name__)
 
+DimensionLoad = Callable[[Warehouse, Dimension, DataFrame], None]
+
 
 @dataclass(frozen=True)
 class Load:
-    """The load of the batch ``batch_id``. Its methods do nothing once that batch is finished.
+    """The load of the batch ``batch_id``. Once that batch is finished, no method loads it again.
 
     Loads may run at the same time, also from different applications. Those in different lanes
     stage side by side, and all take turns at the dimensions and facts. ``after_step`` is called
@@ -50,11 +53,16 @@ class Load:
 
     def from_hits(self, hits: DataFrame) -> None:
         """Load raw hits, setting the unreadable ones aside."""
-        self._run(partial(self._stage, hits), load_dimension)
+        self._run(partial(self._stage, hits))
 
     def from_plays(self, plays: DataFrame) -> None:
         """Load rows that already have the staging columns."""
-        self._run(partial(replace_staging, self.warehouse, plays, self.lane), load_dimension)
+        self._run(partial(replace_staging, self.warehouse, plays, self.lane))
+
+    def from_rejects_of(self, earlier_batch_id: str) -> None:
+        """Load the plays that an earlier batch rejected only for the spelling of their time."""
+        rejects = self.warehouse.quarantine.read([{"batch_id": checked_name(earlier_batch_id)}])
+        self.from_plays(repaired_plays(rejects, self.rules))
 
     def from_archive(self, hits: DataFrame) -> None:
         """Load many days of raw hits with the outcome of one load per day, oldest first.
@@ -65,35 +73,45 @@ class Load:
         self._run(partial(self._stage, hits), _load_dimension_by_first_day)
 
     def from_whole_files(self, hits: DataFrame) -> DataFrame:
-        """Load raw hits all or nothing per ``file_id``, and return the verdict on each file.
+        """Load raw hits all or nothing per file, and return the ``file_verdicts``.
 
         A file with an unreadable row goes to the quarantine whole; its other rows get the reason
         ``file_refused``.
         """
+        file = _file_column(hits)
         verdicts = snapshot(file_verdicts(hits, self.rules))
-        refused = verdicts.where(~F.col("accepted")).select("file_id")
+        refused = verdicts.where(~F.col("accepted")).select(file)
 
         def stage_accepted_files() -> None:
             reason = F.coalesce(reject_reason(hits, self.rules), F.lit("file_refused"))
-            set_aside = lookup(hits, refused, "file_id", "left_semi").withColumn("reason", reason)
+            set_aside = lookup(hits, refused, file, "left_semi").withColumn("reason", reason)
             quarantine(self.warehouse, set_aside, self.batch_id)
-            plays = staged_plays(hits, self.rules)
-            accepted = lookup(plays, refused, "file_id", "left_anti", traffic=hits)
-            replace_staging(self.warehouse, accepted, self.lane)
+            accepted = lookup(hits, refused, file, "left_anti")
+            replace_staging(self.warehouse, staged_plays(accepted, self.rules), self.lane)
 
-        self._run(stage_accepted_files, load_dimension)
+        self._run(stage_accepted_files)
         return verdicts
 
+    def roll_back(self) -> None:
+        """Take the batch's plays and rejects out again, so that a corrected one can be loaded.
+
+        The members that it added stay, because later batches may refer to them. The record of the
+        batch goes last, so a rollback that stopped is finished by running it again.
+        """
+        warehouse = self.warehouse
+        written = (warehouse.facts, warehouse.archive, warehouse.quarantine)
+        with warehouse.batch_lease(self.batch_id), warehouse.star_lease():
+            for table in (*written, warehouse.finished_batches):
+                table.truncate({"batch_id": self.batch_id})
+
     def _stage(self, hits: DataFrame) -> None:
         stage_batch(self.warehouse, hits, self.batch_id, self.rules, self.lane)
 
-    def _run(
-        self, stage: Callable[[], None], extend: Callable[[Warehouse, Dimension, str], None]
-    ) -> None:
+    def _run(self, stage: Callable[[], None], extend: DimensionLoad = load_dimension) -> None:
         warehouse = self.warehouse
 
-        def dimension_step(dimension: Dimension) -> None:
-            extend(warehouse, dimension, self.lane)
+        def dimension_step(dimension: Dimension, staged: DataFrame) -> None:
+            extend(warehouse, dimension, staged)
             self._wrote(dimension.table)
 
         warehouse.initialize()
@@ -103,9 +121,10 @@ class Load:
                 return
             stage()
             self._wrote("staged_hits")
-            with warehouse.star_lease():
-                in_parallel(warehouse.spark, [partial(dimension_step, dim) for dim in DIMENSIONS])
-                append_facts(warehouse, self.batch_id, self.lane)
+            with warehouse.staged_batch(self.lane) as staged, warehouse.star_lease():
+                steps = [partial(dimension_step, dimension, staged) for dimension in DIMENSIONS]
+                in_parallel(warehouse.spark, steps)
+                append_facts(warehouse, staged, self.batch_id)
                 self._wrote("fact_plays")
                 warehouse.mark_finished(self.batch_id)
 
@@ -116,12 +135,12 @@ class Load:
 
 
 def file_verdicts(hits: DataFrame, rules: StagingRules = DEFAULT_RULES) -> DataFrame:
-    """Per file: its rows, the bad ones, whether it is accepted, and the plays that it then loads."""
+    """Per file: its rows, the bad ones, whether it is accepted, and the plays it then loads."""
     is_play = F.col("reason").isNull() & rules.has_play_code() & rules.wants_title()
     accepted = F.count("reason") == 0
     return (
         hits.withColumn("reason", reject_reason(hits, rules))
-        .groupBy("file_id")
+        .groupBy(_file_column(hits))
         .agg(
             F.count("*").alias("raw_rows"),
             F.count("reason").alias("bad_rows"),
@@ -131,7 +150,12 @@ def file_verdicts(hits: DataFrame, rules: StagingRules = DEFAULT_RULES) -> DataF
     )
 
 
-def _load_dimension_by_first_day(warehouse: Warehouse, dimension: Dimension, lane: str) -> None:
-    first_day = day_of(F.min("date_time")).alias("first_day")
-    values = warehouse.staged(lane).groupBy(dimension.value).agg(first_day)
+def _file_column(hits: DataFrame) -> str:
+    return "file_id" if "file_id" in hits.columns else "file_path"
+
+
+def _load_dimension_by_first_day(
+    warehouse: Warehouse, dimension: Dimension, staged: DataFrame
+) -> None:
+    values = staged.groupBy(dimension.value).agg(day_of(F.min("date_time")).alias("first_day"))
     add_members(warehouse, dimension, values, priority=["first_day"])

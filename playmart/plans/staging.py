@@ -4,6 +4,7 @@ Every hit ends in exactly one of three ways: it is staged as a play, filtered ou
 play, or rejected with a reason. Deciding this takes no shuffle and no Python.
 """
 
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,33 +15,43 @@ from playmart.functions.times import day_first_time, hit_time, spaced_time
 from playmart.functions.titles import has_pieces, platform_of, site_of, video_of
 from playmart.schemas import MAX_TEXT_LENGTH, REJECTED_HITS
 from playmart.sources.scratch import cached
-from playmart.sources.table import no_rows
 from playmart.warehouse import MAIN_LANE, Warehouse, in_batch
 
 _TRACE_COLUMNS = ("file_id", "line_no", "file_path")
 
 
+class UnreadableHitsError(ValueError):
+    """A batch that had to be free of unreadable hits was not."""
+
+
 @dataclass(frozen=True)
 class StagingRules:
-    """Which hits count as plays.
+    """The choices that a load can make about its hits.
 
     exact_code: the play code must be a whole entry of the list, so ``1206`` does not pass.
     require_pieces: leave out hits whose title has no ``|``.
     blocked_text: leave out videos whose title contains this text.
+    keep_empty_video: stage an empty video title as the empty text and not as null.
+    fail_on_rejects: stage nothing, and raise an error, if any hit is unreadable.
     """
 
     exact_code: bool = False
     require_pieces: bool = False
     blocked_text: str | None = None
+    keep_empty_video: bool = False
+    fail_on_rejects: bool = False
 
     def has_play_code(self) -> Column:
+        """Whether a raw hit's events mark it as a play."""
         return (lists_play if self.exact_code else mentions_play)(F.col("events"))
 
     def wants_title(self) -> Column:
+        """Whether a raw hit has a title that these rules let through."""
         title = F.col("title")
         wanted = has_pieces(title) if self.require_pieces else title.isNotNull()
-        if self.blocked_text:
-            blocked = title.contains(self.blocked_text) & video_of(title).contains(self.blocked_text)
+        if text := self.blocked_text:
+            # Searching the whole title first spares most rows the extraction of the video.
+            blocked = title.contains(text) & video_of(title).contains(text)
             wanted &= ~blocked.eqNullSafe(True)
         return wanted
 
@@ -50,9 +61,9 @@ DEFAULT_RULES = StagingRules()
 
 def reject_reason(hits: DataFrame, rules: StagingRules = DEFAULT_RULES) -> Column:
     """Why a row of ``hits`` cannot be loaded, or null. Hits that are no plays need only events."""
-    corrupt = F.col("corrupt_record").isNotNull() if "corrupt_record" in hits.columns else False
+    corrupt = F.col("corrupt_record").isNotNull() if _come_from_csv(hits) else F.lit(False)
     return (
-        F.when(F.lit(corrupt), "corrupt_record")
+        F.when(corrupt, "corrupt_record")
         .when(F.col("events").isNull(), "events_null")
         .when(~rules.has_play_code(), None)
         .when(F.col("title").isNull(), "title_null")
@@ -79,9 +90,14 @@ def staged_plays(hits: DataFrame, rules: StagingRules = DEFAULT_RULES) -> DataFr
 
 def readable_plays(hits: DataFrame, rules: StagingRules = DEFAULT_RULES) -> DataFrame:
     """``staged_plays`` without the limit on text length, for jobs that do not load the star."""
-    wanted = hits.where(rules.has_play_code() & rules.wants_title())
-    plays = wanted.select(*_trace(hits), *_staging_columns(hit_time(F.col("date_time"))))
-    return plays.where(F.col("date_time").isNotNull())
+    # As a generator the time is parsed once; a plain column would be parsed again by the filter.
+    time = F.explode(F.array(hit_time(F.col("date_time"))))
+    return (
+        hits.where(rules.has_play_code() & rules.wants_title())
+        .withColumn("date_time", time)
+        .where(F.col("date_time").isNotNull())
+        .select(*_trace(hits), *_staging_columns(F.col("date_time"), rules))
+    )
 
 
 def repaired_plays(hits: DataFrame, rules: StagingRules = DEFAULT_RULES) -> DataFrame:
@@ -92,9 +108,11 @@ def repaired_plays(hits: DataFrame, rules: StagingRules = DEFAULT_RULES) -> Data
     spaced, day_first = spaced_time(F.col("date_time")), day_first_time(F.col("date_time"))
     time = F.coalesce(spaced, day_first)
     repair = F.when(spaced.isNotNull(), "space").otherwise("day_first")
-    repairable = rules.has_play_code() & time.isNotNull() & rules.wants_title() & _fits_warehouse()
-    return hits.where(repairable).select(
-        *_trace(hits), repair.alias("repair"), *_staging_columns(time)
+    may_be_misspelt = F.col("date_time").contains(" ") | F.col("date_time").contains("/")
+    return (
+        hits.where(may_be_misspelt & rules.has_play_code() & rules.wants_title())
+        .where(time.isNotNull() & _fits_warehouse())
+        .select(*_trace(hits), repair.alias("repair"), *_staging_columns(time, rules))
     )
 
 
@@ -107,25 +125,19 @@ def stage_batch(
 ) -> None:
     """Quarantine the unreadable hits and make the plays the lane's staged batch.
 
-    The hits are read and parsed once. If anything fails, the lane keeps its previous batch.
+    Missing warehouse tables are created. If anything fails, the lane keeps its previous batch.
     """
     warehouse.initialize()
-    rejected = F.col("reason").isNotNull()
-    play = F.struct(*_staging_columns(hit_time(F.col("date_time"))))
-    outcomes = (
-        hits.where(F.col("events").isNull() | rules.has_play_code())
-        .withColumn("reason", reject_reason(hits, rules))
-        .select(
-            F.when(rejected, F.struct("*")).alias("reject"),
-            F.when(~rejected & rules.wants_title(), play).alias("play"),
-        )
-    )
-    with warehouse.lane_lease(lane), cached(outcomes):
-        rejects, plays = (
-            outcomes.where(F.col(kind).isNotNull()).select(f"{kind}.*") for kind in outcomes.columns
-        )
-        quarantine(warehouse, rejects, batch_id)
-        replace_staging(warehouse, plays, lane)
+    relevant = hits.where(F.col("events").isNull() | rules.has_play_code())
+    # Parsing CSV a second time costs more than a cache; scanning a table again costs less.
+    parsed_once = cached(relevant) if _come_from_csv(hits) else nullcontext()
+    with warehouse.lane_lease(lane), parsed_once:
+        quarantine(warehouse, rejected_hits(relevant, rules), batch_id)
+        if rules.fail_on_rejects and warehouse.quarantine.has_rows([{"batch_id": batch_id}]):
+            raise UnreadableHitsError(
+                f"Batch {batch_id} has unreadable hits; see {warehouse.quarantine.path}"
+            )
+        replace_staging(warehouse, staged_plays(relevant, rules), lane)
 
 
 def replace_staging(warehouse: Warehouse, plays: DataFrame, lane: str = MAIN_LANE) -> None:
@@ -136,23 +148,32 @@ def replace_staging(warehouse: Warehouse, plays: DataFrame, lane: str = MAIN_LAN
 
 def quarantine(warehouse: Warehouse, rejects: DataFrame, batch_id: str) -> None:
     """Store a batch's rejected hits, in place of those of an earlier attempt at the batch."""
-    all_columns = no_rows(warehouse.spark, REJECTED_HITS)
-    rows = rejects.unionByName(all_columns, allowMissingColumns=True)
-    warehouse.quarantine.replace(in_batch(rows, batch_id), [{"batch_id": batch_id}])
+    absent = {
+        field.name: F.lit(None).cast(field.dataType)
+        for field in REJECTED_HITS
+        if field.name not in rejects.columns
+    }
+    rows = in_batch(rejects.withColumns(absent), batch_id)
+    warehouse.quarantine.replace(rows, [{"batch_id": batch_id}])
+
+
+def _come_from_csv(hits: DataFrame) -> bool:
+    return "corrupt_record" in hits.columns
 
 
 def _trace(hits: DataFrame) -> list[str]:
     return [name for name in _TRACE_COLUMNS if name in hits.columns]
 
 
-def _staging_columns(time: Column) -> list[Column]:
+def _staging_columns(time: Column, rules: StagingRules) -> list[Column]:
     title = F.col("title")
+    video = F.coalesce(video_of(title), F.lit("")) if rules.keep_empty_video else video_of(title)
     return [
         time.alias("date_time"),
         F.col("events"),
         platform_of(title).alias("platform"),
         site_of(title).alias("site_name"),
-        video_of(title).alias("video"),
+        video.alias("video"),
     ]
 
 

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from playmart.functions.times import dated, day_of
+from playmart.operators.combine import union_all
 from playmart.plans.facts import with_names
 from playmart.schemas import DATE, DIM_PLATFORM, DIM_SITE, LONG, TEXT, columns
 from playmart.sources.scratch import scratch_scope, snapshot
-from playmart.warehouse import BY_MONTH, Warehouse, with_month
+from playmart.sources.table import BY_MONTH
+from playmart.warehouse import Warehouse
 
 _GRAIN = ["play_day", "platform", "site_name"]
 _PLAYS_BY_BATCH = MapType(TEXT, LONG)
@@ -24,7 +26,9 @@ class DailySummary:
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
-        self.table = warehouse.table("daily_summary", _SCHEMA, partitioning=BY_MONTH)
+        self.table = warehouse.table(
+            "daily_summary", _SCHEMA, partitioning=BY_MONTH, time_column="play_day"
+        )
 
     def rebuild(self, facts: DataFrame, platforms: DataFrame, sites: DataFrame) -> None:
         """Count the whole history anew."""
@@ -34,29 +38,25 @@ class DailySummary:
             F.sum("plays").alias("plays"), F.lit(None).cast(_PLAYS_BY_BATCH).alias("merged")
         )
         with self.warehouse.star_lease():
-            self.table.replace(with_month(summary, "play_day"))
+            self.table.replace(summary)
 
-    def merge(self, plays: DataFrame, batch_id: str) -> None:
-        """Add a batch of staged plays to the rows that do not have it yet, month by month."""
+    def merge(self, staged: DataFrame, batch_id: str) -> None:
+        """Add a staged batch to the rows that do not have it yet. Other months are not read."""
         with self.warehouse.star_lease(), scratch_scope(self.warehouse.spark):
-            counts = with_month(_daily_counts(plays, "platform", "site_name"), "play_day")
+            counts = _daily_counts(staged, "platform", "site_name")
             batch = snapshot(counts.withColumnRenamed("plays", "offered"))
             months = self.table.partitions_of(batch)
-            paired = (
-                self.table.scan(months)
-                .unionByName(batch, allowMissingColumns=True)
-                .groupBy("month_start", *_GRAIN)
-                .agg(*[F.first(name, True).alias(name) for name in ("plays", "merged", "offered")])
+            plays, merged, offered = (
+                F.first(name, ignorenulls=True) for name in ("plays", "merged", "offered")
             )
-            total, merged, offered = F.col("plays"), F.col("merged"), F.col("offered")
             is_new = offered.isNotNull() & F.try_element_at(merged, F.lit(batch_id)).isNull()
             entry = F.create_map(F.lit(batch_id), offered)
-            updates = {
-                "plays": F.coalesce(total + offered, offered),
-                "merged": F.coalesce(F.map_concat(merged, entry), entry),
-            }
-            updated = paired.withColumns(
-                {name: F.when(is_new, new).otherwise(F.col(name)) for name, new in updates.items()}
+            new_plays = F.coalesce(plays + offered, offered)
+            new_merged = F.coalesce(F.map_concat(merged, entry), entry)
+            both = union_all([self.table.read(months), batch])
+            updated = both.groupBy(_GRAIN).agg(
+                F.when(is_new, new_plays).otherwise(plays).alias("plays"),
+                F.when(is_new, new_merged).otherwise(merged).alias("merged"),
             )
             self.table.replace(updated, months)
 

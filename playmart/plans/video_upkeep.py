@@ -31,9 +31,8 @@ def merge_duplicate_videos(warehouse: Warehouse) -> None:
         repeated = title_groups(videos).where(F.col("members") > 1)
         # Inside a struct, null titles join each other.
         title = F.struct("video").alias("title")
-        grouped = lookup(
-            videos.select(title, "video_id"), repeated.select(title, "survivor_id"), "title", "inner"
-        )
+        survivors = repeated.select(title, "survivor_id")
+        grouped = lookup(videos.select(title, "video_id"), survivors, "title", "inner")
         moves = snapshot(grouped.where(F.col("video_id") != F.col("survivor_id")).drop("title"))
 
         def repoint(plays: DataFrame) -> DataFrame:
@@ -56,7 +55,7 @@ def purge_videos(warehouse: Warehouse, blocked_text: str) -> None:
 
 
 def video_usage(warehouse: Warehouse) -> DataFrame:
-    """The video members with ``kept_by``: 'fact', else 'staging', else null if nothing uses them."""
+    """The video members with ``kept_by``: 'fact', else 'staging', else null for unused ones."""
     plays = warehouse.facts.read().select("video_id")
     played = plays.union(warehouse.archive.read().select("video_id")).distinct()
     pending = warehouse.staging.read().select("video").distinct()
@@ -80,7 +79,7 @@ def prune_videos(warehouse: Warehouse) -> None:
 def _retire_videos(
     warehouse: Warehouse, ids: DataFrame, detach: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Rewrite the folders that have plays of ``ids`` through ``detach``, then remove the members."""
+    """Rewrite the folders with plays of ``ids`` through ``detach``, then remove the members."""
     if ids.isEmpty():
         return
     for table in (warehouse.facts, warehouse.archive):

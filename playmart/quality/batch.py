@@ -7,8 +7,20 @@ from playmart.functions.counting import total
 from playmart.functions.times import dated, day_of
 from playmart.operators.combine import side_by_side, union_all
 from playmart.plans.dimensions import unknown_values
-from playmart.plans.facts import Members, with_names
-from playmart.schemas import DIM_DATE, DIM_PLATFORM, DIM_VIDEO, Dimension
+from playmart.plans.facts import with_names
+from playmart.schemas import DIM_DATE, DIM_PLATFORM, DIM_VIDEO, Dimension, Members
+
+
+def member_list(values: Members) -> DataFrame:
+    """Rows with the values of several dimensions as one table, keeping their other columns."""
+    listed = union_all(
+        rows.withColumn("dimension", F.lit(dimension.name)).withColumnRenamed(
+            dimension.value, "member_time" if dimension == DIM_DATE else "member_text"
+        )
+        for dimension, rows in values.items()
+    )
+    leading = ["dimension", "member_time", "member_text"]
+    return listed.select(*leading, *listed.drop(*leading).columns)
 
 
 def new_members(staged: DataFrame, members: Members) -> DataFrame:
@@ -16,14 +28,9 @@ def new_members(staged: DataFrame, members: Members) -> DataFrame:
 
     def dry_run(dimension: Dimension) -> DataFrame:
         values = staged.groupBy(dimension.value).agg(F.count("*").alias("staged_rows"))
-        return unknown_values(values, members[dimension], dimension).select(
-            F.lit(dimension.name).alias("dimension"),
-            F.col(dimension.value).alias("member_time" if dimension == DIM_DATE else "member_text"),
-            "staged_rows",
-        )
+        return unknown_values(values, members[dimension], dimension)
 
-    listed = union_all(map(dry_run, members))
-    return listed.select("dimension", "member_time", "member_text", "staged_rows")
+    return member_list({dimension: dry_run(dimension) for dimension in members})
 
 
 def lookup_outcomes(staged: DataFrame, members: Members) -> DataFrame:

@@ -10,21 +10,22 @@ from pyspark.sql import functions as F
 
 from playmart.functions.codes import mentions_play
 from playmart.functions.counting import total
+from playmart.functions.times import dated, day_of
 from playmart.functions.titles import video_of
 from playmart.operators.combine import side_by_side, union_all
-from playmart.plans.facts import Members
-from playmart.schemas import DIMENSIONS, MAX_TEXT_LENGTH, Dimension
+from playmart.schemas import DIMENSIONS, FACT_PLAYS, MAX_TEXT_LENGTH, Dimension, Members
 
 _REQUIRED = {(dimension.table, dimension.key) for dimension in DIMENSIONS}
 
 
 def key_repeats(members: Members) -> DataFrame:
-    """Per dimension column, id and natural key alike: how many of its values are on several rows."""
+    """Per dimension column, id and natural key alike: how many values are on several rows."""
 
     def check(dimension: Dimension, name: str) -> DataFrame:
         rows, filled = F.col("count"), F.col(name).isNotNull()
         repeated = F.count_if(filled & (rows > 1))
-        return members[dimension].groupBy(name).count().agg(
+        counts = members[dimension].groupBy(name).count()
+        return counts.agg(
             F.lit(dimension.table).alias("table_name"),
             F.lit(name).alias("column_name"),
             total(rows).alias("table_rows"),
@@ -88,3 +89,20 @@ def dangling_references(facts: DataFrame, members: Members) -> DataFrame:
 
     checks = union_all(map(check, members))
     return checks.withColumn("passed", F.col("null_rows") + F.col("orphan_rows") == 0)
+
+
+def doubled_days(facts: DataFrame, min_rows: int = 5) -> DataFrame:
+    """Per day: its distinct rows, those that occur an even number of times, and the verdict.
+
+    Facts have no key that a second load could violate. But equal rows arise by chance less often
+    in even numbers than in odd ones, however busy the day, while a second load makes all of them
+    even. A day with at least ``min_rows`` distinct rows is ``doubled`` if three quarters are even.
+    """
+    copies = dated(facts).groupBy(FACT_PLAYS.names).agg(F.count("*").alias("copies"))
+    rows, paired = F.count("*"), F.count_if(F.col("copies") % 2 == 0)
+    return copies.groupBy(day_of("date_time").alias("play_day")).agg(
+        F.sum("copies").alias("plays"),
+        rows.alias("distinct_rows"),
+        paired.alias("paired_rows"),
+        ((rows >= min_rows) & (4 * paired >= 3 * rows)).alias("doubled"),
+    )

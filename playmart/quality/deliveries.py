@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.codes import mentions_play
+from playmart.functions.counting import bit_of, word_of
 from playmart.functions.titles import has_pieces
 from playmart.operators.lookup import lookup
 from playmart.operators.ranking import top_per_group
@@ -17,14 +18,9 @@ def first_notices(notices: DataFrame) -> DataFrame:
 
 
 def line_counts(hits: DataFrame) -> DataFrame:
-    """Per file: its ``raw_rows`` and its distinct ``lines``.
-
-    Line numbers are dense, so they are gathered as bits in words of 64. An exact distinct count
-    then shuffles one row per word instead of one per line.
-    """
-    bit = F.expr("shiftleft(1L, CAST(line_no & 63 AS INT))")
-    words = hits.groupBy("file_id", F.shiftright("line_no", 6)).agg(
-        F.count("*").alias("rows"), F.bit_or(bit).alias("seen")
+    """Per file: its ``raw_rows`` and its exact number of distinct ``lines``."""
+    words = hits.groupBy("file_id", word_of("line_no")).agg(
+        F.count("*").alias("rows"), F.bit_or(bit_of("line_no")).alias("seen")
     )
     return words.groupBy("file_id").agg(
         F.sum("rows").alias("raw_rows"), F.sum(F.bit_count("seen")).alias("lines")
@@ -56,7 +52,7 @@ def first_plays(hits: DataFrame, count: int = 5) -> DataFrame:
 
 
 def delivery_audit(notices: DataFrame, hits: DataFrame) -> DataFrame:
-    """Per file that was announced or read: its notices, its rows, and what went wrong, if anything."""
+    """Per file that was announced or read: its notices, its rows, and its ``status``."""
     announced = (
         notices.where(F.col("file_id").isNotNull())
         .groupBy("file_id")
@@ -77,7 +73,7 @@ def delivery_audit(notices: DataFrame, hits: DataFrame) -> DataFrame:
 
 
 def identical_files(hit_files: DataFrame) -> DataFrame:
-    """Per file: the earliest file with the same body. Bodies are compared by SHA-256 and stay put."""
+    """Per file: the earliest file with the same body. Only SHA-256 digests are shuffled."""
     digest = F.unhex(F.sha2("body", 256)).alias("digest")
     files = snapshot(hit_files.select("file_id", "landed_at", digest))
     groups = files.groupBy("digest").agg(

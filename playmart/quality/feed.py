@@ -9,6 +9,7 @@ from playmart.functions.times import day_of, epoch_second, hit_time
 from playmart.functions.titles import has_pieces, platform_of, prefix_of, site_of
 from playmart.operators.intervals import time_slots
 from playmart.operators.itemsets import frequent_itemsets
+from playmart.plans.staging import staged_plays
 from playmart.sources.scratch import snapshot
 
 
@@ -24,8 +25,21 @@ def title_prefixes(hits: DataFrame) -> DataFrame:
     )
 
 
+def platforms_and_sites(hits: DataFrame) -> DataFrame:
+    """The platform and site pairs that staging would derive, with their plays and time span."""
+    return (
+        staged_plays(hits)
+        .groupBy("platform", "site_name")
+        .agg(
+            F.count("*").alias("plays"),
+            F.min("date_time").alias("first_play"),
+            F.max("date_time").alias("last_play"),
+        )
+    )
+
+
 def time_formats(hits: DataFrame) -> DataFrame:
-    """Each spelling of the hit time, with 9 for any digit, and how many of its hits are readable."""
+    """Each spelling of the hit time, with 9 for any digit, and how many of its hits can be read."""
     shape = F.translate("date_time", "012345678", "9" * 9)
     return (
         hits.select(shape.alias("shape"), hit_time(F.col("date_time")).alias("time"))
@@ -41,18 +55,18 @@ def time_formats(hits: DataFrame) -> DataFrame:
 
 def event_codes(hits: DataFrame) -> DataFrame:
     """Each event code, and how often it comes with a true play or just passes the loose test."""
-    lists = hits.select(
-        codes_of(F.col("events")).alias("codes"), mentions_play(F.col("events")).alias("passes")
-    ).withColumn("is_play", F.array_contains("codes", PLAY_CODE))
     counts = snapshot(
-        lists.select("passes", "is_play", F.posexplode_outer("codes").alias("position", "code"))
+        _code_lists(hits)
+        .withColumn("is_play", F.array_contains("codes", PLAY_CODE))
+        .withColumn("passes", mentions_play(F.col("events")))
+        .select("hits", "is_play", "passes", F.posexplode_outer("codes").alias("position", "code"))
         .where(F.col("code").isNotNull())
         .groupBy("code")
         .agg(
-            F.count("*").alias("hits"),
-            F.count_if("is_play").alias("with_play_code"),
-            F.count_if("passes").alias("passing_filter"),
-            F.count_if(F.col("position") == 0).alias("listed_first"),
+            total("hits").alias("hits"),
+            total("hits", where=F.col("is_play")).alias("with_play_code"),
+            total("hits", where=F.col("passes")).alias("passing_filter"),
+            total("hits", where=F.col("position") == 0).alias("listed_first"),
         )
     )
     # Every hit with codes lists exactly one of them first, so no second pass has to count the hits.
@@ -62,7 +76,8 @@ def event_codes(hits: DataFrame) -> DataFrame:
 
 def event_code_sets(hits: DataFrame, min_support: float = 0.02) -> DataFrame:
     """All sets of codes that at least ``min_support`` of the hits with codes have entirely."""
-    itemsets = frequent_itemsets(hits.select(codes_of(F.col("events")).alias("items")), min_support)
+    baskets = _code_lists(hits).withColumnsRenamed({"codes": "items", "hits": "baskets"})
+    itemsets = frequent_itemsets(baskets, min_support)
     return itemsets.select(
         F.array_join("items", ",").alias("codes"),
         F.size("items").alias("set_size"),
@@ -132,3 +147,9 @@ def prefix_drift(hits: DataFrame) -> DataFrame:
         .withColumn("drift", F.when(F.col("comparable"), F.col("drift")))
         .drop("comparable")
     )
+
+
+def _code_lists(hits: DataFrame) -> DataFrame:
+    """Each distinct ``events`` with its ``hits`` and ``codes``; few lists make up most hits."""
+    lists = hits.groupBy("events").agg(F.count("*").alias("hits"))
+    return lists.withColumn("codes", codes_of(F.col("events")))

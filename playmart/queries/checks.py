@@ -38,7 +38,8 @@ def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 NULL_COUNTS_SQL = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) AS table_rows,
-        count(*) - count({name}) AS null_rows, {table.startswith("dim_") and place == 0} AS required,
+        count(*) - count({name}) AS null_rows,
+        {table.startswith("dim_") and place == 0} AS required,
         NOT (required AND null_rows > 0) AS passed
     FROM {table}
     """
@@ -74,7 +75,21 @@ DANGLING_REFERENCES_SQL = " UNION ALL ".join(
         count({dim.key}) FILTER (NOT held) AS orphan_rows,
         count(DISTINCT {dim.key}) FILTER (NOT held) AS orphan_values,
         null_rows + orphan_rows = 0 AS passed
-    FROM (SELECT {dim.key}, {dim.key} IN (SELECT {dim.key} FROM {dim.table}) AS held FROM fact_plays)
+    FROM (SELECT *, {dim.key} IN (SELECT {dim.key} FROM {dim.table}) AS held FROM fact_plays)
     """
     for dim in DIMENSIONS
 )
+
+
+def check_doubled_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day of the facts, telling those that were loaded twice from those that were busy."""
+    return constraints.doubled_days(Dataset(spark, data_dir)["fact_plays"])
+
+
+DOUBLED_DAYS_SQL = """
+SELECT date_time::DATE AS play_day, sum(copies)::BIGINT AS plays, count(*) AS distinct_rows,
+    count(*) FILTER (copies % 2 = 0) AS paired_rows,
+    distinct_rows >= 5 AND paired_rows >= 0.75 * distinct_rows AS doubled
+FROM (SELECT *, count(*) AS copies FROM fact_plays WHERE date_time IS NOT NULL GROUP BY ALL)
+GROUP BY play_day
+"""

@@ -1,5 +1,7 @@
 """The dimension loads, one by one, and their dry runs."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,12 +9,22 @@ from playmart.functions.codes import mentions_play
 from playmart.functions.titles import video_of
 from playmart.operators.combine import side_by_side
 from playmart.operators.ranking import number_rows
-from playmart.plans.dimensions import highest_id, load_dimension, unknown_values
-from playmart.quality.batch import new_members
+from playmart.plans.dimensions import highest_id, load_dimension, replace_delta, unknown_values
+from playmart.quality.batch import member_list, new_members
 from playmart.queries.sandbox import sandbox
 from playmart.queries.staging import FROM_RAW_HITS_SQL
 from playmart.reports.traffic import calendar_attributes
-from playmart.schemas import DIM_DATE, DIM_PLATFORM, DIM_SITE, DIM_VIDEO, MAX_TEXT_LENGTH, Dimension
+from playmart.schemas import (
+    DIM_DATE,
+    DIM_PLATFORM,
+    DIM_SITE,
+    DIM_VIDEO,
+    DIMENSIONS,
+    MAX_TEXT_LENGTH,
+    NAMED_DIMENSIONS,
+    Dimension,
+)
+from playmart.session import in_parallel
 from playmart.sources.dataset import Dataset
 
 _LOADED_DIMENSION = """
@@ -63,6 +75,23 @@ def dim_video_load(spark: SparkSession, data_dir: str) -> DataFrame:
 LOADED_VIDEOS_SQL = _LOADED_DIMENSION.format(dim=DIM_VIDEO)
 
 
+def dim_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the four delta tables with the staged batch's distinct values, and list them."""
+    data = Dataset(spark, data_dir)
+    warehouse, staged = sandbox(data), data["staged_hits"]
+    with warehouse.star_lease():
+        steps = [partial(replace_delta, warehouse, dimension, staged) for dimension in DIMENSIONS]
+        return member_list(dict(zip(DIMENSIONS, in_parallel(spark, steps))))
+
+
+DELTA_VALUES_SQL = """
+SELECT 'date' AS dimension, date_time AS member_time, NULL::VARCHAR AS member_text FROM staged_hits
+UNION SELECT 'platform', NULL, platform FROM staged_hits
+UNION SELECT 'site', NULL, site_name FROM staged_hits
+UNION SELECT 'video', NULL, video FROM staged_hits
+"""
+
+
 def dim_new_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member that the staged batch would add, without writing anything."""
     data = Dataset(spark, data_dir)
@@ -78,7 +107,7 @@ FROM staged_hits ANTI JOIN dim_date USING (date_time) WHERE date_time IS NOT NUL
     UNION ALL SELECT '{dim.name}', NULL, s.{dim.value}, count(*) FROM staged_hits s
     ANTI JOIN {dim.table} d ON s.{dim.value} IS NOT DISTINCT FROM d.{dim.value} GROUP BY ALL
     """
-    for dim in (DIM_PLATFORM, DIM_SITE, DIM_VIDEO)
+    for dim in NAMED_DIMENSIONS
 )
 
 
@@ -121,8 +150,8 @@ FROM dim_date
 
 
 def _loaded(data: Dataset, dimension: Dimension) -> DataFrame:
-    warehouse = sandbox(data, "staged_hits", dimension.table)
-    load_dimension(warehouse, dimension)
+    warehouse = sandbox(data, dimension.table)
+    load_dimension(warehouse, dimension, data["staged_hits"])
     return warehouse.dimensions[dimension].read()
 
 

@@ -23,8 +23,9 @@ LEFT JOIN dim_site USING (site_id) LEFT JOIN dim_video USING (video_id)
 
 def fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the staged batch by the dimensions as they stand; returns all facts, counted."""
-    warehouse = sandbox(Dataset(spark, data_dir), "staged_hits", *STAR)
-    append_facts(warehouse, BATCH_ID)
+    data = Dataset(spark, data_dir)
+    warehouse = sandbox(data, *STAR)
+    append_facts(warehouse, data["staged_hits"], BATCH_ID)
     return warehouse.facts.read().groupBy(FACT_PLAYS.names).agg(F.count("*").alias("plays"))
 
 
@@ -35,7 +36,8 @@ SELECT *, count(*) AS plays FROM (FROM fact_plays UNION ALL {LOOKED_UP_PLAYS_SQL
 
 def fact_append_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the part of the staged batch that the facts still lack; returns what was missing."""
-    return append_missing_facts(sandbox(Dataset(spark, data_dir), "staged_hits", *STAR), BATCH_ID)
+    data = Dataset(spark, data_dir)
+    return append_missing_facts(sandbox(data, *STAR), data["staged_hits"], BATCH_ID)
 
 
 MISSING_FACTS_SQL = f"""

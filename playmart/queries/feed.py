@@ -33,14 +33,15 @@ def file_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FIRST_PLAYS_SQL = """
-SELECT file_id, line_no, (row_number() OVER (PARTITION BY file_id ORDER BY line_no))::INT AS ordinal,
+SELECT file_id, line_no,
+    (row_number() OVER (PARTITION BY file_id ORDER BY line_no))::INT AS ordinal,
     date_time, title, events
 FROM (SELECT DISTINCT * FROM raw_hits WHERE contains(events, '206')) QUALIFY ordinal <= 5
 """
 
 
 def file_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Notices against rows read: the files that were missed, empty, announced again or read twice."""
+    """Notices against rows read: files that were missed, empty, announced again or read twice."""
     data = Dataset(spark, data_dir)
     return deliveries.delivery_audit(data["file_notices"], data["raw_hits"])
 
@@ -80,6 +81,18 @@ FROM parsed WHERE has_code AND title IS NOT NULL GROUP BY ALL
 """
 
 
+def platform_site_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The platforms and sites that the raw hits would bring into the warehouse."""
+    return feed.platforms_and_sites(Dataset(spark, data_dir)["raw_hits"])
+
+
+PLATFORMS_AND_SITES_SQL = f"""{FROM_RAW_HITS_SQL}
+SELECT platform, site_name, count(*) AS plays, min(date_time) AS first_play,
+    max(date_time) AS last_play
+FROM staged GROUP BY ALL
+"""
+
+
 def time_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings of the hit time, and how many hits of each can be read."""
     return feed.time_formats(Dataset(spark, data_dir)["raw_hits"])

@@ -6,13 +6,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.operators.combine import union_all
+from playmart.functions.times import day_of
+from playmart.operators.combine import side_by_side, union_all
 from playmart.plans.load import Load
+from playmart.plans.staging import StagingRules
 from playmart.queries.facts import LOOKED_UP_PLAYS_SQL
 from playmart.queries.sandbox import BATCH_ID, STAR, sandbox
-from playmart.queries.staging import FROM_HIT_FILES_SQL, FROM_RAW_HITS_SQL
+from playmart.queries.staging import (
+    EXACT_CODE_PLAYS_SQL,
+    FROM_HIT_FILES_SQL,
+    FROM_RAW_HITS_SQL,
+    REPAIRED_PLAYS_SQL,
+)
 from playmart.reports.traffic import daily_growth, named_plays
-from playmart.schemas import DIM_PLATFORM, DIM_SITE, DIM_VIDEO
+from playmart.schemas import DIM_VIDEO, NAMED_DIMENSIONS
 from playmart.session import in_parallel
 from playmart.sources.dataset import Dataset
 from playmart.sources.hit_csv import parse_hit_bodies
@@ -25,7 +32,7 @@ dim_date AS (FROM main.dim_date UNION ALL
     f""", {dim.table} AS (FROM main.{dim.table} UNION ALL BY NAME
     (SELECT {dim.value} FROM staged_hits EXCEPT SELECT {dim.value} FROM main.{dim.table}))
     """
-    for dim in (DIM_PLATFORM, DIM_SITE, DIM_VIDEO)
+    for dim in NAMED_DIMENSIONS
 )
 
 
@@ -67,7 +74,7 @@ SELECT date_time, platform, site_name, video, count(*) AS plays FROM staged GROU
 
 
 def star_load_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the raw hits on top of the history; returns the new plays and the ids that they reuse."""
+    """Load the raw hits on top of the history; returns the new plays and the ids they reuse."""
     data = Dataset(spark, data_dir)
     warehouse = sandbox(data, *STAR)
     Load(warehouse, BATCH_ID).from_hits(data["raw_hits"])
@@ -180,3 +187,42 @@ SELECT file_id, count(*) AS raw_rows, count(reason) AS bad_rows, bad_rows = 0 AS
     if(accepted, count(*) FILTER (has_code), 0) AS fact_rows
 FROM judged GROUP BY file_id
 """
+
+
+def star_load_repaired_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw hits, then the repairable ones from the quarantine; returns both batches."""
+    data = Dataset(spark, data_dir)
+    warehouse = sandbox(data)
+    Load(warehouse, "original").from_hits(data["raw_hits"])
+    Load(warehouse, "repaired").from_rejects_of("original")
+    return warehouse.batches()
+
+
+ORIGINAL_AND_REPAIRED_BATCH_SQL = f"""{FROM_RAW_HITS_SQL}
+SELECT 'original' AS batch_id, (SELECT count(*) FROM staged) AS fact_rows,
+    (SELECT count(reason) FROM judged) AS rejected_hits, true AS finished
+UNION ALL SELECT 'repaired', count(*), 0, true FROM ({REPAIRED_PLAYS_SQL})
+"""
+
+
+def star_load_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Redo a load under the exact code rule, after rolling it back; returns each day's plays."""
+    data = Dataset(spark, data_dir)
+    warehouse = sandbox(data, *STAR)
+    load = Load(warehouse, BATCH_ID)
+    load.from_hits(data["raw_hits"])
+    load.roll_back()
+    Load(warehouse, BATCH_ID, StagingRules(exact_code=True)).from_hits(data["raw_hits"])
+
+    day = day_of("date_time").alias("play_day")
+    after, before = warehouse.facts.read().select(day), data["fact_plays"].select(day)
+    return side_by_side(["play_day"], plays=after, plays_before=before)
+
+
+DAYS_WITH_EXACT_PLAYS_SQL = f"""
+WITH staged_hits AS ({EXACT_CODE_PLAYS_SQL}), {_GROWN_DIMENSIONS}
+SELECT date_time::DATE AS play_day, count(*) AS plays, count(*) FILTER (earlier) AS plays_before
+FROM (SELECT date_time, true AS earlier FROM fact_plays
+    UNION ALL SELECT date_time, false FROM ({LOOKED_UP_PLAYS_SQL}))
+GROUP BY play_day
+"""

@@ -171,7 +171,7 @@ STAGED_FILES_SQL = f"{FROM_HIT_FILES_SQL} {_STAGING_TABLE}"
 
 
 def processed_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hand the plays over as headerless CSV, bulk-load those files, and return the staging table."""
+    """Hand the plays over as headerless CSV, bulk-load the files, and return the staging table."""
     data = Dataset(spark, data_dir)
     warehouse = sandbox(data, "staged_hits")
     handover = scratch_path(spark, "processed")

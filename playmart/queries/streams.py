@@ -6,10 +6,9 @@ from playmart.queries.sandbox import sandbox
 from playmart.queries.staging import FROM_HIT_FILES_SQL, FROM_RAW_HITS_SQL
 from playmart.reports.traffic import named_plays
 from playmart.sources.dataset import Dataset, table_path
-from playmart.sources.hit_csv import stream_hit_files
 from playmart.sources.scratch import scratch_path
 from playmart.streaming import bursts, counters, dedupe, lateness, loads
-from playmart.streaming.replay import Feed, as_hit_files, replay
+from playmart.streaming.replay import HitFileFeed, TableFeed, replay
 
 _FIRST_NOTICES = """
 announced AS (
@@ -21,18 +20,15 @@ announced AS (
 def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load an empty star from CSV files as they land in a folder, and return its plays by name."""
     data = Dataset(spark, data_dir)
-    warehouse, files = sandbox(data), Feed(data["hit_files"], as_hit_files)
-    replay(
-        [files],
-        lambda run: loads.load_on_arrival(stream_hit_files(spark, files.inbox), warehouse, run),
-    )
+    warehouse, files = sandbox(data), HitFileFeed(data["hit_files"])
+    replay([files], lambda run: loads.load_on_arrival(files.stream(), warehouse, run))
     return named_plays(warehouse.facts.read(), warehouse.members())
 
 
 def stream_notice_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each file once when the store announces it, and return the ledger of loaded files."""
     data = Dataset(spark, data_dir)
-    warehouse, notices = sandbox(data), Feed(data["file_notices"])
+    warehouse, notices = sandbox(data), TableFeed(data["file_notices"])
     hits_path = table_path(data_dir, "raw_hits")
     replay([notices], lambda run: loads.load_on_notice(notices.stream(), hits_path, warehouse, run))
     return loads.file_ledger(warehouse).read()
@@ -47,7 +43,7 @@ FROM announced a
 
 def stream_hourly_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays per hour, platform and site, kept current as raw hits arrive."""
-    hits = Feed(Dataset(spark, data_dir)["raw_hits"])
+    hits = TableFeed(Dataset(spark, data_dir)["raw_hits"])
     table = counters.hourly_plays_table(spark, scratch_path(spark, "hourly-plays"))
     replay([hits], lambda run: counters.count_hourly_plays(hits.stream(), table, run))
     return table.read()
@@ -61,7 +57,7 @@ FROM plays GROUP BY ALL
 
 def stream_reject_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unreadable records per hour of landing, with an alert where there are too many."""
-    files = Feed(Dataset(spark, data_dir)["hit_files"])
+    files = TableFeed(Dataset(spark, data_dir)["hit_files"])
     table = counters.reject_rates_table(spark, scratch_path(spark, "reject-rates"))
     replay([files], lambda run: counters.monitor_rejects(files.stream(), table, run))
     return table.read()
@@ -69,7 +65,8 @@ def stream_reject_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REJECT_RATES_SQL = f"""{FROM_HIT_FILES_SQL}
 SELECT date_trunc('hour', landed_at) AS hour_start, count(DISTINCT file_id) AS files,
-    count(is_corrupt) AS records, count(reason) AS rejected, 50 * rejected > count(is_corrupt) AS alert
+    count(is_corrupt) AS records, count(reason) AS rejected,
+    50 * rejected > count(is_corrupt) AS alert
 FROM hit_files LEFT JOIN judged USING (file_id) GROUP BY hour_start
 """
 
@@ -77,7 +74,7 @@ FROM hit_files LEFT JOIN judged USING (file_id) GROUP BY hour_start
 def stream_new_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The videos in the arriving hits that the dimension does not know, and how each is doing."""
     data = Dataset(spark, data_dir)
-    hits, known = Feed(data["raw_hits"]), data["dim_video"]
+    hits, known = TableFeed(data["raw_hits"]), data["dim_video"]
     table = counters.new_videos_table(spark, scratch_path(spark, "new-videos"))
     replay([hits], lambda run: counters.track_new_videos(hits.stream(), known, table, run))
     return table.read()
@@ -91,7 +88,7 @@ FROM plays ANTI JOIN dim_video USING (video) WHERE video IS NOT NULL GROUP BY vi
 
 def stream_trending_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most played videos of the hour that starts at each quarter of an hour."""
-    plays = Feed(Dataset(spark, data_dir)["staged_hits"])
+    plays = TableFeed(Dataset(spark, data_dir)["staged_hits"])
     table = counters.trending_table(spark, scratch_path(spark, "trending"))
     replay([plays], lambda run: counters.rank_trending_videos(plays.stream(), table, run))
     return table.read()
@@ -111,7 +108,7 @@ GROUP BY window_start, video QUALIFY place <= 5
 
 def stream_dedupe_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct hit once, although hits fire twice and files come again."""
-    hits = Feed(Dataset(spark, data_dir)["raw_hits"])
+    hits = TableFeed(Dataset(spark, data_dir)["raw_hits"])
     table = dedupe.distinct_hits_table(spark, scratch_path(spark, "distinct-hits"))
     replay([hits], lambda run: dedupe.pass_hits_once(hits.stream(), table, run))
     return table.read()
@@ -122,7 +119,7 @@ DISTINCT_HITS_SQL = "SELECT DISTINCT date_time, title, events FROM raw_hits"
 
 def stream_video_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video's bursts of plays, separated by more than half an hour of silence."""
-    plays = Feed(Dataset(spark, data_dir)["staged_hits"])
+    plays = TableFeed(Dataset(spark, data_dir)["staged_hits"])
     table = bursts.bursts_table(spark, scratch_path(spark, "bursts"))
     replay([plays], lambda run: bursts.track_bursts(plays.stream(), table, run))
     return table.read()
@@ -143,7 +140,7 @@ GROUP BY video, burst
 def stream_late_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day: the plays whose file was announced more than a day later, or never."""
     data = Dataset(spark, data_dir)
-    hits, notices = Feed(data["raw_hits"]), Feed(data["file_notices"])
+    hits, notices = TableFeed(data["raw_hits"]), TableFeed(data["file_notices"])
     table = lateness.lateness_table(spark, scratch_path(spark, "lateness"))
     replay(
         [hits, notices],

@@ -63,7 +63,7 @@ GROUP BY play_day
 
 
 def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days whose volume is far from usual for their weekday, as after missed or doubled loads."""
+    """The days whose volume is unusual for their weekday, as after missed or doubled loads."""
     return traffic.unusual_days(Dataset(spark, data_dir)["fact_plays"])
 
 
@@ -81,7 +81,7 @@ WHERE (c.play_day - earlier.play_day) % 7 = 0 GROUP BY c.play_day, c.plays HAVIN
 
 
 def daily_plays_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each platform's latest four weeks as forecast from the weeks before, beside the actual plays."""
+    """Each platform's latest four weeks as forecast from earlier ones, beside the actual plays."""
     data = Dataset(spark, data_dir)
     return forecast.backtest(data["fact_plays"], data["dim_platform"])
 
@@ -97,13 +97,13 @@ def approx_heavy_videos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per platform: how long half, nine tenths and nearly all of the plays take to reach the store."""
+    """Per platform: within how many seconds 50%, 90% and 99% of the plays reach the store."""
     data = Dataset(spark, data_dir)
     return estimates.delay_quantiles(data["raw_hits"], data["file_notices"])
 
 
 def approx_video_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch per day and platform, and estimate weekly and monthly distinct videos from it."""
+    """Store a sketch per day and platform; returns weekly and monthly distinct videos from it."""
     data = Dataset(spark, data_dir)
     sketches = sandbox(data).table("daily_reach", estimates.DAILY_REACH)
     sketches.replace(estimates.daily_reach(data["fact_plays"]))

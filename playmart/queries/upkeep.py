@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.times import day_of
-from playmart.operators.combine import side_by_side
-from playmart.plans import exports, fact_upkeep, video_upkeep
+from playmart.operators.combine import side_by_side, union_all
+from playmart.plans import exports, fact_upkeep, repairs, video_upkeep
 from playmart.plans.summary import DailySummary
 from playmart.queries.facts import NAMED_FACTS_SQL
 from playmart.queries.sandbox import BATCH_ID, STAR, sandbox
 from playmart.queries.staging import BLOCKED_TEXT
-from playmart.schemas import DIM_PLATFORM, DIM_SITE, DIM_VIDEO
+from playmart.schemas import DIM_DATE, DIM_VIDEO, NAMED_DIMENSIONS
 from playmart.sources.dataset import Dataset
 from playmart.sources.scratch import scratch_path
 
@@ -18,7 +18,7 @@ EXTRACT_SHARE = 0.1
 
 
 def dim_video_merge_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the members that share a title; returns the survivors with the plays that they gained."""
+    """Merge the members that share a title; returns the survivors with the plays they gained."""
     data = Dataset(spark, data_dir)
     warehouse = sandbox(data, "dim_video", "fact_plays")
     video_upkeep.merge_duplicate_videos(warehouse)
@@ -84,14 +84,56 @@ FULL JOIN (SELECT video_id, count(*) AS plays FROM fact_plays GROUP BY ALL) USIN
 """
 
 
+def dim_date_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove repeated seconds and restore lost ones; returns each with its rows now and before."""
+    data = Dataset(spark, data_dir)
+    warehouse = sandbox(data, "dim_date", "fact_plays")
+    repairs.repair_dates(warehouse)
+    repaired = warehouse.dimensions[DIM_DATE].read()
+    return side_by_side(["date_time"], copies=repaired, copies_before=data["dim_date"])
+
+
+REPAIRED_DATES_SQL = """
+SELECT date_time, 1::BIGINT AS copies, count(*) FILTER (held) AS copies_before
+FROM (SELECT date_time, true AS held FROM dim_date
+    UNION ALL SELECT date_time, false FROM fact_plays WHERE date_time IS NOT NULL)
+GROUP BY date_time
+"""
+
+
+def dim_adopt_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each dangling id of the facts a nameless member; returns all members, marking those."""
+    data = Dataset(spark, data_dir)
+    warehouse = sandbox(data, "fact_plays", *[dimension.table for dimension in NAMED_DIMENSIONS])
+    listed = []
+    for dimension in NAMED_DIMENSIONS:
+        repairs.adopt_orphans(warehouse, dimension)
+        before = data[dimension.table].select(dimension.key, F.lit(False).alias("adopted"))
+        members = warehouse.dimensions[dimension].read().join(before, dimension.key, "left")
+        named = members.select(F.lit(dimension.name), "*").fillna(True)
+        listed.append(named.toDF("dimension", "member_id", "member_text", "adopted"))
+    return union_all(listed)
+
+
+ADOPTED_MEMBERS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{dim.name}' AS dimension, {dim.key} AS member_id, {dim.value} AS member_text,
+        d.{dim.key} IS NULL AS adopted
+    FROM {dim.table} d FULL JOIN (SELECT DISTINCT {dim.key} FROM fact_plays) USING ({dim.key})
+    WHERE member_id IS NOT NULL
+    """
+    for dim in NAMED_DIMENSIONS
+)
+
+
 def fact_restate_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the days that the staged batch covers; returns every day's plays after and before."""
     data = Dataset(spark, data_dir)
-    warehouse = sandbox(data, "staged_hits", *STAR)
-    fact_upkeep.restate_days(warehouse, BATCH_ID)
+    warehouse = sandbox(data, *STAR)
+    fact_upkeep.restate_days(warehouse, data["staged_hits"], BATCH_ID)
 
-    day = day_of("date_time").alias("play_day")
-    after = warehouse.facts.scan().groupBy(day).agg(
+    day, stored = day_of("date_time").alias("play_day"), warehouse.facts.scan()
+    after = stored.groupBy(day).agg(
         F.bool_or(F.col("batch_id").eqNullSafe(BATCH_ID)).alias("restated"),
         F.count("*").alias("plays"),
         F.count_distinct("video_id").alias("videos"),
@@ -148,7 +190,7 @@ FROM fact_plays GROUP BY ALL
 def fact_flat_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every play with readable names, a folder per month, and return the export."""
     data = Dataset(spark, data_dir)
-    names = {dimension: data[dimension.table] for dimension in (DIM_PLATFORM, DIM_SITE, DIM_VIDEO)}
+    names = {dimension: data[dimension.table] for dimension in NAMED_DIMENSIONS}
     export = exports.export_flat(data["fact_plays"], names, scratch_path(spark, "export"))
     return export.scan().select("month_start", *export.schema.names)
 

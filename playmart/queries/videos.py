@@ -23,10 +23,10 @@ def top_videos_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DAILY_TOP_SQL = f"""
 WITH {_TITLED_PLAYS}
-SELECT play_day, platform,
-    (row_number() OVER (PARTITION BY play_day, platform ORDER BY count(*) DESC, video))::INT AS place,
-    video, count(*) AS plays, count(*) / sum(count(*)) OVER (PARTITION BY play_day, platform) AS share
-FROM plays GROUP BY play_day, platform, video QUALIFY place <= 10
+SELECT play_day, platform, (row_number() OVER (chart ORDER BY count(*) DESC, video))::INT AS place,
+    video, count(*) AS plays, count(*) / sum(count(*)) OVER chart AS share
+FROM plays GROUP BY play_day, platform, video
+WINDOW chart AS (PARTITION BY play_day, platform) QUALIFY place <= 10
 """
 
 
@@ -116,7 +116,8 @@ SELECT video, count(*) AS plays, min(date_time) AS first_play, max(date_time) AS
     count(DISTINCT play_day) AS active_days,
     first(play_day ORDER BY day_plays DESC, play_day) AS peak_day, max(day_plays) AS peak_plays,
     list(date_time ORDER BY date_time)[(count(*) + 1) // 2] AS half_play
-FROM (SELECT *, count(*) OVER (PARTITION BY video, play_day) AS day_plays FROM plays) GROUP BY video
+FROM (SELECT *, count(*) OVER (PARTITION BY video, play_day) AS day_plays FROM plays)
+GROUP BY video
 """
 
 

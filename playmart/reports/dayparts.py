@@ -40,7 +40,7 @@ def daypart_clusters(
         if max(moves) <= tolerance:
             break
 
-    own = [F.when(F.col("cluster") == label, _distance(centre)) for label, centre in centres.items()]
+    own = [F.when(F.col("cluster") == label, _distance(centres[label])) for label in centres]
     distance = F.coalesce(*own, F.lit(0.0)).alias("distance")
     return profiles.withColumn("cluster", cluster).select("video", "plays", "cluster", distance)
 
@@ -68,7 +68,7 @@ def _hour_profiles(facts: DataFrame, videos: DataFrame, min_plays: int) -> DataF
 
 
 def _mean_profiles(profiles: DataFrame, cluster: Column) -> Centres:
-    """The mean of each cluster. Decimal sums do not depend on row order, so reruns agree exactly."""
+    """The mean of each cluster. Decimal sums do not depend on row order, so reruns agree."""
     means = ", ".join(f"avg(CAST(profile[{index}] AS DECIMAL(18, 16)))" for index in _HOURS)
     rows = profiles.groupBy(cluster.alias("cluster")).agg(F.expr(f"array({means})")).collect()
     return {label: [float(share) for share in mean] for label, mean in sorted(rows)}

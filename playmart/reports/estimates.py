@@ -54,8 +54,8 @@ def heavy_videos(hits: DataFrame, min_share: float = 0.005) -> DataFrame:
     The cut lies a tenth below that share, so that the sketch's error cannot hide such a video.
     """
     cut = 0.9 * min_share
-    videos = hits.where(mentions_play(F.col("events"))).select(video_of(F.col("title")).alias("video"))
-    sketch = videos.agg(
+    plays = hits.where(mentions_play(F.col("events")))
+    sketch = plays.select(video_of(F.col("title")).alias("video")).agg(
         F.expr(f"approx_top_k(video, {int(1 / cut) + 2}, {_TRACKED_VIDEOS})").alias("top"),
         F.count("video").alias("total_plays"),
     )

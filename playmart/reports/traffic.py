@@ -1,13 +1,15 @@
 """Traffic over time, by platform and site. Facts are counted by id before any name is joined."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playmart.functions.counting import total
+from playmart.functions.counting import bit_of, total, word_of
 from playmart.functions.times import dated, day_of, iso_weekday, month_of
 from playmart.operators.combine import every_day, union_all
-from playmart.plans.facts import Members, with_names
-from playmart.schemas import DIM_PLATFORM, DIM_SITE, DIMENSIONS
+from playmart.plans.facts import with_names
+from playmart.schemas import DIM_PLATFORM, DIM_SITE, NAMED_DIMENSIONS, Members
 from playmart.sources.scratch import snapshot
 
 _NAMES = ["platform", "site_name"]
@@ -41,17 +43,22 @@ def monthly_cube(facts: DataFrame, platforms: DataFrame, sites: DataFrame) -> Da
 
     ``rolled_up`` tells a subtotal from a true null: 4 for month, 2 for platform and 1 for site.
     """
-    month = month_of("date_time").alias("month_start")
-    counts = facts.groupBy(month, "platform_id", "site_id", "video_id").count()
+    month, word = month_of("date_time").alias("month_start"), word_of("video_id").alias("word")
+    by_id = facts.groupBy(month, "platform_id", "site_id", word).agg(
+        F.count("*").alias("plays"), F.bit_or(bit_of("video_id")).alias("seen")
+    )
+    keys = ["month_start", *_NAMES]
+    subsets = [["word", *subset] for size in range(4) for subset in combinations(keys, size)]
     return (
-        with_names(counts, {DIM_PLATFORM: platforms, DIM_SITE: sites})
-        .cube("month_start", *_NAMES)
+        with_names(by_id, {DIM_PLATFORM: platforms, DIM_SITE: sites})
+        .groupingSets(subsets, "word", *keys)
         .agg(
             F.grouping_id().cast("int").alias("rolled_up"),
-            F.sum("count").alias("plays"),
-            F.count_distinct("video_id").alias("videos"),
+            F.sum("plays").alias("plays"),
+            F.bit_or("seen").alias("seen"),
         )
-        .select("rolled_up", "month_start", *_NAMES, "plays", "videos")
+        .groupBy("rolled_up", *keys)
+        .agg(F.sum("plays").alias("plays"), total(F.bit_count("seen")).alias("videos"))
     )
 
 
@@ -126,13 +133,11 @@ def unusual_days(facts: DataFrame, high: float = 1.5, low: float = 0.5) -> DataF
 
 def daily_growth(facts: DataFrame) -> DataFrame:
     """Per day: its fact rows, and the members of each dimension that were first played on it."""
-    day = day_of("date_time").alias("hit_day")
-    firsts = [
-        dated(facts)
-        .groupBy(dimension.key)
-        .agg(day_of(F.min("date_time")).alias("hit_day"))
-        .select("hit_day", F.lit(True).alias(f"new_{dimension.name}s"))
-        for dimension in DIMENSIONS
-    ]
-    marks = union_all([dated(facts).select(day, F.lit(True).alias("fact_rows")), *firsts])
-    return marks.groupBy("hit_day").agg(*[F.count(name).alias(name) for name in marks.columns[1:]])
+    first_day, one = day_of(F.min("date_time")).alias("hit_day"), F.lit(1)
+    seconds = dated(facts).groupBy("date_time")
+    debuts = [seconds.agg(first_day, F.count("*").alias("fact_rows"), one.alias("new_dates"))]
+    for dimension in NAMED_DIMENSIONS:
+        members = dated(facts).groupBy(dimension.key)
+        debuts.append(members.agg(first_day, one.alias(f"new_{dimension.name}s")))
+    counts = ["fact_rows", "new_dates", "new_platforms", "new_sites", "new_videos"]
+    return union_all(debuts).groupBy("hit_day").agg(*[total(name).alias(name) for name in counts])

@@ -75,7 +75,7 @@ def platform_mix(facts: DataFrame, videos: DataFrame, platforms: DataFrame) -> D
 
 def concentration(facts: DataFrame, videos: DataFrame) -> DataFrame:
     """The whole catalogue ranked by plays, unplayed videos included, with a running share."""
-    counts = snapshot(
+    counts = (
         titled(videos)
         .join(facts.groupBy("video_id").count(), "video_id", "left")
         .groupBy("video")
@@ -83,7 +83,7 @@ def concentration(facts: DataFrame, videos: DataFrame) -> DataFrame:
     )
     running = {"place": F.lit(1), "running_plays": F.col("plays")}
     ranked = running_totals(counts, [F.desc("plays"), "video"], running)
-    all_plays = counts.agg(F.sum("plays")).scalar()
+    all_plays = ranked.agg(F.sum("plays")).scalar()
     return ranked.withColumn("running_share", F.try_divide("running_plays", all_plays))
 
 
@@ -135,7 +135,9 @@ def _lives_by_day(plays: DataFrame, videos: DataFrame) -> DataFrame:
         .join(titled(videos), "video_id")
         .groupBy("video", "day")
         .agg(
-            F.sum("count").alias("count"), F.min("first").alias("first"), F.max("last").alias("last")
+            F.sum("count").alias("count"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
         )
     )
     life = Window.partitionBy("video")
@@ -168,15 +170,22 @@ def spelling_groups(videos: DataFrame, min_length: int = 12) -> DataFrame:
         members.groupBy("text").agg(F.min("video_id").alias("node"), F.count("*").alias("members"))
     )
     links = one_edit_links(texts.where(F.length("text") >= min_length).select("node", "text"))
-    placed = texts.join(connected_components(links), "node", "left").withColumn(
-        "component", F.coalesce("component", "node")
+    # Most members are alone in their group, and only the others take part from here on.
+    grouped = snapshot(
+        texts.join(connected_components(links), "node", "left")
+        .where(F.col("component").isNotNull() | (F.col("members") > 1))
+        .withColumn("component", F.coalesce("component", "node"))
     )
-    placed = snapshot(placed)
-    groups = placed.groupBy("component").agg(
+    groups = grouped.groupBy("component").agg(
         F.min("node").alias("group_id"), F.sum("members").alias("group_size")
     )
-    by_text = snapshot(lookup(placed, groups, "component").select("text", "group_id", "group_size"))
-    return lookup(members, by_text, "text").select("video_id", "video", "group_id", "group_size")
+    by_text = lookup(grouped, groups, "component").select("text", "group_id", "group_size")
+    return lookup(members, snapshot(by_text), "text").select(
+        "video_id",
+        "video",
+        F.coalesce("group_id", "video_id").alias("group_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+    )
 
 
 def _plays_per_period(facts: DataFrame, videos: DataFrame, period: Column, name: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """The columns of the feed and of the star schema."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 TEXT = T.StringType()
@@ -75,4 +77,8 @@ DIM_DATE = Dimension("date", "date_time")
 DIM_PLATFORM = Dimension("platform", "platform", "platform_id")
 DIM_SITE = Dimension("site", "site_name", "site_id")
 DIM_VIDEO = Dimension("video", "video", "video_id")
-DIMENSIONS = (DIM_DATE, DIM_PLATFORM, DIM_SITE, DIM_VIDEO)
+NAMED_DIMENSIONS = (DIM_PLATFORM, DIM_SITE, DIM_VIDEO)
+DIMENSIONS = (DIM_DATE, *NAMED_DIMENSIONS)
+
+# The rows of some dimensions.
+Members = Mapping[Dimension, DataFrame]

@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
 }
 
+_JOBS_AT_ONCE = 16
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session whose master and sizing come from ``spark-submit`` or from ``settings``."""
@@ -36,8 +38,7 @@ def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> l
     Every step runs to its end before the first failure is raised, so none is still writing when
     the caller moves on. Steps inherit the caller's job group, leases and scratch scope.
     """
-    steps = list(steps)
-    with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_JOBS_AT_ONCE) as pool:
         futures = [
             pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(step))
             for step in steps

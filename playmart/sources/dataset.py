@@ -1,11 +1,12 @@
-"""Read-only access to a folder that holds one ``<table>.parquet`` file or folder per table."""
+"""Read-only access to Parquet tables, and to a folder that holds one ``<table>.parquet`` each."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from playmart import schemas
-from playmart.schemas import DIMENSIONS, Dimension
+from playmart.schemas import DIMENSIONS, Members
 
 SCHEMAS = {
     "raw_hits": schemas.RAW_HITS,
@@ -16,11 +17,25 @@ SCHEMAS = {
     "fact_plays": schemas.FACT_PLAYS,
 }
 
+# By default a file stream skips subfolders, and files dated a week before the newest it has seen.
+EVERY_ARRIVAL = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 def table_path(folder: str, name: str) -> str:
+    """The file or folder of the table ``name``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The columns ``schema`` of a Parquet table, without any that its folder names add."""
+    return spark.read.schema(schema).parquet(path).select(schema.names)
+
+
+def stream_table(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
+    """The rows of the Parquet files that arrive in ``inbox``, each file once."""
+    return spark.readStream.schema(schema).options(**EVERY_ARRIVAL).parquet(inbox)
+
+
 @dataclass(frozen=True)
 class Dataset:
     """The tables in ``folder``, by name. The root of a warehouse is such a folder too."""
@@ -29,10 +44,8 @@ class Dataset:
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
-        schema = SCHEMAS[name]
-        stored = self.spark.read.schema(schema).parquet(table_path(self.folder, name))
-        return stored.select(schema.names)
+        return read_table(self.spark, table_path(self.folder, name), SCHEMAS[name])
 
-    def members(self) -> dict[Dimension, DataFrame]:
+    def members(self) -> Members:
         """The rows of all four dimensions."""
         return {dimension: self[dimension.table] for dimension in DIMENSIONS}

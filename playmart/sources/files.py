@@ -7,20 +7,16 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
-    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
-
-
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     system, located = _resolve(spark, path)
     return system.exists(located)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a Hadoop glob pattern."""
+def glob(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The paths that match a Hadoop glob pattern. Each is fetched from the JVM when it is used."""
     system, located = _resolve(spark, pattern)
-    return [status.getPath().toString() for status in system.globStatus(located) or []]
+    return (status.getPath().toString() for status in system.globStatus(located) or [])
 
 
 def modification_times(spark: SparkSession, folder: str) -> dict[str, float]:
@@ -38,12 +34,30 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(located).close()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, and any missing folders above it."""
+    system, located = _resolve(spark, path)
+    system.mkdirs(located)
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a file or folder to the unused path ``target`` in the same store."""
+    system, located = _resolve(spark, path)
+    if not system.rename(located, _resolve(spark, target)[1]):
+        raise OSError(f"Cannot move {path} to {target}")
+
+
 @contextmanager
 def temporary_path(spark: SparkSession, folder: str) -> Iterator[str]:
-    """A newly made-up path within ``folder``; what the block writes there is removed after it."""
+    """A new, unique path within ``folder``. What the block writes there is removed after it."""
     path = f"{folder}/{uuid.uuid4().hex}"
     try:
         yield path
     finally:
         system, located = _resolve(spark, path)
         system.delete(located, True)
+
+
+def _resolve(spark: SparkSession, path: str):
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

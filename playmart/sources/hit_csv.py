@@ -9,22 +9,39 @@ of fields has null in all three and its text in ``corrupt_record``.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playmart.operators.sizing import spread_if_small
 from playmart.schemas import HIT_FIELDS, TEXT, columns
+from playmart.sources.dataset import EVERY_ARRIVAL
 
 # The texts that stand for a missing value in a hit file.
 NULL_MARKERS = (
-    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
-    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+    "",
+    "#N/A",
+    "#N/A N/A",
+    "#NA",
+    "-1.#IND",
+    "-1.#QNAN",
+    "-NaN",
+    "-nan",
+    "1.#IND",
+    "1.#QNAN",
+    "<NA>",
+    "N/A",
+    "NA",
+    "NULL",
+    "NaN",
+    "None",
+    "n/a",
+    "nan",
+    "null",
 )
 
-# By default a file stream ignores files that are dated a week before the newest one it has seen.
-ANY_FILE_AGE = {"maxFileAge": "36500d"}
-
 _SCHEMA = StructType([*HIT_FIELDS, *columns(corrupt_record=TEXT)])
 _DIALECT = {
     "quote": '"',
@@ -39,69 +56,90 @@ RECORD_START = r"(?:\A\uFEFF)?+(?!\r?\n|\z)"
 RECORD_END = r"(?:\r?\n|\z)"
 _RECORD = rf"{RECORD_START}({_FIELD}(?:,{_FIELD})*+){RECORD_END}"
 
+# Records are dealt out to tasks in runs of this length, which keeps neighbouring hits together.
+_RUN_LENGTH = 256
 
-def read_hit_files(
-    spark: SparkSession, paths: Sequence[str], quoted_line_breaks: bool = True
-) -> DataFrame:
-    """The hits in the files, folders or globs ``paths``, with their ``file_path``.
 
-    Only a reader that starts at the top of a file can tell a quoted line break from the end of a
-    record, so each file streams through one task. For a feed that never quotes line breaks, turn
-    ``quoted_line_breaks`` off and Spark splits large files among many tasks.
+@dataclass(frozen=True)
+class FileOptions:
+    """What may differ between the files of one feed and another.
+
+    quoted_line_breaks: only a reader that starts at the top of a file can tell a quoted line break
+        from the end of a record, so each file streams through one task. Turn this off for a feed
+        that never quotes line breaks, and Spark splits large files among many tasks.
+    null_markers: the texts that stand for a missing value.
     """
-    reader = spark.read.schema(_SCHEMA).options(**_file_options(quoted_line_breaks))
-    return _hits_of_files(reader.csv(list(paths)))
+
+    quoted_line_breaks: bool = True
+    null_markers: Sequence[str] = NULL_MARKERS
+
+
+DEFAULT_OPTIONS = FileOptions()
+
+
+def read_hit_files(
+    spark: SparkSession, paths: Sequence[str], options: FileOptions = DEFAULT_OPTIONS
+) -> DataFrame:
+    """The hits in the files, folders or globs ``paths``, with their ``file_path``."""
+    reader = spark.read.schema(_SCHEMA).options(**_reader_options(options))
+    return _hits_of_files(reader.csv(list(paths), recursiveFileLookup=True), options)
 
 
 def stream_hit_files(
     spark: SparkSession,
     inbox: str,
-    quoted_line_breaks: bool = True,
+    options: FileOptions = DEFAULT_OPTIONS,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """``read_hit_files`` for the files that arrive in ``inbox``, each of them once."""
-    reader = spark.readStream.schema(_SCHEMA).options(**_file_options(quoted_line_breaks))
+    reader = spark.readStream.schema(_SCHEMA).options(**_reader_options(options), **EVERY_ARRIVAL)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _hits_of_files(reader.options(**ANY_FILE_AGE).csv(inbox))
+    return _hits_of_files(reader.csv(inbox), options)
+
+
+def write_hit_files(hit_files: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+    """Unpack each ``body`` into a file of its own. It gains a line end, which adds no record."""
+    bodies = spread_if_small(hit_files, hit_files, "file_id").select("body", *partition_by)
+    bodies.write.option("maxRecordsPerFile", 1).partitionBy(*partition_by).text(folder)
+
+
+def parse_hit_bodies(hit_files: DataFrame) -> DataFrame:
+    """The hits in rows of ``file_id`` and ``body``; ``line_no`` counts records after the header."""
+    records = explode_records(hit_files.select("file_id", records_of(F.col("body"))))
+    return parse_records(records.where(F.col("line_no") > 0)).drop("record")
 
 
 def records_of(body: Column) -> Column:
-    """The texts of a file's records, header included, without their line ends."""
-    return F.regexp_extract_all(body, F.lit(_RECORD), 1)
+    """The texts of a file's ``records``, header included, without their line ends."""
+    return F.regexp_extract_all(body, F.lit(_RECORD), 1).alias("records")
 
 
-def first_record_of(body: Column) -> Column:
-    """The text of the record that counts as a file's header, or null if the file has none."""
-    return F.nullif(F.regexp_extract(body, _RECORD, 1), F.lit(""))
+def explode_records(files: DataFrame) -> DataFrame:
+    """A row for each of a file's ``records``, as ``record`` and ``line_no``, counting from 0."""
+    # For a plain explode, Spark would add a filter on the array and so split each file twice.
+    records = files.select("*", F.posexplode_outer("records").alias("line_no", "record"))
+    records = records.withColumn("line_no", F.col("line_no").cast("long")).drop("records")
+    return spread_if_small(records, files, "file_id", F.floor(F.col("line_no") / _RUN_LENGTH))
 
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Add the hit columns to rows that hold the text of one ``record`` each."""
     # As a generator the parser runs once per row; filters on a plain column would each repeat it.
     fields = F.inline(F.array(F.from_csv("record", _SCHEMA.simpleString(), _DIALECT)))
-    return _with_nulls(records.select("*", fields))
-
-
-def parse_hit_bodies(hit_files: DataFrame) -> DataFrame:
-    """The hits in rows of ``file_id`` and ``body``; ``line_no`` counts records after the header."""
-    records = hit_files.select(
-        "file_id", F.posexplode_outer(records_of(F.col("body"))).alias("line_no", "record")
-    )
-    hits = parse_records(records.where(F.col("line_no") > 0))
-    return hits.withColumn("line_no", F.col("line_no").cast("long")).drop("record")
+    return _with_nulls(records.select("*", fields), NULL_MARKERS)
 
 
-def _file_options(quoted_line_breaks: bool) -> dict[str, str]:
-    options = {**_DIALECT, "header": "true", "encoding": "UTF-8", "recursiveFileLookup": "true"}
-    if quoted_line_breaks:
+def _reader_options(options: FileOptions) -> dict[str, str]:
+    settings = {**_DIALECT, "header": "true", "encoding": "UTF-8"}
+    if options.quoted_line_breaks:
         # Left alone, Spark takes a file's first line end for all of them and rewrites the quoted
         # ones. With LF fixed as the end, an empty CRLF line is a line that starts with CR.
-        options |= {"multiLine": "true", "lineSep": "\n", "comment": "\r"}
-    return options
+        settings |= {"multiLine": "true", "lineSep": "\n", "comment": "\r"}
+    return settings
 
 
-def _hits_of_files(records: DataFrame) -> DataFrame:
+def _hits_of_files(records: DataFrame, options: FileOptions) -> DataFrame:
     # Spark counts a record's fields only if it parses all of them, and the generator ensures that.
     whole = records.select(
         F.col("_metadata.file_path"), F.inline(F.array(F.struct(*_SCHEMA.names)))
@@ -109,14 +147,15 @@ def _hits_of_files(records: DataFrame) -> DataFrame:
     # The CR of a CRLF stays attached to an unquoted last field.
     events = F.col("events")
     without_cr = F.when(events.endswith("\r"), F.left(events, F.length(events) - 1))
-    return _with_nulls(whole.withColumn("events", F.coalesce(without_cr, events)))
+    hits = whole.withColumn("events", F.coalesce(without_cr, events))
+    return _with_nulls(hits, options.null_markers)
 
 
-def _with_nulls(hits: DataFrame) -> DataFrame:
+def _with_nulls(hits: DataFrame, null_markers: Sequence[str]) -> DataFrame:
     intact = F.col("corrupt_record").isNull()
     return hits.withColumns(
         {
-            name: F.when(intact & ~F.col(name).isin(*NULL_MARKERS), F.col(name))
+            name: F.when(intact & ~F.col(name).isin(*null_markers), F.col(name))
             for name in HIT_FIELDS.names
         }
     )

@@ -13,6 +13,7 @@ from playmart.sources.hit_csv import (
     NULL_MARKERS,
     RECORD_END,
     RECORD_START,
+    explode_records,
     parse_records,
     records_of,
 )
@@ -59,11 +60,9 @@ def salvage_hits(hit_files: DataFrame) -> DataFrame:
         body.endswith("\n").alias("complete"),
         F.when(body.rlike(_WELL_QUOTED_FILE), records_of(body)).otherwise(guarded).alias("records"),
     ).withColumn("open_line", F.when(~F.col("complete"), F.size("records") - 1))
-    records = split.select(
-        "file_id", "open_line", F.posexplode_outer("records").alias("line_no", "record")
-    )
     record, line_no = F.col("record"), F.col("line_no")
-    parsed = parse_records(records.where((line_no > 0) | record.rlike(rf"\A{_HIT_START}")))
+    is_hit = (line_no > 0) | record.rlike(rf"\A{_HIT_START}")
+    parsed = parse_records(explode_records(split).where(is_hit))
 
     well_quoted = record.rlike(rf"\A{_record_pattern(_QUOTED)}\z")
     readable = well_quoted & F.col("corrupt_record").isNull()
@@ -77,7 +76,7 @@ def salvage_hits(hit_files: DataFrame) -> DataFrame:
     )
     return parsed.withColumn("outcome", outcome).select(
         "file_id",
-        line_no.cast("long"),
+        "line_no",
         "outcome",
         *_recovered_fields(),
         F.when(F.col("outcome") != "intact", record).alias("record"),
@@ -108,5 +107,5 @@ def _unquoted(title: Column) -> Column:
     """A title without the enclosing quotes that it still has. Paired inner quotes are its own."""
     unpaired = F.regexp_count(title, F.lit('"')) % 2 == 1
     enclosed = title.startswith('"') | (title.endswith('"') & unpaired)
-    bare = F.replace(F.regexp_replace(title, r'\A"|(?<!")"(?=(?:"")*+\z)', ""), F.lit('""'), F.lit('"'))
-    return F.when(enclosed, bare).otherwise(title)
+    inside = F.regexp_replace(title, r'\A"|(?<!")"(?=(?:"")*+\z)', "")
+    return F.when(enclosed, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(title)

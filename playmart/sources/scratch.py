@@ -1,5 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -17,14 +19,19 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named in ``spark.checkpoint.dir``.
+
+    Only a local session may leave it unset, and then gets a folder that lasts as long as it does.
+    """
     context = spark.sparkContext
     with _choosing_folder:
         folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
         if not folder:
             if not context.master.startswith("local"):
                 raise RuntimeError(f"Set {_SETTING} to a folder that every executor can reach")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="playmart-"))
+            own_folder = tempfile.mkdtemp(prefix="playmart-")
+            atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+            context.setCheckpointDir(own_folder)
             folder = context.getCheckpointDir()
     return folder.rstrip("/")
 

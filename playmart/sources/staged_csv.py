@@ -4,9 +4,10 @@ Columns go by position in staging order. Null is an empty field, and every text,
 texts with padding, quotes or line breaks, comes back as it was written.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playmart.schemas import STAGED_HITS
+from playmart.schemas import MAX_TEXT_LENGTH, STAGED_HITS, TEXT
 
 _FORMAT = {
     "header": "false",
@@ -32,4 +33,12 @@ def write_staged_csv(plays: DataFrame, folder: str) -> None:
 def read_staged_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Read staged plays back. A record that does not fit the staging columns fails the job."""
     reader = spark.read.schema(STAGED_HITS).options(**_FORMAT)
-    return reader.csv(folder, multiLine=True, mode="FAILFAST")
+    plays = reader.csv(folder, multiLine=True, mode="FAILFAST")
+    texts = [field.name for field in STAGED_HITS if field.dataType == TEXT]
+    return plays.withColumns({name: _within_length_limit(name) for name in texts})
+
+
+def _within_length_limit(name: str) -> Column:
+    message = F.concat(F.lit(f"{name} has more than {MAX_TEXT_LENGTH} characters: "), name)
+    too_long = (F.octet_length(name) > MAX_TEXT_LENGTH) & (F.length(name) > MAX_TEXT_LENGTH)
+    return F.when(too_long, F.raise_error(message)).otherwise(F.col(name))

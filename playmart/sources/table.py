@@ -1,18 +1,22 @@
 """A Parquet folder with a declared schema and partitioning.
 
-Rows are only ever replaced through Spark's dynamic partition overwrite, which writes aside and
-swaps the partitions in when the job commits. A job that fails therefore leaves the old rows, and a
-job may read the partitions that it replaces. To get the same, a table without a natural
-partitioning keeps its rows in the single partition ``slot=0``.
+Rows are replaced through Spark's dynamic partition overwrite, which writes aside and swaps the
+partitions in when the job commits. A job that fails therefore leaves the old rows, and a job may
+read the partitions that it replaces. To get the same, a table without a natural partitioning keeps
+its rows in the single partition ``slot=0``.
 """
 
+import posixpath
+import random
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playmart.schemas import INTEGER, columns
+from playmart.functions.times import day_of, month_of
+from playmart.schemas import DATE, INTEGER, TEXT, columns
 from playmart.sources import files
 
 # Values by partition column; a column that is left out matches any value. Values must be dates,
@@ -21,6 +25,9 @@ Partition = Mapping[str, object]
 
 EVERYTHING: Sequence[Partition] = ({},)
 
+BY_BATCH = columns(batch_id=TEXT)
+BY_MONTH = columns(month_start=DATE)
+BY_MONTH_AND_BATCH = columns(month_start=DATE, batch_id=TEXT)
 _SINGLE_SLOT = columns(slot=INTEGER)
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
@@ -31,44 +38,36 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).selectExpr(*nulls).limit(0)
 
 
+@dataclass(frozen=True, eq=False)
 class Table:
-    """A Parquet table at ``path`` with the columns ``schema`` and ``partitioning``.
+    """A Parquet table at ``path`` with the data columns ``schema``.
 
-    With ``sort_by``, writes gather each partition into well-sized files in that order, at the cost
-    of a shuffle in which Spark splits the partitions that are too large for one task.
+    A table that grows with time names its ``time_column``. Writes then derive ``month_start`` from
+    it and gather each day's rows into well-sized, sorted files; Spark splits a day that is too
+    large for one task.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        partitioning: StructType = _SINGLE_SLOT,
-        sort_by: Sequence[str] = (),
-    ):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self.partitioning = partitioning
-        self.sort_by = sort_by
-        self._stored_schema = StructType([*schema, *partitioning])
+    spark: SparkSession
+    path: str
+    schema: StructType
+    partitioning: StructType = _SINGLE_SLOT
+    time_column: str | None = None
 
     def exists(self) -> bool:
-        return bool(self._folders(EVERYTHING))
-
-    def has_partition(self, partition: Partition) -> bool:
-        return bool(self._folders([partition]))
+        """Whether the table has been created or written."""
+        return files.exists(self.spark, self.path)
 
     def create(self) -> None:
         """Give an absent table one empty file, so that any Parquet reader sees its columns."""
         if not self.exists():
             value = 0 if self.partitioning is _SINGLE_SLOT else None
-            folder = self._pattern(dict.fromkeys(self.partitioning.names, value))
+            folder = self._folder(dict.fromkeys(self.partitioning.names, value))
             no_rows(self.spark, self.schema).write.mode("append").parquet(folder)
 
     def scan(self, partitions: Sequence[Partition] = EVERYTHING) -> DataFrame:
         """The current rows of some partitions, with the partition columns."""
-        folders = self._folders(partitions)
+        whole = partitions is EVERYTHING and self.exists()
+        folders = [self.path] if whole else self._find(partitions)
         if not folders:
             return no_rows(self.spark, self._stored_schema)
         reader = self.spark.read.schema(self._stored_schema)
@@ -78,79 +77,91 @@ class Table:
         """The current rows of some partitions, without the partition columns."""
         return self.scan(partitions).select(self.schema.names)
 
+    def has_rows(self, partitions: Sequence[Partition] = EVERYTHING) -> bool:
+        """Whether any of the partitions holds a row."""
+        return self.exists() and not self.scan(partitions).isEmpty()
+
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
-        """The partitions that ``rows`` fall into. The driver receives one entry per folder."""
-        return [row.asDict() for row in rows.select(self.partitioning.names).distinct().collect()]
+        """The partitions that ``rows`` fall into. One entry per folder is collected."""
+        found = self._with_partition_columns(rows).select(self.partitioning.names).distinct()
+        return [partition.asDict() for partition in found.collect()]
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, matching columns by name."""
-        self._writer(rows).mode("append").parquet(self.path)
+        # Under the default attempt id, this job would also commit what a killed one left behind.
+        attempt = {"mapreduce.job.application.attempt.id": random.SystemRandom().getrandbits(31)}
+        self._writer(rows).mode("append").options(**attempt).parquet(self.path)
 
     def replace(self, rows: DataFrame, partitions: Sequence[Partition] = EVERYTHING) -> None:
         """Make ``rows`` the whole content of ``partitions`` and of those that they fall into."""
-        old_files = self._files(partitions)
+        old_files = [
+            next(files.glob(self.spark, f"{folder}/*.parquet"), None)
+            for folder in self._find(partitions)
+        ]
         writer = self._writer(rows).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
         # Spark passes over a partition that receives no rows, so its old files are still there.
-        passed_over = old_files and old_files & self._files(partitions)
-        for folder in {file.rsplit("/", 1)[0] for file in passed_over}:
-            self.truncate(self._partition_in(folder))
+        for file in old_files:
+            if file and files.exists(self.spark, file):
+                self._empty(posixpath.dirname(file))
 
     def upsert(self, rows: DataFrame, key: Sequence[str], drop: DataFrame | None = None) -> None:
         """Store ``rows`` in place of the rows with their keys, and delete the keys in ``drop``.
 
-        A key must decide its partition and hold no null. Only the partitions concerned are read
-        and written. The inputs are read several times, so they should be cached or stored.
+        A key must hold no null and stay in one partition. Only the partitions concerned are read
+        and written. The inputs are read several times, so they should be stored.
         """
-        identity = list(dict.fromkeys([*self.partitioning.names, *key]))
-        outdated = rows.select(identity)
-        if drop is not None:
-            outdated = outdated.union(drop.select(identity))
-        touched = self.partitions_of(outdated)
-        if touched:
-            kept = self.scan(touched).join(outdated, identity, "left_anti")
-            self.replace(kept.unionByName(rows.select(kept.columns)), touched)
+        changed = rows if drop is None else rows.unionByName(drop, allowMissingColumns=True)
+        if touched := self.partitions_of(changed):
+            kept = self.scan(touched).join(changed.select(*key), list(key), "left_anti")
+            new = self._with_partition_columns(rows).select(kept.columns)
+            self.replace(kept.union(new), touched)
 
     def truncate(self, partition: Partition) -> None:
-        """Delete the rows of a partition, which is named by its leading partition columns."""
-        spec = ", ".join(
-            f"{name} = {_sql_literal(partition[name])}" if name in partition else name
-            for name in self.partitioning.names
-        )
-        reader = self.spark.read.schema(self._stored_schema)
-        self.spark.sql(
-            f"INSERT OVERWRITE {{table}} PARTITION ({spec}) SELECT * FROM {{nothing}}",
-            table=reader.option("partitionOverwriteMode", "static").parquet(self.path),
-            nothing=no_rows(self.spark, self._stored_schema).drop(*partition),
-        )
+        """Delete the rows of a partition, with one write per folder at the deepest named level."""
+        names = self.partitioning.names
+        depth = 1 + max(map(names.index, partition))
+        pattern = self._folder({name: partition.get(name, "*") for name in names[:depth]})
+        for folder in files.glob(self.spark, pattern):
+            self._empty(folder, partitioned_by=names[depth:])
+
+    @property
+    def _stored_schema(self) -> StructType:
+        return StructType([*self.schema, *self.partitioning])
+
+    def _with_partition_columns(self, rows: DataFrame) -> DataFrame:
+        if self.partitioning is _SINGLE_SLOT:
+            return rows.withColumn("slot", F.lit(0))
+        if self.time_column:
+            return rows.withColumn("month_start", month_of(self.time_column))
+        return rows
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        partitioned_by = self.partitioning.names
-        if self.partitioning is _SINGLE_SLOT:
-            rows = rows.withColumn("slot", F.lit(0))
-        rows = rows.select(self._stored_schema.names).to(self._stored_schema)
-        if self.sort_by:
-            rows = rows.hint("rebalance", *partitioned_by)
-            rows = rows.sortWithinPartitions(*partitioned_by, *self.sort_by)
+        stored, partitioned_by = self._stored_schema, self.partitioning.names
+        rows = self._with_partition_columns(rows).select(stored.names).to(stored)
+        if self.time_column:
+            rows = (
+                rows.withColumn("_day", day_of(self.time_column))
+                .hint("rebalance", "_day")
+                .drop("_day")
+                .sortWithinPartitions(*partitioned_by, self.time_column)
+            )
         return rows.write.partitionBy(*partitioned_by)
 
-    def _pattern(self, partition: Partition) -> str:
-        values = ((name, partition.get(name, "*")) for name in self.partitioning.names)
-        levels = [f"{name}={_NULL_FOLDER if value is None else value}" for name, value in values]
-        return "/".join([self.path, *levels])
+    def _empty(self, folder: str, partitioned_by: Sequence[str] = ()) -> None:
+        nothing = no_rows(self.spark, self._stored_schema)
+        writer = nothing.select(*self.schema.names, *partitioned_by).write
+        writer = writer.partitionBy(*partitioned_by).option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").parquet(folder)
 
-    def _partition_in(self, folder: str) -> Partition:
-        levels = (level.split("=", 1) for level in folder.split("/")[-len(self.partitioning) :])
-        return {name: None if value == _NULL_FOLDER else value for name, value in levels}
+    def _folder(self, partition: Partition) -> str:
+        levels = (
+            f"{name}={_NULL_FOLDER if value is None else value}"
+            for name, value in partition.items()
+        )
+        return posixpath.join(self.path, *levels)
 
-    def _folders(self, partitions: Sequence[Partition]) -> list[str]:
-        patterns = {self._pattern(partition) for partition in partitions}
+    def _find(self, partitions: Sequence[Partition]) -> list[str]:
+        wildcards = dict.fromkeys(self.partitioning.names, "*")
+        patterns = {self._folder({**wildcards, **partition}) for partition in partitions}
         return sorted({path for pattern in patterns for path in files.glob(self.spark, pattern)})
-
-    def _files(self, partitions: Sequence[Partition]) -> set[str]:
-        patterns = {f"{self._pattern(partition)}/*.parquet" for partition in partitions}
-        return {path for pattern in patterns for path in files.glob(self.spark, pattern)}
-
-
-def _sql_literal(value: object) -> str:
-    return "NULL" if value is None else f"'{value}'"

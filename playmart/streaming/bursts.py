@@ -12,18 +12,17 @@ from pyspark.sql.types import ArrayType, StructType
 from playmart.functions.times import dated, month_of
 from playmart.operators.intervals import label_stretches, time_slots
 from playmart.schemas import LONG, TEXT, TIME, columns
-from playmart.sources.scratch import cached
-from playmart.sources.table import Table
+from playmart.sources.scratch import snapshot
+from playmart.sources.table import BY_MONTH, Table
 from playmart.streaming.runner import StreamRun
-from playmart.warehouse import BY_MONTH, with_month
 
 _BURSTS = columns(video=TEXT, burst_start=TIME, burst_end=TIME, plays=LONG)
 _CHANGES = StructType([*_BURSTS, *columns(absorbed_ends=ArrayType(TIME), batch=LONG)])
 
 
 def bursts_table(spark: SparkSession, path: str) -> Table:
-    """Bursts in a folder per month of their end."""
-    return Table(spark, path, _BURSTS, BY_MONTH, sort_by=["burst_end"])
+    """The table that ``track_bursts`` keeps, with a folder per month in which bursts end."""
+    return Table(spark, path, _BURSTS, BY_MONTH, time_column="burst_end")
 
 
 def track_bursts(
@@ -38,13 +37,12 @@ def track_bursts(
 
     def merge(batch: DataFrame, number: int) -> None:
         if journal.read().where(F.col("batch") == number).isEmpty():
-            with cached(time_slots(batch, ["video"], "date_time", max_gap_seconds)) as arrived:
-                changed = _changed_bursts(arrived, table, max_gap_seconds)
-                journal.replace(changed.withColumn("batch", F.lit(number)))
+            arrived = snapshot(time_slots(batch, ["video"], "date_time", max_gap_seconds))
+            changed = _changed_bursts(arrived, table, max_gap_seconds)
+            journal.replace(changed.withColumn("batch", F.lit(number)))
         changes = journal.read()
         absorbed = changes.select("video", F.explode("absorbed_ends").alias("burst_end"))
-        key = ["video", "burst_end"]
-        table.upsert(with_month(changes, "burst_end"), key, drop=with_month(absorbed, "burst_end"))
+        table.upsert(changes, ["video", "burst_end"], drop=absorbed)
 
     return run.start(dated(plays).where(F.col("video").isNotNull()), merge)
 

@@ -1,10 +1,4 @@
-"""Running aggregates, each mirrored in a stored table.
-
-Spark's state holds the totals and hands over those that a micro-batch changed. They are totals and
-not increments, so writing them a second time after a stop does no harm.
-"""
-
-from collections.abc import Callable, Sequence
+"""Running aggregates in Spark's state, each kept in a stored table for its readers."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,28 +9,28 @@ from playmart.operators.ranking import top_per_group
 from playmart.plans.staging import readable_plays, reject_reason
 from playmart.schemas import FLAG, INTEGER, LONG, TEXT, TIME, columns
 from playmart.sources.hit_csv import parse_records, records_of
-from playmart.sources.scratch import cached
-from playmart.sources.table import Table
+from playmart.sources.scratch import snapshot
+from playmart.sources.table import BY_MONTH, Table
 from playmart.streaming.runner import StreamRun
-from playmart.warehouse import BY_MONTH, with_month
 
 
 def hourly_plays_table(spark: SparkSession, path: str) -> Table:
+    """The table that ``count_hourly_plays`` keeps."""
     schema = columns(hour_start=TIME, platform=TEXT, site_name=TEXT, plays=LONG)
-    return Table(spark, path, schema, BY_MONTH, sort_by=["hour_start"])
+    return Table(spark, path, schema, BY_MONTH, time_column="hour_start")
 
 
 def count_hourly_plays(hits: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
     """Keep the plays per hour, platform and site current; a late play updates its own hour."""
-    grain = [hour_of("date_time").alias("hour_start"), "platform", "site_name"]
-    counts = readable_plays(hits).groupBy(*grain).agg(F.count("*").alias("plays"))
     key = ["hour_start", "platform", "site_name"]
-    return run.start(with_month(counts, "hour_start"), _upserting(table, key))
+    plays = readable_plays(hits).withColumn("hour_start", hour_of("date_time"))
+    return run.mirror(plays.groupBy(key).agg(F.count("*").alias("plays")), table, key)
 
 
 def reject_rates_table(spark: SparkSession, path: str) -> Table:
+    """The table that ``monitor_rejects`` keeps."""
     schema = columns(hour_start=TIME, files=LONG, records=LONG, rejected=LONG, alert=FLAG)
-    return Table(spark, path, schema, BY_MONTH, sort_by=["hour_start"])
+    return Table(spark, path, schema, BY_MONTH, time_column="hour_start")
 
 
 def monitor_rejects(
@@ -44,7 +38,7 @@ def monitor_rejects(
 ) -> StreamingQuery:
     """Keep the files, records and rejects per hour of landing current, with an ``alert`` flag.
 
-    ``hit_files`` is a stream of whole files, as ``landed_at`` and ``body``.
+    ``hit_files`` is a stream of whole CSV files, as ``landed_at`` and ``body``.
     """
     records = parse_records(
         hit_files.select(
@@ -60,10 +54,11 @@ def monitor_rejects(
         F.count_if(is_hit & reject_reason(records).isNotNull()).alias("rejected"),
     )
     rates = counts.withColumn("alert", 100 * F.col("rejected") > alert_percent * F.col("records"))
-    return run.start(with_month(rates, "hour_start"), _upserting(table, ["hour_start"]))
+    return run.mirror(rates, table, ["hour_start"])
 
 
 def new_videos_table(spark: SparkSession, path: str) -> Table:
+    """The table that ``track_new_videos`` keeps."""
     return Table(spark, path, columns(video=TEXT, first_seen=TIME, last_seen=TIME, plays=LONG))
 
 
@@ -81,15 +76,17 @@ def track_new_videos(
         F.count("*").alias("plays"),
     )
     known = known_videos.select("video").distinct()
-    upsert = _upserting(table, ["video"])
-    return run.start(
-        videos, lambda changed, number: upsert(changed.join(known, "video", "left_anti"), number)
-    )
+
+    def store_unknown(changed: DataFrame, _: int) -> None:
+        table.upsert(snapshot(changed.join(known, "video", "left_anti")), ["video"])
+
+    return run.start(videos, store_unknown)
 
 
 def trending_table(spark: SparkSession, path: str) -> Table:
+    """The table that ``rank_trending_videos`` keeps."""
     schema = columns(window_start=TIME, place=INTEGER, video=TEXT, plays=LONG)
-    return Table(spark, path, schema, BY_MONTH, sort_by=["window_start", "place"])
+    return Table(spark, path, schema, BY_MONTH, time_column="window_start")
 
 
 def rank_trending_videos(
@@ -97,8 +94,8 @@ def rank_trending_videos(
 ) -> StreamingQuery:
     """Keep the most played videos of the hour that starts at each quarter of an hour.
 
-    Counts only grow, so a window's new leaders are among its stored ones and the videos that just
-    gained plays in it. The long tail is never ranked again.
+    Counts only grow, so a window's new leaders are among its stored ones and the leaders of the
+    videos that just gained plays in it. The long tail is never ranked again.
     """
     counts = (
         dated(plays)
@@ -108,25 +105,18 @@ def rank_trending_videos(
         .select(F.col("window.start").alias("window_start"), "video", "plays")
     )
 
+    def leaders(videos: DataFrame) -> DataFrame:
+        return top_per_group(videos, ["window_start"], [F.desc("plays"), "video"], count)
+
     def rerank(changed: DataFrame, _: int) -> None:
-        with cached(changed):
-            months = table.partitions_of(changed)
-            contenders = (
-                table.scan(months)
-                .drop("place")
-                .unionByName(changed)
-                .groupBy("month_start", "window_start", "video")
-                .agg(F.max("plays").alias("plays"))
-            )
-            order = [F.desc("plays"), "video"]
-            table.replace(top_per_group(contenders, ["window_start"], order, count), months)
-
-    return run.start(with_month(counts, "window_start"), rerank)
-
-
-def _upserting(table: Table, key: Sequence[str]) -> Callable[[DataFrame, int], None]:
-    def upsert(changed: DataFrame, _: int) -> None:
-        with cached(changed):
-            table.upsert(changed, key)
-
-    return upsert
+        challengers = snapshot(leaders(changed))
+        months = table.partitions_of(challengers)
+        contenders = (
+            table.read(months)
+            .unionByName(challengers)
+            .groupBy("window_start", "video")
+            .agg(F.max("plays").alias("plays"))
+        )
+        table.replace(leaders(contenders), months)
+
+    return run.start(counts, rerank)

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.schemas import HIT_FIELDS
-from playmart.sources.table import Table
+from playmart.sources.table import BY_BATCH, Table
 from playmart.streaming.runner import StreamRun, batch_id_of
-from playmart.warehouse import BY_BATCH, in_batch
+from playmart.warehouse import in_batch
 
 
 def distinct_hits_table(spark: SparkSession, path: str) -> Table:
+    """The table that ``pass_hits_once`` appends to, with a folder per micro-batch."""
     return Table(spark, path, HIT_FIELDS, BY_BATCH)
 
 
@@ -18,8 +19,8 @@ def pass_hits_once(hits: DataFrame, table: Table, run: StreamRun) -> StreamingQu
     """Append each distinct raw ``date_time``, ``title`` and ``events`` to ``table`` once.
 
     ``dropDuplicates`` on a stream shuffles every copy of a hit to the same task. An aggregate folds
-    the copies before the shuffle, so this keeps each hit's earliest and latest arrival instead. In a
-    stream ``current_timestamp`` is the logged time of the micro-batch, also on replay, so the two
+    the copies before the shuffle, so this keeps each hit's earliest and latest arrival instead. In
+    a stream ``current_timestamp`` is the logged time of the micro-batch, also on replay, so the two
     are equal exactly in the micro-batch that first sees the hit.
     """
     arrivals = (

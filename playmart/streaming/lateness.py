@@ -6,8 +6,6 @@ its rows. Instead each micro-batch leaves counts per file and second in a folder
 the figures of an older micro-batch are worked out again only when one of its files gets a notice.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,62 +17,55 @@ from playmart.operators.lookup import lookup
 from playmart.plans.staging import readable_plays
 from playmart.quality.deliveries import first_notices
 from playmart.schemas import DATE, LONG, TIME, columns
-from playmart.session import in_parallel
-from playmart.sources.scratch import cached
 from playmart.sources.table import Table
 from playmart.streaming.runner import StreamRun
 
 _FIGURES = columns(hit_day=DATE, plays=LONG, unannounced=LONG, late=LONG, max_delay_seconds=LONG)
-_SECONDS = columns(file_id=LONG, date_time=TIME, plays=LONG)
-_FILES = columns(file_id=LONG, plays=LONG, received_at=TIME)
+_PER_SECOND = columns(file_id=LONG, date_time=TIME, plays=LONG, received_at=TIME)
+_PER_FILE = columns(file_id=LONG, plays=LONG, received_at=TIME)
 _BY_MICRO_BATCH = columns(batch=LONG)
 
 
 def lateness_table(spark: SparkSession, path: str) -> Table:
+    """The table that ``track_lateness`` keeps."""
     return Table(spark, path, _FIGURES)
 
 
 def track_lateness(
     hits: DataFrame, notices: DataFrame, table: Table, run: StreamRun, late_seconds: int = 86400
 ) -> StreamingQuery:
-    """Keep, per day of hit time, the plays, the unannounced and late ones, and the longest delay."""
-    spark = table.spark
-    seconds, files, figures = (
-        Table(spark, f"{run.checkpoint}/{name}", schema, _BY_MICRO_BATCH)
-        for name, schema in {"seconds": _SECONDS, "files": _FILES, "figures": _FIGURES}.items()
-    )
+    """Keep, per day of hit time: the plays, the unannounced and late ones, the longest delay."""
+    per_second = Table(table.spark, f"{run.checkpoint}/per_second", _PER_SECOND, _BY_MICRO_BATCH)
+    per_file = Table(table.spark, f"{run.checkpoint}/per_file", _PER_FILE, _BY_MICRO_BATCH)
+    figures = Table(table.spark, f"{run.checkpoint}/figures", _FIGURES, _BY_MICRO_BATCH)
     arrivals = union_all(
         [
-            readable_plays(hits).select("file_id", "date_time"),
+            readable_plays(hits).select("file_id", "date_time", F.lit(1).alias("plays")),
             notices.where(F.col("file_id").isNotNull()).select("file_id", "received_at"),
         ]
     )
 
-    def record(batch: DataFrame, number: int) -> None:
-        counts = batch.groupBy("file_id", "date_time", F.lit(number).alias("batch")).agg(
-            F.count("date_time").alias("plays"), F.min("received_at").alias("received_at")
-        )
-        with cached(counts):
-            by_file = counts.groupBy("file_id", "batch").agg(
-                F.sum("plays").alias("plays"), F.min("received_at").alias("received_at")
-            )
-            own = [{"batch": number}]
-            writes = [(seconds, dated(counts)), (files, by_file)]
-            in_parallel(spark, [partial(target.replace, rows, own) for target, rows in writes])
-
     def update(batch: DataFrame, number: int) -> None:
-        record(batch, number)
         own = [{"batch": number}]
-        noticed = files.read(own).where(F.col("received_at").isNotNull())
-        affected = files.scan().where(F.col("plays") > 0).join(noticed, "file_id", "left_semi")
-        stale = files.partitions_of(affected) + own
-        plays = lookup(seconds.scan(stale), first_notices(files.read()), "file_id")
+        per_second.replace(_folded(batch.withColumn("batch", F.lit(number)), "date_time"), own)
+        per_file.replace(_folded(per_second.scan(own)), own)
+
+        noticed = per_file.read(own).where(F.col("received_at").isNotNull())
+        affected = per_file.scan().where(F.col("plays") > 0).join(noticed, "file_id", "left_semi")
+        stale = per_file.partitions_of(affected) + own
+        plays = lookup(dated(per_second.scan(stale)), first_notices(per_file.read()), "file_id")
         figures.replace(_summed(_delay_figures(plays, late_seconds), "batch"), stale)
         table.replace(_summed(figures.read()))
 
     return run.start(arrivals, update)
 
 
+def _folded(arrivals: DataFrame, *keys: str) -> DataFrame:
+    return arrivals.groupBy("batch", "file_id", *keys).agg(
+        total("plays").alias("plays"), F.min("received_at").alias("received_at")
+    )
+
+
 def _delay_figures(plays: DataFrame, late_seconds: int) -> DataFrame:
     delay = epoch_second("first_notice_at") - epoch_second("date_time")
     return plays.select(

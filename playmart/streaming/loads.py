@@ -1,6 +1,6 @@
 """Loading the star as files arrive, or as the store announces them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,10 +9,11 @@ from playmart.plans.load import Load
 from playmart.plans.staging import DEFAULT_RULES, StagingRules, is_staged
 from playmart.quality.deliveries import first_notices
 from playmart.schemas import LONG, RAW_HITS, TIME, columns
-from playmart.sources.scratch import scratch_scope, snapshot
-from playmart.sources.table import Table
+from playmart.sources.dataset import read_table
+from playmart.sources.scratch import snapshot
+from playmart.sources.table import BY_BATCH, Table
 from playmart.streaming.runner import StreamRun, batch_id_of
-from playmart.warehouse import BY_BATCH, MAIN_LANE, Warehouse, in_batch
+from playmart.warehouse import MAIN_LANE, Warehouse, in_batch
 
 _LEDGER = columns(file_id=LONG, first_notice_at=TIME, lines=LONG, fact_rows=LONG)
 
@@ -54,32 +55,28 @@ def load_on_notice(
     All the new files of a micro-batch make one load, which is finished before they enter the
     ledger. A further notice of a file can only move its ``first_notice_at`` back.
     """
-    spark, ledger = warehouse.spark, file_ledger(warehouse)
+    ledger = file_ledger(warehouse)
 
     def load(batch: DataFrame, number: int) -> None:
         batch_id = batch_id_of(batch, number)
-        with scratch_scope(spark):
-            known = ledger.scan().withColumnRenamed("first_notice_at", "noted_at")
-            announced = snapshot(first_notices(batch).join(known, "file_id", "left"))
-            new = announced.where(F.col("noted_at").isNull()).select("file_id", "first_notice_at")
-            entries = announced.where(F.col("first_notice_at") < F.col("noted_at")).drop("noted_at")
-
-            lowest, highest = new.agg(F.min("file_id"), F.max("file_id")).first()
-            if lowest is not None:
-                # The range reaches the scan, which skips the row groups of files outside it.
-                nearby = _raw_hits(spark, hits_path).where(F.col("file_id").between(lowest, highest))
-                hits = snapshot(lookup(nearby, new, "file_id", "left_semi").distinct())
-                Load(warehouse, batch_id, rules, lane).from_hits(hits)
-                entries = entries.unionByName(in_batch(_with_counts(new, hits, rules), batch_id))
-            ledger.upsert(snapshot(entries), ["file_id"])
+        known = ledger.scan().withColumnRenamed("first_notice_at", "noted_at")
+        announced = snapshot(first_notices(batch).join(known, "file_id", "left"))
+        new_files = announced.where(F.col("noted_at").isNull()).select("file_id", "first_notice_at")
+        entries = announced.where(F.col("first_notice_at") < F.col("noted_at")).drop("noted_at")
+
+        lowest, highest = new_files.agg(F.min("file_id"), F.max("file_id")).first()
+        if lowest is not None:
+            # The range reaches the scan, which skips the row groups of files outside it.
+            all_hits = read_table(warehouse.spark, hits_path, RAW_HITS)
+            nearby = all_hits.where(F.col("file_id").between(lowest, highest))
+            hits = snapshot(lookup(nearby, new_files, "file_id", "left_semi").distinct())
+            Load(warehouse, batch_id, rules, lane).from_hits(hits)
+            entries = entries.unionByName(in_batch(_with_counts(new_files, hits, rules), batch_id))
+        ledger.upsert(snapshot(entries), ["file_id"])
 
     return run.start(notices, load)
 
 
-def _raw_hits(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(RAW_HITS).parquet(path).select(RAW_HITS.names)
-
-
 def _with_counts(files: DataFrame, hits: DataFrame, rules: StagingRules) -> DataFrame:
     counts = hits.groupBy("file_id").agg(
         F.count("*").alias("lines"), F.count_if(is_staged(rules)).alias("fact_rows")

@@ -1,58 +1,70 @@
-"""Replaying stored tables through streaming jobs, to backfill their tables or to rehearse them."""
+"""Replaying stored tables through streaming jobs, to backfill their tables or to rehearse them.
+
+Every row arrives once and unchanged. The rows come in waves that are not in the order of time, and
+the job stops after each wave and resumes from its checkpoint.
+"""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.session import in_parallel, shuffle_partitions
+from playmart.session import in_parallel
+from playmart.sources import files
+from playmart.sources.dataset import stream_table
+from playmart.sources.hit_csv import stream_hit_files, write_hit_files
 from playmart.sources.scratch import scratch_path
 from playmart.streaming.runner import StreamRun
 
+WAVES = 2
 
-def as_parquet(rows: DataFrame, inbox: str) -> None:
-    """Deliver rows as Parquet files."""
-    rows.write.mode("append").parquet(inbox)
 
+class TableFeed:
+    """Stored rows that arrive in a new ``inbox`` folder as Parquet files."""
 
-def as_hit_files(hit_files: DataFrame, inbox: str) -> None:
-    """Deliver each ``body`` as a file of its own. It gains a final line end, which adds no record."""
-    bodies = hit_files.repartition(shuffle_partitions(hit_files.sparkSession), "file_id")
-    bodies.select("body").write.mode("append").option("maxRecordsPerFile", 1).text(inbox)
+    def __init__(self, rows: DataFrame):
+        self.spark = rows.sparkSession
+        self.rows = rows
+        self.inbox = scratch_path(self.spark, "inbox")
+        self._waiting = scratch_path(self.spark, "waves")
 
+    def stream(self) -> DataFrame:
+        """What arrives in the inbox, as a stream."""
+        return stream_table(self.spark, self.inbox, self.rows.schema)
 
-@dataclass
-class Feed:
-    """Stored ``rows`` that arrive in a new ``inbox`` folder by way of ``deliver``."""
+    def prepare(self) -> None:
+        """Write the files of all waves in one pass. The first column's hash picks a row's wave."""
+        wave = F.pmod(F.xxhash64(self.rows.columns[0]), WAVES)
+        self._write(self.rows.withColumn("wave", wave))
+        files.make_folder(self.spark, self.inbox)
 
-    rows: DataFrame
-    deliver: Callable[[DataFrame, str], None] = as_parquet
+    def deliver(self, wave: int) -> None:
+        """Let the files of one wave arrive, all at once."""
+        folder = f"{self._waiting}/wave={wave}"
+        if files.exists(self.spark, folder):
+            files.move(self.spark, folder, f"{self.inbox}/{wave}")
 
-    def __post_init__(self) -> None:
-        self.inbox = scratch_path(self.rows.sparkSession, "inbox")
+    def _write(self, rows: DataFrame) -> None:
+        rows.write.partitionBy("wave").parquet(self._waiting)
 
-    def stream(self) -> DataFrame:
-        """The rows that were delivered as Parquet files, as a stream with their schema."""
-        return self.rows.sparkSession.readStream.schema(self.rows.schema).parquet(self.inbox)
 
-    def deliver_wave(self, wave: int, waves: int) -> None:
-        """Deliver one of ``waves`` parts, which together hold every row once.
+class HitFileFeed(TableFeed):
+    """Stored hit files, as ``file_id`` and ``body``, that arrive as one CSV file each."""
+
+    def stream(self) -> DataFrame:
+        return stream_hit_files(self.spark, self.inbox)
 
-        The first column's hash picks the wave, so waves are not in the order of time.
-        """
-        own_wave = F.pmod(F.xxhash64(self.rows.columns[0]), waves)
-        self.deliver(self.rows.where(own_wave == wave), self.inbox)
+    def _write(self, rows: DataFrame) -> None:
+        write_hit_files(rows, self._waiting, partition_by=["wave"])
 
 
-def replay(
-    feeds: Sequence[Feed], start: Callable[[StreamRun], StreamingQuery], waves: int = 2
-) -> None:
-    """Send all rows of the feeds through a job that stops after each wave and is started again."""
-    spark = feeds[0].rows.sparkSession
+def replay(feeds: Sequence[TableFeed], start: Callable[[StreamRun], StreamingQuery]) -> None:
+    """Send all rows of the feeds through the job that ``start`` starts."""
+    spark = feeds[0].spark
+    in_parallel(spark, [feed.prepare for feed in feeds])
     run = StreamRun(scratch_path(spark, "checkpoint"))
-    for wave in range(waves):
-        in_parallel(spark, [partial(feed.deliver_wave, wave, waves) for feed in feeds])
+    for wave in range(WAVES):
+        for feed in feeds:
+            feed.deliver(wave)
         start(run).awaitTermination()

@@ -1,13 +1,16 @@
 """Starting a stream whose micro-batches are written by a function."""
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from playmart.sources.scratch import scratch_scope, snapshot
+from playmart.sources.table import Table
+
 # Without a watermark the state keeps growing, so it belongs in RocksDB on disk, not on the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -30,11 +33,27 @@ class StreamRun:
     interval: str | None = None
 
     def start(self, rows: DataFrame, write: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Call ``write`` with each micro-batch and its number; of aggregates, the changed rows."""
+        """Call ``write`` with each micro-batch and its number; of aggregates, the changed rows.
+
+        Scratch data that ``write`` makes is removed when it returns.
+        """
+
+        def write_in_scope(batch: DataFrame, number: int) -> None:
+            with scratch_scope(rows.sparkSession):
+                write(batch, number)
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = rows.writeStream.outputMode("update").foreachBatch(write).trigger(**trigger)
+        writer = rows.writeStream.outputMode("update").foreachBatch(write_in_scope)
         with _state_on_disk(rows.sparkSession):
-            return writer.option("checkpointLocation", self.checkpoint).start()
+            return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint).start()
+
+    def mirror(self, totals: DataFrame, table: Table, key: Sequence[str]) -> StreamingQuery:
+        """Keep ``table`` equal to a streaming aggregate with one row per ``key``.
+
+        Spark's state hands over the totals that a micro-batch changed. They are totals and not
+        increments, so writing them a second time after a stop does no harm.
+        """
+        return self.start(totals, lambda changed, _: table.upsert(snapshot(changed), key))
 
 
 def batch_id_of(batch: DataFrame, number: int) -> str:

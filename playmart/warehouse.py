@@ -1,41 +1,41 @@
 """The star schema and its bookkeeping tables, as Parquet folders under one root."""
 
 import re
-from contextlib import AbstractContextManager
-from functools import partial, reduce
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
-from playmart.functions.times import month_of
+from playmart.operators.combine import side_by_side, union_all
 from playmart.schemas import (
-    DATE,
     DIMENSIONS,
     FACT_PLAYS,
     LONG,
     REJECTED_HITS,
     STAGED_HITS,
     TEXT,
-    Dimension,
+    Members,
     columns,
 )
 from playmart.session import in_parallel
 from playmart.sources.dataset import table_path
 from playmart.sources.lease import lease
-from playmart.sources.table import Table
+from playmart.sources.table import BY_BATCH, BY_MONTH_AND_BATCH, Table
 
 MAIN_LANE = "main"
 
-BY_BATCH = columns(batch_id=TEXT)
-BY_MONTH = columns(month_start=DATE)
-_BY_MONTH_AND_BATCH = columns(month_start=DATE, batch_id=TEXT)
+_ARCHIVED_PLAYS = columns(platform_id=LONG, site_id=LONG, video_id=LONG, plays=LONG)
+_RETIRED_KEYS = columns(dimension=TEXT, highest_id=LONG)
+_FINISHED_BATCHES = columns(finished_at=TimestampType())
 
 
 def checked_name(name: str) -> str:
     """``name`` if it can serve as a batch id or lane, both of which become folder names."""
     if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9._-]*", name):
-        raise ValueError(f"{name!r} must consist of letters and digits, with '.', '_' or '-' within")
+        raise ValueError(f"{name!r} must be letters and digits, with '.', '_' or '-' among them")
     return name
 
 
@@ -44,11 +44,6 @@ def in_batch(rows: DataFrame, batch_id: str) -> DataFrame:
     return rows.withColumn("batch_id", F.lit(checked_name(batch_id)))
 
 
-def with_month(rows: DataFrame, time: str = "date_time") -> DataFrame:
-    """Add ``month_start``, by which the tables that grow with time are partitioned."""
-    return rows.withColumn("month_start", month_of(time))
-
-
 class Warehouse:
     """The tables under ``root``.
 
@@ -56,6 +51,7 @@ class Warehouse:
     * ``deltas`` hold the distinct values of the batch that was last loaded into ``dimensions``.
     * ``facts`` has a folder per month and batch, so a retried batch replaces its own rows.
     * ``quarantine`` holds the hits that each batch could not read.
+    * ``finished_batches`` records the batches that were loaded to their end.
     * ``archive`` holds monthly totals of the facts that are past their retention.
     * ``retired_keys`` remembers how far the ids of deleted members went, so none is used again.
 
@@ -69,19 +65,16 @@ class Warehouse:
         self.deltas = {dim: self.table(dim.delta_table, dim.delta_schema) for dim in DIMENSIONS}
         self.dimensions = {dim: self.table(dim.table, dim.schema) for dim in DIMENSIONS}
         self.facts = self.table(
-            "fact_plays", FACT_PLAYS, partitioning=_BY_MONTH_AND_BATCH, sort_by=["date_time"]
+            "fact_plays", FACT_PLAYS, partitioning=BY_MONTH_AND_BATCH, time_column="date_time"
         )
         self.quarantine = self.table("rejected_hits", REJECTED_HITS, partitioning=BY_BATCH)
-        self.archive = self.table(
-            "archived_plays",
-            columns(platform_id=LONG, site_id=LONG, video_id=LONG, plays=LONG),
-            partitioning=_BY_MONTH_AND_BATCH,
-            sort_by=["video_id"],
+        self.finished_batches = self.table(
+            "finished_batches", _FINISHED_BATCHES, partitioning=BY_BATCH
         )
-        self.retired_keys = self.table("retired_keys", columns(dimension=TEXT, highest_id=LONG))
-        self._finished = self.table(
-            "finished_batches", columns(finished_at=TimestampType()), partitioning=BY_BATCH
+        self.archive = self.table(
+            "archived_plays", _ARCHIVED_PLAYS, partitioning=BY_MONTH_AND_BATCH
         )
+        self.retired_keys = self.table("retired_keys", _RETIRED_KEYS)
 
     def table(self, name: str, schema: StructType, **layout) -> Table:
         """A table under this warehouse's root."""
@@ -98,31 +91,39 @@ class Warehouse:
 
     def initialize(self) -> None:
         """Create the star's tables where they are absent; existing tables are not touched."""
-        missing = [table for table in self.star_tables().values() if not table.exists()]
-        if missing:
+        if missing := [table for table in self.star_tables().values() if not table.exists()]:
             with self.star_lease():
                 in_parallel(self.spark, [table.create for table in missing])
 
     def import_tables(self, **contents: DataFrame) -> None:
-        """Take over tables of an existing star, by name. None of them may exist here yet.
+        """Take over tables of an existing star, by name. None of them may have rows here yet.
 
         Imported facts belong to no batch, so no load can replace them.
         """
         tables = self.star_tables()
-
-        def take_over(table: Table, rows: DataFrame) -> None:
-            if table is self.staging:
-                rows = rows.withColumn("lane", F.lit(MAIN_LANE))
-            elif table is self.facts:
-                rows = with_month(rows).withColumn("batch_id", F.lit(None).cast(TEXT))
-            table.append(rows)
-
+        bookkeeping = {"lane": F.lit(MAIN_LANE), "batch_id": F.lit(None).cast(TEXT)}
         with self.star_lease():
-            if present := [name for name in contents if tables[name].exists()]:
-                raise FileExistsError(f"{self.root} already has {', '.join(present)}")
-            steps = [partial(take_over, tables[name], rows) for name, rows in contents.items()]
+            if filled := [name for name in contents if tables[name].has_rows()]:
+                raise FileExistsError(f"{self.root} already has rows in {', '.join(filled)}")
+            steps = [
+                partial(tables[name].append, rows.withColumns(bookkeeping))
+                for name, rows in contents.items()
+            ]
             in_parallel(self.spark, steps)
 
+    def publish(self, database: str) -> None:
+        """Offer the star's tables to SQL users, as views in a database of the session's catalog.
+
+        The views read the folders themselves, so loads need not register partitions.
+        """
+        if not re.fullmatch(r"\w+", database):
+            raise ValueError(f"{database!r} is no plain database name")
+        self.initialize()
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        for name, table in self.star_tables().items():
+            rows = f"SELECT {', '.join(table.schema.names)} FROM parquet.`{table.path}`"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS {rows}")
+
     def describe(self) -> DataFrame:
         """One row per column of the star's tables as their files have it, with the row counts."""
 
@@ -140,22 +141,36 @@ class Warehouse:
             return counted.select("table_name", F.inline(F.array(*fields)), "table_rows")
 
         steps = [partial(describe_table, *entry) for entry in self.star_tables().items()]
-        return reduce(DataFrame.union, in_parallel(self.spark, steps))
-
-    def staged(self, lane: str = MAIN_LANE) -> DataFrame:
-        """The batch that is staged in a lane."""
-        return self.staging.read([{"lane": checked_name(lane)}])
+        return union_all(in_parallel(self.spark, steps))
+
+    def batches(self) -> DataFrame:
+        """Per batch: its fact rows, its rejected hits, and whether it was loaded to its end."""
+        counts = side_by_side(
+            ["batch_id"],
+            fact_rows=self.facts.scan(),
+            rejected_hits=self.quarantine.scan(),
+            finished=self.finished_batches.scan(),
+        )
+        return counts.withColumn("finished", F.col("finished") > 0)
 
-    def members(self) -> dict[Dimension, DataFrame]:
+    def members(self) -> Members:
         """The current rows of all four dimensions."""
         return {dimension: table.read() for dimension, table in self.dimensions.items()}
 
+    @contextmanager
+    def staged_batch(self, lane: str = MAIN_LANE) -> Iterator[DataFrame]:
+        """The batch that is staged in a lane. No other writer can replace it during the block."""
+        with self.lane_lease(lane):
+            yield self.staging.read([{"lane": lane}])
+
     def is_finished(self, batch_id: str) -> bool:
-        return self._finished.has_partition({"batch_id": checked_name(batch_id)})
+        """Whether a batch is recorded as loaded to its end."""
+        return self.finished_batches.has_rows([{"batch_id": checked_name(batch_id)}])
 
     def mark_finished(self, batch_id: str) -> None:
+        """Record a batch as loaded to its end, after which loading it again does nothing."""
         entry = self.spark.sql("SELECT current_timestamp() AS finished_at")
-        self._finished.replace(in_batch(entry, batch_id), [{"batch_id": batch_id}])
+        self.finished_batches.replace(in_batch(entry, batch_id), [{"batch_id": batch_id}])
 
     def batch_lease(self, batch_id: str) -> AbstractContextManager[None]:
         """The exclusive right to load a batch, which a repeated trigger may start twice at once."""
