@@ -14,7 +14,7 @@ _CLOCK = r"\d\d:\d\d:\d\d"
 
 
 def hit_time(text: Column) -> Column:
-    """The second at the start of ``yyyy-MM-ddTHH:mm:ss…``, or null if that is no real time.
+    """The second at the start of ``yyyy-MM-ddTHH:mm:ss...``, or null if that is no real time.
 
     Fraction and zone are ignored. A text that ends at the ``T`` means midnight.
     """
@@ -23,12 +23,12 @@ def hit_time(text: Column) -> Column:
 
 
 def spaced_time(text: Column) -> Column:
-    """The second at the start of ``yyyy-MM-dd HH:mm:ss…``, or null."""
+    """The second at the start of ``yyyy-MM-dd HH:mm:ss...``, or null."""
     return F.when(text.rlike(rf"\A{_YEAR}-\d\d-\d\d {_CLOCK}"), text.substr(1, 19).try_cast(TIME))
 
 
 def day_first_time(text: Column) -> Column:
-    """The second at the start of ``dd/MM/yyyyTHH:mm:ss…``, or null."""
+    """The second at the start of ``dd/MM/yyyyTHH:mm:ss...``, or null."""
     date = F.concat_ws("-", text.substr(7, 4), text.substr(4, 2), text.substr(1, 2))
     time = F.concat(date, text.substr(11, 9)).try_cast(TIME)
     return F.when(text.rlike(rf"\A\d\d/\d\d/{_YEAR}T{_CLOCK}"), time)

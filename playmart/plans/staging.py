@@ -144,6 +144,8 @@ def replace_staging(warehouse: Warehouse, plays: DataFrame, lane: str = MAIN_LAN
     """Make rows in the staging columns the lane's whole content."""
     with warehouse.lane_lease(lane):
         warehouse.staging.replace(plays.withColumn("lane", F.lit(lane)), [{"lane": lane}])
+        # A batch without any play counts as staged too.
+        warehouse.staging.create(lane=lane)
 
 
 def quarantine(warehouse: Warehouse, rejects: DataFrame, batch_id: str) -> None:

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.quality import constraints
-from playmart.queries.sandbox import STAR
 from playmart.queries.staging import FROM_RAW_HITS_SQL
-from playmart.schemas import DIMENSIONS
+from playmart.schemas import DIMENSIONS, STAR_TABLES
 from playmart.sources.dataset import SCHEMAS, Dataset
 
-_WAREHOUSE_TABLES = ("staged_hits", *STAR)
+_WAREHOUSE_TABLES = ("staged_hits", *STAR_TABLES)
 
 
 def check_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from playmart.plans.facts import append_facts, append_missing_facts
 from playmart.quality.batch import lookup_outcomes, reconcile
-from playmart.queries.sandbox import BATCH_ID, STAR, sandbox
-from playmart.schemas import DIMENSIONS, FACT_PLAYS
+from playmart.queries.sandbox import BATCH_ID, sandbox
+from playmart.schemas import DIMENSIONS, FACT_PLAYS, STAR_TABLES
 from playmart.sources.dataset import Dataset
 
 LOOKED_UP_PLAYS_SQL = """
@@ -24,7 +24,7 @@ LEFT JOIN dim_site USING (site_id) LEFT JOIN dim_video USING (video_id)
 def fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the staged batch by the dimensions as they stand; returns all facts, counted."""
     data = Dataset(spark, data_dir)
-    warehouse = sandbox(data, *STAR)
+    warehouse = sandbox(data, *STAR_TABLES)
     append_facts(warehouse, data["staged_hits"], BATCH_ID)
     return warehouse.facts.read().groupBy(FACT_PLAYS.names).agg(F.count("*").alias("plays"))
 
@@ -37,7 +37,7 @@ SELECT *, count(*) AS plays FROM (FROM fact_plays UNION ALL {LOOKED_UP_PLAYS_SQL
 def fact_append_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the part of the staged batch that the facts still lack; returns what was missing."""
     data = Dataset(spark, data_dir)
-    return append_missing_facts(sandbox(data, *STAR), data["staged_hits"], BATCH_ID)
+    return append_missing_facts(sandbox(data, *STAR_TABLES), data["staged_hits"], BATCH_ID)
 
 
 MISSING_FACTS_SQL = f"""

@@ -11,7 +11,7 @@ from playmart.operators.combine import side_by_side, union_all
 from playmart.plans.load import Load
 from playmart.plans.staging import StagingRules
 from playmart.queries.facts import LOOKED_UP_PLAYS_SQL
-from playmart.queries.sandbox import BATCH_ID, STAR, sandbox
+from playmart.queries.sandbox import BATCH_ID, sandbox
 from playmart.queries.staging import (
     EXACT_CODE_PLAYS_SQL,
     FROM_HIT_FILES_SQL,
@@ -19,7 +19,7 @@ from playmart.queries.staging import (
     REPAIRED_PLAYS_SQL,
 )
 from playmart.reports.traffic import daily_growth, named_plays
-from playmart.schemas import DIM_VIDEO, NAMED_DIMENSIONS
+from playmart.schemas import DIM_VIDEO, NAMED_DIMENSIONS, STAR_TABLES
 from playmart.session import in_parallel
 from playmart.sources.dataset import Dataset
 from playmart.sources.hit_csv import parse_hit_bodies
@@ -76,7 +76,7 @@ SELECT date_time, platform, site_name, video, count(*) AS plays FROM staged GROU
 def star_load_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw hits on top of the history; returns the new plays and the ids they reuse."""
     data = Dataset(spark, data_dir)
-    warehouse = sandbox(data, *STAR)
+    warehouse = sandbox(data, *STAR_TABLES)
     Load(warehouse, BATCH_ID).from_hits(data["raw_hits"])
 
     members = warehouse.members()
@@ -110,7 +110,7 @@ def star_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     batch is recorded. The counts must be those of one undisturbed load.
     """
     data = Dataset(spark, data_dir)
-    warehouse = sandbox(data, *STAR)
+    warehouse = sandbox(data, *STAR_TABLES)
     for last_table in ("dim_video", "fact_plays", None, None):
         attempt = Load(warehouse, BATCH_ID, after_step=partial(_stop_after, last_table))
         with suppress(_PlannedStop):
@@ -121,7 +121,7 @@ def star_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
         before = data[name].agg(F.lit(name).alias("table_name"), F.count("*").alias("rows_before"))
         return before.withColumn("rows_after", stored.agg(F.count("*")).scalar())
 
-    return union_all(map(row_counts, STAR))
+    return union_all(map(row_counts, STAR_TABLES))
 
 
 TABLE_GROWTH_SQL = f"""
@@ -129,7 +129,7 @@ WITH {_GROWN_DIMENSIONS}, fact_plays AS (FROM main.fact_plays UNION ALL {LOOKED_
 """ + " UNION ALL ".join(
     f"""SELECT '{name}' AS table_name, (SELECT count(*) FROM main.{name}) AS rows_before,
     (SELECT count(*) FROM {name}) AS rows_after"""
-    for name in STAR
+    for name in STAR_TABLES
 )
 
 
@@ -208,7 +208,7 @@ UNION ALL SELECT 'repaired', count(*), 0, true FROM ({REPAIRED_PLAYS_SQL})
 def star_load_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redo a load under the exact code rule, after rolling it back; returns each day's plays."""
     data = Dataset(spark, data_dir)
-    warehouse = sandbox(data, *STAR)
+    warehouse = sandbox(data, *STAR_TABLES)
     load = Load(warehouse, BATCH_ID)
     load.from_hits(data["raw_hits"])
     load.roll_back()

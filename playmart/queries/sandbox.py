@@ -1,11 +1,9 @@
 """The warehouse on which a ready-made job does its writing."""
 
-from playmart.schemas import DIMENSIONS
 from playmart.sources.dataset import Dataset
 from playmart.sources.scratch import scratch_path
 from playmart.warehouse import Warehouse
 
-STAR = (*(dimension.table for dimension in DIMENSIONS), "fact_plays")
 BATCH_ID = "batch-1"
 
 

@@ -8,9 +8,9 @@ from playmart.operators.combine import side_by_side, union_all
 from playmart.plans import exports, fact_upkeep, repairs, video_upkeep
 from playmart.plans.summary import DailySummary
 from playmart.queries.facts import NAMED_FACTS_SQL
-from playmart.queries.sandbox import BATCH_ID, STAR, sandbox
+from playmart.queries.sandbox import BATCH_ID, sandbox
 from playmart.queries.staging import BLOCKED_TEXT
-from playmart.schemas import DIM_DATE, DIM_VIDEO, NAMED_DIMENSIONS
+from playmart.schemas import DIM_DATE, DIM_VIDEO, NAMED_DIMENSIONS, STAR_TABLES
 from playmart.sources.dataset import Dataset
 from playmart.sources.scratch import scratch_path
 
@@ -129,7 +129,7 @@ ADOPTED_MEMBERS_SQL = " UNION ALL ".join(
 def fact_restate_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the days that the staged batch covers; returns every day's plays after and before."""
     data = Dataset(spark, data_dir)
-    warehouse = sandbox(data, *STAR)
+    warehouse = sandbox(data, *STAR_TABLES)
     fact_upkeep.restate_days(warehouse, data["staged_hits"], BATCH_ID)
 
     day, stored = day_of("date_time").alias("play_day"), warehouse.facts.scan()

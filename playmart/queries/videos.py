@@ -137,7 +137,8 @@ counts AS (
         max(date_time) OVER () AS latest FROM plays)
     GROUP BY video, debut, latest),
 fit AS (
-    SELECT if(count(DISTINCT early_plays) > 1, regr_slope(ln(total_plays), ln(early_plays)), 0) AS b,
+    SELECT
+        if(count(DISTINCT early_plays) > 1, regr_slope(ln(total_plays), ln(early_plays)), 0) AS b,
         avg(ln(total_plays)) - b * avg(ln(early_plays)) AS a
     FROM counts WHERE total_plays IS NOT NULL)
 SELECT *, exp((SELECT a FROM fit) + (SELECT b FROM fit) * ln(early_plays)) AS predicted_plays

@@ -80,5 +80,8 @@ DIM_VIDEO = Dimension("video", "video", "video_id")
 NAMED_DIMENSIONS = (DIM_PLATFORM, DIM_SITE, DIM_VIDEO)
 DIMENSIONS = (DIM_DATE, *NAMED_DIMENSIONS)
 
+# The tables that hold the star's history.
+STAR_TABLES = (*(dimension.table for dimension in DIMENSIONS), "fact_plays")
+
 # The rows of some dimensions.
 Members = Mapping[Dimension, DataFrame]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playmart.operators.sizing import spread_if_small
-from playmart.schemas import HIT_FIELDS, TEXT, columns
+from playmart.schemas import HIT_FIELDS, TEXT, TIME, columns
 from playmart.sources.dataset import EVERY_ARRIVAL
 
 # The texts that stand for a missing value in a hit file.
@@ -98,6 +98,13 @@ def stream_hit_files(
     return _hits_of_files(reader.csv(inbox), options)
 
 
+def stream_whole_files(spark: SparkSession, inbox: str) -> DataFrame:
+    """The non-empty files that arrive in ``inbox``, unparsed, as ``landed_at`` and ``body``."""
+    files = spark.readStream.options(**EVERY_ARRIVAL).text(inbox, wholetext=True)
+    landed_at = F.col("_metadata.file_modification_time").cast(TIME)
+    return files.select(landed_at.alias("landed_at"), F.col("value").alias("body"))
+
+
 def write_hit_files(hit_files: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Unpack each ``body`` into a file of its own. It gains a line end, which adds no record."""
     bodies = spread_if_small(hit_files, hit_files, "file_id").select("body", *partition_by)
@@ -116,18 +123,22 @@ def records_of(body: Column) -> Column:
 
 
 def explode_records(files: DataFrame) -> DataFrame:
-    """A row for each of a file's ``records``, as ``record`` and ``line_no``, counting from 0."""
+    """A row for each of a file's ``records``, as ``record`` and ``line_no``, counting from 0.
+
+    The first column of ``files`` identifies the file.
+    """
     # For a plain explode, Spark would add a filter on the array and so split each file twice.
     records = files.select("*", F.posexplode_outer("records").alias("line_no", "record"))
     records = records.withColumn("line_no", F.col("line_no").cast("long")).drop("records")
-    return spread_if_small(records, files, "file_id", F.floor(F.col("line_no") / _RUN_LENGTH))
+    run = F.floor(F.col("line_no") / _RUN_LENGTH)
+    return spread_if_small(records, files, files.columns[0], run)
 
 
-def parse_records(records: DataFrame) -> DataFrame:
+def parse_records(records: DataFrame, null_markers: Sequence[str] = NULL_MARKERS) -> DataFrame:
     """Add the hit columns to rows that hold the text of one ``record`` each."""
     # As a generator the parser runs once per row; filters on a plain column would each repeat it.
     fields = F.inline(F.array(F.from_csv("record", _SCHEMA.simpleString(), _DIALECT)))
-    return _with_nulls(records.select("*", fields), NULL_MARKERS)
+    return _with_nulls(records.select("*", fields), null_markers)
 
 
 def _reader_options(options: FileOptions) -> dict[str, str]:
@@ -144,7 +155,7 @@ def _hits_of_files(records: DataFrame, options: FileOptions) -> DataFrame:
     whole = records.select(
         F.col("_metadata.file_path"), F.inline(F.array(F.struct(*_SCHEMA.names)))
     )
-    # The CR of a CRLF stays attached to an unquoted last field.
+    # The CR of a CRLF stays attached to an unquoted last field. One that was quoted looks the same.
     events = F.col("events")
     without_cr = F.when(events.endswith("\r"), F.left(events, F.length(events) - 1))
     hits = whole.withColumn("events", F.coalesce(without_cr, events))

@@ -6,7 +6,9 @@ reading picks up again there, and the damage stays within one record. A damaged
 by the shapes of its fields, a time, a title and a list of numbers, instead of by its quotes.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.sources.hit_csv import (
@@ -41,8 +43,21 @@ _CODE_LIST = r"\d[\d ]*+(?:,[\d ]*+(?![^,\"]))*+"
 _BY_SHAPE = rf'(?s)\A"?+([^,"]*+)"?+,(.*?),"?+({_CODE_LIST})"?+((?:,[^,"\s]*+)*+)\z'
 
 
-def salvage_hits(hit_files: DataFrame) -> DataFrame:
-    """Every record of rows with ``file_id`` and ``body``, with its ``outcome`` and fields.
+def salvage_hit_files(
+    spark: SparkSession, path: str, null_markers: Sequence[str] = NULL_MARKERS
+) -> DataFrame:
+    """What ``read_hit_files`` gives, but for damaged files. Each must fit in one task's memory."""
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
+    bodies = files.select("_metadata.file_path", F.col("value").alias("body"))
+    lost = F.when(F.col("outcome") == "lost", F.col("record"))
+    hits = salvage_hits(bodies, "file_path", null_markers)
+    return hits.withColumn("corrupt_record", lost).drop("outcome", "record")
+
+
+def salvage_hits(
+    hit_files: DataFrame, file: str = "file_id", null_markers: Sequence[str] = NULL_MARKERS
+) -> DataFrame:
+    """Every record of rows with the columns ``file`` and ``body``, with its ``outcome`` and fields.
 
     * ``intact``: the ordinary reader gives the same hit, if damage before it doesn't hide it.
     * ``headerless``: the first record, ``line_no`` 0, is a hit that would be skipped as the header.
@@ -56,13 +71,13 @@ def salvage_hits(hit_files: DataFrame) -> DataFrame:
     body = F.col("body")
     guarded = F.regexp_extract_all(body, F.lit(_GUARDED_RECORD), 1)
     split = hit_files.select(
-        "file_id",
+        file,
         body.endswith("\n").alias("complete"),
         F.when(body.rlike(_WELL_QUOTED_FILE), records_of(body)).otherwise(guarded).alias("records"),
     ).withColumn("open_line", F.when(~F.col("complete"), F.size("records") - 1))
     record, line_no = F.col("record"), F.col("line_no")
     is_hit = (line_no > 0) | record.rlike(rf"\A{_HIT_START}")
-    parsed = parse_records(explode_records(split).where(is_hit))
+    parsed = parse_records(explode_records(split).where(is_hit), null_markers)
 
     well_quoted = record.rlike(rf"\A{_record_pattern(_QUOTED)}\z")
     readable = well_quoted & F.col("corrupt_record").isNull()
@@ -75,10 +90,10 @@ def salvage_hits(hit_files: DataFrame) -> DataFrame:
         .otherwise("requoted")
     )
     return parsed.withColumn("outcome", outcome).select(
-        "file_id",
+        file,
         "line_no",
         "outcome",
-        *_recovered_fields(),
+        *_recovered_fields(null_markers),
         F.when(F.col("outcome") != "intact", record).alias("record"),
     )
 
@@ -87,7 +102,7 @@ def _shaped(group: int) -> Column:
     return F.regexp_extract("record", _BY_SHAPE, group)
 
 
-def _recovered_fields() -> list[Column]:
+def _recovered_fields(null_markers: Sequence[str]) -> list[Column]:
     outcome = F.col("outcome")
     whole_codes = F.regexp_replace(_shaped(3), r",[^,]*\z", "")
     by_shape = {
@@ -97,7 +112,7 @@ def _recovered_fields() -> list[Column]:
     }
     return [
         F.when(outcome.isin("intact", "headerless"), F.col(name))
-        .when((outcome != "lost") & ~field.isin(*NULL_MARKERS), field)
+        .when((outcome != "lost") & ~field.isin(*null_markers), field)
         .alias(name)
         for name, field in by_shape.items()
     ]

@@ -53,15 +53,16 @@ class Table:
     partitioning: StructType = _SINGLE_SLOT
     time_column: str | None = None
 
-    def exists(self) -> bool:
-        """Whether the table has been created or written."""
-        return files.exists(self.spark, self.path)
-
-    def create(self) -> None:
-        """Give an absent table one empty file, so that any Parquet reader sees its columns."""
-        if not self.exists():
-            value = 0 if self.partitioning is _SINGLE_SLOT else None
-            folder = self._folder(dict.fromkeys(self.partitioning.names, value))
+    def exists(self, **partition: object) -> bool:
+        """Whether the table, or the given partition of it, has been created or written."""
+        any_partition = {self.partitioning.names[0]: "*"}
+        return any(files.glob(self.spark, self._folder(partition or any_partition)))
+
+    def create(self, **partition: object) -> None:
+        """Give an absent table or partition one empty file, so that any reader sees its columns."""
+        if not self.exists(**partition):
+            default = 0 if self.partitioning is _SINGLE_SLOT else None
+            folder = self._folder(dict.fromkeys(self.partitioning.names, default) | partition)
             no_rows(self.spark, self.schema).write.mode("append").parquet(folder)
 
     def scan(self, partitions: Sequence[Partition] = EVERYTHING) -> DataFrame:

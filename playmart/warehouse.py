@@ -161,6 +161,8 @@ class Warehouse:
     def staged_batch(self, lane: str = MAIN_LANE) -> Iterator[DataFrame]:
         """The batch that is staged in a lane. No other writer can replace it during the block."""
         with self.lane_lease(lane):
+            if not self.staging.exists(lane=lane):
+                raise FileNotFoundError(f"Nothing was ever staged in lane {lane} of {self.root}")
             yield self.staging.read([{"lane": lane}])
 
     def is_finished(self, batch_id: str) -> bool:
