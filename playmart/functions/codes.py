@@ -20,6 +20,6 @@ def mentions_play(events: Column) -> Column:
 def lists_play(events: Column) -> Column:
     """The strict test: the play code is a whole entry of the list.
 
-    The loose test comes first because it reaches the Parquet scan and spares most rows the split.
+    The loose test comes first because it reaches the Parquet scan and spares many rows the pattern.
     """
-    return mentions_play(events) & F.array_contains(codes_of(events), PLAY_CODE)
+    return mentions_play(events) & events.rlike(rf"(?:\A|,) *{PLAY_CODE} *(?:,|\z)")

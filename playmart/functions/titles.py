@@ -41,8 +41,11 @@ def site_of(title: Column) -> Column:
 
 def video_of(title: Column) -> Column:
     """The last piece without surrounding white space, or null if nothing is left."""
-    trimmed = F.btrim(F.substring_index(title, SEPARATOR, -1), F.lit(WHITE_SPACE))
-    return F.nullif(trimmed, F.lit(""))
+    piece, white_space = F.substring_index(title, SEPARATOR, -1), F.lit(WHITE_SPACE)
+    # Spark decodes a whole text to trim its end, which a last byte of printable ASCII can spare.
+    ends_plainly = title.cast("binary").substr(-1, 1).between(b"!", b"~")
+    up_to_end = F.when(ends_plainly, piece).otherwise(F.rtrim(piece, white_space))
+    return F.nullif(F.ltrim(up_to_end, white_space), F.lit(""))
 
 
 def folded_spelling(video: Column) -> Column:

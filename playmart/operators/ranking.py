@@ -22,6 +22,8 @@ def running_totals(rows: DataFrame, order: Order, totals: Mapping[str, Column])
     ranged = snapshot(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     sums = [F.sum(amount).alias(name) for name, amount in totals.items()]
     ranges = sorted(ranged.groupBy("_range").agg(*sums).collect())
+    if not ranges:
+        ranged = ranged.limit(0)  # Tells the optimizer that nothing is left to run.
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
     def start_of_range(name: str) -> Column:

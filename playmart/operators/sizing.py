@@ -6,8 +6,8 @@ aggregates no credit for shrinking a table, so store a derived one first if its
 
 from pyspark.sql import Column, DataFrame
 
-# With less than this per core, a scan has too few splits to keep the cluster evenly busy.
-_BYTES_PER_CORE = 16 * 1024 * 1024
+# By default Spark makes no smaller splits, so a scan with less than this per core leaves some idle.
+_BYTES_PER_CORE = 4 * 1024 * 1024
 
 
 def fits_broadcast(table: DataFrame) -> bool:

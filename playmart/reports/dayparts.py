@@ -5,6 +5,8 @@ distances, so the clusters fit at least as well as those blocks do and keep thei
 morning, afternoon and evening. MLlib's k-means cannot be given a start from Python.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +15,10 @@ from playmart.functions.times import dated
 from playmart.reports.videos import titled
 from playmart.sources.scratch import snapshot
 
-_HOURS = range(24)
+_HOURS = 24
 _BLOCK_HOURS = 6
 
+# The mean profile of each cluster.
 Centres = dict[int, list[float]]
 
 
@@ -24,11 +27,11 @@ def daypart_clusters(
     videos: DataFrame,
     min_plays: int = 20,
     max_steps: int = 20,
-    tolerance: float = 1e-4,
+    tolerance: float = 0.01,
 ) -> DataFrame:
     """Per video with enough plays: its ``cluster`` and its squared ``distance`` from the mean.
 
-    Steps end once no centre moves by a squared distance of more than ``tolerance``.
+    Steps end once no centre moves further than ``tolerance``.
     """
     profiles = snapshot(_hour_profiles(facts, videos, min_plays))
     cluster = F.col("busiest_block")
@@ -36,8 +39,7 @@ def daypart_clusters(
     for _ in range(max_steps if centres else 0):
         cluster, before = _nearest(centres), centres
         centres = _mean_profiles(profiles, cluster)
-        moves = (sum((a - b) ** 2 for a, b in zip(centres[k], before[k])) for k in centres)
-        if max(moves) <= tolerance:
+        if all(math.dist(centres[label], before[label]) <= tolerance for label in centres):
             break
 
     own = [F.when(F.col("cluster") == label, _distance(centres[label])) for label in centres]
@@ -46,37 +48,41 @@ def daypart_clusters(
 
 
 def _hour_profiles(facts: DataFrame, videos: DataFrame, min_plays: int) -> DataFrame:
-    hour = F.col("hour")
+    """Each video's ``profile`` of 24 shares of its ``plays``, and its ``busiest_block``."""
+    hourly = [total("count", where=F.col("hour") == hour) for hour in range(_HOURS)]
     blocks = F.array(
-        *[
-            total("count", where=hour.between(start, start + _BLOCK_HOURS - 1))
-            for start in _HOURS[::_BLOCK_HOURS]
-        ]
+        *[sum(hourly[start : start + _BLOCK_HOURS]) for start in range(0, _HOURS, _BLOCK_HOURS)]
     )
-    shares = ", ".join(f"sum(if(hour = {index}, count, 0)) / sum(count)" for index in _HOURS)
     by_id = dated(facts).groupBy("video_id", F.hour("date_time").alias("hour")).count()
     return (
         by_id.join(titled(videos), "video_id")
         .groupBy("video")
         .agg(
             F.sum("count").alias("plays"),
-            F.expr(f"array({shares})").alias("profile"),
+            F.array(*hourly).alias("profile"),
             (F.array_position(blocks, F.array_max(blocks)) - 1).cast("int").alias("busiest_block"),
         )
         .where(F.col("plays") >= min_plays)
+        .withColumn("profile", F.transform("profile", lambda count: count / F.col("plays")))
     )
 
 
 def _mean_profiles(profiles: DataFrame, cluster: Column) -> Centres:
     """The mean of each cluster. Decimal sums do not depend on row order, so reruns agree."""
-    means = ", ".join(f"avg(CAST(profile[{index}] AS DECIMAL(18, 16)))" for index in _HOURS)
-    rows = profiles.groupBy(cluster.alias("cluster")).agg(F.expr(f"array({means})")).collect()
-    return {label: [float(share) for share in mean] for label, mean in sorted(rows)}
+    shares = profiles.withColumn("cluster", cluster).select(
+        "cluster", F.posexplode("profile").alias("hour", "share")
+    )
+    means = shares.groupBy("cluster", "hour").agg(F.avg(F.col("share").cast("decimal(18, 16)")))
+    centres: Centres = {}
+    for label, _, mean in sorted(means.collect()):
+        centres.setdefault(label, []).append(float(mean))
+    return centres
 
 
 def _distance(centre: list[float]) -> Column:
-    terms = (f"pow(profile[{index}] - {share!r}D, 2)" for index, share in enumerate(centre))
-    return F.expr(" + ".join(terms))
+    point = ", ".join(f"{share!r}D" for share in centre)
+    squares = f"zip_with(profile, array({point}), (a, b) -> (a - b) * (a - b))"
+    return F.expr(f"aggregate({squares}, 0D, (so_far, square) -> so_far + square)")
 
 
 def _nearest(centres: Centres) -> Column:

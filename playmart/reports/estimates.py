@@ -28,10 +28,11 @@ def dimension_sizes(hits: DataFrame) -> DataFrame:
     """About how many seconds and videos the plays have, per day and, with a null day, in all."""
     sketches = (
         readable_plays(hits)
-        .groupBy(day_of("date_time").alias("hit_day"))
+        .withColumns({"hit_day": day_of("date_time"), "second": F.xxhash64("date_time")})
+        .groupBy("hit_day")
         .agg(
             F.count("*").alias("plays"),
-            F.hll_sketch_agg(epoch_second("date_time"), _HLL_BITS).alias("seconds"),
+            F.hll_sketch_agg("second", _HLL_BITS).alias("seconds"),
             F.hll_sketch_agg("video", _HLL_BITS).alias("videos"),
         )
     )
@@ -67,11 +68,13 @@ def heavy_videos(hits: DataFrame, min_share: float = 0.005) -> DataFrame:
 def delay_quantiles(hits: DataFrame, notices: DataFrame) -> DataFrame:
     """Per platform: quantiles of the seconds from a play to the first notice of its file."""
     plays = readable_plays(hits).select("file_id", "date_time", "platform")
-    announced = lookup(plays, first_notices(notices), "file_id", "inner", traffic=hits)
-    delay = epoch_second("first_notice_at") - epoch_second("date_time")
+    noticed = epoch_second("first_notice_at").alias("noticed")
+    files = first_notices(notices).select("file_id", noticed)
+    announced = lookup(plays, files, "file_id", "inner", traffic=hits)
+    delays = announced.withColumn("delay", F.col("noticed") - epoch_second("date_time"))
     percents = (50, 90, 99)
-    quantiles = F.percentile_approx(delay, [p / 100 for p in percents], _QUANTILE_ACCURACY)
-    return announced.groupBy("platform").agg(
+    quantiles = F.percentile_approx("delay", [p / 100 for p in percents], _QUANTILE_ACCURACY)
+    return delays.groupBy("platform").agg(
         F.count("*").alias("plays"),
         *[quantiles[index].alias(f"p{percent}_seconds") for index, percent in enumerate(percents)],
     )

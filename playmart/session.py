@@ -1,8 +1,9 @@
 """The Spark session, and running independent Spark jobs side by side on it."""
 
 import contextvars
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,12 +11,15 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+# Spark would look up the files that arrived for a stream with one task for each of them.
+FEW_LISTING_TASKS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "32"}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    **FEW_LISTING_TASKS,
 }
 
 _JOBS_AT_ONCE = 16
@@ -32,6 +36,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in, during the block, those of the settings that the session leaves open."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent steps at once, so that small Spark jobs do not leave the cluster idle.
 

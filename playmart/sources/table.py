@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playmart.functions.times import day_of, month_of
+from playmart.functions.times import hour_of, month_of
 from playmart.schemas import DATE, INTEGER, TEXT, columns
 from playmart.sources import files
 
@@ -43,8 +43,8 @@ class Table:
     """A Parquet table at ``path`` with the data columns ``schema``.
 
     A table that grows with time names its ``time_column``. Writes then derive ``month_start`` from
-    it and gather each day's rows into well-sized, sorted files; Spark splits a day that is too
-    large for one task.
+    it and gather the rows by hour into well-sized, sorted files; Spark merges small hours and
+    splits one that is too large for a task.
     """
 
     spark: SparkSession
@@ -142,9 +142,9 @@ class Table:
         rows = self._with_partition_columns(rows).select(stored.names).to(stored)
         if self.time_column:
             rows = (
-                rows.withColumn("_day", day_of(self.time_column))
-                .hint("rebalance", "_day")
-                .drop("_day")
+                rows.withColumn("_hour", hour_of(self.time_column))
+                .hint("rebalance", "_hour")
+                .drop("_hour")
                 .sortWithinPartitions(*partitioned_by, self.time_column)
             )
         return rows.write.partitionBy(*partitioned_by)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from playmart.session import in_parallel
+from playmart.session import FEW_LISTING_TASKS, in_parallel, session_defaults
 from playmart.sources import files
 from playmart.sources.dataset import stream_table
 from playmart.sources.hit_csv import stream_hit_files, write_hit_files
@@ -67,4 +67,5 @@ def replay(feeds: Sequence[TableFeed], start: Callable[[StreamRun], StreamingQue
     for wave in range(WAVES):
         for feed in feeds:
             feed.deliver(wave)
-        start(run).awaitTermination()
+        with session_defaults(spark, FEW_LISTING_TASKS):
+            start(run).awaitTermination()

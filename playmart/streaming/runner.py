@@ -1,22 +1,24 @@
 """Starting a stream whose micro-batches are written by a function."""
 
 import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from playmart.session import session_defaults
 from playmart.sources.scratch import scratch_scope, snapshot
 from playmart.sources.table import Table
 
-# Without a watermark the state keeps growing, so it belongs in RocksDB on disk, not on the heap.
-_STATE_ON_DISK = {
+_STATE_SETTINGS = {
+    # Without a watermark the state keeps growing, so it belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress report costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _starting = threading.Lock()
 
@@ -44,7 +46,8 @@ class StreamRun:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").foreachBatch(write_in_scope)
-        with _state_on_disk(rows.sparkSession):
+        # A stream copies the session's settings as it starts.
+        with _starting, session_defaults(rows.sparkSession, _STATE_SETTINGS):
             return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint).start()
 
     def mirror(self, totals: DataFrame, table: Table, key: Sequence[str]) -> StreamingQuery:
@@ -65,17 +68,3 @@ def batch_id_of(batch: DataFrame, number: int) -> str:
     if stream is None:
         raise RuntimeError("Only a running stream can name its micro-batch")
     return f"stream-{stream}-{number}"
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, while a stream copies them."""
-    with _starting:
-        unset = [name for name in _STATE_ON_DISK if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, _STATE_ON_DISK[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)

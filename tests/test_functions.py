@@ -26,10 +26,11 @@ def random_texts(pieces, count=3000, longest=8):
 def misspelt(text, count=4000):
     """Variants of a time with a few characters changed, made up for the test."""
     rng, variants = random.Random(2), set()
+    changes = [*"0123469-:T/ .Z+\n\u0663", "", "00"]
     for _ in range(count):
         characters = list(text)
         for _ in range(rng.randint(1, 2)):
-            characters[rng.randrange(len(text))] = rng.choice([*"0123469-:T/ .Z+\n\u0663", "", "00"])
+            characters[rng.randrange(len(text))] = rng.choice(changes)
         variants.add("".join(characters))
     return variants
 
