@@ -3,9 +3,10 @@
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from playmart.operators.sizing import is_tiny
 from playmart.sources.scratch import snapshot
 
 Order = Sequence[Column | str]
@@ -16,18 +17,12 @@ def running_totals(rows: DataFrame, order: Order, totals: Mapping[str, Column])
 
     The rows are cut into ranges of ``order``, which must have no ties. Each range is summed up by
     its own task, starting from the sum of the ranges before it; one row per range is collected.
-    Range bounds are sampled anew on every evaluation, so the ranges are stored before they are
-    measured.
     """
-    ranged = snapshot(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    sums = [F.sum(amount).alias(name) for name, amount in totals.items()]
-    ranges = sorted(ranged.groupBy("_range").agg(*sums).collect())
-    if not ranges:
-        ranged = ranged.limit(0)  # Tells the optimizer that nothing is left to run.
+    ranged, range_sums = _measured_ranges(rows, order, totals)
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
     def start_of_range(name: str) -> Column:
-        by_range = {entry["_range"]: entry[name] for entry in ranges}
+        by_range = {sums["_range"]: sums[name] for sums in range_sums}
         amounts = (by_range.get(index, 0) for index in range(max(by_range, default=0)))
         starts = ", ".join(f"{start}L" for start in accumulate(amounts, initial=0))
         return F.expr(f"array({starts})[_range]")
@@ -53,3 +48,15 @@ def top_per_group(
     """
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn(name, place).where(F.col(name) <= count)
+
+
+def _measured_ranges(
+    rows: DataFrame, order: Order, totals: Mapping[str, Column]
+) -> tuple[DataFrame, list[Row]]:
+    """The rows with their ``_range``, and each range's sums. A tiny table is a single range."""
+    if is_tiny(rows):
+        return rows.withColumn("_range", F.lit(0)), []
+    # Range bounds are sampled anew on every evaluation, so ranges are stored before being measured.
+    ranged = snapshot(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    sums = [F.sum(amount).alias(name) for name, amount in totals.items()]
+    return ranged, ranged.groupBy("_range").agg(*sums).collect()

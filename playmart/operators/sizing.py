@@ -6,8 +6,10 @@ aggregates no credit for shrinking a table, so store a derived one first if its
 
 from pyspark.sql import Column, DataFrame
 
-# By default Spark makes no smaller splits, so a scan with less than this per core leaves some idle.
-_BYTES_PER_CORE = 4 * 1024 * 1024
+# With up to one full split per core, a scan is one wave of tasks and as slow as the largest one.
+_SPLIT_BYTES = 128 * 1024 * 1024
+# By default Spark merges a shuffle of up to this size into one task, however it was partitioned.
+_TINY_BYTES = 1024 * 1024
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -16,13 +18,19 @@ def fits_broadcast(table: DataFrame) -> bool:
     return _size_in_bytes(table) <= limit
 
 
+def is_tiny(table: DataFrame) -> bool:
+    """Whether the table is too small to be worth dividing among tasks."""
+    return fits_broadcast(table) and _size_in_bytes(table) <= _TINY_BYTES
+
+
 def spread_if_small(rows: DataFrame, source: DataFrame, *keys: Column | str) -> DataFrame:
-    """Deal ``rows`` out to all cores by ``keys`` if their ``source`` is too small to occupy them.
+    """Deal ``rows`` out to all cores by ``keys`` unless their ``source`` has splits to spare.
 
-    This is for costly work per row. A large source is parallel as it is and is never shuffled.
+    This is for costly work on rows that a few source rows may have produced. A single source row
+    has at most 2 GB, so it cannot unbalance a large scan, and that is never shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if source.isStreaming or _size_in_bytes(source) > cores * _BYTES_PER_CORE:
+    if source.isStreaming or _size_in_bytes(source) > cores * _SPLIT_BYTES:
         return rows
     return rows.repartition(cores, *keys)
 

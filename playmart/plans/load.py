@@ -114,7 +114,6 @@ class Load:
             extend(warehouse, dimension, staged)
             self._wrote(dimension.table)
 
-        warehouse.initialize()
         with warehouse.batch_lease(self.batch_id), warehouse.lane_lease(self.lane):
             if warehouse.is_finished(self.batch_id):
                 log.info("Batch %s is already loaded", self.batch_id)
@@ -126,6 +125,8 @@ class Load:
                 in_parallel(warehouse.spark, steps)
                 append_facts(warehouse, staged, self.batch_id)
                 self._wrote("fact_plays")
+                # Writing a table has created it. This adds those that the batch had no rows for.
+                warehouse.initialize()
                 warehouse.mark_finished(self.batch_id)
 
     def _wrote(self, table: str) -> None:

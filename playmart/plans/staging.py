@@ -125,9 +125,8 @@ def stage_batch(
 ) -> None:
     """Quarantine the unreadable hits and make the plays the lane's staged batch.
 
-    Missing warehouse tables are created. If anything fails, the lane keeps its previous batch.
+    If anything fails, the lane keeps its previous batch.
     """
-    warehouse.initialize()
     relevant = hits.where(F.col("events").isNull() | rules.has_play_code())
     # Parsing CSV a second time costs more than a cache; scanning a table again costs less.
     parsed_once = cached(relevant) if _come_from_csv(hits) else nullcontext()

@@ -16,8 +16,8 @@ from playmart.schemas import DATE, LONG, columns
 
 DAILY_REACH = columns(play_day=DATE, platform_id=LONG, plays=LONG, videos=BinaryType())
 
-# 2**15 HyperLogLog buckets give a standard error of 0.6%.
-_HLL_BITS = 15
+# 2**14 HyperLogLog buckets give a standard error of 0.8%, in at most 16 KB.
+_HLL_BITS = 14
 # With this many counters, a count is off by at most 0.022% of all rows.
 _TRACKED_VIDEOS = 10_000
 # Quantiles are off by at most one part in this many, by rank.

@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Noting each expression's line of Python for error messages triples the calls to the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     **FEW_LISTING_TASKS,
 }
 

@@ -67,8 +67,7 @@ class Table:
 
     def scan(self, partitions: Sequence[Partition] = EVERYTHING) -> DataFrame:
         """The current rows of some partitions, with the partition columns."""
-        whole = partitions is EVERYTHING and self.exists()
-        folders = [self.path] if whole else self._find(partitions)
+        folders = self._scan_roots(partitions)
         if not folders:
             return no_rows(self.spark, self._stored_schema)
         reader = self.spark.read.schema(self._stored_schema)
@@ -80,7 +79,7 @@ class Table:
 
     def has_rows(self, partitions: Sequence[Partition] = EVERYTHING) -> bool:
         """Whether any of the partitions holds a row."""
-        return self.exists() and not self.scan(partitions).isEmpty()
+        return bool(self._scan_roots(partitions)) and not self.scan(partitions).isEmpty()
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that ``rows`` fall into. One entry per folder is collected."""
@@ -162,6 +161,10 @@ class Table:
         )
         return posixpath.join(self.path, *levels)
 
+    def _scan_roots(self, partitions: Sequence[Partition]) -> list[str]:
+        """The folders to read. Those of a whole table are left to Spark's parallel listing."""
+        return [self.path] if partitions is EVERYTHING and self.exists() else self._find(partitions)
+
     def _find(self, partitions: Sequence[Partition]) -> list[str]:
         wildcards = dict.fromkeys(self.partitioning.names, "*")
         patterns = {self._folder({**wildcards, **partition}) for partition in partitions}

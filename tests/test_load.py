@@ -42,6 +42,12 @@ def test_a_load_that_keeps_stopping_ends_like_an_undisturbed_one(spark, warehous
     assert data_files(Path(warehouse.root)) == files
 
 
+def test_a_batch_without_plays_still_creates_every_table(spark, warehouse):
+    Load(warehouse, "batch").from_hits(raw_hits(spark, (TIME, "no play", "118")))
+    assert warehouse.is_finished("batch")
+    assert all(table.exists() for table in warehouse.star_tables().values())
+
+
 def test_overlapping_loads_double_no_member_and_lose_no_batch(spark, warehouse):
     both_staged = threading.Barrier(2, timeout=120)
 

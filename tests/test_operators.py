@@ -24,7 +24,10 @@ from tests.support import bag, frame, setting, sql_rows
 @pytest.fixture
 def many_tasks(spark):
     """Keeps Spark from merging the small partitions of a test into one."""
-    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+    with (
+        setting(spark, "spark.sql.shuffle.partitions", 8),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
         yield
 
 
@@ -89,7 +92,7 @@ def test_a_lookup_without_hot_keys_is_the_plain_join(spark, no_broadcast):
     assert lookup(rows, table, "id", "inner").sameSemantics(rows.join(table, "id"))
 
 
-def test_running_totals_over_many_ranges(spark, many_tasks):
+def test_running_totals_over_many_ranges(spark, no_broadcast, many_tasks):
     rng = random.Random(6)
     amounts = [rng.randint(0, 2**40) for _ in range(5000)]
     rows = frame(spark, "place long, amount long", rng.sample(list(enumerate(amounts)), 5000))
@@ -98,15 +101,18 @@ def test_running_totals_over_many_ranges(spark, many_tasks):
     assert largest_task_share(running.where("so_far >= 0")) < 0.6
 
 
-@pytest.mark.parametrize("partitions", ["1", "3", "50"])
-def test_numbers_follow_code_points_on_any_cluster(spark, many_tasks, partitions):
+@pytest.mark.parametrize(("partitions", "limit"), [(1, "-1"), (3, "-1"), (50, "-1"), (8, "10MB")])
+def test_numbers_follow_code_points_on_any_cluster(spark, many_tasks, partitions, limit):
     texts = ["\U0001f3ac", "\uff5e", "é", "b", "B", "a b", "a", ""]
-    with setting(spark, "spark.sql.shuffle.partitions", partitions):
+    with (
+        setting(spark, "spark.sql.shuffle.partitions", partitions),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", limit),
+    ):
         numbered = number_rows(frame(spark, "text string", zip(texts)), ["text"], "id", after=2**40)
         assert bag(numbered.select("id", "text")) == bag(enumerate(sorted(texts), start=2**40 + 1))
 
 
-def test_repeat_rows_deals_large_counts_out(spark):
+def test_repeat_rows_deals_large_counts_out(spark, many_tasks):
     counts = {"none": 0, "one": 1, "chunk": 100, "over": 101, None: 25_050}
     rows = repeat_rows(frame(spark, "name string, n long", counts.items()), "n", chunk=100)
     assert bag(rows) == {(name,): count for name, count in counts.items() if count}

@@ -106,7 +106,6 @@ def test_a_batch_replaces_its_lane_and_its_own_rejects(spark, warehouse):
     assert (staged_videos(warehouse), staged_videos(warehouse, "other")) == ([], ["a"])
     rejects = warehouse.quarantine.scan().select("batch_id", "line_no", "title", "reason")
     assert bag(rejects) == bag([("second", 2, "b", "date_time_invalid")])
-    assert all(table.exists() for table in warehouse.star_tables().values())
 
 
 def test_a_failed_run_keeps_the_staged_batch(spark, warehouse):
