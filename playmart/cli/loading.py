@@ -61,6 +61,11 @@ def append_facts(spark: SparkSession, args: Namespace) -> None:
         warehouse.mark_finished(args.batch_id)
 
 
+def load_staged(spark: SparkSession, args: Namespace) -> None:
+    """Steps 2 and 3 of a load together, for the batch that is staged."""
+    Load(Warehouse(spark, args.warehouse), args.batch_id, lane=args.lane).from_staged()
+
+
 def process(spark: SparkSession, args: Namespace) -> None:
     """Write the plays among some raw hits as headerless CSV files for a bulk loader."""
     write_staged_csv(staging.staged_plays(options.hits(spark, args), options.rules(args)), args.out)
@@ -124,6 +129,10 @@ def add_commands(subparsers) -> None:
         help="append only the rows that the facts lack, after a stop that left no record",
     )
 
+    parser = options.add_command(subparsers, load_staged)
+    options.add_batch_id(parser)
+    options.add_lane(parser)
+
     parser = options.add_command(subparsers, process, on_warehouse=False)
     options.add_hits(parser)
     parser.add_argument("out", help="a new folder for the processed files")

@@ -91,7 +91,7 @@ def add_file_options(parser: ArgumentParser) -> None:
 
 def file_options(args: Namespace) -> FileOptions:
     """The way of reading CSV files that was asked for."""
-    return FileOptions(not args.no_quoted_line_breaks, args.null_markers)
+    return FileOptions(not args.no_quoted_line_breaks, null_markers=args.null_markers)
 
 
 def add_hits(parser: ArgumentParser) -> None:

@@ -41,11 +41,13 @@ def site_of(title: Column) -> Column:
 
 def video_of(title: Column) -> Column:
     """The last piece without surrounding white space, or null if nothing is left."""
-    piece, white_space = F.substring_index(title, SEPARATOR, -1), F.lit(WHITE_SPACE)
-    # Spark decodes a whole text to trim its end, which a last byte of printable ASCII can spare.
-    ends_plainly = title.cast("binary").substr(-1, 1).between(b"!", b"~")
-    up_to_end = F.when(ends_plainly, piece).otherwise(F.rtrim(piece, white_space))
-    return F.nullif(F.ltrim(up_to_end, white_space), F.lit(""))
+    piece = F.trim(F.substring_index(title, SEPARATOR, -1))
+    # Trimming more than spaces decodes the whole text; printable ASCII at both ends spares that.
+    first_is_plain, last_is_plain = (
+        piece.cast("binary").substr(place, 1).between(b"!", b"~") for place in (1, -1)
+    )
+    trimmed = F.nullif(F.btrim(piece, F.lit(WHITE_SPACE)), F.lit(""))
+    return F.when(first_is_plain & last_is_plain, piece).otherwise(trimmed)
 
 
 def folded_spelling(video: Column) -> Column:

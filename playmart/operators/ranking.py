@@ -53,9 +53,9 @@ def top_per_group(
 def _measured_ranges(
     rows: DataFrame, order: Order, totals: Mapping[str, Column]
 ) -> tuple[DataFrame, list[Row]]:
-    """The rows with their ``_range``, and each range's sums. A tiny table is a single range."""
+    """The rows with their ``_range``, and the sums of the ranges that others start from."""
     if is_tiny(rows):
-        return rows.withColumn("_range", F.lit(0)), []
+        return rows.repartitionByRange(1, *order).withColumn("_range", F.spark_partition_id()), []
     # Range bounds are sampled anew on every evaluation, so ranges are stored before being measured.
     ranged = snapshot(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     sums = [F.sum(amount).alias(name) for name, amount in totals.items()]

@@ -29,10 +29,14 @@ def spread_if_small(rows: DataFrame, source: DataFrame, *keys: Column | str) ->
     This is for costly work on rows that a few source rows may have produced. A single source row
     has at most 2 GB, so it cannot unbalance a large scan, and that is never shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if source.isStreaming or _size_in_bytes(source) > cores * _SPLIT_BYTES:
+    if source.isStreaming or bytes_per_core(source) > _SPLIT_BYTES:
         return rows
-    return rows.repartition(cores, *keys)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def bytes_per_core(table: DataFrame) -> float:
+    """One core's even share of the table."""
+    return _size_in_bytes(table) / table.sparkSession.sparkContext.defaultParallelism
 
 
 def _size_in_bytes(table: DataFrame) -> int:

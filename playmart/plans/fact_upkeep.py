@@ -1,21 +1,21 @@
 """Corrections, retention and compaction of the fact table."""
 
-from collections.abc import Iterable
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playmart.functions.counting import total
 from playmart.functions.times import dated, day_of
 from playmart.operators.combine import side_by_side, union_all
+from playmart.operators.lookup import lookup
 from playmart.plans.dimensions import add_members
-from playmart.plans.facts import fact_rows
+from playmart.plans.facts import fact_rows, unarchived_months
 from playmart.schemas import DIMENSIONS, FACT_PLAYS, LONG, Dimension, columns
 from playmart.session import in_parallel
-from playmart.sources.scratch import scratch_scope
+from playmart.sources.scratch import scratch_scope, snapshot
 from playmart.sources.table import BY_MONTH, Table
 from playmart.warehouse import Warehouse, in_batch
 
@@ -31,21 +31,19 @@ def restate_days(warehouse: Warehouse, staged: DataFrame, batch_id: str) -> None
     folders that hold such a day are rewritten, in one write, and a rerun leaves the same table.
     """
     facts, plays = warehouse.facts, dated(staged)
-    days = [day for (day,) in plays.select(day_of("date_time")).distinct().collect()]
-    if not days:
-        return
-    months = [{"month_start": first} for first in {day.replace(day=1) for day in days}]
     with warehouse.star_lease(), scratch_scope(warehouse.spark):
-        if warehouse.archive.has_rows(months):
-            raise ValueError("The batch covers archived months, whose totals are not kept by day")
+        day = day_of("date_time").alias("day")
+        days = snapshot(plays.select(day).distinct())
+        months = unarchived_months(warehouse, days.toDF("date_time"))
         steps = [partial(_one_member_per_value, warehouse, dim, plays) for dim in DIMENSIONS]
         members = dict(zip(DIMENSIONS, in_parallel(warehouse.spark, steps)))
         restated = in_batch(fact_rows(plays, members), batch_id)
 
-        outdated = _on_days(days)
+        outdated = lookup(facts.scan(months).select("*", day), days, "day", "left_semi")
         own_folders = [{**month, "batch_id": batch_id} for month in months]
-        touched = facts.partitions_of(facts.scan(months).where(outdated)) + own_folders
-        facts.replace(union_all([facts.scan(touched).where(~outdated), restated]), touched)
+        touched = facts.partitions_of(outdated) + own_folders
+        kept = lookup(facts.scan(touched).select("*", day), days, "day", "left_anti")
+        facts.replace(union_all([kept, restated]), touched)
 
 
 def archive_old_plays(warehouse: Warehouse, keep_months: int = 6) -> None:
@@ -104,9 +102,5 @@ def _one_member_per_value(
     return members.groupBy(dimension.value).agg(F.min(dimension.key).alias(dimension.key))
 
 
-def _on_days(days: Iterable[date]) -> Column:
-    return day_of("date_time").isin([F.lit(day.isoformat()).cast("date") for day in days])
-
-
 def _months_apart(earlier: date, later: date) -> int:
     return (later.year - earlier.year) * 12 + later.month - earlier.month

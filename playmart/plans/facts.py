@@ -10,19 +10,21 @@ from playmart.operators.repeat import repeat_rows
 from playmart.operators.sizing import fits_broadcast
 from playmart.schemas import DIM_DATE, FACT_PLAYS, NAMED_DIMENSIONS, Dimension, Members
 from playmart.sources.scratch import scratch_scope, snapshot
+from playmart.sources.table import Partition
 from playmart.warehouse import Warehouse, in_batch
 
 
 def append_facts(warehouse: Warehouse, staged: DataFrame, batch_id: str) -> None:
     """Add a staged batch to the fact table.
 
-    The rows go into folders of the batch's own, so another attempt under the same id replaces them
-    instead of doubling them. A batch that is recorded as finished is left as it is.
+    The rows go into folders of the batch's own, so another attempt under the same id replaces them,
+    archived or not, instead of doubling them. A batch recorded as finished is left as it is.
     """
     with warehouse.star_lease(), scratch_scope(warehouse.spark):
         if not warehouse.is_finished(batch_id):
             rows = in_batch(fact_rows(staged, warehouse.members()), batch_id)
             warehouse.facts.replace(rows, [{"batch_id": batch_id}])
+            warehouse.archive.truncate({"batch_id": batch_id})
 
 
 def append_missing_facts(warehouse: Warehouse, staged: DataFrame, batch_id: str) -> DataFrame:
@@ -35,8 +37,7 @@ def append_missing_facts(warehouse: Warehouse, staged: DataFrame, batch_id: str)
     with warehouse.star_lease():
         called_for = fact_rows(staged, warehouse.members())
         wanted = snapshot(called_for.groupBy(FACT_PLAYS.names).agg(F.count("*").alias("wanted")))
-        months = wanted.select(month_of("date_time").alias("month_start")).distinct().collect()
-        present = warehouse.facts.read([month.asDict() for month in months])
+        present = warehouse.facts.read(unarchived_months(warehouse, wanted))
         tally = snapshot(
             union_all([wanted, present.withColumn("present", F.lit(1))])
             .groupBy(FACT_PLAYS.names)
@@ -49,6 +50,15 @@ def append_missing_facts(warehouse: Warehouse, staged: DataFrame, batch_id: str)
     return tally
 
 
+def unarchived_months(warehouse: Warehouse, plays: DataFrame) -> list[Partition]:
+    """The months of ``plays``, for a job that needs all the single facts of those months."""
+    firsts = plays.select(month_of("date_time").alias("month_start")).distinct()
+    months = [month.asDict() for month in firsts.collect()]
+    if warehouse.archive.has_rows(months):
+        raise ValueError("The batch covers archived months, of which only totals are kept")
+    return months
+
+
 def fact_rows(staged: DataFrame, members: Members) -> DataFrame:
     """Swap the staged values for the keys of the dimensions as they stand.
 

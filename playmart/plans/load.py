@@ -59,6 +59,10 @@ class Load:
         """Load rows that already have the staging columns."""
         self._run(partial(replace_staging, self.warehouse, plays, self.lane))
 
+    def from_staged(self) -> None:
+        """Load the batch that the lane holds already, as after a stop that followed its staging."""
+        self._run(stage=None)
+
     def from_rejects_of(self, earlier_batch_id: str) -> None:
         """Load the plays that an earlier batch rejected only for the spelling of their time."""
         rejects = self.warehouse.quarantine.read([{"batch_id": checked_name(earlier_batch_id)}])
@@ -107,7 +111,9 @@ class Load:
     def _stage(self, hits: DataFrame) -> None:
         stage_batch(self.warehouse, hits, self.batch_id, self.rules, self.lane)
 
-    def _run(self, stage: Callable[[], None], extend: DimensionLoad = load_dimension) -> None:
+    def _run(
+        self, stage: Callable[[], None] | None, extend: DimensionLoad = load_dimension
+    ) -> None:
         warehouse = self.warehouse
 
         def dimension_step(dimension: Dimension, staged: DataFrame) -> None:
@@ -118,8 +124,9 @@ class Load:
             if warehouse.is_finished(self.batch_id):
                 log.info("Batch %s is already loaded", self.batch_id)
                 return
-            stage()
-            self._wrote("staged_hits")
+            if stage:
+                stage()
+                self._wrote("staged_hits")
             with warehouse.staged_batch(self.lane) as staged, warehouse.star_lease():
                 steps = [partial(dimension_step, dimension, staged) for dimension in DIMENSIONS]
                 in_parallel(warehouse.spark, steps)

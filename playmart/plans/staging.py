@@ -78,6 +78,11 @@ def is_staged(rules: StagingRules = DEFAULT_RULES) -> Column:
     return rules.has_play_code() & rules.wants_title() & _fits_warehouse() & readable
 
 
+def relevant_hits(hits: DataFrame, rules: StagingRules = DEFAULT_RULES) -> DataFrame:
+    """The hits that a load may stage or reject: all but those that are plainly no plays."""
+    return hits.where(F.col("events").isNull() | rules.has_play_code())
+
+
 def rejected_hits(hits: DataFrame, rules: StagingRules = DEFAULT_RULES) -> DataFrame:
     """The hits that cannot be loaded, unchanged, with their ``reason``."""
     return hits.withColumn("reason", reject_reason(hits, rules)).where(F.col("reason").isNotNull())
@@ -127,7 +132,7 @@ def stage_batch(
 
     If anything fails, the lane keeps its previous batch.
     """
-    relevant = hits.where(F.col("events").isNull() | rules.has_play_code())
+    relevant = relevant_hits(hits, rules)
     # Parsing CSV a second time costs more than a cache; scanning a table again costs less.
     parsed_once = cached(relevant) if _come_from_csv(hits) else nullcontext()
     with warehouse.lane_lease(lane), parsed_once:

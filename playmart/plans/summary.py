@@ -31,7 +31,10 @@ class DailySummary:
         )
 
     def rebuild(self, facts: DataFrame, platforms: DataFrame, sites: DataFrame) -> None:
-        """Count the whole history anew."""
+        """Count the whole history anew, as is needed after facts were deleted or restated.
+
+        This forgets which batches were merged, so merge only those that ``facts`` did not hold.
+        """
         by_id = _daily_counts(facts, "platform_id", "site_id")
         named = with_names(by_id, {DIM_PLATFORM: platforms, DIM_SITE: sites})
         summary = named.groupBy(_GRAIN).agg(

@@ -95,15 +95,14 @@ def silences(hits: DataFrame, longer_than: int = 900) -> DataFrame:
     times = hits.select(hit_time(F.col("date_time")).alias("date_time"))
     slots = snapshot(time_slots(times, [], "date_time", longer_than))
     slots = slots.where(F.col("first").isNotNull()).withColumn("year", F.year("first"))
-    years = slots.groupBy("year").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-
-    def neighbours(spans: DataFrame, *within: str) -> DataFrame:
-        previous_end = F.lag("last").over(Window.partitionBy(*within).orderBy("first"))
-        return spans.select(previous_end.alias("gap_start"), F.col("first").alias("gap_end"))
+    previous_end = F.lag("last").over(Window.partitionBy("year").orderBy("first"))
+    within_years = slots.select(previous_end.alias("gap_start"), F.col("first").alias("gap_end"))
 
+    years = slots.groupBy("year").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    starts, ends = (F.sort_array(F.collect_list(edge)) for edge in ("first", "last"))
+    turns = years.agg(F.arrays_zip(ends, F.slice(starts, 2, F.size(starts))).alias("turns"))
     return (
-        neighbours(slots, "year")
-        .union(neighbours(years))
+        within_years.union(turns.select(F.inline("turns")))
         .withColumn("gap_seconds", epoch_second("gap_end") - epoch_second("gap_start"))
         .where(F.col("gap_seconds") > longer_than)
     )

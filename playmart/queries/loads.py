@@ -110,11 +110,11 @@ def star_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     batch is recorded. The counts must be those of one undisturbed load.
     """
     data = Dataset(spark, data_dir)
-    warehouse = sandbox(data, *STAR_TABLES)
+    warehouse = sandbox(data, "staged_hits", *STAR_TABLES)
     for last_table in ("dim_video", "fact_plays", None, None):
         attempt = Load(warehouse, BATCH_ID, after_step=partial(_stop_after, last_table))
         with suppress(_PlannedStop):
-            attempt.from_plays(data["staged_hits"])
+            attempt.from_staged()
 
     def row_counts(name: str) -> DataFrame:
         stored = warehouse.star_tables()[name].read()

@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from playmart.operators.sizing import spread_if_small
+from playmart.operators.sizing import bytes_per_core, spread_if_small
 from playmart.schemas import HIT_FIELDS, TEXT, TIME, columns
 from playmart.sources.dataset import EVERY_ARRIVAL
+from playmart.sources.large_csv import whole_record_pieces
 
 # The texts that stand for a missing value in a hit file.
 NULL_MARKERS = (
@@ -58,19 +59,24 @@ _RECORD = rf"{RECORD_START}({_FIELD}(?:,{_FIELD})*+){RECORD_END}"
 
 # Records are dealt out to tasks in runs of this length, which keeps neighbouring hits together.
 _RUN_LENGTH = 256
+# Reading a file in parallel pieces takes about this many times the work of reading it in one task.
+_COST_OF_PIECES = 6
+_NEVER_LARGE_BYTES = 2**30
 
 
 @dataclass(frozen=True)
 class FileOptions:
     """What may differ between the files of one feed and another.
 
-    quoted_line_breaks: only a reader that starts at the top of a file can tell a quoted line break
-        from the end of a record, so each file streams through one task. Turn this off for a feed
-        that never quotes line breaks, and Spark splits large files among many tasks.
+    quoted_line_breaks: whether fields may hold line breaks. Spark then reads each file in one task.
+        Turn this off for a feed that has none, and it splits files at no extra cost.
+    large_file_bytes: a larger file is read in parallel despite quoted line breaks, except by a
+        stream. By default these are the files for which the extra work saves time.
     null_markers: the texts that stand for a missing value.
     """
 
     quoted_line_breaks: bool = True
+    large_file_bytes: int | None = None
     null_markers: Sequence[str] = NULL_MARKERS
 
 
@@ -82,7 +88,15 @@ def read_hit_files(
 ) -> DataFrame:
     """The hits in the files, folders or globs ``paths``, with their ``file_path``."""
     reader = spark.read.schema(_SCHEMA).options(**_reader_options(options))
-    return _hits_of_files(reader.csv(list(paths), recursiveFileLookup=True), options)
+    records = reader.csv(list(paths), recursiveFileLookup=True)
+    pays_off_above = max(_NEVER_LARGE_BYTES, _COST_OF_PIECES * bytes_per_core(records))
+    is_large = F.col("_metadata.file_size") > int(options.large_file_bytes or pays_off_above)
+    if not options.quoted_line_breaks or records.where(is_large).isEmpty():
+        return _hits_of_files(records, options)
+
+    lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).where(is_large)
+    large = _hits_of_pieces(whole_record_pieces(lines), options)
+    return _hits_of_files(records.where(~is_large), options).unionByName(large)
 
 
 def stream_hit_files(
@@ -162,6 +176,13 @@ def _hits_of_files(records: DataFrame, options: FileOptions) -> DataFrame:
     return _with_nulls(hits, options.null_markers)
 
 
+def _hits_of_pieces(pieces: DataFrame, options: FileOptions) -> DataFrame:
+    in_piece = F.posexplode_outer(records_of(F.col("body"))).alias("place", "record")
+    records = pieces.select("file_path", "has_header", in_piece)
+    hits = records.where(F.col("place") >= F.col("has_header").cast("int"))
+    return parse_records(hits.select("file_path", "record"), options.null_markers).drop("record")
+
+
 def _with_nulls(hits: DataFrame, null_markers: Sequence[str]) -> DataFrame:
     intact = F.col("corrupt_record").isNull()
     return hits.withColumns(

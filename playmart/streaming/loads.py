@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playmart.operators.lookup import lookup
 from playmart.plans.load import Load
-from playmart.plans.staging import DEFAULT_RULES, StagingRules, is_staged
-from playmart.quality.deliveries import first_notices
+from playmart.plans.staging import DEFAULT_RULES, StagingRules, is_staged, relevant_hits
+from playmart.quality.deliveries import first_notices, line_counts
 from playmart.schemas import LONG, RAW_HITS, TIME, columns
 from playmart.sources.dataset import read_table
 from playmart.sources.scratch import snapshot
@@ -58,27 +58,28 @@ def load_on_notice(
     ledger = file_ledger(warehouse)
 
     def load(batch: DataFrame, number: int) -> None:
-        batch_id = batch_id_of(batch, number)
         known = ledger.scan().withColumnRenamed("first_notice_at", "noted_at")
         announced = snapshot(first_notices(batch).join(known, "file_id", "left"))
-        new_files = announced.where(F.col("noted_at").isNull()).select("file_id", "first_notice_at")
         entries = announced.where(F.col("first_notice_at") < F.col("noted_at")).drop("noted_at")
-
-        lowest, highest = new_files.agg(F.min("file_id"), F.max("file_id")).first()
-        if lowest is not None:
-            # The range reaches the scan, which skips the row groups of files outside it.
-            all_hits = read_table(warehouse.spark, hits_path, RAW_HITS)
-            nearby = all_hits.where(F.col("file_id").between(lowest, highest))
-            hits = snapshot(lookup(nearby, new_files, "file_id", "left_semi").distinct())
-            Load(warehouse, batch_id, rules, lane).from_hits(hits)
-            entries = entries.unionByName(in_batch(_with_counts(new_files, hits, rules), batch_id))
+        new_files = announced.where(F.col("noted_at").isNull()).select("file_id", "first_notice_at")
+        if not new_files.isEmpty():
+            files_load = Load(warehouse, batch_id_of(batch, number), rules, lane)
+            entries = entries.unionByName(_load_files(files_load, new_files, hits_path))
         ledger.upsert(snapshot(entries), ["file_id"])
 
     return run.start(notices, load)
 
 
-def _with_counts(files: DataFrame, hits: DataFrame, rules: StagingRules) -> DataFrame:
-    counts = hits.groupBy("file_id").agg(
-        F.count("*").alias("lines"), F.count_if(is_staged(rules)).alias("fact_rows")
-    )
-    return files.join(counts, "file_id", "left").fillna(0, ["lines", "fact_rows"])
+def _load_files(load: Load, files: DataFrame, hits_path: str) -> DataFrame:
+    """Load each line of some files once, and return the files as entries for the ledger."""
+    # The range of ids reaches the scan, which skips the row groups of files outside it.
+    id_range = files.agg(F.min("file_id"), F.max("file_id")).first()
+    all_hits = read_table(load.warehouse.spark, hits_path, RAW_HITS)
+    nearby = all_hits.where(F.col("file_id").between(*id_range))
+    hits = lookup(nearby, files, "file_id", "left_semi")
+    lines = snapshot(relevant_hits(hits, load.rules).distinct())
+    load.from_hits(lines)
+
+    plays = lines.groupBy("file_id").agg(F.count_if(is_staged(load.rules)).alias("fact_rows"))
+    counts = line_counts(hits).drop("raw_rows").join(plays, "file_id", "left")
+    return in_batch(files.join(counts, "file_id", "left").fillna(0), load.batch_id)

@@ -62,6 +62,13 @@ def test_each_step_runs_on_its_own(warehouse, inbox):
     assert stored_plays(warehouse, "date_time", "platform", "video") == bag(expected)
 
 
+def test_a_batch_handed_over_as_csv(warehouse, inbox, tmp_path):
+    playmart("process", inbox, tmp_path / "processed", "--blocked-text", "b")
+    playmart("bulk-load", warehouse.root, tmp_path / "processed", "--lane", "handover")
+    playmart("load-staged", warehouse.root, "--batch-id", "day-1", "--lane", "handover")
+    assert videos(warehouse) == ["a", "c"]
+
+
 def test_a_failed_step_raises_and_stops_the_later_ones(warehouse, inbox):
     with pytest.raises(UnreadableHitsError):
         playmart("load", warehouse.root, inbox, "--batch-id", "day-1", "--fail-on-rejects")

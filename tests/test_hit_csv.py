@@ -7,8 +7,15 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from playmart.schemas import STAGED_HITS
-from playmart.sources.hit_csv import NULL_MARKERS, FileOptions, parse_hit_bodies, read_hit_files
+from playmart.schemas import HIT_FIELDS, STAGED_HITS
+from playmart.sources import large_csv
+from playmart.sources.hit_csv import (
+    NULL_MARKERS,
+    FileOptions,
+    parse_hit_bodies,
+    read_hit_files,
+    records_of,
+)
 from playmart.sources.staged_csv import read_staged_csv, write_staged_csv
 from tests.odd_tables import MOMENTS, csv_text
 from tests.support import bag, frame, setting
@@ -21,17 +28,26 @@ def from_bodies(spark, folder, bodies):
     return parse_hit_bodies(frame(spark, "file_id long, body string", enumerate(bodies)))
 
 
-def from_files(spark, folder, bodies):
+def from_files(spark, folder, bodies, **options):
     for number, body in enumerate(bodies):
         (folder / f"{number}.csv").write_bytes(body.encode())
-    return read_hit_files(spark, [str(folder)])
+    return read_hit_files(spark, [str(folder)], FileOptions(**options))
+
+
+def from_large_files(spark, folder, bodies):
+    return from_files(spark, folder, bodies, large_file_bytes=1)
 
 
-@pytest.fixture(params=[from_bodies, from_files])
-def read(request, spark, tmp_path):
+@pytest.fixture(params=[from_bodies, from_files, from_large_files])
+def read(request, spark, tmp_path, monkeypatch):
+    """Reads bodies with splits and pieces so small that many of them begin within a record."""
+    monkeypatch.setattr(large_csv, "LINES_PER_PIECE", 3)
+
     def records(*bodies):
-        hits = request.param(spark, tmp_path, bodies)
-        return bag(hits.select("date_time", "title", "events", F.col("corrupt_record").isNotNull()))
+        split_bytes = max(500, sum(map(len, bodies)) // 50)
+        with setting(spark, "spark.sql.files.maxPartitionBytes", split_bytes):
+            hits = request.param(spark, tmp_path, bodies)
+            return bag(hits.select(*HIT_FIELDS.names, F.col("corrupt_record").isNotNull()))
 
     return records
 
@@ -59,6 +75,7 @@ def test_random_records_come_back_as_written(read):
     "read",
     [
         from_bodies,
+        from_large_files,
         pytest.param(
             from_files,
             marks=pytest.mark.xfail(strict=True, reason="Spark gives it like the CR of a CRLF"),
@@ -110,6 +127,26 @@ def test_compressed_files_in_subfolders(spark, tmp_path):
     assert hit.events == "206"
 
 
+def test_pieces_hold_the_same_records_as_the_whole_file_however_it_is_quoted(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(large_csv, "LINES_PER_PIECE", 2)
+    body = "".join(random.Random(12).choices([*'aa,,""\n', "\r\n", '""'], k=40_000))
+    (tmp_path / "hits.csv").write_bytes(body.encode())
+    whole, records = frame(spark, "body string", [[body]]), F.explode(records_of(F.col("body")))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 5000):
+        pieces = large_csv.whole_record_pieces(spark.read.text(str(tmp_path), lineSep="\n"))
+        assert bag(pieces.select(records)) == bag(whole.select(records))
+        assert pieces.agg(F.max(F.length("body"))).first()[0] < 1000
+
+
+def test_small_and_large_files_are_read_together(spark, tmp_path):
+    bodies = ["h\nt,small,206\n", "h\n" + 't,"two\nlines",206\n' * 10_000]
+    hits = from_files(spark, tmp_path, bodies, large_file_bytes=1000)
+    found = bag(hits.select(F.substring_index("file_path", "/", -1), "title"))
+    assert found == {("0.csv", "small"): 1, ("1.csv", "two\nlines"): 10_000}
+
+
 def test_large_files_are_split_if_no_line_break_is_quoted(spark, tmp_path):
     (tmp_path / "hits.csv").write_text("h\n" + 't,NULL,"1,206"\n' * 5000)
     options = FileOptions(quoted_line_breaks=False, null_markers=["t"])

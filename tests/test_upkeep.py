@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.plans import exports, fact_upkeep, repairs, video_upkeep
-from playmart.plans.facts import append_facts
+from playmart.plans.facts import append_facts, append_missing_facts
 from playmart.plans.summary import DailySummary
 from playmart.quality.constraints import dangling_references, doubled_days
 from playmart.queries.upkeep import star_dev_extract
@@ -115,8 +115,17 @@ def test_archiving_after_a_stop_neither_loses_nor_doubles_plays(spark, star, mon
     files = files_of(star)
     fact_upkeep.archive_old_plays(star)
     assert files_of(star) == files
-    with pytest.raises(ValueError, match="archived"):
-        fact_upkeep.restate_days(star, staged(spark, play("a", OLD)), "fix")
+    for job in (fact_upkeep.restate_days, append_missing_facts):
+        with pytest.raises(ValueError, match="archived"):
+            job(star, staged(spark, play("a", OLD)), "fix")
+
+
+def test_a_retried_batch_also_replaces_its_archived_plays(spark, star):
+    batch = staged(spark, play("pending", OLD))
+    append_facts(star, batch, "unfinished")
+    fact_upkeep.archive_old_plays(star)
+    append_facts(star, batch, "unfinished")
+    assert plays_by(star, "video_id")[4] == 1
 
 
 def test_repairs_leave_no_dangling_reference(warehouse):
