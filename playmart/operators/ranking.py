@@ -1,9 +1,14 @@
-"""Places in an order: over a whole table, or the first few of each group."""
+"""Places in an order: over a whole table, or the first few of each group.
+
+No task sorts a whole table. It is cut into ranges of the order, and each range counts on from the
+total of those before it. Spark samples the bounds of ranges anew on every evaluation, so the ranges
+are stored before they are measured.
+"""
 
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.operators.sizing import is_tiny
@@ -12,32 +17,32 @@ from playmart.sources.scratch import snapshot
 Order = Sequence[Column | str]
 
 
-def running_totals(rows: DataFrame, order: Order, totals: Mapping[str, Column]) -> DataFrame:
-    """Add running sums of integer columns over the whole table, without sorting it in one task.
+def number_rows(rows: DataFrame, order: Order, name: str, after: Column | int = 0) -> DataFrame:
+    """Number all rows in ``order`` without gaps, from ``after + 1``, in the new column ``name``."""
+    # The lower 33 bits of this id count the rows of a partition.
+    place_in_range = F.monotonically_increasing_id() % 2**33 + 1
+    if is_tiny(rows):
+        only_range = rows.repartitionByRange(1, *order).sortWithinPartitions(*order)
+        return only_range.withColumn(name, place_in_range + after)
 
-    The rows are cut into ranges of ``order``, which must have no ties. Each range is summed up by
-    its own task, starting from the sum of the ranges before it; one row per range is collected.
-    """
-    ranged, range_sums = _measured_ranges(rows, order, totals)
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    ranged = snapshot(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumns({"_range": F.spark_partition_id(), name: place_in_range})
+    )
+    earlier_rows = _totals_before_range(ranged, {name: F.lit(1)})[name]
+    return ranged.withColumn(name, F.col(name) + earlier_rows + after).drop("_range")
 
-    def start_of_range(name: str) -> Column:
-        by_range = {sums["_range"]: sums[name] for sums in range_sums}
-        amounts = (by_range.get(index, 0) for index in range(max(by_range, default=0)))
-        starts = ", ".join(f"{start}L" for start in accumulate(amounts, initial=0))
-        return F.expr(f"array({starts})[_range]")
 
-    running = {
-        name: start_of_range(name) + F.sum(amount).over(so_far) for name, amount in totals.items()
-    }
+def running_totals(rows: DataFrame, order: Order, amounts: Mapping[str, Column]) -> DataFrame:
+    """Add running sums of integer ``amounts``, under their names. ``order`` must have no ties."""
+    ranged = snapshot(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    before = _totals_before_range(ranged, amounts)
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    running = {name: before[name] + F.sum(amount).over(so_far) for name, amount in amounts.items()}
     return ranged.withColumns(running).drop("_range")
 
 
-def number_rows(rows: DataFrame, order: Order, name: str, after: Column | int = 0) -> DataFrame:
-    """Number all rows in ``order`` without gaps, from ``after + 1``, in the new column ``name``."""
-    return running_totals(rows, order, {name: F.lit(1)}).withColumn(name, F.col(name) + after)
-
-
 def top_per_group(
     rows: DataFrame, group: Sequence[str], order: Order, count: int, name: str = "place"
 ) -> DataFrame:
@@ -50,13 +55,14 @@ def top_per_group(
     return rows.withColumn(name, place).where(F.col(name) <= count)
 
 
-def _measured_ranges(
-    rows: DataFrame, order: Order, totals: Mapping[str, Column]
-) -> tuple[DataFrame, list[Row]]:
-    """The rows with their ``_range``, and the sums of the ranges that others start from."""
-    if is_tiny(rows):
-        return rows.repartitionByRange(1, *order).withColumn("_range", F.spark_partition_id()), []
-    # Range bounds are sampled anew on every evaluation, so ranges are stored before being measured.
-    ranged = snapshot(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    sums = [F.sum(amount).alias(name) for name, amount in totals.items()]
-    return ranged, ranged.groupBy("_range").agg(*sums).collect()
+def _totals_before_range(ranged: DataFrame, amounts: Mapping[str, Column]) -> dict[str, Column]:
+    """Each amount's sum over the ranges before a row's own. One row per range is collected."""
+    sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
+    ranges = {row["_range"]: row for row in ranged.groupBy("_range").agg(*sums).collect()}
+
+    def before_range(name: str) -> Column:
+        totals = (ranges[i][name] if i in ranges else 0 for i in range(max(ranges, default=0)))
+        starts = ", ".join(f"{start}L" for start in accumulate(totals, initial=0))
+        return F.expr(f"array({starts})[_range]")
+
+    return {name: before_range(name) for name in amounts}

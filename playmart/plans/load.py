@@ -19,6 +19,7 @@ from playmart.plans.facts import append_facts
 from playmart.plans.staging import (
     DEFAULT_RULES,
     StagingRules,
+    parsed_once,
     quarantine,
     reject_reason,
     repaired_plays,
@@ -82,7 +83,7 @@ class Load:
         A file with an unreadable row goes to the quarantine whole; its other rows get the reason
         ``file_refused``.
         """
-        file = _file_column(hits)
+        hits, file = parsed_once(hits), _file_column(hits)
         verdicts = snapshot(file_verdicts(hits, self.rules))
         refused = verdicts.where(~F.col("accepted")).select(file)
 

@@ -4,7 +4,6 @@ Every hit ends in exactly one of three ways: it is staged as a play, filtered ou
 play, or rejected with a reason. Deciding this takes no shuffle and no Python.
 """
 
-from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +13,7 @@ from playmart.functions.codes import lists_play, mentions_play
 from playmart.functions.times import day_first_time, hit_time, spaced_time
 from playmart.functions.titles import has_pieces, platform_of, site_of, video_of
 from playmart.schemas import MAX_TEXT_LENGTH, REJECTED_HITS
-from playmart.sources.scratch import cached
+from playmart.sources.scratch import scratch_scope, snapshot
 from playmart.warehouse import MAIN_LANE, Warehouse, in_batch
 
 _TRACE_COLUMNS = ("file_id", "line_no", "file_path")
@@ -121,6 +120,11 @@ def repaired_plays(hits: DataFrame, rules: StagingRules = DEFAULT_RULES) -> Data
     )
 
 
+def parsed_once(hits: DataFrame) -> DataFrame:
+    """Hits that are cheap to read repeatedly: those from CSV are stored, those of a table stay."""
+    return snapshot(hits) if _come_from_csv(hits) else hits
+
+
 def stage_batch(
     warehouse: Warehouse,
     hits: DataFrame,
@@ -132,10 +136,8 @@ def stage_batch(
 
     If anything fails, the lane keeps its previous batch.
     """
-    relevant = relevant_hits(hits, rules)
-    # Parsing CSV a second time costs more than a cache; scanning a table again costs less.
-    parsed_once = cached(relevant) if _come_from_csv(hits) else nullcontext()
-    with warehouse.lane_lease(lane), parsed_once:
+    with warehouse.lane_lease(lane), scratch_scope(warehouse.spark):
+        relevant = parsed_once(relevant_hits(hits, rules))
         quarantine(warehouse, rejected_hits(relevant, rules), batch_id)
         if rules.fail_on_rejects and warehouse.quarantine.has_rows([{"batch_id": batch_id}]):
             raise UnreadableHitsError(

@@ -62,13 +62,3 @@ def snapshot(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "snapshot")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors while the block reads them several times."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
