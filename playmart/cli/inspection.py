@@ -17,7 +17,7 @@ def check(spark: SparkSession, args: Namespace) -> int:
 
     Null references are shown but do not count as broken, since a play may have no video.
     """
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse.open(spark, args.warehouse)
     # Facts are listed first, so that a load which runs meanwhile cannot make them look dangling.
     facts, members = warehouse.facts.read(), warehouse.members()
     tables = {name: warehouse.star_tables()[name].read() for name in STAR_TABLES}
@@ -37,7 +37,8 @@ def check(spark: SparkSession, args: Namespace) -> int:
 
 def batches(spark: SparkSession, args: Namespace) -> None:
     """List the batches with their fact rows and rejected hits, the unfinished ones first."""
-    options.output(Warehouse(spark, args.warehouse).batches().sort("finished", "batch_id"), args)
+    warehouse = Warehouse.open(spark, args.warehouse)
+    options.output(warehouse.batches().sort("finished", "batch_id"), args)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -47,7 +48,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run a SQL query on the warehouse's tables."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse.open(spark, args.warehouse)
     for name, table in warehouse.star_tables().items():
         table.read().createOrReplaceTempView(name)
     warehouse.quarantine.scan().createOrReplaceTempView("rejected_hits")

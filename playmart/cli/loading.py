@@ -80,13 +80,14 @@ def bulk_load(spark: SparkSession, args: Namespace) -> None:
 
 def load_rejects(spark: SparkSession, args: Namespace) -> None:
     """Load the plays that an earlier batch rejected only for the spelling of their time."""
-    batch = Load(Warehouse(spark, args.warehouse), args.batch_id, options.rules(args), args.lane)
+    warehouse = Warehouse.open(spark, args.warehouse)
+    batch = Load(warehouse, args.batch_id, options.rules(args), args.lane)
     batch.from_rejects_of(args.earlier_batch_id)
 
 
 def roll_back(spark: SparkSession, args: Namespace) -> None:
     """Take a batch's plays and rejects out again, so that a corrected one can be loaded."""
-    Load(Warehouse(spark, args.warehouse), args.batch_id).roll_back()
+    Load(Warehouse.open(spark, args.warehouse), args.batch_id).roll_back()
 
 
 def add_commands(subparsers) -> None:

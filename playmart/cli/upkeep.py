@@ -13,7 +13,7 @@ from playmart.warehouse import Warehouse
 
 def restate_days(spark: SparkSession, args: Namespace) -> None:
     """Replace the facts of every day that the staged batch covers with that batch."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse.open(spark, args.warehouse)
     with warehouse.batch_lease(args.batch_id), warehouse.staged_batch(args.lane) as staged:
         fact_upkeep.restate_days(warehouse, staged, args.batch_id)
         warehouse.mark_finished(args.batch_id)
@@ -21,7 +21,7 @@ def restate_days(spark: SparkSession, args: Namespace) -> None:
 
 def repair(spark: SparkSession, args: Namespace) -> None:
     """Remove repeated seconds, and add the members that facts refer to but dimensions lack."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse.open(spark, args.warehouse)
     repairs.repair_dates(warehouse)
     for dimension in NAMED_DIMENSIONS:
         repairs.adopt_orphans(warehouse, dimension)
@@ -29,27 +29,27 @@ def repair(spark: SparkSession, args: Namespace) -> None:
 
 def merge_videos(spark: SparkSession, args: Namespace) -> None:
     """Keep one video member per title, and point all its plays at that member."""
-    video_upkeep.merge_duplicate_videos(Warehouse(spark, args.warehouse))
+    video_upkeep.merge_duplicate_videos(Warehouse.open(spark, args.warehouse))
 
 
 def prune_videos(spark: SparkSession, args: Namespace) -> None:
     """Remove the video members that neither a play nor a staged batch uses."""
-    video_upkeep.prune_videos(Warehouse(spark, args.warehouse))
+    video_upkeep.prune_videos(Warehouse.open(spark, args.warehouse))
 
 
 def purge_videos(spark: SparkSession, args: Namespace) -> None:
     """Delete the videos whose title contains a text, with all their plays."""
-    video_upkeep.purge_videos(Warehouse(spark, args.warehouse), args.text)
+    video_upkeep.purge_videos(Warehouse.open(spark, args.warehouse), args.text)
 
 
 def archive(spark: SparkSession, args: Namespace) -> None:
     """Move old plays out of the fact table into monthly totals."""
-    fact_upkeep.archive_old_plays(Warehouse(spark, args.warehouse), args.keep_months)
+    fact_upkeep.archive_old_plays(Warehouse.open(spark, args.warehouse), args.keep_months)
 
 
 def rebuild_summary(spark: SparkSession, args: Namespace) -> None:
     """Count the plays per day, platform and site anew from all facts."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse.open(spark, args.warehouse)
     with warehouse.star_lease():
         facts, members = warehouse.facts.read(), warehouse.members()
         DailySummary(warehouse).rebuild(facts, members[DIM_PLATFORM], members[DIM_SITE])
@@ -57,25 +57,25 @@ def rebuild_summary(spark: SparkSession, args: Namespace) -> None:
 
 def merge_summary(spark: SparkSession, args: Namespace) -> None:
     """Add the staged batch to the daily summary, unless it has been merged before."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse.open(spark, args.warehouse)
     with warehouse.staged_batch(args.lane) as staged:
         DailySummary(warehouse).merge(staged, args.batch_id)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Write the facts by month, with equal rows folded into a count."""
-    fact_upkeep.compact_facts(Warehouse(spark, args.warehouse).facts.read(), args.out)
+    fact_upkeep.compact_facts(Warehouse.open(spark, args.warehouse).facts.read(), args.out)
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
     """Write one flat table of plays with readable names, a folder per month."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse.open(spark, args.warehouse)
     exports.export_flat(warehouse.facts.read(), warehouse.members(), args.out)
 
 
 def extract(spark: SparkSession, args: Namespace) -> None:
     """Write a small warehouse for development: a share of the videos with all their plays."""
-    source, target = Warehouse(spark, args.warehouse), Warehouse(spark, args.out)
+    source, target = Warehouse.open(spark, args.warehouse), Warehouse(spark, args.out)
     exports.extract_sample(source.facts.read(), source.members(), target, args.share)
     target.initialize()
 

@@ -4,6 +4,8 @@ A table's size is that of the files behind it, as Spark's optimizer sees them. I
 aggregates no credit for shrinking a table, so store a derived one first if its size matters.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 
 # With up to one full split per core, a scan is one wave of tasks and as slow as the largest one.
@@ -39,5 +41,11 @@ def bytes_per_core(table: DataFrame) -> float:
     return _size_in_bytes(table) / table.sparkSession.sparkContext.defaultParallelism
 
 
+def task_count(table: DataFrame) -> int:
+    """A number of tasks that suits the table: one per split, in whole waves of one per core."""
+    waves = max(1, math.ceil(bytes_per_core(table) / _SPLIT_BYTES))
+    return waves * table.sparkSession.sparkContext.defaultParallelism
+
+
 def _size_in_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -100,8 +100,9 @@ class Load:
     def roll_back(self) -> None:
         """Take the batch's plays and rejects out again, so that a corrected one can be loaded.
 
-        The members that it added stay, because later batches may refer to them. The record of the
-        batch goes last, so a rollback that stopped is finished by running it again.
+        The members that it added stay, because later batches may refer to them, and facts that it
+        replaced do not come back. The record of the batch goes last, so a rollback that stopped is
+        finished by running it again.
         """
         warehouse = self.warehouse
         written = (warehouse.facts, warehouse.archive, warehouse.quarantine)

@@ -8,7 +8,7 @@ from playmart.functions.times import dated, day_of
 from playmart.operators.combine import side_by_side, union_all
 from playmart.plans.dimensions import unknown_values
 from playmart.plans.facts import with_names
-from playmart.schemas import DIM_DATE, DIM_PLATFORM, DIM_VIDEO, Dimension, Members
+from playmart.schemas import DIM_DATE, DIM_PLATFORM, DIM_VIDEO, TIME, Dimension, Members
 
 
 def member_list(values: Members) -> DataFrame:
@@ -61,8 +61,11 @@ def reconcile(
     batch = dated(staged).select(day, "platform", "video")
     # The calendar bounds the number of days, whatever the size of the batch.
     days = F.broadcast(batch.select("play_day").distinct())
+    # Unlike the join, this bound reaches the scan, which skips the row groups of older plays.
+    first_midnight = batch.agg(F.min("play_day").cast(TIME)).scalar()
     loaded = (
-        facts.select(day, "platform_id", "video_id")
+        facts.where(F.col("date_time") >= first_midnight)
+        .select(day, "platform_id", "video_id")
         .join(days, "play_day", "left_semi")
         .groupBy("play_day", "platform_id", "video_id")
         .agg(F.count("*").alias("loaded"))

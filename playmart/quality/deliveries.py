@@ -8,6 +8,7 @@ from playmart.functions.counting import bit_of, word_of
 from playmart.functions.titles import has_pieces
 from playmart.operators.lookup import lookup
 from playmart.operators.ranking import top_per_group
+from playmart.schemas import HIT_FIELDS
 from playmart.sources.scratch import snapshot
 
 
@@ -75,9 +76,26 @@ def delivery_audit(notices: DataFrame, hits: DataFrame) -> DataFrame:
 def identical_files(hit_files: DataFrame) -> DataFrame:
     """Per file: the earliest file with the same body. Only SHA-256 digests are shuffled."""
     digest = F.unhex(F.sha2("body", 256)).alias("digest")
-    files = snapshot(hit_files.select("file_id", "landed_at", digest))
+    return _with_originals(hit_files.select("file_id", "landed_at", digest), "landed_at", "file_id")
+
+
+def files_with_equal_hits(hits: DataFrame) -> DataFrame:
+    """Per file of raw hits: the file with the lowest id that has the same hits on the same lines.
+
+    A file's digest combines 128 hashed bits of each distinct line, so no task needs a whole file.
+    """
+    line = F.to_json(F.struct("line_no", *HIT_FIELDS.names))
+    halves = [F.xxhash64(F.lit(half), "line").alias(half) for half in ("low", "high")]
+    lines = hits.withColumn("line", line).select("file_id", *halves).distinct()
+    digest = F.array(F.count("*"), F.bit_xor("low"), F.bit_xor("high")).alias("digest")
+    return _with_originals(lines.groupBy("file_id").agg(digest), "file_id")
+
+
+def _with_originals(digests: DataFrame, *order: str) -> DataFrame:
+    """Each file with the first file in ``order`` that has the same ``digest``."""
+    files = snapshot(digests)
     groups = files.groupBy("digest").agg(
-        F.min(F.struct("landed_at", "file_id"))["file_id"].alias("original_file_id"),
+        F.min(F.struct(*order))["file_id"].alias("original_file_id"),
         F.count("*").alias("group_files"),
     )
     return lookup(files, groups, "digest").select(

@@ -69,6 +69,19 @@ FROM hit_files
 """
 
 
+def raw_file_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file of the raw hits with its original, if it only came again under a new id."""
+    return deliveries.files_with_equal_hits(Dataset(spark, data_dir)["raw_hits"])
+
+
+FILES_WITH_EQUAL_HITS_SQL = """
+SELECT file_id, min(file_id) OVER (PARTITION BY lines) AS original_file_id,
+    count(*) OVER (PARTITION BY lines) AS group_files, file_id <> original_file_id AS is_duplicate
+FROM (SELECT file_id, list((line_no, date_time, title, events) ORDER BY line_no) AS lines
+    FROM (SELECT DISTINCT * FROM raw_hits) GROUP BY file_id)
+"""
+
+
 def title_prefix_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title prefixes, showing what the catch-all platform and site hide."""
     return feed.title_prefixes(Dataset(spark, data_dir)["raw_hits"])

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playmart.operators.sizing import task_count
 from playmart.session import FEW_LISTING_TASKS, in_parallel, session_defaults
 from playmart.sources import files
 from playmart.sources.dataset import stream_table
@@ -60,12 +61,15 @@ class HitFileFeed(TableFeed):
 
 
 def replay(feeds: Sequence[TableFeed], start: Callable[[StreamRun], StreamingQuery]) -> None:
-    """Send all rows of the feeds through the job that ``start`` starts."""
+    """Send all rows of the feeds through the job that ``start`` starts. List the largest first."""
     spark = feeds[0].spark
+    # Spark cannot adapt the partitions of a stream's state to its size, but here that is known.
+    tasks = str(task_count(feeds[0].rows))
+    defaults = {**FEW_LISTING_TASKS, "spark.sql.shuffle.partitions": tasks}
     in_parallel(spark, [feed.prepare for feed in feeds])
     run = StreamRun(scratch_path(spark, "checkpoint"))
     for wave in range(WAVES):
         for feed in feeds:
             feed.deliver(wave)
-        with session_defaults(spark, FEW_LISTING_TASKS):
+        with session_defaults(spark, defaults):
             start(run).awaitTermination()

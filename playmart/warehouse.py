@@ -76,6 +76,14 @@ class Warehouse:
         )
         self.retired_keys = self.table("retired_keys", _RETIRED_KEYS)
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """The warehouse that must exist at ``root``, so a typo is not taken for an empty one."""
+        warehouse = cls(spark, root)
+        if not warehouse.facts.exists():
+            raise FileNotFoundError(f"There is no warehouse at {root}")
+        return warehouse
+
     def table(self, name: str, schema: StructType, **layout) -> Table:
         """A table under this warehouse's root."""
         return Table(self.spark, table_path(self.root, name), schema, **layout)

@@ -13,7 +13,8 @@ from tests.support import setting, write_tables
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a task that fails is tried again.
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "3",
             # Hit times carry no zone, so a zone with daylight saving must change no result.

@@ -81,10 +81,11 @@ def odd_tables(seed=7):
     times = [_moment(rng) for _ in range(60)]
     recent = [time for time in times if time.year == 2024] + [at("1969-12-31 23:59:59")]
     platforms, sites = ["iPhone", "iPad", "windows", "iphone", ""], ["unk", "news", "Web"]
+    hits = [(file, line, *_hit(rng)) for file in range(12) for line in range(1, 2 + file**2)]
+    hits += [(20, *hit[1:]) for hit in hits if hit[0] == 5]
+    hits += [(21, *hit[1:]) for hit in hits if hit[0] == 5][:-1]
     return {
-        "raw_hits": repeated(
-            [(file, line, *_hit(rng)) for file in range(12) for line in range(1, 2 + file**2)]
-        ),
+        "raw_hits": repeated(hits),
         "hit_files": _hit_files(rng),
         "file_notices": repeated(
             [

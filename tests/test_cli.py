@@ -75,6 +75,12 @@ def test_a_failed_step_raises_and_stops_the_later_ones(warehouse, inbox):
     assert not any(table.has_rows() for table in warehouse.star_tables().values())
 
 
+@pytest.mark.parametrize("command", ["check", "prune-videos"])
+def test_a_misspelt_warehouse_is_an_error(spark, tmp_path, command):
+    with pytest.raises(FileNotFoundError):
+        playmart(command, tmp_path / "wharehouse")
+
+
 def test_whole_files_only(warehouse, inbox, capsys):
     playmart("load", warehouse.root, inbox, "--batch-id", "day-1", "--whole-files")
     assert videos(warehouse) == ["a", "b"]

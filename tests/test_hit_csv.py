@@ -109,6 +109,12 @@ def test_a_quote_within_a_plain_field_is_an_ordinary_character(read):
     assert read('h\nt,a 27" screen,206\nu,next,"1,2"\n') == bag(expected)
 
 
+def test_control_characters_are_ordinary(read):
+    records = [("\0t", "a\0", "1"), ("#t", "a\rb", "2"), ("\ufefft", "a\u2028b\x85", "\x0c3")]
+    body = "h\n" + "".join(",".join(record) + "\n" for record in records)
+    assert read(body) == bag((*record, False) for record in records)
+
+
 def test_a_very_long_field_is_read_whole(read):
     title = 'say "a",\n' * 300_000
     assert read(csv_text([["h"], ["t", title, "206"]])) == bag([("t", title, "206", False)])

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from playmart.plans.load import Load
 from playmart.schemas import DIM_VIDEO
@@ -42,6 +43,19 @@ def test_a_load_that_keeps_stopping_ends_like_an_undisturbed_one(spark, warehous
     assert data_files(Path(warehouse.root)) == files
 
 
+def test_tasks_that_die_halfway_double_nothing(spark, warehouse):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    hits = spark.range(0, 40_000, 1, 2).selectExpr(
+        f"'{TIME}' AS date_time", "string(id % 5) AS title", "if(id < 10, NULL, '206') AS events"
+    )
+    Load(warehouse, "batch").from_hits(hits.mapInArrow(die_on_first_attempt, hits.schema))
+    assert bag(warehouse.batches()) == bag([("batch", 39_990, 10, True)])
+
+
 def test_a_batch_without_plays_still_creates_every_table(spark, warehouse):
     Load(warehouse, "batch").from_hits(raw_hits(spark, (TIME, "no play", "118")))
     assert warehouse.is_finished("batch")

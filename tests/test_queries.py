@@ -69,6 +69,7 @@ STATEMENTS = {
     feed.file_preview: feed.FIRST_PLAYS_SQL,
     feed.file_delivery_audit: feed.DELIVERY_AUDIT_SQL,
     feed.duplicate_files: feed.IDENTICAL_FILES_SQL,
+    feed.raw_file_copies: feed.FILES_WITH_EQUAL_HITS_SQL,
     feed.title_prefix_profile: feed.TITLE_PREFIXES_SQL,
     feed.platform_site_profile: feed.PLATFORMS_AND_SITES_SQL,
     feed.time_format_profile: feed.TIME_FORMATS_SQL,

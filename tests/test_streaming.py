@@ -53,7 +53,8 @@ def run(tmp_path):
 
 
 def deliver(inbox, schema, rows):
-    write_parquet(inbox / f"{next(_file_numbers)}.parquet", schema, rows)
+    write_parquet(inbox / "_uploading", schema, rows)
+    (inbox / "_uploading").rename(inbox / f"{next(_file_numbers)}.parquet")
 
 
 TRACKERS = {
@@ -107,6 +108,22 @@ def test_a_replayed_micro_batch_counts_once(spark, tmp_path, odd_dir, run, name)
     assert bag(table.read()) == bag(sql_rows(odd_dir, statement))
 
 
+def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
+    inbox, table = tmp_path / "inbox", dedupe.distinct_hits_table(spark, str(tmp_path / "table"))
+    inbox.mkdir()
+    run = StreamRun(str(tmp_path / "checkpoint"), interval="100 milliseconds")
+    stream = dedupe.pass_hits_once(stream_table(spark, str(inbox), RAW_HITS), table, run)
+    try:
+        for titles in ("aab", "bc"):
+            deliver(inbox, RAW_HITS, [(1, 1, None, title, None) for title in titles])
+            # The first wait can end with a trigger that had looked before the file arrived.
+            stream.processAllAvailable()
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert bag(table.read().select("title")) == bag(zip("abc"))
+
+
 def test_a_late_play_joins_two_bursts_across_months(spark, tmp_path, run):
     inbox, table = tmp_path / "inbox", bursts.bursts_table(spark, str(tmp_path / "table"))
     first, bridge, last, apart = (
