@@ -62,8 +62,9 @@ def add_commands(subparsers) -> None:
 
     parser = options.add_command(subparsers, query, on_warehouse=False)
     parser.add_argument("folder", help="the folder that holds one <table>.parquet per table")
-    parser.add_argument(
-        "name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s"
+    parser.add_argument("name", choices=all_queries(), metavar="name", help="one of those below")
+    parser.epilog = "queries:\n" + "\n".join(
+        f"  {name}\n      {options.summary(function)}" for name, function in all_queries().items()
     )
     options.add_output(parser)
 

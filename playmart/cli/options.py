@@ -1,6 +1,7 @@
 """Arguments that several commands share, and the objects that they stand for."""
 
-from argparse import ArgumentParser, Namespace
+import inspect
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +18,23 @@ Command = Callable[[SparkSession, Namespace], int | None]
 
 def add_command(subparsers, run: Command, on_warehouse: bool = True) -> ArgumentParser:
     """Add the subcommand that calls ``run``, named and described after that function."""
-    name, summary = run.__name__.replace("_", "-"), run.__doc__.splitlines()[0]
-    parser = subparsers.add_parser(name, help=summary, description=run.__doc__)
+    parser = subparsers.add_parser(
+        run.__name__.replace("_", "-"),
+        help=summary(run),
+        description=inspect.getdoc(run),
+        formatter_class=RawDescriptionHelpFormatter,
+    )
     parser.set_defaults(run=run)
     if on_warehouse:
         parser.add_argument("warehouse", help="the root folder of the warehouse")
     return parser
 
 
+def summary(function: Callable) -> str:
+    """The first line of a function's docstring."""
+    return inspect.getdoc(function).splitlines()[0]
+
+
 def add_batch_id(parser: ArgumentParser) -> None:
     """Add ``--batch-id``."""
     parser.add_argument(

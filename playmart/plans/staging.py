@@ -138,7 +138,8 @@ def stage_batch(
     """
     with warehouse.lane_lease(lane), scratch_scope(warehouse.spark):
         relevant = parsed_once(relevant_hits(hits, rules))
-        quarantine(warehouse, rejected_hits(relevant, rules), batch_id)
+        # Rejects are few, so they are gathered rather than left in a tiny file per task.
+        quarantine(warehouse, rejected_hits(relevant, rules).hint("rebalance"), batch_id)
         if rules.fail_on_rejects and warehouse.quarantine.has_rows([{"batch_id": batch_id}]):
             raise UnreadableHitsError(
                 f"Batch {batch_id} has unreadable hits; see {warehouse.quarantine.path}"

@@ -11,7 +11,10 @@ _WAREHOUSE_TABLES = ("staged_hits", *STAR_TABLES)
 
 
 def check_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeats among the ids and natural keys of the four dimensions."""
+    """Repeats among the ids and natural keys of the four dimensions.
+
+    Nothing enforces these keys, and a repeated value multiplies the plays that look it up.
+    """
     return constraints.key_repeats(Dataset(spark, data_dir).members())
 
 
@@ -29,7 +32,10 @@ KEY_REPEATS_SQL = " UNION ALL ".join(
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nulls in every warehouse column, failing the dimension keys that have any."""
+    """The nulls in every warehouse column, failing the dimension keys that have any.
+
+    Other columns may hold nulls, but their counts show how often lookups or the feed fall short.
+    """
     data = Dataset(spark, data_dir)
     return constraints.null_counts({name: data[name] for name in _WAREHOUSE_TABLES})
 
@@ -48,7 +54,10 @@ NULL_COUNTS_SQL = " UNION ALL ".join(
 
 
 def check_text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The incoming values that are too long for the warehouse's text columns."""
+    """The incoming values that are too long for the warehouse's text columns.
+
+    One such value fails a whole bulk load, so each is listed with its file, line and length.
+    """
     return constraints.overlong_texts(Dataset(spark, data_dir)["raw_hits"])
 
 
@@ -62,7 +71,10 @@ FROM parsed WHERE has_code AND chars > 255
 
 
 def check_fact_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The null and dangling references of the fact table."""
+    """The null and dangling references of the fact table.
+
+    Either kind of row silently drops out of a report that joins the dimension.
+    """
     data = Dataset(spark, data_dir)
     return constraints.dangling_references(data["fact_plays"], data.members())
 
@@ -81,7 +93,10 @@ DANGLING_REFERENCES_SQL = " UNION ALL ".join(
 
 
 def check_doubled_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day of the facts, telling those that were loaded twice from those that were busy."""
+    """Each day of the facts, telling those that were loaded twice from those that were busy.
+
+    Volume alone cannot tell the two apart. ``fact_restate_days`` corrects a doubled day.
+    """
     return constraints.doubled_days(Dataset(spark, data_dir)["fact_plays"])
 
 

@@ -37,7 +37,10 @@ FROM (SELECT {dim.value} FROM staged_hits EXCEPT SELECT {dim.value} FROM {dim.ta
 
 
 def dim_date_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the staged batch's unknown seconds; returns each stored second and whether it is new."""
+    """Add the staged batch's unknown seconds; returns each stored second and whether it is new.
+
+    The second is its own key. ``copies`` is above 1 where earlier loads have left it repeatedly.
+    """
     data = Dataset(spark, data_dir)
     counts = side_by_side(["date_time"], copies=_loaded(data, DIM_DATE), before=data["dim_date"])
     return counts.select("date_time", "copies", (F.col("before") == 0).alias("is_new"))
@@ -52,7 +55,10 @@ FROM (SELECT date_time FROM staged_hits WHERE date_time IS NOT NULL EXCEPT FROM
 
 
 def dim_platform_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the staged batch's unknown platforms; returns the members with their earlier ids."""
+    """Add the staged batch's unknown platforms; returns the members with their earlier ids.
+
+    Facts refer to members by id, so no id ever changes; ``prior_id`` is null for a new member.
+    """
     return _loaded_with_prior_ids(Dataset(spark, data_dir), DIM_PLATFORM)
 
 
@@ -60,7 +66,10 @@ LOADED_PLATFORMS_SQL = _LOADED_DIMENSION.format(dim=DIM_PLATFORM)
 
 
 def dim_site_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the staged batch's unknown sites; returns the members with their earlier ids."""
+    """Add the staged batch's unknown sites; returns the members with their earlier ids.
+
+    The catch-all site is a member like any other. ``prior_id`` is null for a new member.
+    """
     return _loaded_with_prior_ids(Dataset(spark, data_dir), DIM_SITE)
 
 
@@ -68,7 +77,10 @@ LOADED_SITES_SQL = _LOADED_DIMENSION.format(dim=DIM_SITE)
 
 
 def dim_video_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the staged batch's unknown videos; returns the members with their earlier ids."""
+    """Add the staged batch's unknown videos; returns the members with their earlier ids.
+
+    Titles are compared exactly, so each spelling is a member. ``prior_id`` is null for a new one.
+    """
     return _loaded_with_prior_ids(Dataset(spark, data_dir), DIM_VIDEO)
 
 
@@ -76,7 +88,10 @@ LOADED_VIDEOS_SQL = _LOADED_DIMENSION.format(dim=DIM_VIDEO)
 
 
 def dim_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the four delta tables with the staged batch's distinct values, and list them."""
+    """Fill the four delta tables with the staged batch's distinct values, and list them.
+
+    A dimension load compares these few rows with its members, instead of the whole batch.
+    """
     data = Dataset(spark, data_dir)
     warehouse, staged = sandbox(data), data["staged_hits"]
     with warehouse.star_lease():
@@ -93,7 +108,10 @@ UNION SELECT 'video', NULL, video FROM staged_hits
 
 
 def dim_new_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every member that the staged batch would add, without writing anything."""
+    """Every member that the staged batch would add, without writing anything.
+
+    Look at this before a load: a flood of new members usually means that the feed has changed.
+    """
     data = Dataset(spark, data_dir)
     return new_members(data["staged_hits"], data.members())
 
@@ -112,7 +130,10 @@ FROM staged_hits ANTI JOIN dim_date USING (date_time) WHERE date_time IS NOT NUL
 
 
 def video_key_allocate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gapless ids, in title order, for the videos of the raw hits that the dimension lacks."""
+    """Gapless ids, in title order, for the videos of the raw hits that the dimension lacks.
+
+    They continue after the highest id in use and are the same on every run and cluster.
+    """
     data = Dataset(spark, data_dir)
     known = data["dim_video"]
     plays = data["raw_hits"].where(mentions_play(F.col("events")))
@@ -131,7 +152,10 @@ FROM (SELECT video FROM parsed WHERE has_code AND length(video) <= 255
 
 
 def dim_date_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the date dimension with calendar attributes, and return it."""
+    """Store the date dimension with calendar attributes, and return it.
+
+    Reports can then group by quarter, ISO week, weekday or hour without deriving them again.
+    """
     data = Dataset(spark, data_dir)
     extended = calendar_attributes(data["dim_date"])
     table = sandbox(data).table("dim_calendar", extended.schema)

@@ -22,7 +22,11 @@ LEFT JOIN dim_site USING (site_id) LEFT JOIN dim_video USING (video_id)
 
 
 def fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the staged batch by the dimensions as they stand; returns all facts, counted."""
+    """Append the staged batch by the dimensions as they stand; returns all facts, counted.
+
+    This is the last step of a load. No dimension is loaded first, so a value that is still unknown
+    gives a null key.
+    """
     data = Dataset(spark, data_dir)
     warehouse = sandbox(data, *STAR_TABLES)
     append_facts(warehouse, data["staged_hits"], BATCH_ID)
@@ -35,7 +39,11 @@ SELECT *, count(*) AS plays FROM (FROM fact_plays UNION ALL {LOOKED_UP_PLAYS_SQL
 
 
 def fact_append_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the part of the staged batch that the facts still lack; returns what was missing."""
+    """Append the part of the staged batch that the facts still lack; returns what was missing.
+
+    This is for an append of unknown outcome, where neither repeating nor skipping it would be
+    right.
+    """
     data = Dataset(spark, data_dir)
     return append_missing_facts(sandbox(data, *STAR_TABLES), data["staged_hits"], BATCH_ID)
 
@@ -50,7 +58,10 @@ GROUP BY date_time, platform_id, site_id, video_id HAVING wanted > 0
 
 
 def lookup_miss_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per dimension: the staged rows whose lookup would miss or multiply."""
+    """Per dimension: the staged rows whose lookup would miss or multiply.
+
+    Misses call for a dimension load before the append, and multiples for a repair of the dimension.
+    """
     data = Dataset(spark, data_dir)
     return lookup_outcomes(data["staged_hits"], data.members())
 
@@ -71,7 +82,10 @@ LOOKUP_OUTCOMES_SQL = " UNION ALL ".join(
 
 
 def staging_fact_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged batch against the fact table, by day and platform."""
+    """The staged batch against the fact table, by day and platform.
+
+    A positive ``difference`` or ``videos_missing`` shows where the batch has not arrived yet.
+    """
     data = Dataset(spark, data_dir)
     return reconcile(
         data["staged_hits"], data["fact_plays"], data["dim_platform"], data["dim_video"]

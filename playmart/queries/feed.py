@@ -15,7 +15,10 @@ lists AS (
 
 
 def filter_funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per file: the rows read and those that survive each filter of the load."""
+    """Per file: the rows read and those that survive each filter of the load.
+
+    A file that loses far more than the others at one filter points to a fault at its source.
+    """
     return deliveries.filter_funnel(Dataset(spark, data_dir)["raw_hits"])
 
 
@@ -28,7 +31,10 @@ FROM parsed GROUP BY file_id
 
 
 def file_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first five plays of every file."""
+    """The first five plays of every file.
+
+    The values are raw, unreadable ones included, for a look at a delivery before it is loaded.
+    """
     return deliveries.first_plays(Dataset(spark, data_dir)["raw_hits"])
 
 
@@ -41,7 +47,11 @@ FROM (SELECT DISTINCT * FROM raw_hits WHERE contains(events, '206')) QUALIFY ord
 
 
 def file_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Notices against rows read: files that were missed, empty, announced again or read twice."""
+    """Notices against rows read: files that were missed, empty, announced again or read twice.
+
+    There is one row per file that either side knows, and its ``status`` names the first fault
+    found.
+    """
     data = Dataset(spark, data_dir)
     return deliveries.delivery_audit(data["file_notices"], data["raw_hits"])
 
@@ -57,7 +67,10 @@ FROM (FROM file_notices UNION ALL BY NAME FROM raw_hits) WHERE file_id IS NOT NU
 
 
 def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each landed file with the earliest file that has the same content."""
+    """Each landed file with the earliest file that has the same content.
+
+    Loads know a file by its name, so a copy under a new name would double its plays.
+    """
     return deliveries.identical_files(Dataset(spark, data_dir)["hit_files"])
 
 
@@ -70,7 +83,10 @@ FROM hit_files
 
 
 def raw_file_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each file of the raw hits with its original, if it only came again under a new id."""
+    """Each file of the raw hits with its original, if it only came again under a new id.
+
+    This is ``duplicate_files`` for hits whose files are already split into rows.
+    """
     return deliveries.files_with_equal_hits(Dataset(spark, data_dir)["raw_hits"])
 
 
@@ -83,7 +99,10 @@ FROM (SELECT file_id, list((line_no, date_time, title, events) ORDER BY line_no)
 
 
 def title_prefix_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The title prefixes, showing what the catch-all platform and site hide."""
+    """The title prefixes, showing what the catch-all platform and site hide.
+
+    A frequent prefix that maps to both catch-alls is a device or site that the rules do not know.
+    """
     return feed.title_prefixes(Dataset(spark, data_dir)["raw_hits"])
 
 
@@ -107,7 +126,10 @@ FROM staged GROUP BY ALL
 
 
 def time_format_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spellings of the hit time, and how many hits of each can be read."""
+    """The spellings of the hit time, and how many hits of each can be read.
+
+    A spelling with many hits and none readable is a collector that needs fixing, or a new repair.
+    """
     return feed.time_formats(Dataset(spark, data_dir)["raw_hits"])
 
 
@@ -119,7 +141,10 @@ FROM parsed GROUP BY ALL
 
 
 def event_code_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every event code, and how often it comes with a true play or only passes the loose filter."""
+    """Every event code, and how often it comes with a true play or only passes the loose filter.
+
+    The gap between ``passing_filter`` and ``with_play_code`` is what look-alike codes add to plays.
+    """
     return feed.event_codes(Dataset(spark, data_dir)["raw_hits"])
 
 
@@ -133,12 +158,18 @@ FROM (SELECT *, unnest(codes) AS code FROM lists) GROUP BY code
 
 
 def event_code_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All sets of event codes that fire together in at least 2% of the hits."""
+    """All sets of event codes that fire together in at least 2% of the hits.
+
+    They show which other codes go with a play, and so which could confirm one.
+    """
     return feed.event_code_sets(Dataset(spark, data_dir)["raw_hits"])
 
 
 def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stretches of more than a quarter of an hour without any hit."""
+    """The stretches of more than a quarter of an hour without any hit.
+
+    Within the period that the feed covers, each hints at a collector outage or a lost file.
+    """
     return feed.silences(Dataset(spark, data_dir)["raw_hits"])
 
 
@@ -150,7 +181,10 @@ FROM parsed WHERE hit_time IS NOT NULL QUALIFY gap_seconds > 900
 
 
 def prefix_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the mix of title prefixes moved on each day."""
+    """How far the mix of title prefixes moved on each day.
+
+    A new app shows up here as a jump in ``drift``, while the load files it under the catch-all.
+    """
     return feed.prefix_drift(Dataset(spark, data_dir)["raw_hits"])
 
 

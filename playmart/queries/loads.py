@@ -37,7 +37,10 @@ dim_date AS (FROM main.dim_date UNION ALL
 
 
 def star_schema_init(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete a warehouse that has only its videos, twice over, and list its columns."""
+    """Complete a warehouse that has only its videos, twice over, and list its columns.
+
+    Initialising is safe before every load, because it only adds the tables that are absent.
+    """
     warehouse = sandbox(Dataset(spark, data_dir), "dim_video")
     warehouse.initialize()
     warehouse.initialize()
@@ -61,7 +64,11 @@ FROM (SELECT *, unnest(names) AS column_name FROM layout)
 
 
 def star_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the landed files into an empty warehouse, and return its plays by name."""
+    """Load the landed files into an empty warehouse, and return its plays by name.
+
+    The chain is staging, then the four dimensions, then the facts. The result is read back through
+    the stored dimensions, with equal plays counted together.
+    """
     data = Dataset(spark, data_dir)
     warehouse = sandbox(data)
     Load(warehouse, BATCH_ID).from_hits(parse_hit_bodies(data["hit_files"]))
@@ -74,7 +81,10 @@ SELECT date_time, platform, site_name, video, count(*) AS plays FROM staged GROU
 
 
 def star_load_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the raw hits on top of the history; returns the new plays and the ids they reuse."""
+    """Load the raw hits on top of the history; returns the new plays and the ids they reuse.
+
+    This is the everyday load. ``prior_video_id`` is null where the video came with this batch.
+    """
     data = Dataset(spark, data_dir)
     warehouse = sandbox(data, *STAR_TABLES)
     Load(warehouse, BATCH_ID).from_hits(data["raw_hits"])
@@ -134,7 +144,10 @@ WITH {_GROWN_DIMENSIONS}, fact_plays AS (FROM main.fact_plays UNION ALL {LOOKED_
 
 
 def star_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the star from the archive of raw hits, and report what each day added to it."""
+    """Rebuild the star from the archive of raw hits, and report what each day added to it.
+
+    Members that were played earlier get the lower ids, as if the days had been loaded in turn.
+    """
     data = Dataset(spark, data_dir)
     warehouse = sandbox(data)
     Load(warehouse, BATCH_ID).from_archive(data["raw_hits"])
@@ -154,7 +167,11 @@ GROUP BY hit_day
 
 
 def star_load_overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the staged batch and the raw hits at once; returns each video's members and plays."""
+    """Load the staged batch and the raw hits at once; returns each video's members and plays.
+
+    This is a drill for two files that arrive together. Each video must end up with a single member,
+    which has the plays of both batches.
+    """
     data = Dataset(spark, data_dir)
     warehouse = sandbox(data)
     in_parallel(
@@ -177,7 +194,10 @@ WHERE video IS NOT NULL GROUP BY video
 
 
 def star_load_whole_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load only the files without any unreadable row, and return the verdict on each file."""
+    """Load only the files without any unreadable row, and return the verdict on each file.
+
+    A refused file has left nothing in the star, so it can simply be sent again once it is fixed.
+    """
     data = Dataset(spark, data_dir)
     return Load(sandbox(data), BATCH_ID).from_whole_files(data["raw_hits"])
 
@@ -190,7 +210,10 @@ FROM judged GROUP BY file_id
 
 
 def star_load_repaired_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the raw hits, then the repairable ones from the quarantine; returns both batches."""
+    """Load the raw hits, then the repairable ones from the quarantine; returns both batches.
+
+    The second load reads only the stored rejects, so recovering plays takes no pass over the feed.
+    """
     data = Dataset(spark, data_dir)
     warehouse = sandbox(data)
     Load(warehouse, "original").from_hits(data["raw_hits"])
@@ -206,7 +229,11 @@ UNION ALL SELECT 'repaired', count(*), 0, true FROM ({REPAIRED_PLAYS_SQL})
 
 
 def star_load_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Redo a load under the exact code rule, after rolling it back; returns each day's plays."""
+    """Redo a load under the exact code rule, after rolling it back; returns each day's plays.
+
+    This is a drill for a batch that went in under the wrong rule. Only the corrected batch may
+    remain, on top of an untouched history.
+    """
     data = Dataset(spark, data_dir)
     warehouse = sandbox(data, *STAR_TABLES)
     load = Load(warehouse, BATCH_ID)

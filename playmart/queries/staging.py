@@ -71,7 +71,11 @@ _STAGING_TABLE = "SELECT date_time, events, platform, site_name, video FROM stag
 
 
 def stage_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The plays among the raw hits, in the staging columns and traceable to file and line."""
+    """The plays among the raw hits, in the staging columns and traceable to file and line.
+
+    This is the heart of every load, without its writes. Repeated hits stay repeated, since each of
+    them counts as a play.
+    """
     return staging.staged_plays(Dataset(spark, data_dir)["raw_hits"])
 
 
@@ -81,7 +85,10 @@ SELECT file_id, line_no, date_time, events, platform, site_name, video FROM stag
 
 
 def stage_exact_code(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The plays that list the play code itself, without look-alikes such as 1206."""
+    """The plays that list the play code itself, without look-alikes such as 1206.
+
+    The default rule only searches the list for the digits, and so counts too many plays.
+    """
     return _staged_under(StagingRules(exact_code=True), Dataset(spark, data_dir))
 
 
@@ -91,7 +98,10 @@ EXACT_CODE_PLAYS_SQL = f"""{FROM_RAW_HITS_SQL}
 
 
 def stage_piped_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The plays whose title has more than one piece."""
+    """The plays whose title has more than one piece.
+
+    A title without a separator would otherwise serve as its own prefix and as its own video.
+    """
     return _staged_under(StagingRules(require_pieces=True), Dataset(spark, data_dir))
 
 
@@ -99,7 +109,10 @@ PIPED_TITLE_PLAYS_SQL = f"{FROM_RAW_HITS_SQL} {_TRACED_PLAYS} WHERE contains(tit
 
 
 def stage_excluding_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The plays of all videos but those whose title contains the blocked text."""
+    """The plays of all videos but those whose title contains the blocked text.
+
+    Only the video is searched, and case matters. ``video_purge`` does the same to loaded plays.
+    """
     return _staged_under(StagingRules(blocked_text=BLOCKED_TEXT), Dataset(spark, data_dir))
 
 
@@ -109,7 +122,10 @@ UNBLOCKED_PLAYS_SQL = f"""{FROM_RAW_HITS_SQL}
 
 
 def hit_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the raw hits that would break a load, and return them with their reasons."""
+    """Quarantine the raw hits that would break a load, and return them with their reasons.
+
+    The rows are unchanged and keep their file and line, so that their source can be fixed.
+    """
     data = Dataset(spark, data_dir)
     warehouse = sandbox(data)
     staging.quarantine(warehouse, staging.rejected_hits(data["raw_hits"]), BATCH_ID)
@@ -122,7 +138,10 @@ SELECT file_id, line_no, date_time, title, events, reason FROM judged WHERE reas
 
 
 def rejects_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the plays that only had a misspelt time as a batch that is ready for loading."""
+    """Store the plays that only had a misspelt time as a batch that is ready for loading.
+
+    Two spellings are understood: a space in place of the ``T``, and a date with the day first.
+    """
     data = Dataset(spark, data_dir)
     repaired = staging.repaired_plays(data["raw_hits"])
     batch = sandbox(data).table("repaired_hits", repaired.schema.toNullable())
@@ -145,7 +164,10 @@ FROM respelt WHERE year(coalesce(spaced, day_first)) > 0
 
 
 def hit_files_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of the landed files, marking those with the wrong number of fields."""
+    """The records of the landed files, marking those with the wrong number of fields.
+
+    This is what staging sees of the files: headers are gone, and markers such as ``N/A`` are null.
+    """
     hits = parse_hit_bodies(Dataset(spark, data_dir)["hit_files"])
     is_corrupt = F.col("corrupt_record").isNotNull().alias("is_corrupt")
     return hits.select("file_id", *HIT_FIELDS.names, is_corrupt)
@@ -155,12 +177,20 @@ FILE_RECORDS_SQL = f"{FROM_HIT_FILES_SQL} SELECT * FROM hits"
 
 
 def hit_files_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of the landed files, repaired where it is cut off or badly quoted."""
+    """Every record of the landed files, repaired where it is cut off or badly quoted.
+
+    One open quote can otherwise swallow the rest of a file. ``outcome`` says how each record was
+    read, so that a user can decide which repairs to trust.
+    """
     return salvage_hits(Dataset(spark, data_dir)["hit_files"])
 
 
 def stage_hit_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the staged batch with the plays of the landed files, and return the staging table."""
+    """Replace the staged batch with the plays of the landed files, and return the staging table.
+
+    This is the first step of a load. Unreadable records go to the quarantine, and the previous
+    batch stays in place until the new one is complete.
+    """
     data = Dataset(spark, data_dir)
     warehouse = sandbox(data, "staged_hits")
     warehouse.initialize()
@@ -172,7 +202,10 @@ STAGED_FILES_SQL = f"{FROM_HIT_FILES_SQL} {_STAGING_TABLE}"
 
 
 def processed_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hand the plays over as headerless CSV, bulk-load the files, and return the staging table."""
+    """Hand the plays over as headerless CSV, bulk-load the files, and return the staging table.
+
+    This is the way into staging when hits are processed in one place and loaded in another.
+    """
     data = Dataset(spark, data_dir)
     warehouse = sandbox(data, "staged_hits")
     handover = scratch_path(spark, "processed")

@@ -18,7 +18,10 @@ announced AS (
 
 
 def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load an empty star from CSV files as they land in a folder, and return its plays by name."""
+    """Load an empty star from CSV files as they land in a folder, and return its plays by name.
+
+    Each file is loaded once, so the result is that of ``star_load`` however the files arrive.
+    """
     data = Dataset(spark, data_dir)
     warehouse, files = sandbox(data), HitFileFeed(data["hit_files"])
     replay([files], lambda run: loads.load_on_arrival(files.stream(), warehouse, run))
@@ -26,7 +29,10 @@ def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_notice_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each file once when the store announces it, and return the ledger of loaded files."""
+    """Load each file once when the store announces it, and return the ledger of loaded files.
+
+    Notices repeat and come out of order. The ledger is what keeps a file from being loaded again.
+    """
     data = Dataset(spark, data_dir)
     warehouse, notices = sandbox(data), TableFeed(data["file_notices"])
     hits_path = table_path(data_dir, "raw_hits")
@@ -42,7 +48,10 @@ FROM announced a
 
 
 def stream_hourly_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plays per hour, platform and site, kept current as raw hits arrive."""
+    """Plays per hour, platform and site, kept current as raw hits arrive.
+
+    A play that comes weeks late still counts for the hour in which it happened.
+    """
     hits = TableFeed(Dataset(spark, data_dir)["raw_hits"])
     table = counters.hourly_plays_table(spark, scratch_path(spark, "hourly-plays"))
     replay([hits], lambda run: counters.count_hourly_plays(hits.stream(), table, run))
@@ -56,7 +65,10 @@ FROM plays GROUP BY ALL
 
 
 def stream_reject_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unreadable records per hour of landing, with an alert where there are too many."""
+    """Unreadable records per hour of landing, with an alert where there are too many.
+
+    Loads set bad records aside and go on, so this is where a broken collector gets noticed.
+    """
     files = TableFeed(Dataset(spark, data_dir)["hit_files"])
     table = counters.reject_rates_table(spark, scratch_path(spark, "reject-rates"))
     replay([files], lambda run: counters.monitor_rejects(files.stream(), table, run))
@@ -72,7 +84,10 @@ FROM hit_files LEFT JOIN judged USING (file_id) GROUP BY hour_start
 
 
 def stream_new_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The videos in the arriving hits that the dimension does not know, and how each is doing."""
+    """The videos in the arriving hits that the dimension does not know, and how each is doing.
+
+    This shows a new release or a misspelt title before the next load makes it a member.
+    """
     data = Dataset(spark, data_dir)
     hits, known = TableFeed(data["raw_hits"]), data["dim_video"]
     table = counters.new_videos_table(spark, scratch_path(spark, "new-videos"))
@@ -87,7 +102,10 @@ FROM plays ANTI JOIN dim_video USING (video) WHERE video IS NOT NULL GROUP BY vi
 
 
 def stream_trending_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most played videos of the hour that starts at each quarter of an hour."""
+    """The five most played videos of the hour that starts at each quarter of an hour.
+
+    The windows overlap, so each play counts in four. A late play can change an old ranking.
+    """
     plays = TableFeed(Dataset(spark, data_dir)["staged_hits"])
     table = counters.trending_table(spark, scratch_path(spark, "trending"))
     replay([plays], lambda run: counters.rank_trending_videos(plays.stream(), table, run))
@@ -107,7 +125,10 @@ GROUP BY window_start, video QUALIFY place <= 5
 
 
 def stream_dedupe_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct hit once, although hits fire twice and files come again."""
+    """Each distinct hit once, although hits fire twice and files come again.
+
+    Hits are equal if their raw time, title and events are, whichever file and line they came on.
+    """
     hits = TableFeed(Dataset(spark, data_dir)["raw_hits"])
     table = dedupe.distinct_hits_table(spark, scratch_path(spark, "distinct-hits"))
     replay([hits], lambda run: dedupe.pass_hits_once(hits.stream(), table, run))
@@ -118,7 +139,10 @@ DISTINCT_HITS_SQL = "SELECT DISTINCT date_time, title, events FROM raw_hits"
 
 
 def stream_video_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each video's bursts of plays, separated by more than half an hour of silence."""
+    """Each video's bursts of plays, separated by more than half an hour of silence.
+
+    A late play can extend a burst, or join two into one.
+    """
     plays = TableFeed(Dataset(spark, data_dir)["staged_hits"])
     table = bursts.bursts_table(spark, scratch_path(spark, "bursts"))
     replay([plays], lambda run: bursts.track_bursts(plays.stream(), table, run))
@@ -138,7 +162,10 @@ GROUP BY video, burst
 
 
 def stream_late_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day: the plays whose file was announced more than a day later, or never."""
+    """Per day: the plays whose file was announced more than a day later, or never.
+
+    Days with many of these were incomplete when they were first reported.
+    """
     data = Dataset(spark, data_dir)
     hits, notices = TableFeed(data["raw_hits"]), TableFeed(data["file_notices"])
     table = lateness.lateness_table(spark, scratch_path(spark, "lateness"))

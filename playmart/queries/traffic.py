@@ -16,7 +16,10 @@ days AS (
 
 
 def plays_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plays and distinct videos by month, platform and site, with every subtotal."""
+    """Plays and distinct videos by month, platform and site, with every subtotal.
+
+    Distinct counts do not add up, so each subtotal is counted exactly for itself.
+    """
     data = Dataset(spark, data_dir)
     return traffic.monthly_cube(data["fact_plays"], data["dim_platform"], data["dim_site"])
 
@@ -30,7 +33,10 @@ GROUP BY CUBE (month_start, platform, site_name) HAVING plays > 0
 
 
 def plays_by_hour_of_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each platform and site is watched, for every hour of the week."""
+    """When each platform and site is watched, for every hour of the week.
+
+    Hours without plays are listed too, and the shares of each platform and site add up to 1.
+    """
     data = Dataset(spark, data_dir)
     return traffic.hours_of_week(data["fact_plays"], data["dim_platform"], data["dim_site"])
 
@@ -49,7 +55,10 @@ GROUP BY platform, site_name, slot
 
 
 def rolling_week_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily plays with the plays and exact distinct videos of the trailing seven days."""
+    """Daily plays with the plays and exact distinct videos of the trailing seven days.
+
+    A whole week evens out the weekday rhythm. Days without plays are listed too.
+    """
     return traffic.trailing_week(Dataset(spark, data_dir)["fact_plays"])
 
 
@@ -63,7 +72,10 @@ GROUP BY play_day
 
 
 def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days whose volume is unusual for their weekday, as after missed or doubled loads."""
+    """The days whose volume is unusual for their weekday, as after missed or doubled loads.
+
+    Every day with four weeks of history gets a ``status`` of 'high', 'low' or 'normal'.
+    """
     return traffic.unusual_days(Dataset(spark, data_dir)["fact_plays"])
 
 
@@ -81,29 +93,44 @@ WHERE (c.play_day - earlier.play_day) % 7 = 0 GROUP BY c.play_day, c.plays HAVIN
 
 
 def daily_plays_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each platform's latest four weeks as forecast from earlier ones, beside the actual plays."""
+    """Each platform's latest four weeks as forecast from earlier ones, beside the actual plays.
+
+    The model never sees those four weeks, so its errors there are those to expect of the next four.
+    """
     data = Dataset(spark, data_dir)
     return forecast.backtest(data["fact_plays"], data["dim_platform"])
 
 
 def approx_dimension_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many date and video members the raw hits hold, per day and in all."""
+    """About how many date and video members the raw hits hold, per day and in all.
+
+    One pass without a large shuffle tells how big a load will be. A null day stands for all days.
+    """
     return estimates.dimension_sizes(Dataset(spark, data_dir)["raw_hits"])
 
 
 def approx_heavy_videos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The few videos that dominate the raw feed, with estimated plays."""
+    """The few videos that dominate the raw feed, with estimated plays.
+
+    These are the keys that can unbalance a job. No video with 0.5% of the plays is missed.
+    """
     return estimates.heavy_videos(Dataset(spark, data_dir)["raw_hits"])
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per platform: within how many seconds 50%, 90% and 99% of the plays reach the store."""
+    """Per platform: within how many seconds 50%, 90% and 99% of the plays reach the store.
+
+    This tells how long a day's figures will keep changing.
+    """
     data = Dataset(spark, data_dir)
     return estimates.delay_quantiles(data["raw_hits"], data["file_notices"])
 
 
 def approx_video_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch per day and platform; returns weekly and monthly distinct videos from it."""
+    """Store a sketch per day and platform; returns weekly and monthly distinct videos from it.
+
+    Daily distinct counts cannot be added up, but sketches can, without another pass over the facts.
+    """
     data = Dataset(spark, data_dir)
     sketches = sandbox(data).table("daily_reach", estimates.DAILY_REACH)
     sketches.replace(estimates.daily_reach(data["fact_plays"]))

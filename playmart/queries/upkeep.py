@@ -18,7 +18,10 @@ EXTRACT_SHARE = 0.1
 
 
 def dim_video_merge_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the members that share a title; returns the survivors with the plays they gained."""
+    """Merge the members that share a title; returns the survivors with the plays they gained.
+
+    While a title has two members, every load doubles its plays. The lowest id survives.
+    """
     data = Dataset(spark, data_dir)
     warehouse = sandbox(data, "dim_video", "fact_plays")
     video_upkeep.merge_duplicate_videos(warehouse)
@@ -41,7 +44,10 @@ FROM members m LEFT JOIN fact_plays f ON f.video_id = m.video_id GROUP BY surviv
 
 
 def dim_video_prune(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove the unused videos; returns the remaining members with what keeps each."""
+    """Remove the unused videos; returns the remaining members with what keeps each.
+
+    Loads only ever add members, and a smaller dimension makes every lookup cheaper.
+    """
     warehouse = sandbox(Dataset(spark, data_dir), "dim_video", "fact_plays", "staged_hits")
     video_upkeep.prune_videos(warehouse)
     return video_upkeep.video_usage(warehouse)
@@ -55,7 +61,10 @@ FROM dim_video WHERE kept_by IS NOT NULL
 
 
 def video_purge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete the blocked videos and their plays; returns every video id before and after."""
+    """Delete the blocked videos and their plays; returns every video id before and after.
+
+    This applies a block to the history, where ``stage_excluding_videos`` applies it to new hits.
+    """
     data = Dataset(spark, data_dir)
     warehouse = sandbox(data, "dim_video", "fact_plays")
     video_upkeep.purge_videos(warehouse, BLOCKED_TEXT)
@@ -85,7 +94,10 @@ FULL JOIN (SELECT video_id, count(*) AS plays FROM fact_plays GROUP BY ALL) USIN
 
 
 def dim_date_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove repeated seconds and restore lost ones; returns each with its rows now and before."""
+    """Remove repeated seconds and restore lost ones; returns each with its rows now and before.
+
+    A repeated second multiplies the plays that are loaded for it later.
+    """
     data = Dataset(spark, data_dir)
     warehouse = sandbox(data, "dim_date", "fact_plays")
     repairs.repair_dates(warehouse)
@@ -102,7 +114,10 @@ GROUP BY date_time
 
 
 def dim_adopt_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each dangling id of the facts a nameless member; returns all members, marking those."""
+    """Give each dangling id of the facts a nameless member; returns all members, marking those.
+
+    Inner joins then keep those plays, and no later member can be given one of these ids.
+    """
     data = Dataset(spark, data_dir)
     warehouse = sandbox(data, "fact_plays", *[dimension.table for dimension in NAMED_DIMENSIONS])
     listed = []
@@ -127,7 +142,10 @@ ADOPTED_MEMBERS_SQL = " UNION ALL ".join(
 
 
 def fact_restate_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the days that the staged batch covers; returns every day's plays after and before."""
+    """Replace the days that the staged batch covers; returns every day's plays after and before.
+
+    This corrects days that were loaded twice, in part or from bad data. Other days are left alone.
+    """
     data = Dataset(spark, data_dir)
     warehouse = sandbox(data, *STAR_TABLES)
     fact_upkeep.restate_days(warehouse, data["staged_hits"], BATCH_ID)
@@ -159,7 +177,10 @@ LEFT JOIN earlier b ON a.play_day IS NOT DISTINCT FROM b.play_day
 
 
 def fact_compact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the facts by month with equal rows folded into a count, and return that table."""
+    """Store the facts by month with equal rows folded into a count, and return that table.
+
+    Many small appends leave many small files. The compact table has the same plays in far fewer.
+    """
     facts = Dataset(spark, data_dir)["fact_plays"]
     compact = fact_upkeep.compact_facts(facts, scratch_path(spark, "compact"))
     return compact.scan().select("month_start", *compact.schema.names)
@@ -172,7 +193,10 @@ FROM fact_plays GROUP BY ALL
 
 
 def fact_retention_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the plays older than six months; returns archive and detail as monthly totals."""
+    """Archive the plays older than six months; returns archive and detail as monthly totals.
+
+    This bounds the size of the fact table, while totals over all time stay right.
+    """
     warehouse = sandbox(Dataset(spark, data_dir), "fact_plays")
     fact_upkeep.archive_old_plays(warehouse)
     return fact_upkeep.monthly_plays(warehouse)
@@ -188,7 +212,10 @@ FROM fact_plays GROUP BY ALL
 
 
 def fact_flat_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export every play with readable names, a folder per month, and return the export."""
+    """Export every play with readable names, a folder per month, and return the export.
+
+    This serves tools that cannot join. A null or unknown id gives a null name and keeps its row.
+    """
     data = Dataset(spark, data_dir)
     names = {dimension: data[dimension.table] for dimension in NAMED_DIMENSIONS}
     export = exports.export_flat(data["fact_plays"], names, scratch_path(spark, "export"))
@@ -202,7 +229,11 @@ FROM ({NAMED_FACTS_SQL})
 
 
 def daily_summary_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the history, then offer the staged batch twice; it counts once."""
+    """Summarise the history, then offer the staged batch twice; it counts once.
+
+    Dashboards can read this small table instead of the facts. ``merge_action`` says what the batch
+    did to each of its rows.
+    """
     data = Dataset(spark, data_dir)
     summary = DailySummary(sandbox(data))
     summary.rebuild(data["fact_plays"], data["dim_platform"], data["dim_site"])
@@ -223,7 +254,10 @@ WHERE date_time IS NOT NULL GROUP BY play_day, platform, site_name
 
 
 def star_dev_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut a star of a tenth of the videos; returns each member with its plays in both stars."""
+    """Cut a star of a tenth of the videos; returns each member with its plays in both stars.
+
+    A picked video keeps all its plays and its id, so per-video figures on the small star are real.
+    """
     data = Dataset(spark, data_dir)
     extract = sandbox(data)
     exports.extract_sample(data["fact_plays"], data.members(), extract, EXTRACT_SHARE)

@@ -16,7 +16,10 @@ plays AS (
 
 
 def top_videos_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most played videos of each day on each platform."""
+    """The ten most played videos of each day on each platform.
+
+    Ties go to the title that sorts first. ``share`` is of all that day's plays on the platform.
+    """
     data = Dataset(spark, data_dir)
     return videos.daily_top(data["fact_plays"], data["dim_video"], data["dim_platform"])
 
@@ -31,7 +34,10 @@ WINDOW chart AS (PARTITION BY play_day, platform) QUALIFY place <= 10
 
 
 def video_weekly_risers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty videos of each week whose plays grew most over the week before."""
+    """The twenty videos of each week whose plays grew most over the week before.
+
+    Weeks start on Monday, and a video that was not played in the week before rises from 0.
+    """
     data = Dataset(spark, data_dir)
     return videos.weekly_risers(data["fact_plays"], data["dim_video"])
 
@@ -52,7 +58,10 @@ FROM gains WHERE gain > 0 QUALIFY place <= 20
 
 
 def video_platform_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each video's plays split across the platforms."""
+    """How each video's plays split across the platforms.
+
+    Plays with an unknown platform count as ``other_plays``, so the columns add up to ``plays``.
+    """
     data = Dataset(spark, data_dir)
     return videos.platform_mix(data["fact_plays"], data["dim_video"], data["dim_platform"])
 
@@ -69,7 +78,10 @@ FROM ({NAMED_FACTS_SQL}) WHERE video IS NOT NULL GROUP BY video
 
 
 def video_play_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole catalogue ranked by plays, with the running share of all traffic."""
+    """The whole catalogue ranked by plays, with the running share of all traffic.
+
+    The place at which ``running_share`` passes a half tells how few videos carry the service.
+    """
     data = Dataset(spark, data_dir)
     return videos.concentration(data["fact_plays"], data["dim_video"])
 
@@ -85,7 +97,10 @@ WINDOW ranked AS (ORDER BY plays DESC, video)
 
 
 def video_cohort_decay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How fast interest fades, by the month of a video's first play and its age in weeks."""
+    """How fast interest fades, by the month of a video's first play and its age in weeks.
+
+    ``active_share`` is the part of a month's new videos that is still played at that age.
+    """
     data = Dataset(spark, data_dir)
     return videos.cohort_decay(data["fact_plays"], data["dim_video"])
 
@@ -105,7 +120,10 @@ FROM aged JOIN cohorts USING (cohort_month) GROUP BY cohort_month, age_weeks, co
 
 
 def video_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each video's first and last play, its peak day, and when it reached half of its plays."""
+    """Each video's first and last play, its peak day, and when it reached half of its plays.
+
+    An early ``half_play`` marks a news item, and a late one a video that lasts.
+    """
     data = Dataset(spark, data_dir)
     return videos.lifecycles(data["fact_plays"], data["dim_video"])
 
@@ -122,7 +140,10 @@ GROUP BY video
 
 
 def video_popularity_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every video's four-week plays as predicted from its first day."""
+    """Every video's four-week plays as predicted from its first day.
+
+    The model learns from the videos that are four weeks old, and also scores the younger ones.
+    """
     data = Dataset(spark, data_dir)
     return predict_popularity(data["fact_plays"], data["dim_video"])
 
@@ -147,11 +168,17 @@ FROM counts
 
 
 def video_daypart_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Videos clustered by the hours of the day at which they are watched."""
+    """Videos clustered by the hours of the day at which they are watched.
+
+    This is a guide for scheduling. Videos with fewer than 20 plays have no reliable profile.
+    """
     data = Dataset(spark, data_dir)
     return daypart_clusters(data["fact_plays"], data["dim_video"])
 
 
 def video_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The video members grouped with the spelling variants of their title."""
+    """The video members grouped with the spelling variants of their title.
+
+    Typos, case and spacing split a video's plays among members; ``group_id`` reunites them.
+    """
     return videos.spelling_groups(Dataset(spark, data_dir)["dim_video"])

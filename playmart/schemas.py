@@ -22,10 +22,19 @@ def columns(**types: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, data_type) for name, data_type in types.items()])
 
 
+# One log record, as the three texts of a hit file.
 HIT_FIELDS = columns(date_time=TEXT, title=TEXT, events=TEXT)
+
+# Log records with their place in a file. Rows that share file_id and line_no are copies.
 RAW_HITS = columns(file_id=LONG, line_no=LONG, date_time=TEXT, title=TEXT, events=TEXT)
+
+# Log files as they landed, with their whole CSV text as the body.
 HIT_FILES = columns(file_id=LONG, object_key=TEXT, landed_at=TIME, body=TEXT)
+
+# The store's messages about new objects. They may repeat; file_id is null for other than log files.
 FILE_NOTICES = columns(notice_id=LONG, file_id=LONG, received_at=TIME, object_key=TEXT)
+
+# A play by name, and the same play by key. Neither table has a key: equal rows are separate plays.
 STAGED_HITS = columns(date_time=TIME, events=TEXT, platform=TEXT, site_name=TEXT, video=TEXT)
 FACT_PLAYS = columns(date_time=TIME, platform_id=LONG, site_id=LONG, video_id=LONG)
 
