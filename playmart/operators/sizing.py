@@ -29,9 +29,12 @@ def spread_if_small(rows: DataFrame, source: DataFrame, *keys: Column | str) ->
     """Deal ``rows`` out to all cores by ``keys`` unless their ``source`` has splits to spare.
 
     This is for costly work on rows that a few source rows may have produced. A single source row
-    has at most 2 GB, so it cannot unbalance a large scan, and that is never shuffled.
+    has at most 2 GB, so it cannot unbalance a large scan, and that is never shuffled. The
+    micro-batches of a stream count as small.
     """
-    if source.isStreaming or bytes_per_core(source) > _SPLIT_BYTES:
+    if source.isStreaming:
+        return rows.repartition(*keys)
+    if bytes_per_core(source) > _SPLIT_BYTES:
         return rows
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 

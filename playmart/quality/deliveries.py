@@ -42,11 +42,12 @@ def filter_funnel(hits: DataFrame) -> DataFrame:
 def first_plays(hits: DataFrame, count: int = 5) -> DataFrame:
     """The first plays of every file in their raw form, a repeated line counting once.
 
-    Each scan task keeps only its own first lines of a file, with their copies. Copies are removed
-    from that remnant, so neither the plays as a whole nor one large file are ever shuffled.
+    Each run of 65,536 scanned plays keeps only its own first lines of a file, with their copies.
+    Only that remnant is shuffled, by file and run, so no number of copies makes a larger group.
     """
-    plays = hits.where(mentions_play(F.col("events"))).withColumn("task", F.spark_partition_id())
-    rank = F.dense_rank().over(Window.partitionBy("file_id", "task").orderBy("line_no"))
+    run = F.shiftright(F.monotonically_increasing_id(), 16)
+    plays = hits.where(mentions_play(F.col("events"))).withColumn("run", run)
+    rank = F.dense_rank().over(Window.partitionBy("file_id", "run").orderBy("line_no"))
     early = plays.withColumn("rank", rank).where(F.col("rank") <= count).select(hits.columns)
     first = top_per_group(early.distinct(), ["file_id"], ["line_no"], count, "ordinal")
     return first.select("file_id", "line_no", "ordinal", "date_time", "title", "events")

@@ -114,7 +114,10 @@ FROM parsed WHERE has_code AND title IS NOT NULL GROUP BY ALL
 
 
 def platform_site_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The platforms and sites that the raw hits would bring into the warehouse."""
+    """The platforms and sites that the raw hits would bring into the warehouse.
+
+    A pair that is missing or stops early means that one of the collectors is not delivering.
+    """
     return feed.platforms_and_sites(Dataset(spark, data_dir)["raw_hits"])
 
 

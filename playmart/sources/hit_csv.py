@@ -139,7 +139,7 @@ def records_of(body: Column) -> Column:
 def explode_records(files: DataFrame) -> DataFrame:
     """A row for each of a file's ``records``, as ``record`` and ``line_no``, counting from 0.
 
-    The first column of ``files`` identifies the file.
+    A file without records gives one row of nulls. The first column should tell files apart.
     """
     # For a plain explode, Spark would add a filter on the array and so split each file twice.
     records = files.select("*", F.posexplode_outer("records").alias("line_no", "record"))

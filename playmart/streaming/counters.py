@@ -8,7 +8,7 @@ from playmart.functions.times import dated, hour_of
 from playmart.operators.ranking import top_per_group
 from playmart.plans.staging import readable_plays, reject_reason
 from playmart.schemas import FLAG, INTEGER, LONG, TEXT, TIME, columns
-from playmart.sources.hit_csv import parse_records, records_of
+from playmart.sources.hit_csv import explode_records, parse_records, records_of
 from playmart.sources.scratch import snapshot
 from playmart.sources.table import BY_MONTH, Table
 from playmart.streaming.runner import StreamRun
@@ -40,15 +40,11 @@ def monitor_rejects(
 
     ``hit_files`` is a stream of whole CSV files, as ``landed_at`` and ``body``.
     """
-    records = parse_records(
-        hit_files.select(
-            hour_of("landed_at").alias("hour_start"),
-            F.posexplode_outer(records_of(F.col("body"))).alias("line_no", "record"),
-        )
-    )
+    files = hit_files.select("landed_at", records_of(F.col("body")))
+    records = parse_records(explode_records(files))
     # Each file has exactly one row that is no hit: its header, or a null row if it is empty.
     is_hit = F.coalesce("line_no", F.lit(0)) > 0
-    counts = records.groupBy("hour_start").agg(
+    counts = records.groupBy(hour_of("landed_at").alias("hour_start")).agg(
         F.count_if(~is_hit).alias("files"),
         F.count_if(is_hit).alias("records"),
         F.count_if(is_hit & reject_reason(records).isNotNull()).alias("rejected"),
