@@ -110,14 +110,19 @@ class Warehouse:
         """
         tables = self.star_tables()
         bookkeeping = {"lane": F.lit(MAIN_LANE), "batch_id": F.lit(None).cast(TEXT)}
+
+        def take_over(name: str) -> None:
+            tables[name].append(contents[name].withColumns(bookkeeping))
+            # A table without rows has left no folder yet.
+            if tables[name] is self.staging:
+                self.staging.create(lane=MAIN_LANE)
+            else:
+                tables[name].create()
+
         with self.star_lease():
             if filled := [name for name in contents if tables[name].has_rows()]:
                 raise FileExistsError(f"{self.root} already has rows in {', '.join(filled)}")
-            steps = [
-                partial(tables[name].append, rows.withColumns(bookkeeping))
-                for name, rows in contents.items()
-            ]
-            in_parallel(self.spark, steps)
+            in_parallel(self.spark, [partial(take_over, name) for name in contents])
 
     def publish(self, database: str) -> None:
         """Offer the star's tables to SQL users, as views in a database of the session's catalog.
