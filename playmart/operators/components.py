@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.lookup import lookup
+from playmart.operators.sizing import task_count
 from playmart.sources.scratch import snapshot
 
 
@@ -18,9 +19,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = snapshot(edges.select("a", "b"))
     steps = []
     while True:
-        leaders = snapshot(_leaders(edges, seed=len(steps)))
+        # The tasks follow the graph as it shrinks, so late steps do not write many tiny files.
+        tasks = task_count(edges)
+        leaders = snapshot(_leaders(edges, seed=len(steps)).coalesce(tasks))
         steps.append(leaders)
-        edges = snapshot(_contract(edges, leaders))
+        edges = snapshot(_contract(edges, leaders).coalesce(tasks))
         if edges.isEmpty():
             break
 
@@ -28,7 +31,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = steps.pop()
     for leaders in reversed(steps):
         onward = lookup(leaders, labels.toDF("leader", "final"), "leader")
-        labels = snapshot(onward.select("node", F.coalesce("final", "leader").alias("leader")))
+        final = onward.select("node", F.coalesce("final", "leader").alias("leader"))
+        labels = snapshot(final.coalesce(task_count(leaders)))
     return labels.withColumnRenamed("leader", "component")
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.functions.hashing import row_hash
 from playmart.operators.sizing import fits_broadcast
 from playmart.session import shuffle_partitions
 from playmart.sources.scratch import snapshot
@@ -45,7 +46,7 @@ def lookup(
 
     ways = F.coalesce("_ways", F.lit(1))
     # The partition id separates equal rows, and a retried task gives each row the same salt again.
-    spread = salted(rows, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), ways))
+    spread = salted(rows, F.pmod(F.hash(F.spark_partition_id(), row_hash(rows)), ways))
     copied = salted(table, F.explode(F.sequence(F.lit(0), ways - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
@@ -60,4 +61,4 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     slice_rows = counts.agg(F.sum("count") / slices).scalar()
     ways = F.ceil(F.col("count") / slice_rows).cast("int")
     sized = counts.select(F.struct(*keys).alias("_hot_key"), ways.alias("_ways"))
-    return sized.where(F.col("_ways") > 1)
+    return sized.where(F.col("_ways") > 1).repartition(1)

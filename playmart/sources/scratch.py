@@ -5,15 +5,18 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.session import session_defaults
 from playmart.sources import files
 
 _SETTING = "spark.checkpoint.dir"
+# Otherwise shuffle files stay on the executors until the application collects its garbage.
+_PROMPT_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _choosing_folder = threading.Lock()
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -62,3 +65,12 @@ def snapshot(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "snapshot")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def snapshot_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """The snapshot of what ``steps`` returns. The space that it used on the way is given back."""
+    path = scratch_path(spark, "snapshot")
+    with scratch_scope(spark), session_defaults(spark, _PROMPT_SHUFFLE_CLEANUP):
+        rows = steps()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
