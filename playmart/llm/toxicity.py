@@ -96,7 +96,7 @@ class ToxicityModel:
         )
 
     def score(self, texts: pa.Array) -> pa.Array:
-        """The probability that each text is toxic."""
+        """For each text a score from 0, surely clean, to 1, surely toxic."""
         passages = Passages(self.find_cues(texts), self.settings.passage_words)
         worst = passages.worst(self.weights["cues"])
         return pa.array(_sigmoid(self._log_odds(*worst, len(texts))))
@@ -119,16 +119,16 @@ class ToxicityModel:
 
 
 def risk_slopes(log_odds: np.ndarray, confirmed: np.ndarray, prior: float) -> np.ndarray:
-    """The slope of the non-negative risk, under the logistic loss, along each example's log-odds.
+    """The slope of the non-negative risk, under the sigmoid loss, along each example's log-odds.
 
-    While the estimated risk on clean documents is negative, the slope is that of undoing this.
+    The loss is bounded, so no example can drive the estimated risk on clean documents down alone.
+    While that estimate is negative, the slope is that of raising it again.
     """
     as_toxic = prior * confirmed / confirmed.sum()
     as_clean = ~confirmed / (~confirmed).sum() - as_toxic
     scores = _sigmoid(log_odds)
-    if as_clean @ np.logaddexp(0, log_odds) < 0:
-        return -as_clean * scores
-    return as_clean * scores - as_toxic * (1 - scores)
+    shares = -as_clean if as_clean @ scores < 0 else as_clean - as_toxic
+    return shares * scores * (1 - scores)
 
 
 def train_toxicity(
@@ -166,7 +166,7 @@ def train_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """For each row: ``doc_id`` and the probability ``score`` that its text is toxic.
+    """For each row: ``doc_id`` and a ``score`` from 0, surely clean, to 1, surely toxic.
 
     Every passage of the text is looked at, and nothing is shuffled. Null and empty texts get the
     score of a text without cues. Rows with null or repeated ids are rows like any other.
