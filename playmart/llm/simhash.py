@@ -133,8 +133,10 @@ def close_pairs(
     nodes: np.ndarray, shards: np.ndarray, masks: np.ndarray, max_distance: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The close pairs within shards. Each fingerprint comes with its shard's number and mask."""
-    values = nodes.view(np.uint8).reshape(-1, _BYTES)
+    values, minimum = nodes.view(np.uint8).reshape(-1, _BYTES), _BYTES - max_distance
     agreed = masks.view(np.uint8).reshape(-1, _BYTES) == 0xFF
+    # The shard's own bytes need no lists, but a close pair must still meet in at least one.
+    agreed &= agreed.cumsum(axis=1) < minimum
     meetings = []
     for position in range(_BYTES):
         entries = np.flatnonzero(~agreed[:, position])
@@ -146,7 +148,7 @@ def close_pairs(
 
     pairs, tallies = np.unique(np.concatenate(meetings), return_counts=True)
     left, right = np.divmod(pairs, len(nodes))
-    retained = tallies + agreed.sum(axis=1)[left] >= _BYTES - max_distance
+    retained = tallies + agreed.sum(axis=1)[left] >= minimum
     a, b = nodes[left[retained]], nodes[right[retained]]
     verified = np.bitwise_count((a ^ b).view(np.uint64)) <= max_distance
     return a[verified], b[verified]
