@@ -31,7 +31,8 @@ def with_sum_before(rows: DataFrame, keys: DataFrame) -> DataFrame:
         # One key fills whole ranges. Its rows are stored with numbers that tell them apart.
         numbered = F.col("key").withField("repeat", F.monotonically_increasing_id())
         told_apart = snapshot(rows.withColumn("key", numbered))
-        return with_sum_before(told_apart, told_apart)
+        summed = with_sum_before(told_apart, told_apart)
+        return summed.withColumn("key", F.col("key").dropFields("repeat"))
 
     placed = {
         "range": range_of(F.col("key"), bounds, keys.schema["key"].dataType),

@@ -57,11 +57,8 @@ def spot_signatures(text: Column | str, settings: SpotSettings = SpotSettings())
 
 def resemblance(left: Column | str, right: Column | str) -> Column:
     """The Jaccard similarity of two fingerprints, from 0 to 1. Two empty ones are equal."""
-    total = F.size(left) + F.size(right)
     union = F.size(F.array_union(left, right))
-    # The union is bound to a variable, so that it is built only once.
-    ratio = F.transform(F.array(union), lambda size: F.try_divide(total - size, size))[0]
-    return F.coalesce(ratio, F.lit(1.0))
+    return F.coalesce(F.try_divide(F.size(left) + F.size(right) - union, union), F.lit(1.0))
 
 
 def _signatures(texts: pa.Array, settings: SpotSettings) -> pa.Array:
