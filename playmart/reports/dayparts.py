@@ -23,20 +23,16 @@ Centres = dict[int, list[float]]
 
 
 def daypart_clusters(
-    facts: DataFrame,
-    videos: DataFrame,
-    min_plays: int = 20,
-    max_steps: int = 20,
-    tolerance: float = 0.01,
+    facts: DataFrame, videos: DataFrame, min_plays: int = 20, tolerance: float = 0.01
 ) -> DataFrame:
     """Per video with enough plays: its ``cluster`` and its squared ``distance`` from the mean.
 
-    Steps end once no centre moves further than ``tolerance``.
+    Steps go on until no centre moves further than ``tolerance``.
     """
     profiles = snapshot(_hour_profiles(facts, videos, min_plays))
     cluster = F.col("busiest_block")
     centres = _mean_profiles(profiles, cluster)
-    for _ in range(max_steps if centres else 0):
+    while centres:
         cluster, before = _nearest(centres), centres
         centres = _mean_profiles(profiles, cluster)
         if all(math.dist(centres[label], before[label]) <= tolerance for label in centres):

@@ -1,7 +1,7 @@
 """A forecast of daily plays per platform: a trend line times a weekday rhythm.
 
 Both parts come from medians, because missed, doubled and unusually busy days are common in the
-history. Once the facts are counted per day, a platform has a fixed number of rows.
+history. Once the facts are counted per day, a platform has one row for each day.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,14 +11,12 @@ from playmart.functions.times import dated, day_of
 from playmart.sources.scratch import snapshot
 
 
-def backtest(
-    facts: DataFrame, platforms: DataFrame, held_out_days: int = 28, history_weeks: int = 26
-) -> DataFrame:
-    """Forecast the latest days from the weeks before them, beside the ``actual`` plays.
+def backtest(facts: DataFrame, platforms: DataFrame, held_out_days: int = 28) -> DataFrame:
+    """Forecast the latest days from all the days before them, beside the ``actual`` plays.
 
     ``baseline`` is the forecast to beat: the same weekday in the last week before those days.
     """
-    series = _daily_series(facts, platforms, held_out_days, 7 * history_weeks)
+    series = _daily_series(facts, platforms, held_out_days)
     offset, plays, trend = F.col("offset"), F.col("plays"), F.col("trend")
     same_weekday = Window.partitionBy("platform", F.pmod(offset, 7))
     rhythm = F.median(F.when(offset < 0, F.try_divide(plays, trend))).over(same_weekday)
@@ -34,7 +32,7 @@ def backtest(
     return forecasts.where(offset >= 0).drop("offset")
 
 
-def _daily_series(facts: DataFrame, platforms: DataFrame, held_out: int, history: int) -> DataFrame:
+def _daily_series(facts: DataFrame, platforms: DataFrame, held_out: int) -> DataFrame:
     """Each platform's plays on every day since it began; ``offset`` 0 is the first held-out day."""
     by_id = dated(facts).groupBy("platform_id", day_of("date_time").alias("play_day")).count()
     counts = snapshot(
@@ -43,7 +41,7 @@ def _daily_series(facts: DataFrame, platforms: DataFrame, held_out: int, history
         .agg(F.sum("count").alias("plays"))
     )
     cutoff = counts.agg(F.date_sub(F.max("play_day"), held_out - 1)).scalar()
-    start = F.greatest(F.datediff("first_day", "cutoff"), F.lit(-history))
+    start = F.datediff("first_day", "cutoff")
     days = (
         counts.groupBy("platform")
         .agg(F.min("play_day").alias("first_day"))

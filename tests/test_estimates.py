@@ -119,6 +119,17 @@ def test_the_forecast_does_not_see_the_held_out_days(spark, sample_dir):
     assert sorted(second.drop("actual").collect()) == sorted(first.drop("actual").collect())
 
 
+def test_the_forecast_uses_its_oldest_days(spark):
+    def forecast(early_plays):
+        counts = [early_plays] * 200 + [5] * 220
+        times = [NOON + timedelta(days=day) for day, n in enumerate(counts) for _ in range(n)]
+        facts = frame(spark, FACT_PLAYS, [(time, 1, 1, 1) for time in times])
+        found = backtest(facts, frame(spark, DIM_PLATFORM.schema, [(1, "iPad")]))
+        return found.agg(F.sum("forecast")).first()[0]
+
+    assert forecast(early_plays=1) > forecast(early_plays=5)
+
+
 def test_the_forecast_learns_trend_and_rhythm_despite_bad_loads(spark):
     counts = [(100 + day) * (2 if day % 7 < 2 else 1) for day in range(140)]
     counts[106], counts[110] = 0, 2 * counts[110]
