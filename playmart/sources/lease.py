@@ -3,18 +3,20 @@
 A writer puts a ticket of its own into the lease's folder and then lists the folder. It holds the
 lease if no other ticket is fresh; otherwise it withdraws and tries again. Of two writers at least
 one sees the other's ticket, so the store needs no atomic rename, only listings that show finished
-writes. The holder keeps renewing its ticket, so the ticket of a killed writer simply expires.
+writes. The holder keeps renewing its ticket, so the ticket of a killed writer simply expires. A
+holder that cannot renew gives up well before then: its jobs are cancelled and it writes no more.
 """
 
 import logging
 import random
 import threading
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
 from playmart.sources import files
@@ -26,7 +28,8 @@ PATIENCE_SECONDS = 12 * 3600
 _FIRST_PAUSE_SECONDS = 0.1
 _LONGEST_PAUSE_SECONDS = 15
 
-_held: ContextVar[frozenset[str]] = ContextVar("held_leases", default=frozenset())
+# For the folder of each lease that is held, the test of whether it has lapsed.
+_held: ContextVar[Mapping[str, Callable[[], bool]]] = ContextVar("held_leases", default={})
 
 
 class LeaseError(RuntimeError):
@@ -39,10 +42,13 @@ def lease(
     folder: str,
     expiry: float = EXPIRY_SECONDS,
     patience: float = PATIENCE_SECONDS,
-) -> Iterator[None]:
-    """Hold the lease kept in ``folder`` during the block. Its holder may enter it again."""
+) -> Iterator[bool]:
+    """Hold the lease kept in ``folder`` during the block, and tell whether it was newly taken.
+
+    Its holder may enter it again.
+    """
     if folder in _held.get():
-        yield
+        yield False
         return
     deadline = time.monotonic() + patience
     pause = _FIRST_PAUSE_SECONDS
@@ -50,7 +56,7 @@ def lease(
         with files.temporary_path(spark, folder) as ticket:
             if _is_only_fresh_ticket(spark, ticket, expiry):
                 with _holding(spark, folder, ticket, expiry):
-                    yield
+                    yield True
                 return
         if time.monotonic() > deadline:
             raise LeaseError(f"Another writer still holds {folder} after {patience} seconds")
@@ -59,6 +65,13 @@ def lease(
         pause = min(pause * 1.1, _LONGEST_PAUSE_SECONDS)
 
 
+def check_leases() -> None:
+    """Raise ``LeaseError`` unless every lease that the caller has taken is still its own."""
+    for folder, has_lapsed in _held.get().items():
+        if has_lapsed():
+            raise LeaseError(f"The lease {folder} lapsed; another writer may take it")
+
+
 def _is_only_fresh_ticket(spark: SparkSession, ticket: str, expiry: float) -> bool:
     files.touch(spark, ticket)
     folder, name = ticket.rsplit("/", 1)
@@ -69,24 +82,35 @@ def _is_only_fresh_ticket(spark: SparkSession, ticket: str, expiry: float) -> bo
 
 @contextmanager
 def _holding(spark: SparkSession, folder: str, ticket: str, expiry: float) -> Iterator[None]:
-    released = threading.Event()
+    released, lapsed, renewed = threading.Event(), threading.Event(), time.monotonic()
+    context, tag = spark.sparkContext, ticket.rsplit("/", 1)[1]
+
+    def has_lapsed() -> bool:
+        if time.monotonic() - renewed > expiry / 2:
+            lapsed.set()
+        return lapsed.is_set()
 
     def renew() -> None:
-        done = False
-        while not done:
-            renewed = time.monotonic()
-            done = released.wait(expiry / 5)
-            if time.monotonic() - renewed > expiry:
-                raise LeaseError(f"The lease {folder} lapsed; another writer may have taken it")
-            if not done:
+        nonlocal renewed
+        while not released.wait(expiry / 10):
+            if has_lapsed():
+                context.cancelJobsWithTag(tag)
+                continue
+            try:
+                attempted = time.monotonic()
                 files.touch(spark, ticket)
+                renewed = attempted
+            except (OSError, Py4JError):
+                log.warning("Could not renew the lease %s; trying again", folder, exc_info=True)
 
-    token = _held.set(_held.get() | {folder})
+    token = _held.set({**_held.get(), folder: has_lapsed})
+    context.addJobTag(tag)
     with ThreadPoolExecutor(max_workers=1) as pool:
-        renewal = pool.submit(renew)
+        pool.submit(renew)
         try:
             yield
+            check_leases()
         finally:
             released.set()
             _held.reset(token)
-    renewal.result()
+            context.removeJobTag(tag)
