@@ -7,13 +7,13 @@ from pyspark.sql import SparkSession
 from playmart.cli import options
 from playmart.quality import constraints
 from playmart.queries.catalogue import all_queries
-from playmart.schemas import STAR_TABLES
+from playmart.schemas import STAR_TABLES, TEXT_TABLES
 from playmart.sources.scratch import snapshot
 from playmart.warehouse import Warehouse
 
 
 def check(spark: SparkSession, args: Namespace) -> int:
-    """Check keys, required columns and references; end with status 1 if any is broken.
+    """Check keys, required columns, text lengths and references; status 1 if any is broken.
 
     Null references are shown but do not count as broken, since a play may have no video.
     """
@@ -21,9 +21,11 @@ def check(spark: SparkSession, args: Namespace) -> int:
     # Facts are listed first, so that a load which runs meanwhile cannot make them look dangling.
     facts, members = warehouse.facts.read(), warehouse.members()
     tables = {name: warehouse.star_tables()[name].read() for name in STAR_TABLES}
+    texts = {name: warehouse.star_tables()[name].read() for name in TEXT_TABLES}
     checks = [
         (constraints.key_repeats(members), "NOT passed"),
         (constraints.null_counts(tables), "NOT passed"),
+        (constraints.stored_text_lengths(texts), "NOT passed"),
         (constraints.dangling_references(facts, members), "orphan_rows > 0"),
     ]
     status = 0

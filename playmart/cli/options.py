@@ -88,7 +88,7 @@ def add_file_options(parser: ArgumentParser) -> None:
     group.add_argument(
         "--no-quoted-line-breaks",
         action="store_true",
-        help="promise that no field holds a line break, so that large files can be split",
+        help="promise that no field holds a line break, so that large files need no shuffle",
     )
     group.add_argument(
         "--null-markers",

@@ -5,19 +5,31 @@ from argparse import ArgumentParser, Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from playmart.cli import options
-from playmart.schemas import DIM_VIDEO, FILE_NOTICES, HIT_FILES, RAW_HITS, STAGED_HITS
+from playmart.schemas import DIM_VIDEO, FILE_NOTICES, RAW_HITS, STAGED_HITS
+from playmart.sources.arrivals import folder_store, stream_file_names
 from playmart.sources.dataset import read_table, stream_table
-from playmart.sources.hit_csv import stream_hit_files, stream_whole_files
-from playmart.streaming import bursts, counters, dedupe, lateness, loads
+from playmart.sources.hit_csv import stream_hit_files
+from playmart.streaming import bursts, counters, dedupe, lateness, loads, rejects
 from playmart.streaming.runner import StreamRun
 from playmart.warehouse import Warehouse
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Load each CSV file that arrives in a folder, exactly once."""
-    hits = stream_hit_files(spark, args.inbox, options.file_options(args), args.files_per_batch)
+    names = stream_file_names(spark, args.inbox, args.files_per_batch)
     warehouse, rules = Warehouse(spark, args.warehouse), options.rules(args)
-    loads.load_on_arrival(hits, warehouse, _run(args), rules, args.lane).awaitTermination()
+    loads.load_on_arrival(
+        names, warehouse, _run(args), rules, args.lane, options.file_options(args)
+    ).awaitTermination()
+
+
+def watch_objects(spark: SparkSession, args: Namespace) -> None:
+    """Load the CSV object that each arriving notice names, exactly once, and keep a ledger."""
+    notices, store = stream_table(spark, args.inbox, FILE_NOTICES), folder_store(spark, args.store)
+    warehouse, rules = Warehouse(spark, args.warehouse), options.rules(args)
+    loads.load_objects_on_notice(
+        notices, store, warehouse, _run(args), rules, args.lane, options.file_options(args)
+    ).awaitTermination()
 
 
 def watch_notices(spark: SparkSession, args: Namespace) -> None:
@@ -49,12 +61,10 @@ def track_new_videos(spark: SparkSession, args: Namespace) -> None:
 
 def track_rejects(spark: SparkSession, args: Namespace) -> None:
     """Keep the unreadable records per hour of arriving hit files, with an alert flag."""
-    if args.format == "csv":
-        files = stream_whole_files(spark, args.inbox)
-    else:
-        files = stream_table(spark, args.inbox, HIT_FILES)
-    table = counters.reject_rates_table(spark, args.table)
-    counters.monitor_rejects(files, table, _run(args)).awaitTermination()
+    names = stream_file_names(spark, args.inbox)
+    table = rejects.reject_rates_table(spark, args.table)
+    stream = rejects.monitor_rejects(names, table, _run(args), options=options.file_options(args))
+    stream.awaitTermination()
 
 
 def track_late_plays(spark: SparkSession, args: Namespace) -> None:
@@ -86,6 +96,9 @@ def add_commands(subparsers) -> None:
     parser.add_argument(
         "--files-per-batch", type=int, help="work off a backlog in loads of this many files"
     )
+    parser = _add_loader(subparsers, watch_objects)
+    options.add_file_options(parser)
+    parser.add_argument("--store", required=True, help="the folder in which object keys are paths")
     parser = _add_loader(subparsers, watch_notices)
     parser.add_argument("--hits", required=True, help="the Parquet table of the files' raw hits")
 
@@ -93,7 +106,7 @@ def add_commands(subparsers) -> None:
     _add_tracker(subparsers, track_distinct_hits, reads_csv=True)
     parser = _add_tracker(subparsers, track_new_videos, reads_csv=True)
     parser.add_argument("--known", required=True, help="the Parquet table of the video dimension")
-    _add_tracker(subparsers, track_rejects, reads_csv=True)
+    options.add_file_options(_add_tracker(subparsers, track_rejects))
     parser = _add_tracker(subparsers, track_late_plays)
     parser.add_argument("--notices", required=True, help="the folder in which notices arrive")
     _add_tracker(subparsers, track_trending)

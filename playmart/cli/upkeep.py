@@ -1,13 +1,15 @@
 """Commands that correct, shrink, summarise or copy a loaded star."""
 
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from playmart.cli import options
 from playmart.plans import exports, fact_upkeep, repairs, video_upkeep
+from playmart.plans.cycle import run_cycle
 from playmart.plans.summary import DailySummary
-from playmart.schemas import DIM_PLATFORM, DIM_SITE, NAMED_DIMENSIONS
+from playmart.schemas import NAMED_DIMENSIONS
 from playmart.warehouse import Warehouse
 
 
@@ -47,12 +49,26 @@ def archive(spark: SparkSession, args: Namespace) -> None:
     fact_upkeep.archive_old_plays(Warehouse.open(spark, args.warehouse), args.keep_months)
 
 
-def rebuild_summary(spark: SparkSession, args: Namespace) -> None:
-    """Count the plays per day, platform and site anew from all facts."""
+def cycle(spark: SparkSession, args: Namespace) -> None:
+    """Load the staged batch, update the summary, archive old months and confirm the totals."""
     warehouse = Warehouse.open(spark, args.warehouse)
-    with warehouse.star_lease():
-        facts, members = warehouse.facts.read(), warehouse.members()
-        DailySummary(warehouse).rebuild(facts, members[DIM_PLATFORM], members[DIM_SITE])
+    balance = run_cycle(warehouse, args.batch_id, args.lane, args.keep_months)
+    options.output(balance.sort(F.desc("month_start")), args)
+
+
+def merge_batches(spark: SparkSession, args: Namespace) -> None:
+    """Merge the fact table's folders of finished batches into one folder per month."""
+    fact_upkeep.merge_batch_folders(Warehouse.open(spark, args.warehouse))
+
+
+def repair_fanout(spark: SparkSession, args: Namespace) -> None:
+    """Delete the copies of plays that were stored under several members of one title."""
+    video_upkeep.remove_fanned_out_plays(Warehouse.open(spark, args.warehouse))
+
+
+def rebuild_summary(spark: SparkSession, args: Namespace) -> None:
+    """Count the plays per day, platform and site anew, in all months that are not archived."""
+    DailySummary(Warehouse.open(spark, args.warehouse)).refresh()
 
 
 def merge_summary(spark: SparkSession, args: Namespace) -> None:
@@ -87,19 +103,17 @@ def add_commands(subparsers) -> None:
         options.add_batch_id(parser)
         options.add_lane(parser)
 
-    for command in (rebuild_summary, repair, merge_videos, prune_videos):
+    plain = (rebuild_summary, merge_batches, repair, repair_fanout, merge_videos, prune_videos)
+    for command in plain:
         options.add_command(subparsers, command)
 
     parser = options.add_command(subparsers, purge_videos)
     parser.add_argument("text", help="the blocked text; case matters")
 
-    parser = options.add_command(subparsers, archive)
-    parser.add_argument(
-        "--keep-months",
-        type=int,
-        default=6,
-        help="full months before that of the latest play that stay (default: %(default)s)",
-    )
+    _add_keep_months(options.add_command(subparsers, archive))
+    parser = options.add_command(subparsers, cycle)
+    for add in (options.add_batch_id, options.add_lane, _add_keep_months, options.add_output):
+        add(parser)
 
     for command in (compact, export):
         parser = options.add_command(subparsers, command)
@@ -108,3 +122,12 @@ def add_commands(subparsers) -> None:
     parser = options.add_command(subparsers, extract)
     parser.add_argument("out", help="the root folder of the new warehouse")
     parser.add_argument("--share", type=float, default=0.1, help="(default: %(default)s)")
+
+
+def _add_keep_months(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--keep-months",
+        type=int,
+        default=6,
+        help="full months before that of the latest play that stay (default: %(default)s)",
+    )

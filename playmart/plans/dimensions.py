@@ -36,7 +36,7 @@ def add_members(
     """
     table = warehouse.dimensions[dimension]
     with warehouse.star_lease(), scratch_scope(warehouse.spark):
-        members = table.read()
+        members = warehouse.members_near(dimension, values)
         new = unknown_values(values, members, dimension)
         if dimension.surrogate:
             retired = warehouse.retired_keys.read().where(F.col("dimension") == dimension.name)
@@ -52,7 +52,7 @@ def remove_members(warehouse: Warehouse, dimension: Dimension, ids: DataFrame) -
     with warehouse.star_lease():
         mark = ids.agg(F.max(dimension.surrogate).alias("highest_id"))
         warehouse.retired_keys.append(mark.withColumn("dimension", F.lit(dimension.name)))
-        table.replace(table.read().join(ids, dimension.surrogate, "left_anti"))
+        table.rewrite(table.read().join(ids, dimension.surrogate, "left_anti"))
 
 
 def unknown_values(values: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from playmart.functions.counting import total
 from playmart.functions.times import dated, day_of
-from playmart.operators.combine import side_by_side, union_all
+from playmart.operators.combine import union_all
 from playmart.operators.lookup import lookup
 from playmart.plans.dimensions import add_members
 from playmart.plans.facts import fact_rows, unarchived_months
@@ -49,28 +49,35 @@ def restate_days(warehouse: Warehouse, staged: DataFrame, batch_id: str) -> None
 def archive_old_plays(warehouse: Warehouse, keep_months: int = 6) -> None:
     """Turn the facts from before the last ``keep_months`` full months into monthly totals.
 
-    Months count back from that of the latest play. The archive has the same folders as the facts,
-    and a folder's facts are deleted only after its totals are stored. A rerun after a stop skips
-    the folders that are archived already, so no play is lost or counted twice.
+    Months count back from that of the latest play. The archive has a folder per month and batch,
+    and facts are deleted only after their totals are stored. A rerun after a stop skips the folders
+    that are archived already, so no play is lost or counted twice.
     """
     facts, archive = warehouse.facts, warehouse.archive
-    with warehouse.star_lease():
-        in_facts = facts.scan().where(F.col("month_start").isNotNull())
-        folders = side_by_side(
-            archive.partitioning.names, plays=in_facts, totals=archive.scan()
-        ).collect()
-        months = {folder.month_start for folder in folders if folder.plays}
-        old_months = {month for month in months if _months_apart(month, max(months)) > keep_months}
-        pending = [
-            {"month_start": folder.month_start, "batch_id": folder.batch_id}
-            for folder in folders
-            if folder.month_start in old_months and not folder.totals
-        ]
-        if pending:
-            totals = facts.scan(pending).groupBy("batch_id", *_MONTHLY_GRAIN)
-            archive.replace(totals.agg(F.count("*").alias("plays")), pending)
-        steps = [partial(facts.truncate, {"month_start": month}) for month in old_months]
-        in_parallel(warehouse.spark, steps)
+    with warehouse.star_lease(), scratch_scope(warehouse.spark):
+        months = facts.months()
+        old = (first for first in months if _months_apart(first, max(months)) > keep_months)
+        old_months = [{"month_start": first} for first in old]
+        if not old_months:
+            return
+        folder = archive.partitioning.names
+        archived = snapshot(archive.scan(old_months).select(folder).distinct())
+        by_month = facts.scan_by_batch(old_months).groupBy("batch_id", *_MONTHLY_GRAIN)
+        totals = by_month.agg(F.count("*").alias("plays"))
+        same_folder = [totals[name].eqNullSafe(archived[name]) for name in folder]
+        archive.replace(totals.join(archived, same_folder, "left_anti"), [])
+        in_parallel(warehouse.spark, [partial(facts.truncate, month) for month in old_months])
+
+
+def merge_batch_folders(warehouse: Warehouse) -> None:
+    """Merge, in each month of the fact table, the folders of all batches that are finished.
+
+    Every load adds a folder to each of its months, and readers pay for each. The rows stay the
+    same, and a merged batch can still be rolled back.
+    """
+    with warehouse.star_lease(), scratch_scope(warehouse.spark):
+        finished = snapshot(warehouse.finished_batches.scan().select("batch_id"))
+        warehouse.facts.merge_folders(finished)
 
 
 def compact_facts(facts: DataFrame, path: str) -> Table:
@@ -96,7 +103,7 @@ def _one_member_per_value(
 ) -> DataFrame:
     """Add the members that ``plays`` need, and return the one with the lowest id for each value."""
     add_members(warehouse, dimension, plays.select(dimension.value).distinct())
-    members = warehouse.dimensions[dimension].read()
+    members = warehouse.members_near(dimension, plays)
     if not dimension.surrogate:
         return members.distinct()
     return members.groupBy(dimension.value).agg(F.min(dimension.key).alias(dimension.key))

@@ -8,7 +8,7 @@ from playmart.operators.combine import side_by_side, union_all
 from playmart.operators.lookup import lookup
 from playmart.operators.repeat import repeat_rows
 from playmart.operators.sizing import fits_broadcast
-from playmart.schemas import DIM_DATE, FACT_PLAYS, NAMED_DIMENSIONS, Dimension, Members
+from playmart.schemas import DIM_DATE, DIMENSIONS, FACT_PLAYS, NAMED_DIMENSIONS, Dimension, Members
 from playmart.sources.scratch import scratch_scope, snapshot
 from playmart.sources.table import Partition
 from playmart.warehouse import Warehouse, in_batch
@@ -22,7 +22,8 @@ def append_facts(warehouse: Warehouse, staged: DataFrame, batch_id: str) -> None
     """
     with warehouse.star_lease(), scratch_scope(warehouse.spark):
         if not warehouse.is_finished(batch_id):
-            rows = in_batch(fact_rows(staged, warehouse.members()), batch_id)
+            members = {dim: warehouse.members_near(dim, staged) for dim in DIMENSIONS}
+            rows = in_batch(fact_rows(staged, members), batch_id)
             warehouse.facts.replace(rows, [{"batch_id": batch_id}])
             warehouse.archive.truncate({"batch_id": batch_id})
 

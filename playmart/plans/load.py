@@ -27,6 +27,7 @@ from playmart.plans.staging import (
     stage_batch,
     staged_plays,
 )
+from playmart.plans.summary import DailySummary
 from playmart.schemas import DIMENSIONS, Dimension
 from playmart.session import in_parallel
 from playmart.sources.scratch import snapshot
@@ -98,16 +99,17 @@ class Load:
         return verdicts
 
     def roll_back(self) -> None:
-        """Take the batch's plays and rejects out again, so that a corrected one can be loaded.
+        """Take the batch out of facts, archive, summary and quarantine, to load a corrected one.
 
         The members that it added stay, because later batches may refer to them, and facts that it
         replaced do not come back. The record of the batch goes last, so a rollback that stopped is
         finished by running it again.
         """
         warehouse = self.warehouse
-        written = (warehouse.facts, warehouse.archive, warehouse.quarantine)
         with warehouse.batch_lease(self.batch_id), warehouse.star_lease():
-            for table in (*written, warehouse.finished_batches):
+            DailySummary(warehouse).withdraw(self.batch_id)
+            warehouse.facts.drop_batch(self.batch_id)
+            for table in (warehouse.archive, warehouse.quarantine, warehouse.finished_batches):
                 table.truncate({"batch_id": self.batch_id})
 
     def _stage(self, hits: DataFrame) -> None:

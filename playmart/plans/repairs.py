@@ -17,7 +17,7 @@ def repair_dates(warehouse: Warehouse) -> None:
     dates = warehouse.dimensions[DIM_DATE]
     with warehouse.star_lease():
         played = dated(warehouse.facts.read()).select("date_time")
-        dates.replace(dates.read().union(played).distinct())
+        dates.rewrite(dates.read().union(played).distinct())
 
 
 def adopt_orphans(warehouse: Warehouse, dimension: Dimension) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from playmart.functions.times import dated, day_of
+from playmart.functions.times import dated, day_of, month_of
 from playmart.operators.combine import union_all
 from playmart.plans.facts import with_names
 from playmart.schemas import DATE, DIM_PLATFORM, DIM_SITE, LONG, TEXT, columns
@@ -30,18 +30,45 @@ class DailySummary:
             "daily_summary", _SCHEMA, partitioning=BY_MONTH, time_column="play_day"
         )
 
+    def refresh(self) -> None:
+        """``rebuild`` from the warehouse's own tables."""
+        with self.warehouse.star_lease():
+            names = (self.warehouse.dimensions[dim].read() for dim in (DIM_PLATFORM, DIM_SITE))
+            self.rebuild(self.warehouse.facts.scan_by_batch(), *names)
+
     def rebuild(self, facts: DataFrame, platforms: DataFrame, sites: DataFrame) -> None:
-        """Count the whole history anew, as is needed after facts were deleted or restated.
+        """Count the history anew, as is needed after facts were deleted or restated.
 
-        This forgets which batches were merged, so merge only those that ``facts`` did not hold.
+        Archived months keep their rows, since their days are known nowhere else. Facts that have a
+        ``batch_id`` count as merged under it.
         """
-        by_id = _daily_counts(facts, "platform_id", "site_id")
+        if "batch_id" not in facts.columns:
+            facts = facts.withColumn("batch_id", F.lit(None).cast(TEXT))
+        by_id = _daily_counts(facts, "platform_id", "site_id", "batch_id")
         named = with_names(by_id, {DIM_PLATFORM: platforms, DIM_SITE: sites})
-        summary = named.groupBy(_GRAIN).agg(
-            F.sum("plays").alias("plays"), F.lit(None).cast(_PLAYS_BY_BATCH).alias("merged")
+        by_batch = named.groupBy(*_GRAIN, "batch_id").agg(F.sum("plays").alias("plays"))
+        entry = F.when(F.col("batch_id").isNotNull(), F.struct("batch_id", "plays"))
+        summary = by_batch.groupBy(_GRAIN).agg(
+            F.sum("plays").alias("plays"), F.map_from_entries(F.collect_list(entry)).alias("merged")
         )
         with self.warehouse.star_lease():
-            self.table.replace(summary)
+            archived = self.warehouse.archive.months()
+            live = [{"month_start": month} for month in self.table.months() - archived]
+            self.table.replace(summary.where(~month_of("play_day").isin(list(archived))), live)
+
+    def withdraw(self, batch_id: str) -> None:
+        """Take out what a batch added. Only its months are written."""
+        with self.warehouse.star_lease():
+            if not self.table.exists():
+                return
+            added = F.try_element_at("merged", F.lit(batch_id))
+            months = self.table.partitions_of(self.table.read().where(added.isNotNull()))
+            without = {
+                "plays": F.col("plays") - F.coalesce(added, F.lit(0)),
+                "merged": F.map_filter("merged", lambda batch, _: batch != batch_id),
+            }
+            left = self.table.read(months).withColumns(without)
+            self.table.replace(left.where(F.col("plays") > 0), months)
 
     def merge(self, staged: DataFrame, batch_id: str) -> None:
         """Add a staged batch to the rows that do not have it yet. Other months are not read."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.lookup import lookup
 from playmart.plans.dimensions import remove_members
-from playmart.schemas import DIM_VIDEO
+from playmart.schemas import DIM_VIDEO, FACT_PLAYS
 from playmart.sources.scratch import scratch_scope, snapshot
 from playmart.warehouse import Warehouse
 
@@ -42,6 +42,33 @@ def merge_duplicate_videos(warehouse: Warehouse) -> None:
         _retire_videos(warehouse, moves.select("video_id"), repoint)
 
 
+def remove_fanned_out_plays(warehouse: Warehouse) -> None:
+    """Delete the extra copies of plays that loads stored under several members of one title.
+
+    A play was stored once under each such member that existed by then. So of the rows with one
+    time, platform, site and title, those of the member with the most are the real ones; the lowest
+    id wins a tie. The dimensions stay as they are, and a second run deletes nothing.
+    """
+    facts = warehouse.facts
+    with warehouse.star_lease(), scratch_scope(warehouse.spark):
+        videos = warehouse.dimensions[DIM_VIDEO].read()
+        repeated = title_groups(videos).where(F.col("members") > 1)
+        twins = snapshot(lookup(videos, repeated, "video", "inner").drop("video", "members"))
+        # Inside structs, nulls join each other.
+        play = F.struct(*FACT_PLAYS.names).alias("play")
+        moment = F.struct("date_time", "platform_id", "site_id", "survivor_id").alias("moment")
+        of_twins = lookup(facts.read(), twins, "video_id", "inner")
+        counts = snapshot(of_twins.groupBy(moment, play).count())
+        real = F.min(F.struct(-F.col("count"), "play"))["play"].alias("play")
+        surplus = counts.join(counts.groupBy("moment").agg(real), "play", "left_anti")
+        surplus = snapshot(surplus.select("play"))
+
+        affected = lookup(facts.scan().select("*", play), surplus, "play", "left_semi")
+        if touched := facts.partitions_of(affected):
+            kept = lookup(facts.scan(touched).select("*", play), surplus, "play", "left_anti")
+            facts.replace(kept, touched)
+
+
 def purge_videos(warehouse: Warehouse, blocked_text: str) -> None:
     """Delete the videos whose title contains ``blocked_text``, with all their plays."""
     if not blocked_text:

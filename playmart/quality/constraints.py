@@ -13,7 +13,7 @@ from playmart.functions.counting import total
 from playmart.functions.times import dated, day_of
 from playmart.functions.titles import video_of
 from playmart.operators.combine import side_by_side, union_all
-from playmart.schemas import DIMENSIONS, FACT_PLAYS, MAX_TEXT_LENGTH, Dimension, Members
+from playmart.schemas import DIMENSIONS, FACT_PLAYS, MAX_TEXT_LENGTH, TEXT, Dimension, Members
 
 _REQUIRED = {(dimension.table, dimension.key) for dimension in DIMENSIONS}
 
@@ -72,6 +72,34 @@ def overlong_texts(hits: DataFrame) -> DataFrame:
     )
 
 
+def stored_text_lengths(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per text column: its greatest length, and the rows and distinct values beyond the limit.
+
+    Each table is read once, and only its overlong values are told apart in the shuffle.
+    """
+
+    def check(name: str, table: DataFrame) -> DataFrame:
+        texts = [field.name for field in table.schema if field.dataType == TEXT]
+        values = table.unpivot([], texts, "column_name", "value").withColumn("rows", F.lit(1))
+        # This keeps the columns of a table without rows.
+        listed = table.sparkSession.range(1).select(F.explode(F.lit(texts)).alias("column_name"))
+        overlong = F.when(F.length("value") > MAX_TEXT_LENGTH, F.col("value")).alias("overlong")
+        return (
+            union_all([values, listed])
+            .groupBy(F.lit(name).alias("table_name"), "column_name", overlong)
+            .agg(total("rows").alias("rows"), F.max(F.length("value")).alias("chars"))
+        )
+
+    counts = union_all(check(name, table) for name, table in tables.items())
+    return counts.groupBy("table_name", "column_name").agg(
+        total("rows").alias("table_rows"),
+        F.max("chars").alias("max_chars"),
+        total("rows", where=F.col("overlong").isNotNull()).alias("long_rows"),
+        F.count("overlong").alias("long_values"),
+        (F.count("overlong") == 0).alias("passed"),
+    )
+
+
 def dangling_references(facts: DataFrame, members: Members) -> DataFrame:
     """Per reference of the fact table: the rows where it is null or leads to no member."""
 

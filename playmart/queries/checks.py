@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.quality import constraints
 from playmart.queries.staging import FROM_RAW_HITS_SQL
-from playmart.schemas import DIMENSIONS, STAR_TABLES
+from playmart.schemas import DIMENSIONS, STAR_TABLES, TEXT, TEXT_TABLES
 from playmart.sources.dataset import SCHEMAS, Dataset
 
 _WAREHOUSE_TABLES = ("staged_hits", *STAR_TABLES)
@@ -70,6 +70,28 @@ FROM parsed WHERE has_code AND chars > 255
 """
 
 
+def check_stored_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored texts that are longer than the warehouse's limit, per column.
+
+    Loads of raw hits reject such texts, but imported tables and staged plays are taken as they are.
+    """
+    data = Dataset(spark, data_dir)
+    return constraints.stored_text_lengths({name: data[name] for name in TEXT_TABLES})
+
+
+STORED_TEXT_LENGTHS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, '{field.name}' AS column_name, count(*) AS table_rows,
+        max(length(text))::INT AS max_chars, count(*) FILTER (length(text) > 255) AS long_rows,
+        count(DISTINCT text) FILTER (length(text) > 255) AS long_values, long_rows = 0 AS passed
+    FROM (SELECT {field.name} AS text FROM {table})
+    """
+    for table in TEXT_TABLES
+    for field in SCHEMAS[table]
+    if field.dataType == TEXT
+)
+
+
 def check_fact_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and dangling references of the fact table.
 

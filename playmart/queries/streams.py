@@ -7,8 +7,8 @@ from playmart.queries.staging import FROM_HIT_FILES_SQL, FROM_RAW_HITS_SQL
 from playmart.reports.traffic import named_plays
 from playmart.sources.dataset import Dataset, table_path
 from playmart.sources.scratch import scratch_path
-from playmart.streaming import bursts, counters, dedupe, lateness, loads
-from playmart.streaming.replay import HitFileFeed, TableFeed, replay
+from playmart.streaming import bursts, counters, dedupe, lateness, loads, rejects
+from playmart.streaming.replay import HitFileFeed, LandedFileFeed, TableFeed, replay
 
 _FIRST_NOTICES = """
 announced AS (
@@ -69,9 +69,9 @@ def stream_reject_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Loads set bad records aside and go on, so this is where a broken collector gets noticed.
     """
-    files = TableFeed(Dataset(spark, data_dir)["hit_files"])
-    table = counters.reject_rates_table(spark, scratch_path(spark, "reject-rates"))
-    replay([files], lambda run: counters.monitor_rejects(files.stream(), table, run))
+    files = LandedFileFeed(Dataset(spark, data_dir)["hit_files"])
+    table = rejects.reject_rates_table(spark, scratch_path(spark, "reject-rates"))
+    replay([files], lambda run: rejects.monitor_rejects(files.stream(), table, run))
     return table.read()
 
 

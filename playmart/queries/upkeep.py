@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from playmart.functions.times import day_of
 from playmart.operators.combine import side_by_side, union_all
-from playmart.plans import exports, fact_upkeep, repairs, video_upkeep
+from playmart.plans import cycle, exports, fact_upkeep, repairs, video_upkeep
 from playmart.plans.summary import DailySummary
 from playmart.queries.facts import NAMED_FACTS_SQL
 from playmart.queries.sandbox import BATCH_ID, sandbox
 from playmart.queries.staging import BLOCKED_TEXT
-from playmart.schemas import DIM_DATE, DIM_VIDEO, NAMED_DIMENSIONS, STAR_TABLES
+from playmart.schemas import DIM_DATE, DIM_VIDEO, DIMENSIONS, NAMED_DIMENSIONS, STAR_TABLES
 from playmart.sources.dataset import Dataset
 from playmart.sources.scratch import scratch_path
 
@@ -43,6 +43,27 @@ FROM members m LEFT JOIN fact_plays f ON f.video_id = m.video_id GROUP BY surviv
 """
 
 
+def fact_fanout_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete the plays that repeated titles multiplied; returns each fact row before and after.
+
+    Run this before ``dim_video_merge_duplicates``, after which the copies look like real plays.
+    """
+    data = Dataset(spark, data_dir)
+    warehouse = sandbox(data, "dim_video", "fact_plays")
+    video_upkeep.remove_fanned_out_plays(warehouse)
+    facts = data["fact_plays"]
+    return side_by_side(facts.columns, plays_before=facts, plays_after=warehouse.facts.read())
+
+
+PLAYS_WITHOUT_FANOUT_SQL = """
+SELECT date_time, platform_id, site_id, video_id, count(*) AS plays_before,
+    if(video IS NULL OR row_number() OVER (PARTITION BY date_time, platform_id, site_id, video
+        ORDER BY count(*) DESC, video_id) = 1, count(*), 0) AS plays_after
+FROM fact_plays LEFT JOIN dim_video USING (video_id)
+GROUP BY date_time, platform_id, site_id, video_id, video
+"""
+
+
 def dim_video_prune(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the unused videos; returns the remaining members with what keeps each.
 
@@ -253,6 +274,33 @@ WHERE date_time IS NOT NULL GROUP BY play_day, platform, site_name
 """
 
 
+def star_upkeep_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the staged batch, summarise and archive; returns each month's plays in every table.
+
+    This is the job to schedule. In each month the summary must equal the facts plus the archive.
+    """
+    return cycle.run_cycle(sandbox(Dataset(spark, data_dir), "staged_hits", *STAR_TABLES), BATCH_ID)
+
+
+_MEMBERS_MATCHED = " * ".join(
+    f"(SELECT greatest(count(*), 1) FROM {dim.table} WHERE {dim.value} = s.{dim.value})"
+    for dim in DIMENSIONS
+)
+MONTHLY_BALANCE_SQL = f"""
+WITH plays AS (
+    SELECT date_time, {_MEMBERS_MATCHED} AS added, added AS plays FROM staged_hits s
+    UNION ALL SELECT date_time, 0, 1 FROM fact_plays)
+SELECT date_trunc('month', date_time)::DATE AS month_start, sum(added)::BIGINT AS batch_rows,
+    sum(if(is_old, 0, plays))::BIGINT AS detail_plays,
+    sum(if(is_old, plays, 0))::BIGINT AS archived_plays,
+    sum(if(date_time IS NULL, 0, plays))::BIGINT AS summary_plays,
+    count(DISTINCT date_time::DATE) AS summary_days
+FROM (SELECT *, date_time < date_trunc('month', max(date_time) OVER ()) - INTERVAL 6 MONTH AS is_old
+    FROM plays)
+GROUP BY month_start
+"""
+
+
 def star_dev_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut a star of a tenth of the videos; returns each member with its plays in both stars.
 

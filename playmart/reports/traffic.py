@@ -17,8 +17,9 @@ _NAMES = ["platform", "site_name"]
 
 def named_plays(facts: DataFrame, members: Members) -> DataFrame:
     """The facts with names in place of ids, equal rows folded into a number of ``plays``."""
-    named = with_names(facts, members).drop("platform_id", "site_id", "video_id")
-    return named.groupBy(named.columns).agg(F.count("*").alias("plays"))
+    by_id = facts.groupBy(facts.columns).count()
+    named = with_names(by_id, members).drop("platform_id", "site_id", "video_id")
+    return named.groupBy(named.drop("count").columns).agg(F.sum("count").alias("plays"))
 
 
 def calendar_attributes(dates: DataFrame) -> DataFrame:

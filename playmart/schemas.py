@@ -92,5 +92,8 @@ DIMENSIONS = (DIM_DATE, *NAMED_DIMENSIONS)
 # The tables that hold the star's history.
 STAR_TABLES = (*(dimension.table for dimension in DIMENSIONS), "fact_plays")
 
+# The tables that store text.
+TEXT_TABLES = ("staged_hits", *(dimension.table for dimension in NAMED_DIMENSIONS))
+
 # The rows of some dimensions.
 Members = Mapping[Dimension, DataFrame]

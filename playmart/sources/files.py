@@ -13,6 +13,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def find_file(spark: SparkSession, path: str) -> str | None:
+    """The full path, with its scheme, if there is a file and not a folder at ``path``."""
+    system, located = _resolve(spark, path)
+    return system.makeQualified(located).toString() if system.isFile(located) else None
+
+
 def glob(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The paths that match a Hadoop glob pattern. Each is fetched from the JVM when it is used."""
     system, located = _resolve(spark, pattern)

@@ -5,20 +5,24 @@ Double quotes enclose fields that hold commas, line breaks or doubled quotes, an
 ordinary character. Empty lines are no records, and the first record is the header whatever it says.
 
 Every reader gives ``date_time``, ``title`` and ``events`` by position. A record with another number
-of fields has null in all three and its text in ``corrupt_record``.
+of fields has null in all three and its text in ``corrupt_record``. All of them cut records with
+``records_of`` and fields with ``parse_records``, so a file's size decides how the work is divided
+but never what is read. Spark's own CSV parser is not used, because it treats byte order marks and
+carriage returns differently at the edges of its tasks, and limits the number of fields.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from playmart.operators.sizing import bytes_per_core, spread_if_small
-from playmart.schemas import HIT_FIELDS, TEXT, TIME, columns
+from playmart.operators.sizing import spread_if_small
+from playmart.schemas import HIT_FIELDS, TEXT, columns
 from playmart.sources.dataset import EVERY_ARRIVAL
-from playmart.sources.large_csv import whole_record_pieces
+from playmart.sources.large_csv import single_line_records, whole_record_pieces
+from playmart.sources.table import no_rows
 
 # The texts that stand for a missing value in a hit file.
 NULL_MARKERS = (
@@ -43,40 +47,34 @@ NULL_MARKERS = (
     "null",
 )
 
-_SCHEMA = StructType([*HIT_FIELDS, *columns(corrupt_record=TEXT)])
-_DIALECT = {
-    "quote": '"',
-    "escape": '"',
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "corrupt_record",
-}
-
 # All quantifiers are possessive, so matching takes linear time and constant stack at any file size.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 RECORD_START = r"(?:\A\uFEFF)?+(?!\r?\n|\z)"
 RECORD_END = r"(?:\r?\n|\z)"
 _RECORD = rf"{RECORD_START}({_FIELD}(?:,{_FIELD})*+){RECORD_END}"
+_FIELD_AND_COMMA = rf"((?:{_QUOTED})?+[^,]*+),"
 
 # Records are dealt out to tasks in runs of this length, which keeps neighbouring hits together.
 _RUN_LENGTH = 256
-# Reading a file in parallel pieces takes about this many times the work of reading it in one task.
-_COST_OF_PIECES = 6
-_NEVER_LARGE_BYTES = 2**30
+# The endings by which Spark knows a compressed file, and how much larger hit logs are unpacked.
+_COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+_COMPRESSION_RATIO = 16
 
 
 @dataclass(frozen=True)
 class FileOptions:
     """What may differ between the files of one feed and another.
 
-    quoted_line_breaks: whether fields may hold line breaks. Spark then reads each file in one task.
-        Turn this off for a feed that has none, and it splits files at no extra cost.
-    large_file_bytes: a larger file is read in parallel despite quoted line breaks, except by a
-        stream. By default these are the files for which the extra work saves time.
+    quoted_line_breaks: whether fields may hold line breaks. Turn this off for a feed that has none,
+        and its large files are read without a shuffle.
+    large_file_bytes: a task reads a file of up to this size whole. A larger one is read by lines,
+        in parallel.
     null_markers: the texts that stand for a missing value.
     """
 
     quoted_line_breaks: bool = True
-    large_file_bytes: int | None = None
+    large_file_bytes: int = 64 * 1024 * 1024
     null_markers: Sequence[str] = NULL_MARKERS
 
 
@@ -87,40 +85,33 @@ def read_hit_files(
     spark: SparkSession, paths: Sequence[str], options: FileOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """The hits in the files, folders or globs ``paths``, with their ``file_path``."""
-    reader = spark.read.schema(_SCHEMA).options(**_reader_options(options))
-    records = reader.csv(list(paths), recursiveFileLookup=True)
-    pays_off_above = max(_NEVER_LARGE_BYTES, _COST_OF_PIECES * bytes_per_core(records))
-    is_large = F.col("_metadata.file_size") > int(options.large_file_bytes or pays_off_above)
-    if not options.quoted_line_breaks or records.where(is_large).isEmpty():
-        return _hits_of_files(records, options)
-
-    lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).where(is_large)
-    large = _hits_of_pieces(whole_record_pieces(lines), options)
-    return _hits_of_files(records.where(~is_large), options).unionByName(large)
-
-
-def stream_hit_files(
-    spark: SparkSession,
-    inbox: str,
-    options: FileOptions = DEFAULT_OPTIONS,
-    files_per_batch: int | None = None,
+    if paths:
+        records = _records_of_files(spark, list(paths), options)
+    else:
+        records = no_rows(spark, columns(file_path=TEXT, record=TEXT))
+    return parse_records(records, options.null_markers).drop("record")
+
+
+def read_named_files(
+    spark: SparkSession, names: Iterable[str], options: FileOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
-    """``read_hit_files`` for the files that arrive in ``inbox``, each of them once."""
-    reader = spark.readStream.schema(_SCHEMA).options(**_reader_options(options), **EVERY_ARRIVAL)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _hits_of_files(reader.csv(inbox), options)
+    """``read_hit_files`` for paths in which no character is a wildcard."""
+    literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", name) for name in names]
+    return read_hit_files(spark, literal, options)
 
 
-def stream_whole_files(spark: SparkSession, inbox: str) -> DataFrame:
-    """The non-empty files that arrive in ``inbox``, unparsed, as ``landed_at`` and ``body``."""
-    files = spark.readStream.options(**EVERY_ARRIVAL).text(inbox, wholetext=True)
-    landed_at = F.col("_metadata.file_modification_time").cast(TIME)
-    return files.select(landed_at.alias("landed_at"), F.col("value").alias("body"))
+def stream_hit_files(spark: SparkSession, inbox: str) -> DataFrame:
+    """The hits of the files that arrive in ``inbox``, for a stream that keeps state.
+
+    Each file must fit in a task's memory. Jobs without state read the names of the arriving files
+    instead, and pass those to ``read_named_files``.
+    """
+    bodies = spark.readStream.options(**EVERY_ARRIVAL).text(inbox, wholetext=True)
+    return parse_records(_records_of_pieces(_whole_files(bodies))).drop("record")
 
 
 def write_hit_files(hit_files: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Unpack each ``body`` into a file of its own. It gains a line end, which adds no record."""
+    """Unpack each ``body`` into a file of its own. It gains a line end, which changes no record."""
     bodies = spread_if_small(hit_files, hit_files, "file_id").select("body", *partition_by)
     bodies.write.option("maxRecordsPerFile", 1).partitionBy(*partition_by).text(folder)
 
@@ -133,7 +124,13 @@ def parse_hit_bodies(hit_files: DataFrame) -> DataFrame:
 
 def records_of(body: Column) -> Column:
     """The texts of a file's ``records``, header included, without their line ends."""
-    return F.regexp_extract_all(body, F.lit(_RECORD), 1).alias("records")
+    # A reader of lines cannot see whether a file ends in LF, so every file is taken to.
+    return F.regexp_extract_all(F.concat(body, F.lit("\n")), F.lit(_RECORD), 1).alias("records")
+
+
+def fields_of(record: Column) -> Column:
+    """The texts of a record's fields, however many, with their quotes."""
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
 
 
 def explode_records(files: DataFrame) -> DataFrame:
@@ -150,44 +147,45 @@ def explode_records(files: DataFrame) -> DataFrame:
 
 def parse_records(records: DataFrame, null_markers: Sequence[str] = NULL_MARKERS) -> DataFrame:
     """Add the hit columns to rows that hold the text of one ``record`` each."""
-    # As a generator the parser runs once per row; filters on a plain column would each repeat it.
-    fields = F.inline(F.array(F.from_csv("record", _SCHEMA.simpleString(), _DIALECT)))
-    return _with_nulls(records.select("*", fields), null_markers)
-
-
-def _reader_options(options: FileOptions) -> dict[str, str]:
-    settings = {**_DIALECT, "header": "true", "encoding": "UTF-8"}
+    # As a generator the split runs once per row; filters on a plain column would each repeat it.
+    split = records.withColumn("fields", F.explode(F.array(fields_of(F.col("record")))))
+    intact = F.size("fields") == len(HIT_FIELDS)
+    texts = {
+        name: F.when(intact, _unquoted(F.get("fields", place)))
+        for place, name in enumerate(HIT_FIELDS.names)
+    }
+    values = {name: F.when(~F.col(name).isin(*null_markers), F.col(name)) for name in texts}
+    corrupt = {"corrupt_record": F.when(~intact, F.col("record"))}
+    return split.withColumns(texts | corrupt).withColumns(values).drop("fields")
+
+
+def _unquoted(field: Column) -> Column:
+    """A field without the quotes that enclose it. One that is badly quoted stays as it is."""
+    enclosed = field.startswith('"') & field.endswith('"') & (field != '"')
+    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(enclosed, inside).otherwise(field)
+
+
+def _records_of_files(spark: SparkSession, paths: list[str], options: FileOptions) -> DataFrame:
+    ratio = F.when(F.col("_metadata.file_name").rlike(_COMPRESSED), _COMPRESSION_RATIO).otherwise(1)
+    is_large = F.col("_metadata.file_size") * ratio > options.large_file_bytes
+    bodies = spark.read.text(paths, wholetext=True, recursiveFileLookup=True).where(~is_large)
+    lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(is_large)
+    records = _records_of_pieces(_whole_files(bodies))
+    if lines.isEmpty():
+        return records
     if options.quoted_line_breaks:
-        # Left alone, Spark takes a file's first line end for all of them and rewrites the quoted
-        # ones. With LF fixed as the end, an empty CRLF line is a line that starts with CR.
-        settings |= {"multiLine": "true", "lineSep": "\n", "comment": "\r"}
-    return settings
+        return records.union(_records_of_pieces(whole_record_pieces(lines)))
+    return records.union(single_line_records(lines))
 
 
-def _hits_of_files(records: DataFrame, options: FileOptions) -> DataFrame:
-    # Spark counts a record's fields only if it parses all of them, and the generator ensures that.
-    whole = records.select(
-        F.col("_metadata.file_path"), F.inline(F.array(F.struct(*_SCHEMA.names)))
-    )
-    # The CR of a CRLF stays attached to an unquoted last field. One that was quoted looks the same.
-    events = F.col("events")
-    without_cr = F.when(events.endswith("\r"), F.left(events, F.length(events) - 1))
-    hits = whole.withColumn("events", F.coalesce(without_cr, events))
-    return _with_nulls(hits, options.null_markers)
+def _whole_files(text: DataFrame) -> DataFrame:
+    body = F.col("value").alias("body")
+    return text.select("_metadata.file_path", F.lit(True).alias("has_header"), body)
 
 
-def _hits_of_pieces(pieces: DataFrame, options: FileOptions) -> DataFrame:
+def _records_of_pieces(pieces: DataFrame) -> DataFrame:
     in_piece = F.posexplode_outer(records_of(F.col("body"))).alias("place", "record")
     records = pieces.select("file_path", "has_header", in_piece)
     hits = records.where(F.col("place") >= F.col("has_header").cast("int"))
-    return parse_records(hits.select("file_path", "record"), options.null_markers).drop("record")
-
-
-def _with_nulls(hits: DataFrame, null_markers: Sequence[str]) -> DataFrame:
-    intact = F.col("corrupt_record").isNull()
-    return hits.withColumns(
-        {
-            name: F.when(intact & ~F.col(name).isin(*null_markers), F.col(name))
-            for name in HIT_FIELDS.names
-        }
-    )
+    return hits.select("file_path", "record")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.operators.lookup import lookup
+from playmart.operators.repeat import repeat_rows
 from playmart.sources.scratch import snapshot
 
 LINES_PER_PIECE = 4096
@@ -42,6 +43,22 @@ def whole_record_pieces(text: DataFrame) -> DataFrame:
     )
 
 
+def single_line_records(text: DataFrame) -> DataFrame:
+    """The ``file_path`` and ``record`` of each line of a text scan, but for empty ones and headers.
+
+    A first pass finds the text of each header. Lines with another text are then not shuffled.
+    """
+    record = F.regexp_replace("value", r"\r\z", "").alias("record")
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    lines = text.select("_metadata.file_path", record, place).where(F.col("record") != "")
+    headers = snapshot(lines.groupBy("file_path").agg(F.min_by("record", "place").alias("record")))
+    lines = lines.select(headers.columns)
+    like_headers = lookup(lines, headers, headers.columns, "left_semi").groupBy(headers.columns)
+    later_copies = snapshot(like_headers.agg((F.count("*") - 1).alias("copies")))
+    others = lookup(lines, headers, headers.columns, "left_anti")
+    return others.union(repeat_rows(later_copies, "copies"))
+
+
 def _irregular_pieces(lines: DataFrame) -> DataFrame:
     """The pieces that have a file's header or may start within a record.
 
@@ -60,12 +77,16 @@ def _irregular_pieces(lines: DataFrame) -> DataFrame:
             F.min(F.when(F.col("ends_record"), F.col("number"))).alias("cut_after"),
             F.max_by("ends_record", telling_line).alias("ends_record"),
             F.bool_or(~line.isin("", "\r")).alias("has_records"),
+            F.bool_or(line.contains('"')).alias("has_quotes"),
         )
     )
 
     earlier = Window.partitionBy("file_path").orderBy("piece")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     starts_record = F.coalesce(F.last("ends_record", ignorenulls=True).over(earlier), F.lit(True))
+    # A quote that nothing closes is an ordinary character, and must not gather the rest of a file.
+    from_here = Window.partitionBy("file_path").orderBy(F.desc("piece"))
+    starts_record |= ~F.bool_or("has_quotes").over(from_here)
     has_cut = F.col("starts_record") | F.col("cut_after").isNotNull()
     last_with_cut = F.last(F.when(has_cut, F.col("piece")), ignorenulls=True).over(earlier)
     return (

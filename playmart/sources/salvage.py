@@ -16,6 +16,7 @@ from playmart.sources.hit_csv import (
     RECORD_END,
     RECORD_START,
     explode_records,
+    fields_of,
     parse_records,
     records_of,
 )
@@ -64,7 +65,7 @@ def salvage_hits(
     * ``regrouped``: well quoted but with too many fields, such as an unquoted list of codes.
     * ``requoted``: a quote was missing or stray.
     * ``cut_off``: the file ends within the code list; its last, perhaps partial code is dropped.
-    * ``lost``: no code list could be found. The fields are null.
+    * ``lost``: well quoted with too few fields, or without a code list. The fields are null.
 
     ``record`` keeps the original text of all but the intact ones.
     """
@@ -85,7 +86,7 @@ def salvage_hits(
     outcome = (
         F.when(readable, F.when(line_no == 0, "headerless").otherwise("intact"))
         .when(~record.rlike(_BY_SHAPE), "lost")
-        .when(well_quoted, "regrouped")
+        .when(well_quoted, F.when(F.size(fields_of(record)) > 3, "regrouped").otherwise("lost"))
         .when(ends_in_codes, F.when(_shaped(3).contains(","), "cut_off").otherwise("lost"))
         .otherwise("requoted")
     )

@@ -6,18 +6,21 @@ read the partitions that it replaces. To get the same, a table without a natural
 its rows in the single partition ``slot=0``.
 """
 
+import json
 import posixpath
 import random
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from playmart.functions.times import hour_of, month_of
+from playmart.functions.times import day_of, hour_of, month_of
 from playmart.schemas import DATE, INTEGER, TEXT, columns
 from playmart.sources import files
+from playmart.sources.lease import check_leases
 
 # Values by partition column; a column that is left out matches any value. Values must be dates,
 # numbers, None or names that need no escaping in a path.
@@ -26,6 +29,7 @@ Partition = Mapping[str, object]
 EVERYTHING: Sequence[Partition] = ({},)
 
 BY_BATCH = columns(batch_id=TEXT)
+BY_DAY = columns(day=DATE)
 BY_MONTH = columns(month_start=DATE)
 BY_MONTH_AND_BATCH = columns(month_start=DATE, batch_id=TEXT)
 _SINGLE_SLOT = columns(slot=INTEGER)
@@ -38,13 +42,20 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).selectExpr(*nulls).limit(0)
 
 
+def literal_rows(spark: SparkSession, schema: StructType, rows: Iterable[Sequence]) -> DataFrame:
+    """A few rows of texts and numbers as a DataFrame, also without a Python worker."""
+    listed = json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows])
+    one_row = spark.range(1, numPartitions=1)
+    return one_row.select(F.inline(F.from_json(F.lit(listed), ArrayType(schema))))
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """A Parquet table at ``path`` with the data columns ``schema``.
 
-    A table that grows with time names its ``time_column``. Writes then derive ``month_start`` from
-    it and gather the rows by hour into well-sized, sorted files; Spark merges small hours and
-    splits one that is too large for a task.
+    A table that grows with time names its ``time_column``. Writes then derive ``month_start`` or
+    ``day`` from it and gather the rows into well-sized, sorted files. They are moved by hour and by
+    the task that they come from, so the busiest hour is written by as many tasks as read it.
     """
 
     spark: SparkSession
@@ -81,6 +92,12 @@ class Table:
         """Whether any of the partitions holds a row."""
         return bool(self._scan_roots(partitions)) and not self.scan(partitions).isEmpty()
 
+    def months(self) -> set[date]:
+        """The first day of each month that has rows."""
+        if not self.exists():
+            return set()
+        return {row[0] for row in self.scan().select("month_start").distinct().collect()} - {None}
+
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that ``rows`` fall into. One entry per folder is collected."""
         found = self._with_partition_columns(rows).select(self.partitioning.names).distinct()
@@ -105,17 +122,50 @@ class Table:
             if file and files.exists(self.spark, file):
                 self._empty(posixpath.dirname(file))
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], drop: DataFrame | None = None) -> None:
+    def rewrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the top-level folders that they fall into, safely.
+
+        Spark's commit deletes a folder before it moves the new one in, so a crash in between would
+        lose rows that nothing else can restore. The rows are therefore first stored beside the
+        table, from where ``finish_rewrite`` can put them in place again after any stop.
+        """
+        check_leases()
+        stored = self._with_partition_columns(rows).select(self._stored_schema.names)
+        stored.to(self._stored_schema).write.mode("overwrite").parquet(self._spare)
+        files.touch(self.spark, f"{self._spare}/_PENDING")
+        self.finish_rewrite()
+
+    def is_being_rewritten(self) -> bool:
+        """Whether a ``rewrite`` has begun to change the table and not come to its end."""
+        return files.exists(self.spark, f"{self._spare}/_PENDING")
+
+    def finish_rewrite(self) -> None:
+        """Complete a ``rewrite`` that stopped. Writers must do this before they read the table."""
+        if not self.is_being_rewritten():
+            return
+        rows = self.spark.read.schema(self._stored_schema).parquet(self._spare)
+        top, *lower = self.partitioning.names
+        if lower:
+            for (value,) in rows.select(top).distinct().collect():
+                self.truncate({top: value})
+        self.replace(rows, EVERYTHING if self.partitioning is _SINGLE_SLOT else [])
+        files.move(self.spark, f"{self._spare}/_PENDING", f"{self._spare}/_DONE")
+        self._empty(self._spare)
+
+    def upsert(
+        self, rows: DataFrame, key: Sequence[str], drop: DataFrame | None = None
+    ) -> list[Partition]:
         """Store ``rows`` in place of the rows with their keys, and delete the keys in ``drop``.
 
         A key must hold no null and stay in one partition. Only the partitions concerned are read
-        and written. The inputs are read several times, so they should be stored.
+        and written, and those are returned. The inputs are read several times, so store them first.
         """
         changed = rows if drop is None else rows.unionByName(drop, allowMissingColumns=True)
         if touched := self.partitions_of(changed):
             kept = self.scan(touched).join(changed.select(*key), list(key), "left_anti")
             new = self._with_partition_columns(rows).select(kept.columns)
             self.replace(kept.union(new), touched)
+        return touched
 
     def truncate(self, partition: Partition) -> None:
         """Delete the rows of a partition, with one write per folder at the deepest named level."""
@@ -125,6 +175,11 @@ class Table:
         for folder in files.glob(self.spark, pattern):
             self._empty(folder, partitioned_by=names[depth:])
 
+    @property
+    def _spare(self) -> str:
+        folder, name = posixpath.split(self.path)
+        return posixpath.join(folder, "_rewrites", name)
+
     @property
     def _stored_schema(self) -> StructType:
         return StructType([*self.schema, *self.partitioning])
@@ -132,23 +187,27 @@ class Table:
     def _with_partition_columns(self, rows: DataFrame) -> DataFrame:
         if self.partitioning is _SINGLE_SLOT:
             return rows.withColumn("slot", F.lit(0))
+        if self.partitioning is BY_DAY:
+            return rows.withColumn("day", day_of(self.time_column))
         if self.time_column:
             return rows.withColumn("month_start", month_of(self.time_column))
         return rows
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        check_leases()
         stored, partitioned_by = self._stored_schema, self.partitioning.names
         rows = self._with_partition_columns(rows).select(stored.names).to(stored)
         if self.time_column:
             rows = (
-                rows.withColumn("_hour", hour_of(self.time_column))
-                .hint("rebalance", "_hour")
-                .drop("_hour")
+                rows.withColumn("_lot", F.hash(hour_of(self.time_column), F.spark_partition_id()))
+                .hint("rebalance", "_lot")
+                .drop("_lot")
                 .sortWithinPartitions(*partitioned_by, self.time_column)
             )
         return rows.write.partitionBy(*partitioned_by)
 
     def _empty(self, folder: str, partitioned_by: Sequence[str] = ()) -> None:
+        check_leases()
         nothing = no_rows(self.spark, self._stored_schema)
         writer = nothing.select(*self.schema.names, *partitioned_by).write
         writer = writer.partitionBy(*partitioned_by).option("partitionOverwriteMode", "static")

@@ -9,20 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType, StructType
 
-from playmart.functions.times import dated, month_of
+from playmart.functions.times import dated, day_of
 from playmart.operators.intervals import label_stretches, time_slots
 from playmart.schemas import LONG, TEXT, TIME, columns
 from playmart.sources.scratch import snapshot
-from playmart.sources.table import BY_MONTH, Table
+from playmart.sources.table import BY_DAY, Table
 from playmart.streaming.runner import StreamRun
 
 _BURSTS = columns(video=TEXT, burst_start=TIME, burst_end=TIME, plays=LONG)
-_CHANGES = StructType([*_BURSTS, *columns(absorbed_ends=ArrayType(TIME), batch=LONG)])
+_CHANGES = StructType([*_BURSTS, *columns(absorbed_ends=ArrayType(TIME))])
 
 
 def bursts_table(spark: SparkSession, path: str) -> Table:
-    """The table that ``track_bursts`` keeps, with a folder per month in which bursts end."""
-    return Table(spark, path, _BURSTS, BY_MONTH, time_column="burst_end")
+    """The table that ``track_bursts`` keeps, with a folder per day on which bursts end."""
+    return Table(spark, path, _BURSTS, BY_DAY, time_column="burst_end")
 
 
 def track_bursts(
@@ -30,17 +30,15 @@ def track_bursts(
 ) -> StreamingQuery:
     """Keep the bursts of each video; a silence of more than ``max_gap_seconds`` separates two.
 
-    Merging adds counts and must not happen twice. So the changed bursts are first written beside
-    the checkpoint, and a replayed micro-batch applies those again instead of merging anew.
+    A micro-batch reads the days from its earliest play on, and writes only those that it changes.
     """
-    journal = Table(table.spark, f"{run.checkpoint}/changed_bursts", _CHANGES)
 
     def merge(batch: DataFrame, number: int) -> None:
-        if journal.read().where(F.col("batch") == number).isEmpty():
+        def changed() -> DataFrame:
             arrived = snapshot(time_slots(batch, ["video"], "date_time", max_gap_seconds))
-            changed = _changed_bursts(arrived, table, max_gap_seconds)
-            journal.replace(changed.withColumn("batch", F.lit(number)))
-        changes = journal.read()
+            return _changed_bursts(arrived, table, max_gap_seconds)
+
+        changes = run.once(table.spark, number, _CHANGES, changed)
         absorbed = changes.select("video", F.explode("absorbed_ends").alias("burst_end"))
         table.upsert(changes, ["video", "burst_end"], drop=absorbed)
 
@@ -50,10 +48,10 @@ def track_bursts(
 def _changed_bursts(arrived: DataFrame, table: Table, max_gap_seconds: int) -> DataFrame:
     """The bursts that contain an arrived interval, with the ends of the stored ones they absorb."""
     reach = F.min("first") - F.make_dt_interval(secs=F.lit(max_gap_seconds))
-    first_month = arrived.agg(month_of(reach)).first()[0]
+    first_day = arrived.agg(day_of(reach)).first()[0]
     within_reach = (
         table.scan()
-        .where(F.col("month_start") >= first_month)
+        .where(F.col("day") >= first_day)
         .join(arrived.groupBy("video").agg(reach.alias("reach")), "video")
         .where(F.col("burst_end") >= F.col("reach"))
         .select(

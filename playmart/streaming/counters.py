@@ -6,9 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playmart.functions.times import dated, hour_of
 from playmart.operators.ranking import top_per_group
-from playmart.plans.staging import readable_plays, reject_reason
-from playmart.schemas import FLAG, INTEGER, LONG, TEXT, TIME, columns
-from playmart.sources.hit_csv import explode_records, parse_records, records_of
+from playmart.plans.dimensions import unknown_values
+from playmart.plans.staging import readable_plays
+from playmart.schemas import DIM_VIDEO, INTEGER, LONG, TEXT, TIME, columns
+from playmart.sources.change_log import ChangeLog
 from playmart.sources.scratch import snapshot
 from playmart.sources.table import BY_MONTH, Table
 from playmart.streaming.runner import StreamRun
@@ -27,43 +28,19 @@ def count_hourly_plays(hits: DataFrame, table: Table, run: StreamRun) -> Streami
     return run.mirror(plays.groupBy(key).agg(F.count("*").alias("plays")), table, key)
 
 
-def reject_rates_table(spark: SparkSession, path: str) -> Table:
-    """The table that ``monitor_rejects`` keeps."""
-    schema = columns(hour_start=TIME, files=LONG, records=LONG, rejected=LONG, alert=FLAG)
-    return Table(spark, path, schema, BY_MONTH, time_column="hour_start")
-
-
-def monitor_rejects(
-    hit_files: DataFrame, table: Table, run: StreamRun, alert_percent: int = 2
-) -> StreamingQuery:
-    """Keep the files, records and rejects per hour of landing current, with an ``alert`` flag.
-
-    ``hit_files`` is a stream of whole CSV files, as ``landed_at`` and ``body``.
-    """
-    files = hit_files.select("landed_at", records_of(F.col("body")))
-    records = parse_records(explode_records(files))
-    # Each file has exactly one row that is no hit: its header, or a null row if it is empty.
-    is_hit = F.coalesce("line_no", F.lit(0)) > 0
-    counts = records.groupBy(hour_of("landed_at").alias("hour_start")).agg(
-        F.count_if(~is_hit).alias("files"),
-        F.count_if(is_hit).alias("records"),
-        F.count_if(is_hit & reject_reason(records).isNotNull()).alias("rejected"),
-    )
-    rates = counts.withColumn("alert", 100 * F.col("rejected") > alert_percent * F.col("records"))
-    return run.mirror(rates, table, ["hour_start"])
-
-
-def new_videos_table(spark: SparkSession, path: str) -> Table:
+def new_videos_table(spark: SparkSession, path: str) -> ChangeLog:
     """The table that ``track_new_videos`` keeps."""
-    return Table(spark, path, columns(video=TEXT, first_seen=TIME, last_seen=TIME, plays=LONG))
+    schema = columns(video=TEXT, first_seen=TIME, last_seen=TIME, plays=LONG)
+    return ChangeLog(spark, path, schema, ["video"])
 
 
 def track_new_videos(
-    hits: DataFrame, known_videos: DataFrame, table: Table, run: StreamRun
+    hits: DataFrame, known_videos: DataFrame, table: ChangeLog, run: StreamRun
 ) -> StreamingQuery:
     """Keep the first and last play and the plays of each video that ``known_videos`` lack.
 
-    Plays are aggregated before they meet the dimension, so the join sees each video once.
+    Plays are aggregated before they meet the dimension, so the join sees each video once, and a
+    micro-batch stores only the videos that it changed.
     """
     plays = readable_plays(hits).where(F.col("video").isNotNull())
     videos = plays.groupBy("video").agg(
@@ -71,10 +48,9 @@ def track_new_videos(
         F.max("date_time").alias("last_seen"),
         F.count("*").alias("plays"),
     )
-    known = known_videos.select("video").distinct()
 
-    def store_unknown(changed: DataFrame, _: int) -> None:
-        table.upsert(snapshot(changed.join(known, "video", "left_anti")), ["video"])
+    def store_unknown(changed: DataFrame, number: int) -> None:
+        table.write(unknown_values(snapshot(changed), known_videos, DIM_VIDEO), number)
 
     return run.start(videos, store_unknown)
 

@@ -2,13 +2,14 @@
 
 A notice can come before or after its file's rows, and an earlier one can turn up later still and
 change every delay of that file. A stream-stream join could neither take results back nor ever drop
-its rows. Instead each micro-batch leaves counts per file and second in a folder of its own, and
-the figures of an older micro-batch are worked out again only when one of its files gets a notice.
+its rows. Instead each micro-batch stores counts per file and second, in buckets of neighbouring
+files. It then works out the figures of its own files again, and the totals of their months.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from playmart.functions.counting import total
 from playmart.functions.times import dated, day_of, epoch_second
@@ -17,27 +18,29 @@ from playmart.operators.lookup import lookup
 from playmart.plans.staging import readable_plays
 from playmart.quality.deliveries import first_notices
 from playmart.schemas import DATE, LONG, TIME, columns
-from playmart.sources.table import Table
+from playmart.sources.scratch import snapshot
+from playmart.sources.table import BY_MONTH, Table
 from playmart.streaming.runner import StreamRun
 
 _FIGURES = columns(hit_day=DATE, plays=LONG, unannounced=LONG, late=LONG, max_delay_seconds=LONG)
 _PER_SECOND = columns(file_id=LONG, date_time=TIME, plays=LONG, received_at=TIME)
-_PER_FILE = columns(file_id=LONG, plays=LONG, received_at=TIME)
-_BY_MICRO_BATCH = columns(batch=LONG)
+_PER_FILE = StructType([*columns(file_id=LONG), *_FIGURES])
+_BY_BUCKET = columns(bucket=LONG, batch=LONG)
+# A bucket holds the files whose ids differ only in this many of their lowest bits.
+_BUCKET_BITS = 8
 
 
 def lateness_table(spark: SparkSession, path: str) -> Table:
     """The table that ``track_lateness`` keeps."""
-    return Table(spark, path, _FIGURES)
+    return Table(spark, path, _FIGURES, BY_MONTH, time_column="hit_day")
 
 
 def track_lateness(
     hits: DataFrame, notices: DataFrame, table: Table, run: StreamRun, late_seconds: int = 86400
 ) -> StreamingQuery:
     """Keep, per day of hit time: the plays, the unannounced and late ones, the longest delay."""
-    per_second = Table(table.spark, f"{run.checkpoint}/per_second", _PER_SECOND, _BY_MICRO_BATCH)
-    per_file = Table(table.spark, f"{run.checkpoint}/per_file", _PER_FILE, _BY_MICRO_BATCH)
-    figures = Table(table.spark, f"{run.checkpoint}/figures", _FIGURES, _BY_MICRO_BATCH)
+    per_second = Table(table.spark, f"{run.checkpoint}/per_second", _PER_SECOND, _BY_BUCKET)
+    per_file = Table(table.spark, f"{run.checkpoint}/per_file", _PER_FILE, BY_MONTH, "hit_day")
     arrivals = union_all(
         [
             readable_plays(hits).select("file_id", "date_time", F.lit(1).alias("plays")),
@@ -46,22 +49,23 @@ def track_lateness(
     )
 
     def update(batch: DataFrame, number: int) -> None:
-        own = [{"batch": number}]
-        per_second.replace(_folded(batch.withColumn("batch", F.lit(number)), "date_time"), own)
-        per_file.replace(_folded(per_second.scan(own)), own)
-
-        noticed = per_file.read(own).where(F.col("received_at").isNotNull())
-        affected = per_file.scan().where(F.col("plays") > 0).join(noticed, "file_id", "left_semi")
-        stale = per_file.partitions_of(affected) + own
-        plays = lookup(dated(per_second.scan(stale)), first_notices(per_file.read()), "file_id")
-        figures.replace(_summed(_delay_figures(plays, late_seconds), "batch"), stale)
-        table.replace(_summed(figures.read()))
+        folder = {"bucket": F.shiftright("file_id", _BUCKET_BITS), "batch": F.lit(number)}
+        arrived = snapshot(_folded(batch).withColumns(folder))
+        folders = per_second.partitions_of(arrived)
+        per_second.replace(arrived, folders)
+
+        buckets = per_second.read([{"bucket": written["bucket"]} for written in folders])
+        history = buckets.join(arrived.select("file_id").distinct(), "file_id", "left_semi")
+        plays = lookup(dated(history), snapshot(first_notices(history)), "file_id")
+        figures = snapshot(_summed(_delay_figures(plays, late_seconds), "file_id"))
+        months = per_file.upsert(figures, ["file_id", "hit_day"])
+        table.replace(_summed(per_file.read(months)), months)
 
     return run.start(arrivals, update)
 
 
-def _folded(arrivals: DataFrame, *keys: str) -> DataFrame:
-    return arrivals.groupBy("batch", "file_id", *keys).agg(
+def _folded(arrivals: DataFrame) -> DataFrame:
+    return arrivals.groupBy("file_id", "date_time").agg(
         total("plays").alias("plays"), F.min("received_at").alias("received_at")
     )
 
@@ -69,7 +73,7 @@ def _folded(arrivals: DataFrame, *keys: str) -> DataFrame:
 def _delay_figures(plays: DataFrame, late_seconds: int) -> DataFrame:
     delay = epoch_second("first_notice_at") - epoch_second("date_time")
     return plays.select(
-        "batch",
+        "file_id",
         day_of("date_time").alias("hit_day"),
         "plays",
         F.when(delay.isNull(), F.col("plays")).alias("unannounced"),

@@ -1,45 +1,61 @@
-"""Loading the star as files arrive, or as the store announces them."""
+"""Loading the star as files arrive, or as the store announces them.
+
+The streams carry only the names of files. Each micro-batch collects its names, as Spark does for
+any read of files, and reads those files like a batch job, so a large one is divided among tasks.
+"""
+
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playmart.functions.titles import video_of
 from playmart.operators.lookup import lookup
 from playmart.plans.load import Load
-from playmart.plans.staging import DEFAULT_RULES, StagingRules, is_staged, relevant_hits
-from playmart.quality.deliveries import first_notices, line_counts
-from playmart.schemas import LONG, RAW_HITS, TIME, columns
+from playmart.plans.staging import DEFAULT_RULES, StagingRules, is_staged
+from playmart.schemas import FLAG, HIT_FIELDS, LONG, RAW_HITS, TEXT, TIME, columns
+from playmart.sources.arrivals import Store, plain_path
 from playmart.sources.dataset import read_table
+from playmart.sources.hit_csv import DEFAULT_OPTIONS, FileOptions, read_named_files
 from playmart.sources.scratch import snapshot
-from playmart.sources.table import BY_BATCH, Table
+from playmart.sources.table import BY_BATCH, Table, literal_rows
 from playmart.streaming.runner import StreamRun, batch_id_of
 from playmart.warehouse import MAIN_LANE, Warehouse, in_batch
 
-_LEDGER = columns(file_id=LONG, first_notice_at=TIME, lines=LONG, fact_rows=LONG)
+_FILES = columns(file_id=LONG, first_notice_at=TIME, lines=LONG, fact_rows=LONG)
+_OBJECTS = columns(
+    object_key=TEXT, first_notice_at=TIME, found=FLAG, records=LONG, fact_rows=LONG, videos=LONG
+)
+_LOCATIONS = columns(batch_id=TEXT, object_key=TEXT, path=TEXT)
+_LOOKUPS_AT_ONCE = 16
 
 
 def load_on_arrival(
-    hits: DataFrame,
+    file_names: DataFrame,
     warehouse: Warehouse,
     run: StreamRun,
     rules: StagingRules = DEFAULT_RULES,
     lane: str = MAIN_LANE,
+    options: FileOptions = DEFAULT_OPTIONS,
 ) -> StreamingQuery:
-    """Run the whole load on each micro-batch of a stream of raw hits.
+    """Run the whole load on the CSV files of each micro-batch of ``stream_file_names``.
 
     Spark assigns each file to one micro-batch and replays that batch after a stop. The replay has
     the same batch id, so it finishes the load, and every file reaches the star exactly once.
     """
 
     def load(batch: DataFrame, number: int) -> None:
-        Load(warehouse, batch_id_of(batch, number), rules, lane).from_hits(batch)
+        hits = read_named_files(warehouse.spark, [file.path for file in batch.collect()], options)
+        Load(warehouse, batch_id_of(batch, number), rules, lane).from_hits(hits)
 
-    return run.start(hits, load)
+    return run.start(file_names, load)
 
 
 def file_ledger(warehouse: Warehouse) -> Table:
-    """The files loaded on notice, in a folder per batch that loaded them."""
-    return warehouse.table("loaded_files", _LEDGER, partitioning=BY_BATCH)
+    """The files that ``load_on_notice`` has loaded, in a folder per batch that loaded them."""
+    return warehouse.table("loaded_files", _FILES, partitioning=BY_BATCH)
 
 
 def load_on_notice(
@@ -50,36 +66,89 @@ def load_on_notice(
     rules: StagingRules = DEFAULT_RULES,
     lane: str = MAIN_LANE,
 ) -> StreamingQuery:
-    """Load each announced file once from the Parquet table of raw hits at ``hits_path``.
+    """Load each announced ``file_id`` once from the Parquet table of raw hits at ``hits_path``."""
 
-    All the new files of a micro-batch make one load, which is finished before they enter the
-    ledger. A further notice of a file can only move its ``first_notice_at`` back.
-    """
-    ledger = file_ledger(warehouse)
+    def load_new(file_ids: Sequence[int], batch_id: str) -> DataFrame:
+        # The ids reach the scan, which skips the row groups that hold none of them.
+        wanted = F.expr(f"file_id IN ({', '.join(f'{file_id}L' for file_id in file_ids)})")
+        hits = read_table(warehouse.spark, hits_path, RAW_HITS).where(wanted)
+        # Hits that are plainly no plays are only counted, so their texts need not be shuffled.
+        matters = F.col("events").isNull() | rules.has_play_code()
+        texts = {name: F.when(matters, F.col(name)).otherwise("") for name in HIT_FIELDS.names}
+        lines = snapshot(hits.withColumns(texts).distinct())
+        Load(warehouse, batch_id, rules, lane).from_hits(lines)
+        plays = F.count_if(is_staged(rules)).alias("fact_rows")
+        return lines.groupBy("file_id").agg(F.count("*").alias("lines"), plays)
 
-    def load(batch: DataFrame, number: int) -> None:
-        known = ledger.scan().withColumnRenamed("first_notice_at", "noted_at")
-        announced = snapshot(first_notices(batch).join(known, "file_id", "left"))
-        entries = announced.where(F.col("first_notice_at") < F.col("noted_at")).drop("noted_at")
-        new_files = announced.where(F.col("noted_at").isNull()).select("file_id", "first_notice_at")
-        if not new_files.isEmpty():
-            files_load = Load(warehouse, batch_id_of(batch, number), rules, lane)
-            entries = entries.unionByName(_load_files(files_load, new_files, hits_path))
-        ledger.upsert(snapshot(entries), ["file_id"])
+    return _keep_ledger(notices, file_ledger(warehouse), run, load_new)
 
-    return run.start(notices, load)
 
+def object_ledger(warehouse: Warehouse) -> Table:
+    """The objects that ``load_objects_on_notice`` has loaded or found missing."""
+    return warehouse.table("loaded_objects", _OBJECTS, partitioning=BY_BATCH)
+
+
+def load_objects_on_notice(
+    notices: DataFrame,
+    store: Store,
+    warehouse: Warehouse,
+    run: StreamRun,
+    rules: StagingRules = DEFAULT_RULES,
+    lane: str = MAIN_LANE,
+    options: FileOptions = DEFAULT_OPTIONS,
+) -> StreamingQuery:
+    """Load the CSV object that each announced ``object_key`` names, once, and no other object.
+
+    An object that the store lacks at its first notice is recorded as not ``found``, and does not
+    stop the others. What was found is noted beside the checkpoint before it is loaded, so a replay
+    loads the same objects even if the store has changed.
+    """
+    spark = warehouse.spark
+    locations = Table(spark, f"{run.checkpoint}/locations", _LOCATIONS)
+
+    def load_new(keys: Sequence[str], batch_id: str) -> DataFrame:
+        if not (noted := locations.read().where(F.col("batch_id") == batch_id).collect()):
+            with ThreadPoolExecutor(_LOOKUPS_AT_ONCE) as pool:
+                noted = list(pool.map(lambda key: (batch_id, key, store(key)), keys))
+            locations.replace(literal_rows(spark, _LOCATIONS, noted))
+        hits = snapshot(read_named_files(spark, [path for *_, path in noted if path], options))
+        Load(warehouse, batch_id, rules, lane).from_hits(hits)
+        video = F.when(is_staged(rules), video_of(F.col("title")))
+        counts = hits.groupBy("file_path").agg(
+            F.count("*").alias("records"),
+            F.count_if(is_staged(rules)).alias("fact_rows"),
+            F.count_distinct(video).alias("videos"),
+        )
+        objects = locations.read().drop("batch_id").withColumn("found", F.col("path").isNotNull())
+        return objects.join(counts, F.col("path") == plain_path("file_path"), "left")
+
+    return _keep_ledger(notices, object_ledger(warehouse), run, load_new)
+
+
+def _keep_ledger(
+    notices: DataFrame,
+    ledger: Table,
+    run: StreamRun,
+    load_new: Callable[[Sequence, str], DataFrame],
+) -> StreamingQuery:
+    """Pass each key to ``load_new`` once, and record the figures that it returns for the key.
 
-def _load_files(load: Load, files: DataFrame, hits_path: str) -> DataFrame:
-    """Load each line of some files once, and return the files as entries for the ledger."""
-    # The range of ids reaches the scan, which skips the row groups of files outside it.
-    id_range = files.agg(F.min("file_id"), F.max("file_id")).first()
-    all_hits = read_table(load.warehouse.spark, hits_path, RAW_HITS)
-    nearby = all_hits.where(F.col("file_id").between(*id_range))
-    hits = lookup(nearby, files, "file_id", "left_semi")
-    lines = snapshot(relevant_hits(hits, load.rules).distinct())
-    load.from_hits(lines)
+    The key is the ledger's first column. All the new keys of a micro-batch make one load, which is
+    finished before they enter the ledger. A further notice can only move ``first_notice_at`` back.
+    """
+    key = ledger.schema.names[0]
 
-    plays = lines.groupBy("file_id").agg(F.count_if(is_staged(load.rules)).alias("fact_rows"))
-    counts = line_counts(hits).drop("raw_rows").join(plays, "file_id", "left")
-    return in_batch(files.join(counts, "file_id", "left").fillna(0), load.batch_id)
+    def load(batch: DataFrame, number: int) -> None:
+        by_key = batch.where(F.col(key).isNotNull()).groupBy(key)
+        announced = snapshot(by_key.agg(F.min("received_at").alias("first_notice_at")))
+        known = snapshot(lookup(ledger.scan(), announced, key, "left_semi"))
+        noted = known.withColumnRenamed("first_notice_at", "noted_at").join(announced, key)
+        entries = noted.where(F.col("first_notice_at") < F.col("noted_at")).select(known.columns)
+        new = announced.join(known, key, "left_anti")
+        if keys := [row[key] for row in new.select(key).collect()]:
+            batch_id = batch_id_of(batch, number)
+            loaded = new.join(load_new(keys, batch_id), key, "left").fillna(0)
+            entries = entries.union(in_batch(loaded, batch_id).select(known.columns))
+        ledger.upsert(snapshot(entries), [key])
+
+    return run.start(notices, load)

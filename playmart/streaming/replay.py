@@ -13,8 +13,9 @@ from pyspark.sql.streaming import StreamingQuery
 from playmart.operators.sizing import task_count
 from playmart.session import FEW_LISTING_TASKS, in_parallel, session_defaults
 from playmart.sources import files
+from playmart.sources.arrivals import stream_file_names
 from playmart.sources.dataset import stream_table
-from playmart.sources.hit_csv import stream_hit_files, write_hit_files
+from playmart.sources.hit_csv import write_hit_files
 from playmart.sources.scratch import scratch_path
 from playmart.streaming.runner import StreamRun
 
@@ -54,12 +55,21 @@ class HitFileFeed(TableFeed):
     """Stored hit files, as ``file_id`` and ``body``, that arrive as one CSV file each."""
 
     def stream(self) -> DataFrame:
-        return stream_hit_files(self.spark, self.inbox)
+        """The names of the files that arrive in the inbox."""
+        return stream_file_names(self.spark, self.inbox)
 
     def _write(self, rows: DataFrame) -> None:
         write_hit_files(rows, self._waiting, partition_by=["wave"])
 
 
+class LandedFileFeed(HitFileFeed):
+    """Stored hit files that arrive in folders named for the hour of their ``landed_at``."""
+
+    def _write(self, rows: DataFrame) -> None:
+        hour = F.translate(F.col("landed_at").cast("string").substr(1, 13), " ", "T")
+        write_hit_files(rows.withColumn("landed", hour), self._waiting, ["wave", "landed"])
+
+
 def replay(feeds: Sequence[TableFeed], start: Callable[[StreamRun], StreamingQuery]) -> None:
     """Send all rows of the feeds through the job that ``start`` starts. List the largest first."""
     spark = feeds[0].spark

@@ -4,9 +4,12 @@ import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from playmart.schemas import LONG, columns
 from playmart.session import session_defaults
 from playmart.sources.scratch import scratch_scope, snapshot
 from playmart.sources.table import Table
@@ -58,6 +61,19 @@ class StreamRun:
         """
         return self.start(totals, lambda changed, _: table.upsert(snapshot(changed), key))
 
+    def once(
+        self, spark: SparkSession, number: int, schema: StructType, work: Callable[[], DataFrame]
+    ) -> DataFrame:
+        """The rows of ``work`` for a micro-batch, or those that an earlier attempt at it stored.
+
+        This is for changes that add to a table's own counts, and so must not be worked out twice.
+        """
+        numbered = StructType([*schema, *columns(micro_batch=LONG)])
+        journal = Table(spark, f"{self.checkpoint}/changes", numbered)
+        if not journal.exists() or journal.read().where(F.col("micro_batch") == number).isEmpty():
+            journal.replace(work().withColumn("micro_batch", F.lit(number)))
+        return journal.read().drop("micro_batch")
+
 
 def batch_id_of(batch: DataFrame, number: int) -> str:
     """A warehouse batch id that a replay of this micro-batch shares, and nothing else.

@@ -1,5 +1,6 @@
 """The star schema and its bookkeeping tables, as Parquet folders under one root."""
 
+import logging
 import re
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
@@ -9,21 +10,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
+from playmart.functions.times import dated, day_of
 from playmart.operators.combine import side_by_side, union_all
+from playmart.operators.sizing import fits_broadcast
 from playmart.schemas import (
+    DIM_DATE,
     DIMENSIONS,
-    FACT_PLAYS,
     LONG,
     REJECTED_HITS,
     STAGED_HITS,
     TEXT,
+    Dimension,
     Members,
     columns,
 )
 from playmart.session import in_parallel
 from playmart.sources.dataset import table_path
+from playmart.sources.fact_table import FactTable
 from playmart.sources.lease import lease
-from playmart.sources.table import BY_BATCH, BY_MONTH_AND_BATCH, Table
+from playmart.sources.table import BY_BATCH, BY_MONTH, BY_MONTH_AND_BATCH, Table
+
+log = logging.getLogger(__name__)
 
 MAIN_LANE = "main"
 
@@ -49,6 +56,7 @@ class Warehouse:
 
     * ``staging`` holds one batch per *lane*. Loads in different lanes stage side by side.
     * ``deltas`` hold the distinct values of the batch that was last loaded into ``dimensions``.
+    * The date dimension has a folder per month, so a load reads only the months of its batch.
     * ``facts`` has a folder per month and batch, so a retried batch replaces its own rows.
     * ``quarantine`` holds the hits that each batch could not read.
     * ``finished_batches`` records the batches that were loaded to their end.
@@ -64,9 +72,10 @@ class Warehouse:
         self.staging = self.table("staged_hits", STAGED_HITS, partitioning=columns(lane=TEXT))
         self.deltas = {dim: self.table(dim.delta_table, dim.delta_schema) for dim in DIMENSIONS}
         self.dimensions = {dim: self.table(dim.table, dim.schema) for dim in DIMENSIONS}
-        self.facts = self.table(
-            "fact_plays", FACT_PLAYS, partitioning=BY_MONTH_AND_BATCH, time_column="date_time"
+        self.dimensions[DIM_DATE] = self.table(
+            DIM_DATE.table, DIM_DATE.schema, partitioning=BY_MONTH, time_column="date_time"
         )
+        self.facts = FactTable.at(spark, table_path(self.root, "fact_plays"))
         self.quarantine = self.table("rejected_hits", REJECTED_HITS, partitioning=BY_BATCH)
         self.finished_batches = self.table(
             "finished_batches", _FINISHED_BATCHES, partitioning=BY_BATCH
@@ -80,6 +89,9 @@ class Warehouse:
     def open(cls, spark: SparkSession, root: str) -> "Warehouse":
         """The warehouse that must exist at ``root``, so a typo is not taken for an empty one."""
         warehouse = cls(spark, root)
+        if any(table.is_being_rewritten() for table in warehouse._rewritable_tables()):
+            with warehouse.star_lease():
+                log.info("Finished the rewrite of a table of %s", root)
         if not warehouse.facts.exists():
             raise FileNotFoundError(f"There is no warehouse at {root}")
         return warehouse
@@ -141,7 +153,8 @@ class Warehouse:
         """One row per column of the star's tables as their files have it, with the row counts."""
 
         def describe_table(name: str, table: Table) -> DataFrame:
-            stored = self.spark.read.parquet(table.path).drop(*table.partitioning.names)
+            bookkeeping = [*table.partitioning.names, "merged_from"]
+            stored = self.spark.read.parquet(table.path).drop(*bookkeeping)
             fields = [
                 F.struct(
                     F.lit(field.name).alias("column_name"),
@@ -160,7 +173,7 @@ class Warehouse:
         """Per batch: its fact rows, its rejected hits, and whether it was loaded to its end."""
         counts = side_by_side(
             ["batch_id"],
-            fact_rows=self.facts.scan(),
+            fact_rows=self.facts.scan_by_batch(),
             rejected_hits=self.quarantine.scan(),
             finished=self.finished_batches.scan(),
         )
@@ -170,6 +183,21 @@ class Warehouse:
         """The current rows of all four dimensions."""
         return {dimension: table.read() for dimension, table in self.dimensions.items()}
 
+    def members_near(self, dimension: Dimension, plays: DataFrame) -> DataFrame:
+        """At least those rows of a dimension that ``plays`` can match.
+
+        Of a large date dimension these are the days of the plays, so the cost of a load follows
+        its batch and not the history. A clock that says 1970 adds one day, not fifty years.
+        """
+        table = self.dimensions[dimension]
+        members = table.read()
+        if dimension != DIM_DATE or fits_broadcast(members):
+            return members
+        day = day_of("date_time")
+        days = [found for (found,) in dated(plays).select(day).distinct().collect()]
+        months = [{"month_start": first} for first in {found.replace(day=1) for found in days}]
+        return table.read(months).where(day.isin(days))
+
     @contextmanager
     def staged_batch(self, lane: str = MAIN_LANE) -> Iterator[DataFrame]:
         """The batch that is staged in a lane. No other writer can replace it during the block."""
@@ -195,6 +223,14 @@ class Warehouse:
         """The exclusive right to a staging lane."""
         return lease(self.spark, f"{self.root}/_leases/lane-{checked_name(lane)}")
 
-    def star_lease(self) -> AbstractContextManager[None]:
-        """The exclusive right to change dimensions and facts."""
-        return lease(self.spark, f"{self.root}/_leases/star")
+    @contextmanager
+    def star_lease(self) -> Iterator[None]:
+        """The exclusive right to change dimensions and facts, which are whole when it begins."""
+        with lease(self.spark, f"{self.root}/_leases/star") as newly_taken:
+            if newly_taken:
+                for table in self._rewritable_tables():
+                    table.finish_rewrite()
+            yield
+
+    def _rewritable_tables(self) -> list[Table]:
+        return [*self.dimensions.values(), self.facts]

@@ -69,6 +69,13 @@ def test_a_batch_handed_over_as_csv(warehouse, inbox, tmp_path):
     assert videos(warehouse) == ["a", "c"]
 
 
+def test_the_cycle_loads_a_staged_batch(warehouse, inbox, capsys):
+    playmart("stage", warehouse.root, inbox, "--batch-id", "day-1")
+    playmart("cycle", warehouse.root, "--batch-id", "day-1")
+    assert videos(warehouse) == ["a", "b", "c"]
+    assert "|2024-03-01 |3 " in capsys.readouterr().out
+
+
 def test_a_failed_step_raises_and_stops_the_later_ones(warehouse, inbox):
     with pytest.raises(UnreadableHitsError):
         playmart("load", warehouse.root, inbox, "--batch-id", "day-1", "--fail-on-rejects")
@@ -104,8 +111,9 @@ def test_upkeep_of_an_imported_star(spark, warehouse, inbox, tmp_path):
     )
     playmart("init", root, "--import-from", existing)
     assert playmart("check", root) == 1
-    for command in (["repair"], ["merge-videos"], ["prune-videos"], ["purge-videos", "block"]):
-        playmart(command[0], root, *command[1:])
+    for command in ("repair", "repair-fanout", "merge-videos", "prune-videos", "merge-batches"):
+        playmart(command, root)
+    playmart("purge-videos", root, "block")
     assert playmart("check", root) == 0
     assert bag(warehouse.members()[DIM_VIDEO]) == bag([(1, "a")])
 
@@ -143,12 +151,13 @@ def test_watching_a_folder(warehouse, inbox, tmp_path):
         ("track-trending {}/out {}/plays", "out", 4),
         ("track-bursts {}/out {}/plays", "out", 1),
         ("watch-notices {}/out {}/notices --hits {}/hits", "out/fact_plays.parquet", 1),
+        ("watch-objects {}/out {}/notices --store {}/inbox", "out/fact_plays.parquet", 2),
     ],
 )
 def test_stream_commands(spark, inbox, tmp_path, arguments, table, rows):
     write_parquet(tmp_path / "known/0.parquet", DIM_VIDEO.schema, [(1, "a")])
     write_parquet(tmp_path / "hits/0.parquet", RAW_HITS, [(1, 1, TIME, "a", "206")])
-    write_parquet(tmp_path / "notices/0.parquet", FILE_NOTICES, [(1, 1, NOON, "1.csv")])
+    write_parquet(tmp_path / "notices/0.parquet", FILE_NOTICES, [(1, 1, NOON, "clean.csv")])
     write_parquet(tmp_path / "plays/0.parquet", STAGED_HITS, [play("a")])
     words = [word.format(tmp_path) for word in arguments.split()]
     playmart(*words, "--checkpoint", tmp_path / "checkpoint")

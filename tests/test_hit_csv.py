@@ -15,7 +15,9 @@ from playmart.sources.hit_csv import (
     parse_hit_bodies,
     read_hit_files,
     records_of,
+    stream_hit_files,
 )
+from playmart.sources.scratch import scratch_path
 from playmart.sources.staged_csv import read_staged_csv, write_staged_csv
 from tests.odd_tables import MOMENTS, csv_text
 from tests.support import bag, frame, setting
@@ -38,7 +40,15 @@ def from_large_files(spark, folder, bodies):
     return from_files(spark, folder, bodies, large_file_bytes=1)
 
 
-@pytest.fixture(params=[from_bodies, from_files, from_large_files])
+def from_stream(spark, folder, bodies):
+    from_files(spark, folder, bodies)
+    hits, out = stream_hit_files(spark, str(folder)), scratch_path(spark, "streamed")
+    writer = hits.writeStream.trigger(availableNow=True)
+    writer.start(out, checkpointLocation=scratch_path(spark, "checkpoint")).awaitTermination()
+    return spark.read.schema(hits.schema).parquet(out)
+
+
+@pytest.fixture(params=[from_bodies, from_files, from_large_files, from_stream])
 def read(request, spark, tmp_path, monkeypatch):
     """Reads bodies with splits and pieces so small that many of them begin within a record."""
     monkeypatch.setattr(large_csv, "LINES_PER_PIECE", 3)
@@ -61,8 +71,6 @@ def test_random_records_come_back_as_written(read):
     for _ in range(25):
         sizes = rng.choices([1, 2, 3, 3, 3, 3, 4], k=120)
         records = [[random_field(rng) for _ in range(size)] for size in sizes]
-        # The next test has the records whose last field ends in CR.
-        records = [record for record in records if not record[-1].endswith("\r")]
         lines = [csv_text([record], rng.choice(["\n", "\r\n"])) for record in records]
         bodies.append("".join(rng.choice(["", "", "\n", "\r\n"]) + line for line in lines))
         for record in records[1:]:
@@ -71,18 +79,6 @@ def test_random_records_come_back_as_written(read):
     assert read(*bodies) == expected
 
 
-@pytest.mark.parametrize(
-    "read",
-    [
-        from_bodies,
-        from_large_files,
-        pytest.param(
-            from_files,
-            marks=pytest.mark.xfail(strict=True, reason="Spark gives it like the CR of a CRLF"),
-        ),
-    ],
-    indirect=True,
-)
 def test_a_quoted_carriage_return_at_the_end_of_a_record_is_kept(read):
     assert read('h\nt,x,"206\r"\n') == bag([("t", "x", "206\r", False)])
 
@@ -115,6 +111,26 @@ def test_control_characters_are_ordinary(read):
     assert read(body) == bag((*record, False) for record in records)
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_no_record_depends_on_its_place_in_a_task(spark, read, partitions):
+    marked = "h\n" + "\ufefft,x,206\n" * 3000
+    returns = '\rheader\nt,first,206\n\rt,x,206\nt,x,"206\r"\r\nt,last,206\r'
+    wide = "h\n" + "," * 21_000 + "\nt,after,206\n"
+    plain = [("t", title, "206", False) for title in ("first", "last", "after")]
+    unusual = [("\rt", "x", "206", False), ("t", "x", "206\r", False), CORRUPT]
+    with setting(spark, "spark.sql.shuffle.partitions", partitions):
+        found = read(marked, returns, wide)
+    assert found == bag([("\ufefft", "x", "206", False)] * 3000 + plain + unusual)
+
+
+def test_a_quote_that_is_never_closed_gathers_no_large_piece(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(large_csv, "LINES_PER_PIECE", 10)
+    hits = from_large_files(spark, tmp_path, ['h\nt,"open,206\n' + "t,x,206\n" * 5000])
+    assert bag(hits.select("title")) == {('"open',): 1, ("x",): 5000}
+    pieces = large_csv.whole_record_pieces(spark.read.text(str(tmp_path), lineSep="\n"))
+    assert pieces.agg(F.max(F.length("body"))).first()[0] < 200
+
+
 def test_a_very_long_field_is_read_whole(read):
     title = 'say "a",\n' * 300_000
     assert read(csv_text([["h"], ["t", title, "206"]])) == bag([("t", title, "206", False)])
@@ -154,12 +170,13 @@ def test_small_and_large_files_are_read_together(spark, tmp_path):
 
 
 def test_large_files_are_split_if_no_line_break_is_quoted(spark, tmp_path):
-    (tmp_path / "hits.csv").write_text("h\n" + 't,NULL,"1,206"\n' * 5000)
-    options = FileOptions(quoted_line_breaks=False, null_markers=["t"])
+    (tmp_path / "hits.csv").write_text("\r\n" + 't,NULL,"1,206"\r\n' * 5001 + "u,v,w\n" * 5000)
+    options = FileOptions(quoted_line_breaks=False, large_file_bytes=1000, null_markers=["t"])
     with setting(spark, "spark.sql.files.maxPartitionBytes", "10000"):
         hits = read_hit_files(spark, [str(tmp_path)], options)
         assert hits.select(F.spark_partition_id()).distinct().count() > 1
-        assert bag(hits.select("date_time", "title", "events")) == {(None, "NULL", "1,206"): 5000}
+        expected = {(None, "NULL", "1,206"): 5000, ("u", "v", "w"): 5000}
+        assert bag(hits.select(HIT_FIELDS.names)) == expected
 
 
 def test_staged_plays_survive_the_handover(spark, tmp_path):

@@ -7,7 +7,9 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from playmart.session import in_parallel
+from playmart.sources import files
 from playmart.sources.lease import LeaseError, lease
+from playmart.sources.table import Table
 from tests.support import Stop
 
 
@@ -58,6 +60,41 @@ def test_a_living_writer_keeps_its_lease_beyond_the_expiry(spark, tmp_path):
         assert isinstance(rival.exception(), LeaseError)
 
 
+def failing_renewals(monkeypatch, count):
+    """Makes the next renewals fail, as a store that cannot be reached does."""
+    touch, failures = files.touch, iter(range(count))
+
+    def unreliable(spark, path):
+        if files.exists(spark, path) and next(failures, None) is not None:
+            raise OSError("The store does not answer")
+        touch(spark, path)
+
+    monkeypatch.setattr(files, "touch", unreliable)
+
+
+def test_one_failed_renewal_lets_no_rival_in(spark, tmp_path, monkeypatch):
+    failing_renewals(monkeypatch, 1)
+    with lease(spark, str(tmp_path), expiry=4), ThreadPoolExecutor(1) as pool:
+        time.sleep(4.5)
+        rival = pool.submit(enter, spark, tmp_path, expiry=4, patience=0)
+        assert isinstance(rival.exception(), LeaseError)
+
+
+def test_a_holder_that_cannot_renew_writes_no_more(spark, tmp_path, monkeypatch):
+    table = Table(spark, str(tmp_path / "table"), spark.range(1).schema)
+    failing_renewals(monkeypatch, 1000)
+    with pytest.raises(LeaseError), lease(spark, str(tmp_path / "lease"), expiry=1):
+        time.sleep(0.6)
+        table.append(spark.range(1))
+    assert not table.exists()
+
+
+def test_a_holder_that_cannot_renew_loses_its_running_job(spark, tmp_path, monkeypatch):
+    failing_renewals(monkeypatch, 1000)
+    with pytest.raises(Exception, match="cancelled"), lease(spark, str(tmp_path), expiry=1):
+        spark.range(10**11, numPartitions=1).selectExpr("max(xxhash64(id))").collect()
+
+
 def test_all_parallel_steps_end_before_a_failure_is_raised(spark):
     ended = []
 

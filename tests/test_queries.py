@@ -1,6 +1,8 @@
 """Every ready-made query against its statement in SQL, run by DuckDB on the same tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+from operator import itemgetter
 
 import pytest
 
@@ -51,6 +53,8 @@ STATEMENTS = {
     loads.star_load_repaired_rejects: loads.ORIGINAL_AND_REPAIRED_BATCH_SQL,
     loads.star_load_rollback: loads.DAYS_WITH_EXACT_PLAYS_SQL,
     upkeep.dim_video_merge_duplicates: upkeep.MERGED_VIDEOS_SQL,
+    upkeep.fact_fanout_repair: upkeep.PLAYS_WITHOUT_FANOUT_SQL,
+    upkeep.star_upkeep_cycle: upkeep.MONTHLY_BALANCE_SQL,
     upkeep.dim_video_prune: upkeep.VIDEOS_IN_USE_SQL,
     upkeep.video_purge: upkeep.PURGED_VIDEOS_SQL,
     upkeep.dim_date_repair: upkeep.REPAIRED_DATES_SQL,
@@ -63,6 +67,7 @@ STATEMENTS = {
     checks.check_dimension_keys: checks.KEY_REPEATS_SQL,
     checks.check_not_null: checks.NULL_COUNTS_SQL,
     checks.check_text_lengths: checks.OVERLONG_TEXTS_SQL,
+    checks.check_stored_text: checks.STORED_TEXT_LENGTHS_SQL,
     checks.check_fact_orphans: checks.DANGLING_REFERENCES_SQL,
     checks.check_doubled_days: checks.DOUBLED_DAYS_SQL,
     feed.filter_funnel_counts: feed.FILTER_FUNNEL_SQL,
@@ -112,39 +117,75 @@ TESTED_OTHERWISE = {
     videos.video_variant_groups,
 }
 
+# These take other paths when no table is small enough to broadcast, as at scale.
+SIZE_DEPENDENT = [
+    dimensions.dim_date_load,
+    dimensions.dim_video_load,
+    dimensions.video_key_allocate,
+    facts.fact_append,
+    facts.lookup_miss_report,
+    loads.star_load_incremental,
+    upkeep.dim_video_merge_duplicates,
+    upkeep.fact_fanout_repair,
+    upkeep.fact_restate_days,
+    traffic.plays_cube,
+    videos.top_videos_daily,
+    videos.video_lifecycle,
+    videos.video_play_concentration,
+    streams.stream_new_videos,
+    streams.stream_late_plays,
+]
+CASES = [
+    *product(STATEMENTS, ["sample_dir", "odd_dir", "empty_dir"], ["spark"]),
+    *product(SIZE_DEPENDENT, ["odd_dir"], ["without_broadcasts"]),
+]
+
+
+@pytest.fixture(scope="module")
+def without_broadcasts(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark):
+def outcomes(request):
     """The selected cases' results. A few run at once, as each leaves most cores idle."""
 
-    def run(query, folder):
-        result = query(spark, folder)
+    def run(query, folder, session):
+        result = query(session, folder)
         return result.columns, result.collect()
 
     cases = [
-        item.callspec.params
+        itemgetter("query", "tables", "session")(item.callspec.params)
         for item in request.session.items
         if item.originalname == test_query_matches_its_statement.__name__
     ]
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with ThreadPoolExecutor(max_workers=6) as pool:
         yield {
-            (case["query"], case["tables"]): pool.submit(
-                run, case["query"], request.getfixturevalue(case["tables"])
-            )
-            for case in cases
+            (query, *fixtures): pool.submit(run, query, *map(request.getfixturevalue, fixtures))
+            for query, *fixtures in cases
         }
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(request, outcomes, query, tables):
-    columns, rows = outcomes[query, tables].result()
+@pytest.mark.parametrize(("query", "tables", "session"), CASES)
+def test_query_matches_its_statement(request, outcomes, query, tables, session):
+    columns, rows = outcomes[query, tables, session].result()
     expected_columns, expected_rows = run_sql(request.getfixturevalue(tables), STATEMENTS[query])
     assert columns == expected_columns
     assert bag(rows) == bag(expected_rows)
 
 
+@pytest.mark.parametrize("query", [loads.star_load_whole_files, streams.stream_notice_load])
+def test_reported_fact_rows_add_up_to_the_stored_ones(
+    spark, sample_dir, warehouse, monkeypatch, query
+):
+    monkeypatch.setattr(f"{query.__module__}.sandbox", lambda data: warehouse)
+    reported = sum(file.fact_rows for file in query(spark, sample_dir).collect())
+    assert reported == warehouse.facts.read().count() > 0
+
+
 def test_every_query_is_covered():
     assert set(all_queries().values()) == {*STATEMENTS, *TESTED_OTHERWISE}
 

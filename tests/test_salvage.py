@@ -33,6 +33,7 @@ def files(spark, *bodies):
         ("Web|a, b,206", "regrouped", "Web|a, b", "206"),
         ('Web|a,"1,206",extra', "regrouped", "Web|a", "1,206"),
         ('"Web|a', "lost", None, None),
+        ('"101,206,207"', "lost", None, None),
     ],
 )
 def test_damage_stays_within_its_record(spark, damaged, outcome, title, events):

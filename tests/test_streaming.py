@@ -4,13 +4,15 @@ from datetime import timedelta
 from itertools import count
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from playmart.queries import streams
 from playmart.schemas import DIM_VIDEO, FILE_NOTICES, RAW_HITS, STAGED_HITS
+from playmart.sources.arrivals import folder_store, stream_file_names
 from playmart.sources.dataset import SCHEMAS, Dataset, stream_table
-from playmart.sources.hit_csv import stream_hit_files
-from playmart.streaming import bursts, counters, dedupe, lateness, loads
+from playmart.sources.hit_csv import FileOptions
+from playmart.streaming import bursts, counters, dedupe, lateness, loads, rejects
 from playmart.streaming.runner import StreamRun
 from tests.odd_tables import odd_tables
 from tests.support import (
@@ -20,6 +22,7 @@ from tests.support import (
     bag,
     data_files,
     play,
+    setting,
     sql_rows,
     stored_plays,
     write_parquet,
@@ -64,12 +67,6 @@ TRACKERS = {
         counters.count_hourly_plays,
         streams.HOURLY_PLAYS_SQL,
     ),
-    "rejects": (
-        "hit_files",
-        counters.reject_rates_table,
-        counters.monitor_rejects,
-        streams.REJECT_RATES_SQL,
-    ),
     "new videos": (
         "raw_hits",
         counters.new_videos_table,
@@ -164,7 +161,7 @@ def test_each_arriving_file_is_loaded_once(spark, tmp_path, warehouse, run):
     inbox.mkdir()
 
     def start(attempt):
-        return loads.load_on_arrival(stream_hit_files(spark, str(inbox)), warehouse, attempt)
+        return loads.load_on_arrival(stream_file_names(spark, str(inbox)), warehouse, attempt)
 
     # The record with two fields is made up for the test.
     (inbox / "1.csv").write_text(f"header\n{TIME},Web|b,206\ncut,off\n")
@@ -201,3 +198,106 @@ def test_each_announced_file_is_loaded_once(spark, tmp_path, warehouse, run):
     ledger = [(1, earlier, 2, 1), (3, NOON, 1, 1), (4, NOON, 0, 0)]
     assert bag(loads.file_ledger(warehouse).read()) == bag(ledger)
     assert stored_plays(warehouse, "video") == {("read twice",): 1, ("c",): 1}
+
+
+def test_each_announced_object_is_loaded_once(spark, tmp_path, warehouse, run):
+    inbox, store, odd_key = tmp_path / "inbox", tmp_path / "store", "day 1/[a+b]%41.csv"
+    (store / "day 1").mkdir(parents=True)
+    # The record with two fields is made up for the test.
+    (store / odd_key).write_text(f"h\n{TIME},Web|a,206\n{TIME},a,206\n{TIME},Web|,206\ncut,off\n")
+    (store / "empty.csv").touch()
+    for path in (store / "unannounced.csv", tmp_path / "outside.csv"):
+        path.write_text(f"h\n{TIME},unwanted,206\n")
+    earlier = NOON - timedelta(hours=1)
+
+    def start(attempt):
+        notices = stream_table(spark, str(inbox), FILE_NOTICES)
+        objects = folder_store(spark, str(store))
+        return loads.load_objects_on_notice(notices, objects, warehouse, attempt)
+
+    missing = ["absent.csv", "day 1", "*.csv", "../outside.csv"]
+    keys = [odd_key, odd_key, "empty.csv", *missing]
+    deliver(inbox, FILE_NOTICES, [(1, None, NOON, key) for key in keys])
+    run(start, stop_first=True)
+    deliver(inbox, FILE_NOTICES, [(2, None, earlier, odd_key)])
+    run(start)
+
+    found = [(odd_key, earlier, True, 4, 3, 1), ("empty.csv", NOON, True, 0, 0, 0)]
+    not_found = [(key, NOON, False, 0, 0, 0) for key in missing]
+    assert bag(loads.object_ledger(warehouse).read()) == bag(found + not_found)
+    assert stored_plays(warehouse, "video") == {("a",): 2, (None,): 1}
+    assert bag(warehouse.quarantine.read().select("reason")) == {("corrupt_record",): 1}
+
+
+def test_a_large_arriving_file_takes_several_tasks(spark, tmp_path, warehouse, run, monkeypatch):
+    inbox, tasks = tmp_path / "inbox", []
+    inbox.mkdir()
+    (inbox / "large.csv").write_text("h\n" + f'{TIME},"two\nlines",206\n' * 30_000)
+
+    def count_by_task(_, hits):
+        whole = hits.where("title = 'two\nlines'").selectExpr("spark_partition_id() AS task")
+        tasks.extend(row["count"] for row in whole.groupBy("task").count().collect())
+
+    def start(attempt):
+        names, options = stream_file_names(spark, str(inbox)), FileOptions(large_file_bytes=1000)
+        return loads.load_on_arrival(names, warehouse, attempt, options=options)
+
+    monkeypatch.setattr(loads.Load, "from_hits", count_by_task)
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+        run(start)
+    assert max(tasks) < sum(tasks) == 30_000
+
+
+def test_the_reject_monitor_counts_each_landed_file_once_even_if_empty(spark, tmp_path, run):
+    inbox, table = tmp_path / "inbox", rejects.reject_rates_table(spark, str(tmp_path / "table"))
+    hours = [inbox / f"landed=2024-03-10T0{hour}" for hour in (2, 3)]
+
+    def start(attempt):
+        return rejects.monitor_rejects(stream_file_names(spark, str(inbox)), table, attempt)
+
+    for folder in hours:
+        folder.mkdir(parents=True)
+    # The record with two fields is made up for the test.
+    (hours[0] / "a b.csv").write_text("h\ncut,off\n" + f"{TIME},a,206\n" * 49)
+    (hours[1] / "empty.csv").touch()
+    # With this interval Spark lists the second micro-batch together with the first.
+    with setting(spark, "spark.sql.streaming.fileSource.log.compactInterval", 2):
+        run(start)
+        assert not any(hour.alert for hour in table.read().collect())
+        (hours[0] / "c.csv").write_text("h\nyesterday,a,206\n")
+        run(start, stop_first=True)
+    expected = [(at("2024-03-10 02:00"), 2, 51, 2, True), (at("2024-03-10 03:00"), 1, 0, 0, False)]
+    assert bag(table.read()) == bag(expected)
+
+
+@pytest.mark.parametrize("name", ["new videos", "bursts", "lateness"])
+def test_one_more_row_rewrites_little_of_what_is_stored(spark, tmp_path, empty_dir, run, name):
+    inbox, notices, path = tmp_path / "inbox", tmp_path / "notices", str(tmp_path / "table")
+    times = [NOON + timedelta(minutes=5 * n) for n in range(3000)]
+    hits = [(n // 100 * 256, n, time.isoformat(), f"v{n}", "206") for n, time in enumerate(times)]
+    plays = [play(f"v{n}", time) for n, time in enumerate(times)]
+    schema, rows = (STAGED_HITS, plays) if name == "bursts" else (RAW_HITS, hits)
+    notices.mkdir()
+
+    def start(attempt):
+        arriving = stream_table(spark, str(inbox), schema)
+        if name == "bursts":
+            return bursts.track_bursts(arriving, bursts.bursts_table(spark, path), attempt)
+        if name == "new videos":
+            known = Dataset(spark, empty_dir)["dim_video"]
+            table = counters.new_videos_table(spark, path)
+            return counters.track_new_videos(arriving, known, table, attempt)
+        announced = stream_table(spark, str(notices), FILE_NOTICES)
+        table = lateness.lateness_table(spark, path)
+        return lateness.track_lateness(arriving, announced, table, attempt)
+
+    def stored():
+        files = data_files(Path(path)) | data_files(tmp_path / "checkpoint")
+        return {file: pq.read_metadata(file).num_rows for file in files}
+
+    deliver(inbox, schema, rows)
+    run(start)
+    before = stored()
+    deliver(inbox, schema, rows[-1:])
+    run(start)
+    assert 0 < sum(size for file, size in stored().items() if file not in before) < len(rows) / 8

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.schemas import LONG, TEXT, TIME, columns
+from playmart.sources.change_log import ChangeLog
 from playmart.sources.scratch import scratch_scope, shared_folder, snapshot
 from playmart.sources.table import BY_MONTH_AND_BATCH, Table
-from tests.support import at, bag, data_files, frame, write_parquet
+from tests.support import at, bag, data_files, frame, setting, write_parquet
 
 NAMES = columns(id=LONG, name=TEXT)
 JANUARY, FEBRUARY = at("2024-01-31 23:59:59"), at("2024-02-01 00:00:00")
@@ -110,6 +111,28 @@ def test_truncate(monthly, partition, left):
     assert ids(monthly) == left
 
 
+@pytest.mark.parametrize("time", [JANUARY, None], ids=["one hour", "no time"])
+def test_equal_rows_are_written_by_several_tasks(spark, monthly, time):
+    values = F.lit(time).cast(TIME), F.lit(9), F.lit("hot")
+    rows = spark.range(64_000, numPartitions=32).select(*values).toDF("time", "id", "batch_id")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
+        monthly.append(rows)
+    written = monthly.scan([{"batch_id": "hot"}]).groupBy(F.input_file_name()).count()
+    sizes = [file["count"] for file in written.collect()]
+    assert sum(sizes) == 64_000
+    assert max(sizes) < 0.6 * sum(sizes)
+
+
+def test_a_change_log_stays_right_within_a_ring_of_folders(spark, tmp_path):
+    log, expected = ChangeLog(spark, str(tmp_path), NAMES, ["id"], period=2), {}
+    for version in (0, 1, 2, 2, 3, 4, 5, 5):
+        changed = {version: "once", -1: f"version {version}"} if version != 4 else {}
+        log.write(frame(spark, NAMES, changed.items()), version)
+        expected |= changed
+    assert bag(log.read()) == bag(expected.items())
+    assert len(list(tmp_path.glob("turn=*"))) == 4
+
+
 def test_scratch_data_lives_in_the_shared_folder_until_its_scope_ends(spark):
     lasting = snapshot(spark.range(3))
     with scratch_scope(spark):

@@ -6,15 +6,20 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playmart.plans import exports, fact_upkeep, repairs, video_upkeep
+from playmart.plans.cycle import monthly_balance, run_cycle
+from playmart.plans.dimensions import load_dimension
 from playmart.plans.facts import append_facts, append_missing_facts
+from playmart.plans.load import Load
 from playmart.plans.summary import DailySummary
 from playmart.quality.constraints import dangling_references, doubled_days
 from playmart.queries.upkeep import star_dev_extract
 from playmart.schemas import DIM_DATE, DIM_PLATFORM, DIM_SITE, DIM_VIDEO, DIMENSIONS, FACT_PLAYS
 from playmart.sources.dataset import Dataset
-from playmart.sources.table import Table
+from playmart.sources.table import BY_BATCH, Table
+from playmart.warehouse import Warehouse
 from tests.support import NOON, Stop, at, bag, data_files, fill, frame, play, sql_rows, staged
 
 OLD, KEPT = at("2023-08-31 23:59:59"), at("2023-09-01 00:00:00")
@@ -156,6 +161,108 @@ def test_each_batch_counts_once_in_the_summary(spark, star):
     assert bag(noon.select("platform", "plays")) == bag([("iPhone", 4), (None, 2)])
 
 
+def summary_is_balanced(star):
+    balance = monthly_balance(star, "any").where("month_start IS NOT NULL").collect()
+    return all(row.summary_plays == row.detail_plays + row.archived_plays for row in balance)
+
+
+def test_the_summary_follows_a_rollback_and_keeps_archived_days(spark, star):
+    summary = DailySummary(star)
+    summary.refresh()
+    wrong = [play("pending", NEXT_DAY, platform="iPad")] * 2 + [play("b", OLD)]
+    for plays in (wrong, [play("pending", NEXT_DAY)]):
+        Load(star, "day").roll_back()
+        Load(star, "day").from_plays(staged(spark, *plays))
+        summary.merge(staged(spark, *plays), "day")
+        assert summary_is_balanced(star)
+        fact_upkeep.archive_old_plays(star)
+        summary.refresh()
+    assert summary_is_balanced(star)
+    assert plays_by(star, "tier") == {"archive": 2, "detail": 6}
+
+
+def test_a_cycle_that_keeps_stopping_counts_every_play_once(star):
+    fill(star, staged_hits=[play("a", OLD), play("new"), play("new", None)])
+    for last in ("fact_plays", "archived_plays"):
+        with pytest.raises(Stop):
+            run_cycle(star, "day", after_step=lambda table, last=last: table == last and stop())
+    assert bag(run_cycle(star, "day")) == bag(
+        [
+            (date(2023, 8, 1), 2, 0, 4, 4, 1),
+            (date(2023, 9, 1), 0, 1, 0, 1, 1),
+            (date(2024, 3, 1), 2, 5, 0, 5, 2),
+            (None, 1, 2, 0, 0, 0),
+        ]
+    )
+
+
+def crash_within_commit(monkeypatch, tmp_path, table):
+    """The next replacement of the table's folders stops when the old ones are gone."""
+    replace = Table.replace
+
+    def crash(self, *arguments):
+        if self is not table:
+            return replace(self, *arguments)
+        monkeypatch.undo()
+        for folder in Path(table.path).glob("slot=*"):
+            folder.rename(tmp_path / "deleted")
+        raise Stop
+
+    monkeypatch.setattr(Table, "replace", crash)
+
+
+def test_a_stop_within_the_swap_of_a_dimension_loses_no_member(spark, star, monkeypatch, tmp_path):
+    crash_within_commit(monkeypatch, tmp_path, star.dimensions[DIM_VIDEO])
+    with pytest.raises(Stop):
+        video_upkeep.merge_duplicate_videos(star)
+    load_dimension(star, DIM_VIDEO, staged(spark, play("a"), play("new")))
+    assert member_ids(star) == [1, 3, 4, 5, 6]
+
+
+def test_fifty_batches_merge_and_can_still_be_rolled_back(spark, star, monkeypatch, tmp_path):
+    loaded = [(time, 1, 1, n % 3, f"b{n}") for n in range(51) for time in (OLD, NOON)]
+    rows = frame(spark, StructType([*FACT_PLAYS, *BY_BATCH]), loaded)
+    star.facts.append(rows)
+    finished = rows.where("batch_id != 'b50'").select("batch_id").distinct()
+    star.finished_batches.append(finished.withColumn("finished_at", F.current_timestamp()))
+    before = bag(star.facts.scan_by_batch())
+
+    crash_within_commit(monkeypatch, tmp_path, star.facts)
+    with pytest.raises(Stop):
+        fact_upkeep.merge_batch_folders(star)
+    assert bag(Warehouse.open(spark, star.root).facts.scan_by_batch()) == before
+    # The imported history and the unfinished batch keep their folders.
+    assert len(list(Path(star.facts.path).glob("month_start=2024-03-01/batch_id=*"))) == 3
+
+    fact_upkeep.archive_old_plays(star)
+    Load(star, "b7").roll_back()
+    assert plays_by(star, "tier") == {"archive": 52, "detail": 55}
+    assert star.facts.scan_by_batch().where("batch_id = 'b7'").isEmpty()
+
+
+def test_only_the_copies_of_a_fanned_out_play_are_deleted(warehouse):
+    kept = [(NOON, 2)] * 2 + [(None, 1), (OLD, 2), (NOON, 3), (NOON, 4), (NOON, None), (NOON, 9)]
+    facts = [(time, None, 1, video_id) for time, video_id in [*kept, (NOON, 1), (None, 2)]]
+    fill(warehouse, dim_video=[(1, "a"), (2, "a"), (3, None), (4, None)], fact_plays=facts)
+    video_upkeep.remove_fanned_out_plays(warehouse)
+    assert bag(warehouse.facts.read().select("date_time", "video_id")) == bag(kept)
+    files = files_of(warehouse)
+    video_upkeep.remove_fanned_out_plays(warehouse)
+    assert files_of(warehouse) == files
+
+
+def test_a_load_reads_only_its_own_months_of_a_large_date_dimension(spark, star, no_broadcast):
+    # Any read of this file, which is damaged for the test, would fail the load.
+    (other_month,) = data_files(Path(star.dimensions[DIM_DATE].path, "month_start=2023-09-01"))
+    other_month.write_text("damaged")
+    batch = staged(spark, play("pending"), play("pending", at("1970-01-01 00:00:07")))
+    load_dimension(star, DIM_DATE, batch)
+    append_facts(star, batch, "day")
+    added = star.facts.read([{"batch_id": "day"}]).select(F.year("date_time"))
+    assert bag(added) == {(2024,): 2, (1970,): 1}
+    assert star.members_near(DIM_DATE, batch).count() == 3
+
+
 def test_a_month_of_the_compact_table_can_be_read_alone(star, tmp_path):
     facts = star.facts.read()
     compact = fact_upkeep.compact_facts(facts.union(facts), str(tmp_path / "compact"))
