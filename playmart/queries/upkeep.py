@@ -288,7 +288,7 @@ _MEMBERS_MATCHED = " * ".join(
 )
 MONTHLY_BALANCE_SQL = f"""
 WITH plays AS (
-    SELECT date_time, {_MEMBERS_MATCHED} AS added, added AS plays FROM staged_hits s
+    SELECT *, added AS plays FROM (SELECT date_time, {_MEMBERS_MATCHED} AS added FROM staged_hits s)
     UNION ALL SELECT date_time, 0, 1 FROM fact_plays)
 SELECT date_trunc('month', date_time)::DATE AS month_start, sum(added)::BIGINT AS batch_rows,
     sum(if(is_old, 0, plays))::BIGINT AS detail_plays,
