@@ -113,18 +113,23 @@ class _Matcher:
         commonest = F.max(F.struct("count", "label"))["label"].alias("commonest")
         mixed = self._of_several(labelled.groupBy(*_LIST, "label").count(), _LIST, commonest)
         rest = lookup(labelled, mixed, _LIST, "inner").where(F.col("label") != F.col("commonest"))
-        other = F.struct("node", "size", "left", "label").alias("other")
-        meetings = lookup(labelled, self._store(rest.select(*_LIST, other)), _LIST, "inner")
+        others = rest.select(*_LIST, F.struct("node", "size", "left", "label").alias("other"))
+
+        # A long list has few shapes of entries, and most of those are out of reach as a whole.
+        shapes = self._store(labelled.select(*_LIST, "size", "left").distinct())
+        sought = self._store(lookup(others, shapes, _LIST, "inner").where(self._is_within_reach()))
+        meetings = lookup(labelled, sought, shapes.columns, "inner")
         return meetings.where(F.col("label") != F.col("other.label"))
 
-    def _similar(self, meetings: DataFrame) -> DataFrame:
-        """The similar pairs, ``a`` below ``b``, among entries that met an ``other`` in some list.
+    def _is_within_reach(self) -> Column:
+        """In the list of their rarest common signature, two nodes share at most what is left."""
+        overlap = F.least("left", "other.left")
+        return overlap >= self.bound * (F.col("size") + F.col("other.size") - overlap)
 
-        In the list of their rarest common signature, two nodes can share only what both have left.
-        """
-        overlap, ends = F.least("left", "other.left"), ("node", "other.node")
-        reachable = overlap >= self.bound * (F.col("size") + F.col("other.size") - overlap)
-        pairs = meetings.where(reachable).select(F.least(*ends), F.greatest(*ends)).toDF("a", "b")
+    def _similar(self, meetings: DataFrame) -> DataFrame:
+        """The similar pairs, ``a`` below ``b``, among entries that met an ``other`` in a list."""
+        ends = F.least("node", "other.node"), F.greatest("node", "other.node")
+        pairs = meetings.where(self._is_within_reach()).select(*ends).toDF("a", "b")
         pairs = compared = self._store(pairs.distinct())
 
         wanted = self._store(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct())
