@@ -5,6 +5,8 @@ stored as Parquet in the cluster's shared folder. All but the last return their
 The docstrings of the operators say what becomes of nulls, ties and repeated rows.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +15,10 @@ from playmart.llm.decontamination import drop_contaminated
 from playmart.llm.language_id import keep_identified, train_language_id
 from playmart.llm.mixing import mix_sources
 from playmart.llm.queries import corpus_table, cycled_weights, is_held_out
-from playmart.llm.sharding import assign_shards
+from playmart.llm.sharding import assign_shards, write_shards
 from playmart.llm.simhash import drop_near_duplicates
-from playmart.sources.scratch import snapshot_outcome
+from playmart.session import build_session
+from playmart.sources.scratch import scratch_scope, snapshot_outcome
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +61,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = snapshot_outcome(spark, partial(stage, spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and keep nothing but the shards."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="the new folder for the shards")
+    args, spark = parser.parse_args(arguments), build_session()
+    with scratch_scope(spark):
+        write_shards(run(spark, args.folder), args.out)
+
+
+if __name__ == "__main__":
+    main()

@@ -8,7 +8,7 @@ import pytest
 import corpus_pipeline
 from playmart.sources.dataset import table_path
 from playmart.sources.scratch import snapshot
-from tests.llm.corpus import documents, odd_rows, prose, with_clashes
+from tests.llm.corpus import DOCUMENTS, documents, odd_rows, prose, with_clashes
 from tests.support import frame
 
 ITEM = prose(random.Random(9), 20)
@@ -43,8 +43,9 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, folder):
     assert positions == list(range(mixed.total()))
 
 
-def test_an_empty_corpus_gives_empty_shards(spark, folder):
-    documents(spark, []).write.parquet(table_path(folder, "documents"))
-    shards = corpus_pipeline.run(spark, folder)
-    assert shards.columns == ["doc_id", "text", "lang", "source", "row_number", "shard", "slot"]
-    assert shards.collect() == []
+@pytest.mark.parametrize("rows", [[], [(1, "kalo mina", "aa", "web")]], ids=["none", "one"])
+def test_the_command_shards_the_smallest_corpora(spark, folder, tmp_path, rows):
+    documents(spark, rows).write.parquet(table_path(folder, "documents"))
+    corpus_pipeline.main([folder, str(tmp_path / "shards")])
+    shards = spark.read.schema(DOCUMENTS).parquet(str(tmp_path / "shards"))
+    assert {row[:4] for row in shards.collect()} == set(rows)

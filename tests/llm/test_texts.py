@@ -48,4 +48,4 @@ def test_blocks_keep_texts_whole():
 def test_bytes_that_are_no_utf8_become_replacement_characters(spark):
     broken = F.unhex(F.lit("61FF62")).cast("string")
     seen = spark.range(1).select(map_texts(lambda texts: texts, broken, "string"))
-    assert seen.first()[0] == "a�b"
+    assert seen.first()[0] == "a\N{REPLACEMENT CHARACTER}b"
