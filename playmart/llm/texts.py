@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 # Small enough for a block's arrays to stay in the processor's cache.
 _BLOCK_BYTES = 512 * 1024
+_LARGE_BUFFER_BYTES = 16 * 1024 * 1024
 # A translation of UTF-8 that lower-cases A-Z and blanks all ASCII but letters and digits.
 _FOLD = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)).lower()
 _SIGNS_BEYOND_ASCII = r"[^\x00-\x7F\pL\pM\pN]+"
@@ -28,6 +29,8 @@ def slices_within(costs: np.ndarray, budget: int) -> Iterator[slice]:
 
 def text_blocks(texts: pa.Array) -> Iterator[pa.Array]:
     """The texts, whole and in order, in blocks of bounded size. Null becomes the empty text."""
+    # Once a large buffer was freed, glibc reuses smaller ones instead of mapping each anew.
+    np.empty(_LARGE_BUFFER_BYTES, np.uint8)
     filled = texts.fill_null("")
     sizes = pc.binary_length(filled).to_numpy() + 1
     return (filled[part] for part in slices_within(sizes, _BLOCK_BYTES))
