@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from playmart.llm.grouping import with_first_of_group
 from playmart.llm.spotsigs import SpotSettings, resemblance, spot_signatures
+from playmart.operators.components import connected_components
 from playmart.operators.lookup import lookup
 from playmart.operators.sizing import task_count
 from playmart.sources.scratch import snapshot, snapshot_outcome
@@ -52,8 +53,8 @@ class _Matcher:
     def classes(self) -> DataFrame:
         members = self._members()
         entries = self._with_pivots(self._index(members))
-        to_pivots = self._similar(entries)
-        links = to_pivots.union(self._similar(self._unsettled(entries, to_pivots)))
+        labels = connected_components(self._similar(entries)).toDF("node", "label")
+        links = self._similar(self._unsettled(entries, labels)).union(labels)
         grouped = with_first_of_group(members.drop("row"), links, "doc_id")
         return grouped.select("doc_id", F.col("first").alias("class_id"))
 
@@ -99,14 +100,12 @@ class _Matcher:
         entries = lookup(index, pivots, _LIST, "inner")
         return self._store(entries.where(F.col("node") != F.col("other.node")))
 
-    def _unsettled(self, entries: DataFrame, links: DataFrame) -> DataFrame:
-        """Each entry with any ``other`` of its list to which the links show no connection.
+    def _unsettled(self, entries: DataFrame, labels: DataFrame) -> DataFrame:
+        """Each entry with any ``other`` of its list that it is not yet known to be connected with.
 
         Nodes with the same label are connected. Those with a list's commonest label only meet the
         rest of the list.
         """
-        ends = links.select(F.expr("stack(2, a, a, b, a) AS (node, label)"))
-        labels = self._store(ends.groupBy("node").agg(F.min("label").alias("label")))
         labelled = lookup(entries.drop("other"), labels, "node")
         labelled = self._store(labelled.withColumn("label", F.coalesce("label", "node")))
 
