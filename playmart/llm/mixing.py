@@ -77,7 +77,11 @@ def plan_mix(
 
     offset = F.pmod(F.xxhash64(F.lit(settings.seed), "key.group"), F.lit(_PARTS))
     copies = F.floor(((F.col("before") + offset) % _PARTS + F.col("amount")) / _PARTS)
-    return with_sum_before(laid_out(sized), laid_out(sizes)).select(
+    # Long documents lie side by side in this order. With this cost, a range gets at most about
+    # twice its share of the words, and of the rows.
+    mean_size = sizes.agg(F.avg("size")).first()[0] or 1
+    cost = F.col("key.size") / mean_size + 1
+    return with_sum_before(laid_out(sized), laid_out(sizes), cost).select(
         "row", "key.size", "source_size", "target", copies.cast("int").alias("copies")
     )
 

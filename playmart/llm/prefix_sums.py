@@ -1,6 +1,6 @@
 """Running sums within groups of any size, with a single shuffle of the rows.
 
-The order is cut into ranges of about equally many rows, so that a large group spans many tasks. A
+The order is cut into ranges of about equal cost, so that a large group spans many tasks. A
 narrow copy of the keys gives the bounds of the ranges, and the sum that each range carries over
 from those before it. The rows themselves are moved once and never stored.
 """
@@ -19,19 +19,20 @@ from playmart.sources.scratch import snapshot
 _KEYS_PER_RANGE = 32
 
 
-def with_sum_before(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def with_sum_before(rows: DataFrame, keys: DataFrame, cost: Column | int = 1) -> DataFrame:
     """Add ``before``: the sum of ``amount`` over the earlier rows of the same group.
 
     ``rows`` have an integer ``amount`` and a struct ``key`` that gives their order, and whose first
     field is their ``group``. Rows with equal keys come in any order. ``keys`` has these two columns
-    of the same rows, from a source that is cheap to read several times.
+    of the same rows, from a source that is cheap to read several times. Where rows differ much in
+    size, their ``cost`` tells that from the key.
     """
-    bounds = range_bounds(keys, shuffle_partitions(keys.sparkSession))
+    bounds = range_bounds(keys, shuffle_partitions(keys.sparkSession), cost)
     if any(lower == upper for lower, upper in pairwise(bounds)):
         # One key fills whole ranges. Its rows are stored with numbers that tell them apart.
         numbered = F.col("key").withField("repeat", F.monotonically_increasing_id())
         told_apart = snapshot(rows.withColumn("key", numbered))
-        summed = with_sum_before(told_apart, told_apart)
+        summed = with_sum_before(told_apart, told_apart, cost)
         return summed.withColumn("key", F.col("key").dropFields("repeat"))
 
     placed = {
@@ -50,10 +51,10 @@ def with_sum_before(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return summed.select(*rows.columns, before.alias("before"))
 
 
-def range_bounds(keys: DataFrame, ranges: int) -> list[dict]:
+def range_bounds(keys: DataFrame, ranges: int, cost: Column | int = 1) -> list[dict]:
     """Ascending values of the struct column ``key`` that cut it into about as many ``ranges``."""
-    share = min(1.0, _KEYS_PER_RANGE * ranges / max(1, keys.count()))
-    inspected = keys.select("key").sample(share, seed=0)
+    total = keys.agg(F.sum(F.lit(cost))).first()[0] or 1
+    inspected = keys.where(F.rand(seed=0) < F.lit(cost) * (_KEYS_PER_RANGE * ranges / total))
     in_order = F.sort_array(F.collect_list("key"))
     bounds = F.filter(in_order, lambda _, place: (place + 1) % _KEYS_PER_RANGE == 0)
     return json.loads(inspected.agg(F.to_json(bounds)).first()[0])

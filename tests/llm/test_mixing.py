@@ -74,6 +74,16 @@ def test_only_sources_with_a_positive_weight_are_taken_and_no_python_runs(spark,
     assert not any(node in plan for node in ("Python", "Arrow", "Pandas"))
 
 
+def test_the_longest_documents_do_not_gather_in_one_task(spark):
+    sizes = "if(id % 20 = 0, 10000 + id, 10) AS words"
+    docs = spark.range(20_000, numPartitions=2).selectExpr("id AS doc_id", "'a' AS source", sizes)
+    with setting(spark, "spark.sql.shuffle.partitions", 24):
+        plan = plan_mix(docs, frame(spark, WEIGHTS, [("a", 1.0)]), size=F.col("words"))
+        by_task = plan.withColumn("task", F.spark_partition_id()).groupBy("task").sum("size")
+        words = [total for _, total in by_task.collect()]
+    assert max(words) < 3.5 * sum(words) / 24
+
+
 def test_an_empty_table(no_docs):
     assert mix_sources(no_docs, cycled_weights(no_docs)).collect() == []
 
