@@ -2,7 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, works on all that the stage before it kept, and is
 stored as Parquet in the cluster's shared folder. All but the last return their input's columns.
-The docstrings of the operators say what becomes of nulls, ties and repeated rows.
+
+In every stage, texts of any length are read whole, an empty table gives an empty one, and extra
+columns pass through under any name, but for the three that the last stage sets.
 """
 
 from argparse import ArgumentParser
@@ -22,27 +24,47 @@ from playmart.sources.scratch import scratch_scope, snapshot_outcome
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or are not clearly in a labelled language."""
+    """Drop the texts that are null, have no letter, or are not clearly in a labelled language.
+
+    Only the text decides, so repeated rows stay or go together. A row with a null id or language
+    teaches nothing and is judged like any other. Without any label, all texts with a letter stay.
+    """
     return keep_identified(docs, train_language_id(docs.where(~is_held_out())))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group whose SimHashes of 3-word shingles link within 3 bits."""
+    """Keep the smallest id of each group whose SimHashes of 3-word shingles link within 3 bits.
+
+    Null and wordless texts are one group. A null id comes last, rows with one id are ordered by
+    content, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that repeat ten words in a row of a benchmark item, or a shorter item."""
+    """Drop the documents that repeat ten words in a row of a benchmark item, or a shorter item.
+
+    Null and empty texts stay, and so does everything if the benchmark has no words. Only the text
+    decides, so repeated rows stay or go together, and nulls in other columns do not matter.
+    """
     return drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its target. Copies keep their id."""
+    """Repeat or leave out documents until each source has its target. Copies keep their id.
+
+    Null is a source like any other. Null and wordless texts add nothing to a target and go. Rows of
+    equal size are drawn in the order of id and content, and each repeated row on its own.
+    """
     return mix_sources(docs, cycled_weights(docs))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, copies included, its own ``shard`` and ``slot`` in 16 shuffled shards."""
+    """Give every row, copies included, its own ``shard`` and ``slot`` in 16 shuffled shards.
+
+    No row goes, whatever is null or empty in it. The ``row_number`` follows the id, null first, and
+    then the content.
+    """
     return assign_shards(docs)
 
 

@@ -4,12 +4,14 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from playmart.sources.dataset import table_path
 from playmart.sources.scratch import snapshot
 from tests.llm.corpus import DOCUMENTS, documents, odd_rows, prose, with_clashes
-from tests.support import frame
+from tests.support import bag, frame
 
 ITEM = prose(random.Random(9), 20)
 
@@ -43,6 +45,30 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, folder):
     assert positions == list(range(mixed.total()))
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_a_stage_alone_keeps_the_same_odd_rows_when_tasks_are_retried(
+    spark, folder, odd_docs, tmp_path, name
+):
+    stage, failure = dict(corpus_pipeline.STAGES)[name], tmp_path / "failure"
+
+    @F.udf("boolean")
+    def survives(doc_id):
+        if doc_id == 105 and TaskContext.get().attemptNumber() == 0:
+            failure.touch()
+            raise OSError("This task is lost")
+        return True
+
+    def kept(docs):
+        rows = stage(spark, docs, folder)
+        assert rows.columns == odd_docs.columns
+        return bag(rows.select(*odd_docs.columns[:4], "shard", "slot"))
+
+    undisturbed = kept(odd_docs)
+    assert undisturbed
+    assert kept(odd_docs.where(survives("doc_id"))) == undisturbed
+    assert failure.exists()
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "kalo mina", "aa", "web")]], ids=["none", "one"])
 def test_the_command_shards_the_smallest_corpora(spark, folder, tmp_path, rows):
     documents(spark, rows).write.parquet(table_path(folder, "documents"))
