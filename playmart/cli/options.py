@@ -121,7 +121,7 @@ def hits(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.format == "parquet":
         return read_table(spark, args.hits, RAW_HITS)
     if args.format == "damaged-csv":
-        return salvage_hit_files(spark, args.hits, args.null_markers)
+        return salvage_hit_files(spark, args.hits, file_options(args))
     return read_hit_files(spark, [args.hits], file_options(args))
 
 

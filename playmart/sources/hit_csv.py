@@ -58,7 +58,7 @@ _FIELD_AND_COMMA = rf"((?:{_QUOTED})?+[^,]*+),"
 # Records are dealt out to tasks in runs of this length, which keeps neighbouring hits together.
 _RUN_LENGTH = 256
 # The endings by which Spark knows a compressed file, and how much larger hit logs are unpacked.
-_COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 _COMPRESSION_RATIO = 16
 
 
@@ -167,7 +167,7 @@ def _unquoted(field: Column) -> Column:
 
 
 def _records_of_files(spark: SparkSession, paths: list[str], options: FileOptions) -> DataFrame:
-    ratio = F.when(F.col("_metadata.file_name").rlike(_COMPRESSED), _COMPRESSION_RATIO).otherwise(1)
+    ratio = F.when(F.col("_metadata.file_name").rlike(COMPRESSED), _COMPRESSION_RATIO).otherwise(1)
     is_large = F.col("_metadata.file_size") * ratio > options.large_file_bytes
     bodies = spark.read.text(paths, wholetext=True, recursiveFileLookup=True).where(~is_large)
     lines = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).where(is_large)

@@ -6,7 +6,7 @@ end outside quotes, and so end a record. A first pass finds such a line at or ne
 run of lines, and a second one gathers the lines between those cuts.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playmart.operators.lookup import lookup
@@ -14,31 +14,45 @@ from playmart.operators.repeat import repeat_rows
 from playmart.sources.scratch import snapshot
 
 LINES_PER_PIECE = 4096
+PIECE = ["file_path", "piece"]
 
-_PIECE = ["file_path", "piece"]
 _OPEN_FIELD = r'"(?:[^"]++|"")*+'
 _ENDS_WITHIN_QUOTES = rf'\A(?:(?:{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}\z'
 
 
+def numbered_lines(text: DataFrame) -> DataFrame:
+    """The lines of a scan that ends them at LF only, each with its ``number`` and ``piece``."""
+    # Splits vary with the number of executors, so the numbered lines are stored for all passes.
+    origin = [f"_metadata.{name}" for name in ("file_path", "file_size", "file_block_start")]
+    numbered = text.select(*origin, F.monotonically_increasing_id().alias("number"), "value")
+    run = F.expr(f"number DIV {LINES_PER_PIECE}").alias("run")
+    return snapshot(numbered).withColumn("piece", F.struct("file_block_start", run))
+
+
+def joined_lines() -> Column:
+    """Aggregates numbered lines into a ``body`` that begins and ends with LF."""
+    in_order = F.sort_array(F.collect_list(F.struct("file_block_start", "number", "value")))
+    return F.concat(F.lit("\n"), F.array_join(in_order["value"], "\n"), F.lit("\n")).alias("body")
+
+
+def earlier_pieces() -> WindowSpec:
+    """In a table with one row per piece, the pieces before it in its file."""
+    in_order = Window.partitionBy("file_path").orderBy("piece")
+    return in_order.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def whole_record_pieces(text: DataFrame) -> DataFrame:
     """The files of a text scan as rows of ``file_path``, ``has_header`` and a part of the ``body``.
 
     The scan must end its lines at LF only.
     """
-    # Splits vary with the number of executors, so the numbered lines are stored for both passes.
-    number = F.monotonically_increasing_id().alias("number")
-    numbered = text.select("_metadata.file_path", "_metadata.file_block_start", number, "value")
-    run = F.expr(f"number DIV {LINES_PER_PIECE}").alias("run")
-    lines = snapshot(numbered).withColumn("piece", F.struct("file_block_start", run))
-
+    lines = numbered_lines(text)
     before_cut = F.col("cut_after").isNull() | (F.col("number") <= F.col("cut_after"))
     home = F.coalesce(F.when(before_cut, F.col("continues")), "piece")
-    in_order = F.sort_array(F.collect_list(F.struct("file_block_start", "number", "value")))
-    body = F.concat(F.lit("\n"), F.array_join(in_order["value"], "\n"), F.lit("\n"))
     return (
-        lookup(lines, snapshot(_irregular_pieces(lines)), _PIECE)
+        lookup(lines, snapshot(_irregular_pieces(lines)), PIECE)
         .groupBy("file_path", home.alias("home"))
-        .agg((F.count_if("has_header") > 0).alias("has_header"), body.alias("body"))
+        .agg((F.count_if("has_header") > 0).alias("has_header"), joined_lines())
         .drop("home")
     )
 
@@ -72,7 +86,7 @@ def _irregular_pieces(lines: DataFrame) -> DataFrame:
     telling_line = F.when(F.col("ends_record").isNotNull(), F.col("number"))
     pieces = (
         lines.withColumn("ends_record", ends_record)
-        .groupBy(_PIECE)
+        .groupBy(PIECE)
         .agg(
             F.min(F.when(F.col("ends_record"), F.col("number"))).alias("cut_after"),
             F.max_by("ends_record", telling_line).alias("ends_record"),
@@ -81,8 +95,7 @@ def _irregular_pieces(lines: DataFrame) -> DataFrame:
         )
     )
 
-    earlier = Window.partitionBy("file_path").orderBy("piece")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = earlier_pieces()
     starts_record = F.coalesce(F.last("ends_record", ignorenulls=True).over(earlier), F.lit(True))
     # A quote that nothing closes is an ordinary character, and must not gather the rest of a file.
     from_here = Window.partitionBy("file_path").orderBy(F.desc("piece"))
@@ -94,5 +107,5 @@ def _irregular_pieces(lines: DataFrame) -> DataFrame:
         .withColumn("continues", F.when(~F.col("starts_record"), last_with_cut))
         .withColumn("has_header", F.count_if("has_records").over(earlier) == 0)
         .where(F.col("has_header") | ~F.col("starts_record"))
-        .select(*_PIECE, "has_header", "continues", "cut_after")
+        .select(*PIECE, "has_header", "continues", "cut_after")
     )

@@ -8,18 +8,24 @@ by the shapes of its fields, a time, a title and a list of numbers, instead of b
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playmart.operators.lookup import lookup
 from playmart.sources.hit_csv import (
+    COMPRESSED,
+    DEFAULT_OPTIONS,
     NULL_MARKERS,
     RECORD_END,
     RECORD_START,
+    FileOptions,
     explode_records,
     fields_of,
     parse_records,
     records_of,
 )
+from playmart.sources.large_csv import PIECE, earlier_pieces, joined_lines, numbered_lines
+from playmart.sources.scratch import snapshot
 
 _HIT_START = r'"?(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4})[T ]\d\d:\d\d:\d\d[^,\r\n]{0,20},'
 _PLAIN = r'(?:[^",\r\n]++|\r(?!\n))*+'
@@ -45,13 +51,22 @@ _BY_SHAPE = rf'(?s)\A"?+([^,"]*+)"?+,(.*?),"?+({_CODE_LIST})"?+((?:,[^,"\s]*+)*+
 
 
 def salvage_hit_files(
-    spark: SparkSession, path: str, null_markers: Sequence[str] = NULL_MARKERS
+    spark: SparkSession, path: str, options: FileOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
-    """What ``read_hit_files`` gives, but for damaged files. Each must fit in one task's memory."""
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    bodies = files.select("_metadata.file_path", F.col("value").alias("body"))
+    """What ``read_hit_files`` gives, but for damaged files.
+
+    A large file is divided among tasks at lines that begin like a hit, which changes no record. A
+    compressed one is not divided, and must fit in a task's memory.
+    """
+    is_plain = ~F.col("_metadata.file_name").rlike(COMPRESSED)
+    divided = is_plain & (F.col("_metadata.file_size") > options.large_file_bytes)
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).where(~divided)
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).where(divided)
+    split = _split_whole(files.select("_metadata.file_path", F.col("value").alias("body")))
+    if not lines.isEmpty():
+        split = split.unionByName(_split_in_pieces(numbered_lines(lines)))
     lost = F.when(F.col("outcome") == "lost", F.col("record"))
-    hits = salvage_hits(bodies, "file_path", null_markers)
+    hits = _salvaged(split, options.null_markers)
     return hits.withColumn("corrupt_record", lost).drop("outcome", "record")
 
 
@@ -69,16 +84,90 @@ def salvage_hits(
 
     ``record`` keeps the original text of all but the intact ones.
     """
+    return _salvaged(_split_whole(hit_files.select(file, "body")), null_markers)
+
+
+def _split_whole(files: DataFrame) -> DataFrame:
+    """For ``body``: its ``records``, from ``first_line`` on, and the ``open_line`` without LF."""
     body = F.col("body")
-    guarded = F.regexp_extract_all(body, F.lit(_GUARDED_RECORD), 1)
-    split = hit_files.select(
-        file,
-        body.endswith("\n").alias("complete"),
-        F.when(body.rlike(_WELL_QUOTED_FILE), records_of(body)).otherwise(guarded).alias("records"),
-    ).withColumn("open_line", F.when(~F.col("complete"), F.size("records") - 1))
-    record, line_no = F.col("record"), F.col("line_no")
+    records = _records(body, F.concat(body, F.lit("\n")).rlike(_WELL_QUOTED_FILE))
+    open_line = F.when(~body.endswith("\n"), F.size("records") - 1)
+    split = files.withColumn("records", records)
+    return split.withColumns({"first_line": F.lit(0), "open_line": open_line}).drop("body")
+
+
+def _split_in_pieces(lines: DataFrame) -> DataFrame:
+    """What ``_split_whole`` gives, but from ``numbered_lines`` and in many rows per file."""
+    home = F.when(F.col("number") >= F.col("cut"), F.col("piece")).otherwise(F.col("continues"))
+    pieces = snapshot(
+        lookup(lines, snapshot(_cuts(lines)), PIECE)
+        # The lines before the first cut have no home. In a struct, that null joins and sorts first.
+        .groupBy("file_path", F.struct(home).alias("piece"), "sound", "complete")
+        .agg(_records(joined_lines(), F.col("sound")).alias("records"))
+        .withColumn("count", F.size("records"))
+    )
+    last_line = F.sum("count").over(Window.partitionBy("file_path")) - 1
+    numbers = pieces.select(
+        *PIECE,
+        F.zeroifnull(F.sum("count").over(earlier_pieces())).alias("first_line"),
+        F.when(~F.col("complete"), last_line).alias("open_line"),
+    )
+    return lookup(pieces.select(*PIECE, "records"), snapshot(numbers), PIECE).drop("piece")
+
+
+def _cuts(lines: DataFrame) -> DataFrame:
+    """Per piece: its first hit's line, ``cut``, and the piece that it ``continues`` until then.
+
+    ``sound`` says that the whole file is well quoted, and ``complete`` that it ends in LF. In a
+    sound file, a line within quotes is no hit whatever it looks like.
+    """
+    body, hit_line = F.col("body"), F.col("value").rlike(rf"\A{_HIT_START}")
+
+    def quotes_in(text: Column) -> Column:
+        return F.regexp_count(text, F.lit('"'))
+
+    def fits(opened: int) -> Column:
+        closing = F.repeat(F.lit('"'), (F.col("quotes") + opened) % 2)
+        return F.concat(F.lit('"' * opened), body, closing).rlike(_WELL_QUOTED_FILE)
+
+    measured = (
+        lines.groupBy(*PIECE, "file_size")
+        .agg(
+            joined_lines(),
+            F.min(F.when(hit_line, F.col("number"))).alias("cut"),
+            F.sum(F.octet_length("value") + 1).alias("bytes"),
+        )
+        .withColumn("quotes", quotes_in(body))
+        .withColumn("quotes_before_cut", quotes_in(F.split(body, rf"\n{_HIT_START}", 2)[0]))
+        .withColumn("fits", F.array(fits(opened=0), fits(opened=1)))
+        .drop("body")
+    )
+
+    file, earlier = Window.partitionBy("file_path"), earlier_pieces()
+    opened = (F.zeroifnull(F.sum("quotes").over(earlier)) % 2).cast("int")
+    sound = F.bool_and(F.get("fits", "opened")).over(file) & (F.sum("quotes").over(file) % 2 == 0)
+    within_quotes = F.col("sound") & ((F.col("opened") + F.col("quotes_before_cut")) % 2 == 1)
+    last_cut = F.last(F.when(F.col("cut").isNotNull(), F.col("piece")), ignorenulls=True)
+    # The lines account for all bytes of a file but the three of a byte order mark.
+    complete = (F.col("file_size") - F.sum("bytes").over(file)).isin(0, 3)
+    return (
+        measured.withColumn("opened", opened)
+        .withColumns({"sound": sound, "complete": complete})
+        .withColumn("cut", F.when(~within_quotes, F.col("cut")))
+        .select(*PIECE, "sound", "complete", "cut", last_cut.over(earlier).alias("continues"))
+    )
+
+
+def _records(body: Column, is_sound: Column) -> Column:
+    guarded = F.regexp_extract_all(F.concat(body, F.lit("\n")), F.lit(_GUARDED_RECORD), 1)
+    return F.when(is_sound, records_of(body)).otherwise(guarded)
+
+
+def _salvaged(split: DataFrame, null_markers: Sequence[str]) -> DataFrame:
+    file, record, line_no = split.columns[0], F.col("record"), F.col("line_no")
+    records = explode_records(split).withColumn("line_no", line_no + F.col("first_line"))
     is_hit = (line_no > 0) | record.rlike(rf"\A{_HIT_START}")
-    parsed = parse_records(explode_records(split).where(is_hit), null_markers)
+    parsed = parse_records(records.where(is_hit), null_markers)
 
     well_quoted = record.rlike(rf"\A{_record_pattern(_QUOTED)}\z")
     readable = well_quoted & F.col("corrupt_record").isNull()

@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.queries.staging import hit_files_salvage, hit_files_scan
-from playmart.sources.hit_csv import parse_hit_bodies
-from playmart.sources.salvage import salvage_hits
+from playmart.sources import large_csv, salvage
+from playmart.sources.hit_csv import FileOptions, explode_records, parse_hit_bodies
+from playmart.sources.salvage import salvage_hit_files, salvage_hits
 from tests.odd_tables import csv_text
-from tests.support import bag, frame
+from tests.support import bag, frame, setting
 
 TIME = "2024-03-05T04:35:11.123Z"
 HEADER = "date_time,title,events\n"
@@ -52,6 +53,11 @@ def test_a_code_that_may_be_cut_short_is_dropped(spark, end, outcome, events):
     assert (hit.outcome, hit.events) == (outcome, events)
 
 
+def test_a_file_that_ends_between_cr_and_lf_costs_no_hit(spark):
+    (hit,) = salvage_hits(files(spark, f'{HEADER}{TIME},Web|a,"1,206"\r')).collect()
+    assert (hit.outcome, hit.events) == ("intact", "1,206")
+
+
 def test_a_missing_header_costs_no_hit(spark):
     (hit,) = salvage_hits(files(spark, f"{TIME},Web|a,206\n")).collect()
     assert (hit.line_no, hit.outcome, hit.title) == (0, "headerless", "Web|a")
@@ -81,3 +87,42 @@ def test_sound_records_are_read_as_usual(spark, data_dir):
     salvaged = hit_files_salvage(spark, data_dir).where(F.col("outcome") == "intact")
     scanned = hit_files_scan(spark, data_dir).where(~F.col("is_corrupt"))
     assert bag(salvaged.select("file_id", *FIELDS)) == bag(scanned.select("file_id", *FIELDS))
+
+
+def random_file(rng):
+    endings = ["", ", é", ' "live"', "\npart two", "\n\n", f"\n{TIME},quoted,206"]
+    hits = [(TIME, f"Web|{n}{rng.choice(endings)}", "101,206") for n in range(rng.randrange(25))]
+    start = rng.choice([HEADER, f"\ufeff{HEADER}", "\ufeff", "\ufeff" * 2, "\n" * 7, ""])
+    characters = list(start + csv_text(hits, rng.choice(["\n", "\r\n"])))
+    quotes = [place for place, character in enumerate(characters) if character == '"']
+    for place in rng.sample(quotes, min(len(quotes), rng.choice([0, 0, 1, 2, 6]))):
+        characters[place] = ""
+    return "".join(characters)[: rng.choice([None, None, -1, -3, -5, -20])]
+
+
+def test_files_are_read_alike_whole_and_in_pieces(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(large_csv, "LINES_PER_PIECE", 3)
+    rng = random.Random(6)
+    for number in range(120):
+        (tmp_path / f"{number}.csv").write_bytes(random_file(rng).encode())
+    whole = bag(salvage_hit_files(spark, str(tmp_path)))
+    assert whole.total() > 1000
+    assert bag(salvage_hit_files(spark, str(tmp_path), FileOptions(large_file_bytes=1))) == whole
+
+
+def test_a_large_damaged_file_is_never_one_value(spark, tmp_path, monkeypatch, no_broadcast):
+    hits = [(TIME, f"Web|clip {n}\npart two", "101,206") for n in range(2000)]
+    (tmp_path / "hits.csv").write_text(HEADER + csv_text(hits).replace('206"', "206", 1))
+    sizes = []
+
+    def measured(split):
+        sizes.extend(size for (size,) in split.select(F.size("records")).collect())
+        return explode_records(split)
+
+    monkeypatch.setattr(salvage, "explode_records", measured)
+    with setting(spark, "spark.sql.files.maxPartitionBytes", 20_000):
+        found = salvage_hit_files(spark, str(tmp_path), FileOptions(large_file_bytes=1000))
+        assert bag(found.select("line_no", *FIELDS)) == bag(
+            (line_no, *hit) for line_no, hit in enumerate(hits, start=1)
+        )
+    assert max(sizes) < len(hits) / 4
