@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
         {
             # As on a cluster, a task that fails is tried again.
             "spark.master": "local[*, 2]",
+            # Some tests lose shuffle output far more often than a cluster would.
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "3",
             # Hit times carry no zone, so a zone with daylight saving must change no result.

@@ -1,5 +1,7 @@
 """Building small tables and comparing results."""
 
+import threading
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
@@ -101,6 +103,48 @@ def setting(spark, name, value):
         spark.conf.set(name, before)
 
 
+@contextmanager
+def lost_shuffles(spark, losses=40, pause=0.2):
+    """Keeps discarding all shuffle output, as if its executors were lost. A stage must rerun."""
+    context, group, done = spark.sparkContext, uuid.uuid4().hex, threading.Event()
+    outputs, status = context._jsc.sc().env().mapOutputTracker(), context.statusTracker()
+
+    def lose():
+        for _ in range(losses):
+            if not done.wait(pause):
+                outputs.removeOutputsOnExecutor("driver")
+
+    loser = threading.Thread(target=lose)
+    context.setLocalProperty("spark.jobGroup.id", group)
+    loser.start()
+    try:
+        yield
+    finally:
+        done.set()
+        loser.join()
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = filter(None, map(status.getJobInfo, status.getJobIdsForGroup(group)))
+    stages = [status.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert any(stage and stage.currentAttemptId for stage in stages)
+
+
+def shuffles_of(rows):
+    """Computes ``rows``. For each shuffle on the way: its records, and its bytes per partition."""
+
+    def below(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "ShuffleQueryStageExec" and node.mapStats().isDefined():
+            records = node.shuffle().metrics().apply("shuffleRecordsWritten").value()
+            yield records, list(node.mapStats().get().bytesByPartitionId())
+        if kind.endswith("QueryStageExec"):
+            yield from below(node.plan())
+        for place in range(node.children().size()):
+            yield from below(node.children().apply(place))
+
+    rows.collect()
+    return list(below(rows._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 def _comparable(value):
     if isinstance(value, float):
         return float(f"{round(value, 12):.9g}")

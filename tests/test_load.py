@@ -8,8 +8,19 @@ import pytest
 from pyspark import TaskContext
 
 from playmart.plans.load import Load
+from playmart.queries.loads import ADDED_PLAYS_SQL, star_load_incremental
 from playmart.schemas import DIM_VIDEO
-from tests.support import Stop, bag, data_files, play, raw_hits, staged, stored_plays
+from tests.support import (
+    Stop,
+    bag,
+    data_files,
+    lost_shuffles,
+    play,
+    raw_hits,
+    sql_rows,
+    staged,
+    stored_plays,
+)
 
 TIME = "2024-03-05T12:00:00Z"
 
@@ -116,3 +127,9 @@ def test_a_rolled_back_batch_can_be_loaded_anew(spark, warehouse):
     assert bag(warehouse.batches()) == bag([("good", 1, 0, True)])
     Load(warehouse, "bad").from_hits(raw_hits(spark, (TIME, "c", "206")))
     assert stored_plays(warehouse, "video") == {("a",): 1, ("c",): 1}
+
+
+def test_lost_shuffle_output_neither_loses_nor_doubles_a_play(spark, sample_dir, no_broadcast):
+    with lost_shuffles(spark):
+        added = bag(star_load_incremental(spark, sample_dir))
+    assert added == bag(sql_rows(sample_dir, ADDED_PLAYS_SQL))
