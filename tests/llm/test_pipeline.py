@@ -11,7 +11,7 @@ import corpus_pipeline
 from playmart.sources.dataset import table_path
 from playmart.sources.scratch import snapshot
 from tests.llm.corpus import DOCUMENTS, documents, odd_rows, prose, with_clashes
-from tests.support import bag, frame
+from tests.support import bag, frame, lost_shuffles
 
 ITEM = prose(random.Random(9), 20)
 
@@ -69,6 +69,14 @@ def test_a_stage_alone_keeps_the_same_odd_rows_when_tasks_are_retried(
     assert failure.exists()
 
 
+def test_the_shards_are_the_same_when_shuffle_output_is_lost(spark, folder):
+    documents(spark, odd_rows()).write.parquet(table_path(folder, "documents"))
+    undisturbed = bag(corpus_pipeline.run(spark, folder))
+    assert undisturbed
+    with lost_shuffles(spark):
+        assert bag(corpus_pipeline.run(spark, folder)) == undisturbed
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "kalo mina", "aa", "web")]], ids=["none", "one"])
 def test_the_command_shards_the_smallest_corpora(spark, folder, tmp_path, rows):
     documents(spark, rows).write.parquet(table_path(folder, "documents"))
