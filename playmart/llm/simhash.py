@@ -98,9 +98,12 @@ def drop_near_duplicates(
         return counted.where(~F.col("stays") | (F.col("count") > 1)).select("key", "stays")
 
     verdicts = snapshot_outcome(docs.sparkSession, contested)
-    kept = lookup(rows, verdicts.where(~F.col("stays")).select("key"), "key", "left_anti")
-    if not verdicts.where("stays").isEmpty():
-        kept = kept.dropDuplicates(["key"])
+    kept = lookup(rows, verdicts.select("key"), "key", "left_anti")
+    repeated = verdicts.where("stays").select("key")
+    if not repeated.isEmpty():
+        # Repeated rows lose their copies apart from the rest, which that shuffle then spares.
+        copies = lookup(rows, snapshot(repeated), "key", "left_semi")
+        kept = kept.union(copies.dropDuplicates(["key"]))
     return kept.select("row.*")
 
 

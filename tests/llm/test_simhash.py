@@ -18,7 +18,7 @@ from playmart.llm.simhash import (
 )
 from playmart.sources.scratch import snapshot
 from tests.llm.corpus import documents, groups_of, odd_rows, prose, smallest_ids, with_clashes
-from tests.support import bag, frame
+from tests.support import bag, frame, shuffles_of
 
 
 def fingerprint(text):
@@ -94,6 +94,14 @@ def test_one_row_of_each_group_stays_when_nothing_is_broadcast(odd_docs, no_broa
     assert bag(row[:4] for row in kept.collect()) == bag(firsts.values())
 
 
+def test_a_repeated_row_has_no_other_text_shuffled(spark):
+    rng = random.Random(4)
+    rows = [(doc_id, prose(rng, 30)) for doc_id in range(300)]
+    kept = drop_near_duplicates(snapshot(documents(spark, rows + rows[:1] * 150)))
+    assert sum(records for records, _ in shuffles_of(kept)) <= 3
+    assert bag(kept.select("doc_id", "text")) == bag(rows)
+
+
 def test_an_empty_table(no_docs):
     assert group_near_duplicates(no_docs).collect() == []
 
