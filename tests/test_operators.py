@@ -16,9 +16,10 @@ from playmart.operators.lookup import lookup
 from playmart.operators.near_copies import one_edit_links
 from playmart.operators.ranking import number_rows, running_totals
 from playmart.operators.repeat import repeat_rows
+from playmart.quality.deliveries import first_plays
 from playmart.queries.feed import event_code_itemsets
 from playmart.queries.videos import video_variant_groups
-from tests.support import bag, frame, setting, sql_rows
+from tests.support import bag, frame, setting, shuffles_of, sql_rows
 
 
 @pytest.fixture
@@ -184,3 +185,18 @@ def test_event_code_sets_against_brute_force(spark, data_dir):
         for items, count, support in frequent_sets(baskets, "0.02")
     ]
     assert bag(event_code_itemsets(spark, data_dir)) == bag(expected)
+
+
+def test_copies_of_one_line_do_not_gather_in_one_task_of_the_preview(spark, many_tasks):
+    is_copy = F.col("id") % 3 == 0
+    # The copied line has ids other than 0, since rows of zeros compress unlike all others.
+    hits = spark.range(1_200_000, numPartitions=64).select(
+        F.when(is_copy, 7).otherwise(F.floor(F.col("id") / 100_000)).alias("file_id"),
+        F.when(is_copy, 3).otherwise(F.col("id")).alias("line_no"),
+        *(F.lit("206").alias(name) for name in ("date_time", "title", "events")),
+    )
+    preview = first_plays(hits)
+    (_, sizes), *later = sorted(shuffles_of(preview), reverse=True)
+    assert max(sizes) / sum(sizes) < 0.3
+    assert all(records < 1000 for records, _ in later)
+    assert preview.count() == 12 * 5
