@@ -13,6 +13,8 @@ Result = TypeVar("Result")
 
 # Spark would look up the files that arrived for a stream with one task for each of them.
 FEW_LISTING_TASKS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "32"}
+# Spark would count each file as 4 MB more than it is, and so start a task for every 32 small ones.
+FEW_READING_TASKS = {"spark.sql.files.openCostInBytes": "128k"}
 
 SETTINGS = {
     "spark.ui.enabled": "false",

@@ -1,17 +1,24 @@
 """The files that arrive in a folder or lie in a store, by name and without their content."""
 
-from collections.abc import Callable
+import posixpath
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.schemas import TEXT, columns
 from playmart.sources import files
 from playmart.sources.dataset import EVERY_ARRIVAL
 
-#: Gives the path of the object with a key, or None if there is no such object.
-Store = Callable[[str], str | None]
+#: Takes distinct ``object_key`` rows, and gives those that name an object, with its ``path``.
+Store = Callable[[DataFrame], DataFrame]
 
 _FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
+_PATHS = columns(object_key=TEXT, path=TEXT)
+_KEYS_WORTH_A_LISTING = 64
+_LOOKUPS_AT_ONCE = 16
 
 
 def stream_file_names(
@@ -43,11 +50,35 @@ def plain_path(uri: Column | str) -> Column:
 
 
 def folder_store(spark: SparkSession, root: str) -> Store:
-    """The store whose keys are the paths of the files below ``root``. No key leads out of it."""
+    """The store whose keys are the paths of the files below ``root``. No key leads out of it.
 
-    def locate(key: str) -> str | None:
-        if {"", ".", ".."} & set(key.split("/")):
-            return None
-        return files.find_file(spark, f"{root.rstrip('/')}/{key}")
+    A folder that many of the keys lead into is listed once. The other keys are looked up singly,
+    so a trickle of notices never pays for the size of the store.
+    """
+
+    def locate(keys: DataFrame) -> DataFrame:
+        named = (row.object_key for row in keys.toLocalIterator())
+        inside = (key for key in named if not {"", ".", ".."} & set(key.split("/")))
+        return spark.createDataFrame(list(_find_files(spark, root.rstrip("/"), inside)), _PATHS)
 
     return locate
+
+
+def _find_files(spark: SparkSession, root: str, keys: Iterable[str]) -> Iterator[tuple[str, str]]:
+    """Each of the keys that names a file below ``root``, with the file's full path."""
+    by_folder, single = defaultdict(dict), []
+    for key in keys:
+        folder, name = posixpath.split(key)
+        if files.is_hidden(name):
+            single.append(key)
+        else:
+            by_folder[folder][name] = key
+    for folder, wanted in by_folder.items():
+        if len(wanted) < _KEYS_WORTH_A_LISTING:
+            single.extend(wanted.values())
+        else:
+            listed = files.list_files(spark, f"{root}/{folder}")
+            yield from ((key, listed[name]) for name, key in wanted.items() if name in listed)
+    with ThreadPoolExecutor(_LOOKUPS_AT_ONCE) as pool:
+        paths = pool.map(lambda key: files.find_file(spark, f"{root}/{key}"), single)
+        yield from ((key, path) for key, path in zip(single, paths, strict=True) if path)

@@ -1,8 +1,10 @@
 """Access to the file system behind a path, through the session's Hadoop configuration."""
 
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +21,37 @@ def find_file(spark: SparkSession, path: str) -> str | None:
     return system.makeQualified(located).toString() if system.isFile(located) else None
 
 
+def list_files(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The full path of each file below ``folder``, by its path from there. Empty files count too.
+
+    This is Spark's parallel listing, so it leaves out the names that ``is_hidden`` tells.
+    """
+    system, located = _resolve(spark, folder)
+    if not system.isDirectory(located):
+        return {}
+    scan = spark.read.load(escaped(folder), "binaryFile", recursiveFileLookup=True)
+    # ``DataFrame.inputFiles`` would fetch the names from the JVM one by one.
+    uris = _string_utils(spark).join("\n", scan._jdf.inputFiles()).split("\n")
+    paths = (unquote(re.sub(r"^(\w+):///", r"\1:/", uri)) for uri in uris if uri)
+    above = system.makeQualified(located).toString().rstrip("/") + "/"
+    return {path.removeprefix(above): path for path in paths}
+
+
+def is_hidden(name: str) -> bool:
+    """Whether Spark may pass over a file of this name when it lists a folder."""
+    return name.startswith(("_", ".")) or name.endswith("._COPYING_")
+
+
+def escaped(path: str) -> str:
+    """The glob pattern that matches this path only."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def sent_at_once(spark: SparkSession, paths: Sequence[str]) -> Sequence[str]:
+    """One or more paths as a list in the JVM. A reader would send those of a Python list singly."""
+    return _string_utils(spark).getStringCollection("\0".join(paths), "\0")
+
+
 def glob(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The paths that match a Hadoop glob pattern. Each is fetched from the JVM when it is used."""
     system, located = _resolve(spark, pattern)
@@ -64,6 +97,10 @@ def temporary_path(spark: SparkSession, folder: str) -> Iterator[str]:
         system.delete(located, True)
 
 
+def _string_utils(spark: SparkSession):
+    return getattr(spark._jvm, "org.apache.hadoop.util.StringUtils")
+
+
 def _resolve(spark: SparkSession, path: str):
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

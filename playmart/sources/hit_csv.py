@@ -11,16 +11,16 @@ but never what is read. Spark's own CSV parser is not used, because it treats by
 carriage returns differently at the edges of its tasks, and limits the number of fields.
 """
 
-import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.operators.sizing import spread_if_small
+from playmart.operators.sizing import spread_if_small, task_count
 from playmart.schemas import HIT_FIELDS, TEXT, columns
 from playmart.sources.dataset import EVERY_ARRIVAL
+from playmart.sources.files import escaped, sent_at_once
 from playmart.sources.large_csv import single_line_records, whole_record_pieces
 from playmart.sources.table import no_rows
 
@@ -60,6 +60,13 @@ _RUN_LENGTH = 256
 # The endings by which Spark knows a compressed file, and how much larger hit logs are unpacked.
 COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 _COMPRESSION_RATIO = 16
+# On a mounted disk Hadoop would add a checksum file to each file, which costs as much to create.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+# Bodies are stored compressed, so a split's worth of them is too much for one task to sort.
+_SORTS_PER_SPLIT = 8
 
 
 @dataclass(frozen=True)
@@ -86,7 +93,7 @@ def read_hit_files(
 ) -> DataFrame:
     """The hits in the files, folders or globs ``paths``, with their ``file_path``."""
     if paths:
-        records = _records_of_files(spark, list(paths), options)
+        records = _records_of_files(spark, sent_at_once(spark, paths), options)
     else:
         records = no_rows(spark, columns(file_path=TEXT, record=TEXT))
     return parse_records(records, options.null_markers).drop("record")
@@ -96,8 +103,7 @@ def read_named_files(
     spark: SparkSession, names: Iterable[str], options: FileOptions = DEFAULT_OPTIONS
 ) -> DataFrame:
     """``read_hit_files`` for paths in which no character is a wildcard."""
-    literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", name) for name in names]
-    return read_hit_files(spark, literal, options)
+    return read_hit_files(spark, [escaped(name) for name in names], options)
 
 
 def stream_hit_files(spark: SparkSession, inbox: str) -> DataFrame:
@@ -110,10 +116,21 @@ def stream_hit_files(spark: SparkSession, inbox: str) -> DataFrame:
     return parse_records(_records_of_pieces(_whole_files(bodies))).drop("record")
 
 
-def write_hit_files(hit_files: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Unpack each ``body`` into a file of its own. It gains a line end, which changes no record."""
-    bodies = spread_if_small(hit_files, hit_files, "file_id").select("body", *partition_by)
-    bodies.write.option("maxRecordsPerFile", 1).partitionBy(*partition_by).text(folder)
+def write_hit_files(
+    hit_files: DataFrame, folder: str, partition_by: Sequence[str] = (), order: Sequence[str] = ()
+) -> None:
+    """Unpack each ``body`` into a file of its own. It gains a line end, which changes no record.
+
+    With an ``order``, one task writes each of the partitions, so there should be many. The numbers
+    that end the names of a partition's files then count up in that order.
+    """
+    if order:
+        dealt = hit_files.repartition(_SORTS_PER_SPLIT * task_count(hit_files), *partition_by)
+        dealt = dealt.sortWithinPartitions(*partition_by, *order)
+    else:
+        dealt = spread_if_small(hit_files, hit_files, "file_id")
+    writer = dealt.select("body", *partition_by).write.partitionBy(*partition_by)
+    writer.options(maxRecordsPerFile=1, **_NO_CHECKSUM_FILES).text(folder)
 
 
 def parse_hit_bodies(hit_files: DataFrame) -> DataFrame:
@@ -166,7 +183,7 @@ def _unquoted(field: Column) -> Column:
     return F.when(enclosed, inside).otherwise(field)
 
 
-def _records_of_files(spark: SparkSession, paths: list[str], options: FileOptions) -> DataFrame:
+def _records_of_files(spark: SparkSession, paths: Sequence[str], options: FileOptions) -> DataFrame:
     ratio = F.when(F.col("_metadata.file_name").rlike(COMPRESSED), _COMPRESSION_RATIO).otherwise(1)
     is_large = F.col("_metadata.file_size") * ratio > options.large_file_bytes
     bodies = spark.read.text(paths, wholetext=True, recursiveFileLookup=True).where(~is_large)

@@ -4,8 +4,7 @@ The streams carry only the names of files. Each micro-batch collects its names,
 any read of files, and reads those files like a batch job, so a large one is divided among tasks.
 """
 
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,11 +15,12 @@ from playmart.operators.lookup import lookup
 from playmart.plans.load import Load
 from playmart.plans.staging import DEFAULT_RULES, StagingRules, is_staged
 from playmart.schemas import FLAG, HIT_FIELDS, LONG, RAW_HITS, TEXT, TIME, columns
+from playmart.session import FEW_LISTING_TASKS, FEW_READING_TASKS, session_defaults
 from playmart.sources.arrivals import Store, plain_path
 from playmart.sources.dataset import read_table
 from playmart.sources.hit_csv import DEFAULT_OPTIONS, FileOptions, read_named_files
 from playmart.sources.scratch import snapshot
-from playmart.sources.table import BY_BATCH, Table, literal_rows
+from playmart.sources.table import BY_BATCH, Table
 from playmart.streaming.runner import StreamRun, batch_id_of
 from playmart.warehouse import MAIN_LANE, Warehouse, in_batch
 
@@ -29,7 +29,6 @@ _OBJECTS = columns(
     object_key=TEXT, first_notice_at=TIME, found=FLAG, records=LONG, fact_rows=LONG, videos=LONG
 )
 _LOCATIONS = columns(batch_id=TEXT, object_key=TEXT, path=TEXT)
-_LOOKUPS_AT_ONCE = 16
 
 
 def load_on_arrival(
@@ -68,7 +67,8 @@ def load_on_notice(
 ) -> StreamingQuery:
     """Load each announced ``file_id`` once from the Parquet table of raw hits at ``hits_path``."""
 
-    def load_new(file_ids: Sequence[int], batch_id: str) -> DataFrame:
+    def load_new(keys: DataFrame, batch_id: str) -> DataFrame:
+        file_ids = [row.file_id for row in keys.collect()]
         # The ids reach the scan, which skips the row groups that hold none of them.
         wanted = F.expr(f"file_id IN ({', '.join(f'{file_id}L' for file_id in file_ids)})")
         hits = read_table(warehouse.spark, hits_path, RAW_HITS).where(wanted)
@@ -106,20 +106,23 @@ def load_objects_on_notice(
     spark = warehouse.spark
     locations = Table(spark, f"{run.checkpoint}/locations", _LOCATIONS)
 
-    def load_new(keys: Sequence[str], batch_id: str) -> DataFrame:
-        if not (noted := locations.read().where(F.col("batch_id") == batch_id).collect()):
-            with ThreadPoolExecutor(_LOOKUPS_AT_ONCE) as pool:
-                noted = list(pool.map(lambda key: (batch_id, key, store(key)), keys))
-            locations.replace(literal_rows(spark, _LOCATIONS, noted))
-        hits = snapshot(read_named_files(spark, [path for *_, path in noted if path], options))
+    def load_new(keys: DataFrame, batch_id: str) -> DataFrame:
+        with session_defaults(spark, FEW_LISTING_TASKS | FEW_READING_TASKS):
+            if locations.read().where(F.col("batch_id") == batch_id).isEmpty():
+                locations.replace(in_batch(keys.join(store(keys), "object_key", "left"), batch_id))
+            found = locations.read().where(F.col("path").isNotNull())
+            paths = [row.path for row in found.select("path").collect()]
+            hits = snapshot(read_named_files(spark, paths, options))
         Load(warehouse, batch_id, rules, lane).from_hits(hits)
-        video = F.when(is_staged(rules), video_of(F.col("title")))
-        counts = hits.groupBy("file_path").agg(
+        # As a generator each hit is judged once; a plain column would be worked out for each use.
+        judged = hits.withColumn("staged", F.explode(F.array(is_staged(rules))))
+        video = F.when(F.col("staged"), video_of(F.col("title")))
+        counts = judged.groupBy("file_path").agg(
             F.count("*").alias("records"),
-            F.count_if(is_staged(rules)).alias("fact_rows"),
+            F.count_if("staged").alias("fact_rows"),
             F.count_distinct(video).alias("videos"),
         )
-        objects = locations.read().drop("batch_id").withColumn("found", F.col("path").isNotNull())
+        objects = found.drop("batch_id").withColumn("found", F.lit(True))
         return objects.join(counts, F.col("path") == plain_path("file_path"), "left")
 
     return _keep_ledger(notices, object_ledger(warehouse), run, load_new)
@@ -129,7 +132,7 @@ def _keep_ledger(
     notices: DataFrame,
     ledger: Table,
     run: StreamRun,
-    load_new: Callable[[Sequence, str], DataFrame],
+    load_new: Callable[[DataFrame, str], DataFrame],
 ) -> StreamingQuery:
     """Pass each key to ``load_new`` once, and record the figures that it returns for the key.
 
@@ -145,9 +148,10 @@ def _keep_ledger(
         noted = known.withColumnRenamed("first_notice_at", "noted_at").join(announced, key)
         entries = noted.where(F.col("first_notice_at") < F.col("noted_at")).select(known.columns)
         new = announced.join(known, key, "left_anti")
-        if keys := [row[key] for row in new.select(key).collect()]:
+        if not new.isEmpty():
             batch_id = batch_id_of(batch, number)
-            loaded = new.join(load_new(keys, batch_id), key, "left").fillna(0)
+            figures = load_new(new.select(key), batch_id)
+            loaded = new.join(figures, key, "left").fillna(0).fillna(False)
             entries = entries.union(in_batch(loaded, batch_id).select(known.columns))
         ledger.upsert(snapshot(entries), [key])
 

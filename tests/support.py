@@ -5,6 +5,7 @@ import uuid
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -103,6 +104,21 @@ def setting(spark, name, value):
         spark.conf.set(name, before)
 
 
+def jvm_calls(spark, work):
+    """Runs ``work`` and counts the calls that Python makes to the JVM meanwhile."""
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def counted(command, *args, **options):
+        # Commands that free an object come whenever Python collects its garbage.
+        calls.append(not command.startswith("m\n"))
+        return send(command, *args, **options)
+
+    with patch.object(client, "send_command", counted):
+        work()
+    return sum(calls)
+
+
 @contextmanager
 def lost_shuffles(spark, losses=40, pause=0.2):
     """Keeps discarding all shuffle output, as if its executors were lost. A stage must rerun."""

@@ -21,6 +21,8 @@ from tests.support import (
     at,
     bag,
     data_files,
+    frame,
+    jvm_calls,
     play,
     setting,
     sql_rows,
@@ -229,6 +231,42 @@ def test_each_announced_object_is_loaded_once(spark, tmp_path, warehouse, run):
     assert bag(warehouse.quarantine.read().select("reason")) == {("corrupt_record",): 1}
 
 
+def test_a_backlog_of_notices_is_not_looked_up_key_by_key(spark, tmp_path, warehouse, run):
+    inbox, store, keys = tmp_path / "inbox", tmp_path / "store", [f"d/{n}" for n in range(30_000)]
+    (store / "d").mkdir(parents=True)
+    for key in [*keys[:100], "d/unannounced"]:
+        (store / key).write_text(f"h\n{TIME},{key},206\n")
+
+    def start(attempt):
+        notices = stream_table(spark, str(inbox), FILE_NOTICES)
+        objects = folder_store(spark, str(store))
+        return loads.load_objects_on_notice(notices, objects, warehouse, attempt)
+
+    deliver(inbox, FILE_NOTICES, [(1, None, NOON, key) for key in keys])
+    assert jvm_calls(spark, lambda: run(start)) < len(keys)
+
+    found = [(key, NOON, True, 1, 1, 1) for key in keys[:100]]
+    not_found = [(key, NOON, False, 0, 0, 0) for key in keys[100:]]
+    assert bag(loads.object_ledger(warehouse).read()) == bag(found + not_found)
+    assert stored_plays(warehouse, "video") == bag(zip(keys[:100]))
+
+
+def test_a_listed_folder_gives_the_same_objects_as_single_lookups(spark, tmp_path):
+    root, folders = tmp_path / "a [store]", ["", "_new/", "day=1/", "[a+b] %41 ü/"]
+    names = ["empty.csv", "[a+b] %41#?ü.csv", "_hidden.csv", "upload._COPYING_"]
+    held = [folder + name for folder in folders for name in names]
+    for key in held:
+        (root / key).parent.mkdir(parents=True, exist_ok=True)
+        (root / key).touch()
+    few = [*held, "day=1", "*.csv", "../a [store]/empty.csv"]
+    absent = [f"{folder}{n}" for folder in [*folders, "gone/", "empty.csv/"] for n in range(100)]
+
+    def located(keys):
+        return bag(folder_store(spark, str(root))(frame(spark, "object_key string", zip(keys))))
+
+    assert located(few) == located(few + absent) == bag((key, f"file:{root}/{key}") for key in held)
+
+
 def test_a_large_arriving_file_takes_several_tasks(spark, tmp_path, warehouse, run, monkeypatch):
     inbox, tasks = tmp_path / "inbox", []
     inbox.mkdir()
