@@ -49,7 +49,8 @@ def track_hourly_plays(spark: SparkSession, args: Namespace) -> None:
 def track_distinct_hits(spark: SparkSession, args: Namespace) -> None:
     """Append each distinct hit among the arriving raw hits once."""
     table = dedupe.distinct_hits_table(spark, args.table)
-    dedupe.pass_hits_once(_raw_hits(spark, args), table, _run(args)).awaitTermination()
+    hits = _raw_hits(spark, args, dedupe.bytes_per_batch(spark))
+    dedupe.pass_hits_once(hits, table, _run(args)).awaitTermination()
 
 
 def track_new_videos(spark: SparkSession, args: Namespace) -> None:
@@ -146,7 +147,9 @@ def _run(args: Namespace) -> StreamRun:
     return StreamRun(args.checkpoint, args.interval)
 
 
-def _raw_hits(spark: SparkSession, args: Namespace) -> DataFrame:
+def _raw_hits(
+    spark: SparkSession, args: Namespace, bytes_per_batch: int | None = None
+) -> DataFrame:
     if args.format == "csv":
-        return stream_hit_files(spark, args.inbox)
-    return stream_table(spark, args.inbox, RAW_HITS)
+        return stream_hit_files(spark, args.inbox, bytes_per_batch)
+    return stream_table(spark, args.inbox, RAW_HITS, bytes_per_batch)

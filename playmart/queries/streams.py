@@ -131,7 +131,10 @@ def stream_dedupe_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     hits = TableFeed(Dataset(spark, data_dir)["raw_hits"])
     table = dedupe.distinct_hits_table(spark, scratch_path(spark, "distinct-hits"))
-    replay([hits], lambda run: dedupe.pass_hits_once(hits.stream(), table, run))
+    replay(
+        [hits],
+        lambda run: dedupe.pass_hits_once(hits.stream(dedupe.bytes_per_batch(spark)), table, run),
+    )
     return table.read()
 
 

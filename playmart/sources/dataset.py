@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from playmart import schemas
@@ -31,9 +32,21 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(schema.names)
 
 
-def stream_table(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
+def arrival_reader(spark: SparkSession, bytes_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of every file that arrives.
+
+    With ``bytes_per_batch`` it works off a backlog in micro-batches of up to that size, and not in
+    one. Files are not divided, so a larger file is a micro-batch by itself.
+    """
+    reader = spark.readStream.options(**EVERY_ARRIVAL)
+    return reader.option("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else reader
+
+
+def stream_table(
+    spark: SparkSession, inbox: str, schema: StructType, bytes_per_batch: int | None = None
+) -> DataFrame:
     """The rows of the Parquet files that arrive in ``inbox``, each file once."""
-    return spark.readStream.schema(schema).options(**EVERY_ARRIVAL).parquet(inbox)
+    return arrival_reader(spark, bytes_per_batch).schema(schema).parquet(inbox)
 
 
 @dataclass(frozen=True)

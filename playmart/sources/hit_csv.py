@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from playmart.operators.sizing import spread_if_small, task_count
 from playmart.schemas import HIT_FIELDS, TEXT, columns
-from playmart.sources.dataset import EVERY_ARRIVAL
+from playmart.sources.dataset import arrival_reader
 from playmart.sources.files import escaped, sent_at_once
 from playmart.sources.large_csv import single_line_records, whole_record_pieces
 from playmart.sources.table import no_rows
@@ -106,13 +106,15 @@ def read_named_files(
     return read_hit_files(spark, [escaped(name) for name in names], options)
 
 
-def stream_hit_files(spark: SparkSession, inbox: str) -> DataFrame:
+def stream_hit_files(
+    spark: SparkSession, inbox: str, bytes_per_batch: int | None = None
+) -> DataFrame:
     """The hits of the files that arrive in ``inbox``, for a stream that keeps state.
 
     Each file must fit in a task's memory. Jobs without state read the names of the arriving files
     instead, and pass those to ``read_named_files``.
     """
-    bodies = spark.readStream.options(**EVERY_ARRIVAL).text(inbox, wholetext=True)
+    bodies = arrival_reader(spark, bytes_per_batch).text(inbox, wholetext=True)
     return parse_records(_records_of_pieces(_whole_files(bodies))).drop("record")
 
 

@@ -1,20 +1,41 @@
 """Passing each hit on once, however long after the first sighting its copies come."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.schemas import HIT_FIELDS
+from playmart.session import shuffle_partitions
 from playmart.sources.table import BY_BATCH, Table
 from playmart.streaming.runner import StreamRun, batch_id_of
 from playmart.warehouse import in_batch
 
+# In a task's hash tables, hits take some thirty times the space that they have in Parquet.
+_BYTES_PER_TASK = 16 * 1024 * 1024
+_STATE_SETTINGS = {
+    # Nearly every hit changes the state, so a restart would enter all logged hits a second time.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
+    # The state is as large as the output, and a restart needs only its last versions.
+    "spark.sql.streaming.minBatchesToRetain": "2",
+}
+
 
 def distinct_hits_table(spark: SparkSession, path: str) -> Table:
     """The table that ``pass_hits_once`` appends to, with a folder per micro-batch."""
     return Table(spark, path, HIT_FIELDS, BY_BATCH)
 
 
+def bytes_per_batch(spark: SparkSession) -> int:
+    """How much of a backlog a micro-batch of ``pass_hits_once`` should read.
+
+    Nearly all hits are distinct, so a task holds its whole share of a micro-batch in memory. The
+    session may have fewer cores than partitions or the reverse, and the fewer decide that share.
+    """
+    return _BYTES_PER_TASK * min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+
+
 def pass_hits_once(hits: DataFrame, table: Table, run: StreamRun) -> StreamingQuery:
     """Append each distinct raw ``date_time``, ``title`` and ``events`` to ``table`` once.
 
@@ -22,6 +43,8 @@ def pass_hits_once(hits: DataFrame, table: Table, run: StreamRun) -> StreamingQu
     the copies before the shuffle, so this keeps each hit's earliest and latest arrival instead. In
     a stream ``current_timestamp`` is the logged time of the micro-batch, also on replay, so the two
     are equal exactly in the micro-batch that first sees the hit.
+
+    Read ``hits`` with ``bytes_per_batch``, so that a task's memory does not grow with a backlog.
     """
     arrivals = (
         hits.withColumn("arrival", F.current_timestamp())
@@ -33,4 +56,4 @@ def pass_hits_once(hits: DataFrame, table: Table, run: StreamRun) -> StreamingQu
         batch_id = batch_id_of(seen, number)
         table.replace(in_batch(seen.where("is_new"), batch_id), [{"batch_id": batch_id}])
 
-    return run.start(arrivals, append)
+    return replace(run, defaults={**_STATE_SETTINGS, **run.defaults}).start(arrivals, append)

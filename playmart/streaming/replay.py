@@ -20,6 +20,10 @@ from playmart.sources.scratch import scratch_path
 from playmart.streaming.runner import StreamRun
 
 WAVES = 2
+# A micro-batch takes whole files, so their size must not grow with the table.
+_ROWS_PER_FILE = 100_000
+# With a file open for each wave, and one to spare, a task need not sort its rows by wave.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": str(WAVES + 1)}
 
 
 class TableFeed:
@@ -31,9 +35,9 @@ class TableFeed:
         self.inbox = scratch_path(self.spark, "inbox")
         self._waiting = scratch_path(self.spark, "waves")
 
-    def stream(self) -> DataFrame:
+    def stream(self, bytes_per_batch: int | None = None) -> DataFrame:
         """What arrives in the inbox, as a stream."""
-        return stream_table(self.spark, self.inbox, self.rows.schema)
+        return stream_table(self.spark, self.inbox, self.rows.schema, bytes_per_batch)
 
     def prepare(self) -> None:
         """Write the files of all waves in one pass. The first column's hash picks a row's wave."""
@@ -48,7 +52,8 @@ class TableFeed:
             files.move(self.spark, folder, f"{self.inbox}/{wave}")
 
     def _write(self, rows: DataFrame) -> None:
-        rows.write.partitionBy("wave").parquet(self._waiting)
+        writer = rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+        writer.partitionBy("wave").parquet(self._waiting)
 
 
 class HitFileFeed(TableFeed):
@@ -76,7 +81,8 @@ def replay(feeds: Sequence[TableFeed], start: Callable[[StreamRun], StreamingQue
     # Spark cannot adapt the partitions of a stream's state to its size, but here that is known.
     tasks = str(task_count(feeds[0].rows))
     defaults = {**FEW_LISTING_TASKS, "spark.sql.shuffle.partitions": tasks}
-    in_parallel(spark, [feed.prepare for feed in feeds])
+    with session_defaults(spark, _UNSORTED_WRITES):
+        in_parallel(spark, [feed.prepare for feed in feeds])
     run = StreamRun(scratch_path(spark, "checkpoint"))
     for wave in range(WAVES):
         for feed in feeds:

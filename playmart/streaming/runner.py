@@ -1,8 +1,8 @@
 """Starting a stream whose micro-batches are written by a function."""
 
 import threading
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,10 +32,13 @@ class StreamRun:
 
     With an ``interval`` such as ``"1 minute"`` it runs until stopped. Without one it works off what
     has arrived and ends; the next start on the same ``checkpoint`` goes on from there.
+
+    ``defaults`` are Spark settings for this stream alone, where the session leaves them open.
     """
 
     checkpoint: str
     interval: str | None = None
+    defaults: Mapping[str, str] = field(default_factory=dict, hash=False)
 
     def start(self, rows: DataFrame, write: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Call ``write`` with each micro-batch and its number; of aggregates, the changed rows.
@@ -50,7 +53,7 @@ class StreamRun:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").foreachBatch(write_in_scope)
         # A stream copies the session's settings as it starts.
-        with _starting, session_defaults(rows.sparkSession, _STATE_SETTINGS):
+        with _starting, session_defaults(rows.sparkSession, {**_STATE_SETTINGS, **self.defaults}):
             return writer.trigger(**trigger).option("checkpointLocation", self.checkpoint).start()
 
     def mirror(self, totals: DataFrame, table: Table, key: Sequence[str]) -> StreamingQuery:

@@ -3,6 +3,7 @@
 from datetime import timedelta
 from itertools import count
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -28,6 +29,7 @@ from tests.support import (
     sql_rows,
     stored_plays,
     write_parquet,
+    write_tables,
 )
 
 TIME = NOON.isoformat()
@@ -123,6 +125,21 @@ def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
     assert bag(table.read().select("title")) == bag(zip("abc"))
 
 
+def test_a_backlog_of_hits_is_passed_on_in_bounded_micro_batches(spark, tmp_path):
+    # Random titles do not compress, so these hits are several times what one task should hold.
+    random = Random(0)
+    titles = [random.randbytes(50).hex() for _ in range(500_000)]
+    hits = [(n, 1, None, title, "206") for n, title in enumerate(titles + titles[::10])]
+    folder = write_tables(tmp_path, raw_hits=hits)
+    with setting(spark, "spark.sql.shuffle.partitions", 1):
+        passed = streams.stream_dedupe_hits(spark, folder)
+
+    batches = passed.selectExpr("regexp_extract(input_file_name(), 'batch_id=([^/]+)') AS batch")
+    largest = max(row["count"] for row in batches.groupBy("batch").count().collect())
+    assert largest * len(titles[0]) <= 16 * 1024 * 1024
+    assert sorted(passed.toArrow()["title"].to_pylist()) == sorted(titles)
+
+
 def test_a_late_play_joins_two_bursts_across_months(spark, tmp_path, run):
     inbox, table = tmp_path / "inbox", bursts.bursts_table(spark, str(tmp_path / "table"))
     first, bridge, last, apart = (
