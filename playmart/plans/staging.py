@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 from playmart.functions.codes import lists_play, mentions_play
 from playmart.functions.times import day_first_time, hit_time, spaced_time
 from playmart.functions.titles import has_pieces, platform_of, site_of, video_of
-from playmart.schemas import MAX_TEXT_LENGTH, REJECTED_HITS
-from playmart.sources.scratch import scratch_scope, snapshot
+from playmart.schemas import HIT_FIELDS, MAX_TEXT_LENGTH, REJECTED_HITS
+from playmart.sources.scratch import scratch_scope, snapshot, split_snapshot
 from playmart.warehouse import MAIN_LANE, Warehouse, in_batch
 
+# The column in which ``judged_hits`` notes how a hit ends, and its values.
+OUTCOME = "staging_outcome"
+STAGED, REJECTED, FILTERED = _OUTCOMES = ("staged", "rejected", "filtered")
+
 _TRACE_COLUMNS = ("file_id", "line_no", "file_path")
 
 
@@ -122,7 +126,23 @@ def repaired_plays(hits: DataFrame, rules: StagingRules = DEFAULT_RULES) -> Data
 
 def parsed_once(hits: DataFrame) -> DataFrame:
     """Hits that are cheap to read repeatedly: those from CSV are stored, those of a table stay."""
-    return snapshot(hits) if _come_from_csv(hits) else hits
+    return snapshot(hits) if _come_from_csv(hits) and not _are_judged(hits) else hits
+
+
+def judged_hits(hits: DataFrame, rules: StagingRules = DEFAULT_RULES) -> DataFrame:
+    """The hits, stored by their ``OUTCOME``, for a job that both loads and counts them.
+
+    ``stage_batch``, given the same rules, reads only the rejected ones for the quarantine and only
+    the staged ones for the lane. Those that are filtered out keep their rows but not their texts.
+    """
+    outcome = (
+        F.when(is_staged(rules), STAGED)
+        .when(reject_reason(hits, rules).isNotNull(), REJECTED)
+        .otherwise(FILTERED)
+    )
+    texts = {name: F.when(F.col(OUTCOME) != FILTERED, F.col(name)) for name in HIT_FIELDS.names}
+    judged = hits.withColumn(OUTCOME, outcome).withColumns(texts)
+    return split_snapshot(judged, OUTCOME, len(_OUTCOMES))
 
 
 def stage_batch(
@@ -138,13 +158,14 @@ def stage_batch(
     """
     with warehouse.lane_lease(lane), scratch_scope(warehouse.spark):
         relevant = parsed_once(relevant_hits(hits, rules))
+        rejects = rejected_hits(_candidates(relevant, REJECTED), rules)
         # Rejects are few, so they are gathered rather than left in a tiny file per task.
-        quarantine(warehouse, rejected_hits(relevant, rules).hint("rebalance"), batch_id)
+        quarantine(warehouse, rejects.hint("rebalance"), batch_id)
         if rules.fail_on_rejects and warehouse.quarantine.has_rows([{"batch_id": batch_id}]):
             raise UnreadableHitsError(
                 f"Batch {batch_id} has unreadable hits; see {warehouse.quarantine.path}"
             )
-        replace_staging(warehouse, staged_plays(relevant, rules), lane)
+        replace_staging(warehouse, staged_plays(_candidates(relevant, STAGED), rules), lane)
 
 
 def replace_staging(warehouse: Warehouse, plays: DataFrame, lane: str = MAIN_LANE) -> None:
@@ -170,6 +191,15 @@ def _come_from_csv(hits: DataFrame) -> bool:
     return "corrupt_record" in hits.columns
 
 
+def _are_judged(hits: DataFrame) -> bool:
+    return OUTCOME in hits.columns
+
+
+def _candidates(hits: DataFrame, outcome: str) -> DataFrame:
+    """The hits that can end in ``outcome``, which are all of them until they have been judged."""
+    return hits.where(F.col(OUTCOME) == outcome) if _are_judged(hits) else hits
+
+
 def _trace(hits: DataFrame) -> list[str]:
     return [name for name in _TRACE_COLUMNS if name in hits.columns]
 

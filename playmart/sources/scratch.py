@@ -67,6 +67,19 @@ def snapshot(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def split_snapshot(rows: DataFrame, column: str, parts: int) -> DataFrame:
+    """A ``snapshot`` with a folder for each value of ``column``, which has up to ``parts`` values.
+
+    A filter on that column reads only the folders that it names.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, "snapshot")
+    # With a file open for each part, and one to spare, a task need not sort its rows by part.
+    with session_defaults(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(parts + 1)}):
+        rows.write.partitionBy(column).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def snapshot_outcome(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
     """The snapshot of what ``steps`` returns. The space that it used on the way is given back."""
     path = scratch_path(spark, "snapshot")

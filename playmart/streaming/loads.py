@@ -13,7 +13,14 @@ from pyspark.sql.streaming import StreamingQuery
 from playmart.functions.titles import video_of
 from playmart.operators.lookup import lookup
 from playmart.plans.load import Load
-from playmart.plans.staging import DEFAULT_RULES, StagingRules, is_staged
+from playmart.plans.staging import (
+    DEFAULT_RULES,
+    OUTCOME,
+    STAGED,
+    StagingRules,
+    is_staged,
+    judged_hits,
+)
 from playmart.schemas import FLAG, HIT_FIELDS, LONG, RAW_HITS, TEXT, TIME, columns
 from playmart.session import FEW_LISTING_TASKS, FEW_READING_TASKS, session_defaults
 from playmart.sources.arrivals import Store, plain_path
@@ -112,14 +119,13 @@ def load_objects_on_notice(
                 locations.replace(in_batch(keys.join(store(keys), "object_key", "left"), batch_id))
             found = locations.read().where(F.col("path").isNotNull())
             paths = [row.path for row in found.select("path").collect()]
-            hits = snapshot(read_named_files(spark, paths, options))
+            hits = judged_hits(read_named_files(spark, paths, options), rules)
         Load(warehouse, batch_id, rules, lane).from_hits(hits)
-        # As a generator each hit is judged once; a plain column would be worked out for each use.
-        judged = hits.withColumn("staged", F.explode(F.array(is_staged(rules))))
-        video = F.when(F.col("staged"), video_of(F.col("title")))
-        counts = judged.groupBy("file_path").agg(
+        staged = F.col(OUTCOME) == STAGED
+        video = F.when(staged, video_of(F.col("title")))
+        counts = hits.groupBy("file_path").agg(
             F.count("*").alias("records"),
-            F.count_if("staged").alias("fact_rows"),
+            F.count_if(staged).alias("fact_rows"),
             F.count_distinct(video).alias("videos"),
         )
         objects = found.drop("batch_id").withColumn("found", F.lit(True))

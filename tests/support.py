@@ -119,6 +119,17 @@ def jvm_calls(spark, work):
     return sum(calls)
 
 
+def rows_read(spark, work):
+    """Runs ``work`` and counts the rows that Spark reads from files meanwhile."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    work()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first, context.dagScheduler().nextStageId())
+    known = filter(spark.sparkContext.statusTracker().getStageInfo, stages)
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in known)
+
+
 @contextmanager
 def lost_shuffles(spark, losses=40, pause=0.2):
     """Keeps discarding all shuffle output, as if its executors were lost. A stage must rerun."""

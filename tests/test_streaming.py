@@ -25,6 +25,7 @@ from tests.support import (
     frame,
     jvm_calls,
     play,
+    rows_read,
     setting,
     sql_rows,
     stored_plays,
@@ -356,3 +357,26 @@ def test_one_more_row_rewrites_little_of_what_is_stored(spark, tmp_path, empty_d
     deliver(inbox, schema, rows[-1:])
     run(start)
     assert 0 < sum(size for file, size in stored().items() if file not in before) < len(rows) / 8
+
+
+def test_the_records_of_an_object_are_stored_once(spark, tmp_path, warehouse, run):
+    inbox, store = tmp_path / "inbox", tmp_path / "store"
+    store.mkdir()
+    # The unreadable records are made up for the test.
+    odd = [f"{TIME},a,206", f"{TIME},a,206", f"{TIME},Web|,206", f"{TIME},NULL,206", ",,", "cut"]
+    records = odd + [f"{TIME},no play,118"] * 5000
+    (store / "a.csv").write_text("\n".join(["header", *records]))
+    deliver(inbox, FILE_NOTICES, [(1, 1, NOON, "a.csv")] * 2)
+
+    def start(attempt):
+        notices = stream_table(spark, str(inbox), FILE_NOTICES)
+        objects = folder_store(spark, str(store))
+        return loads.load_objects_on_notice(notices, objects, warehouse, attempt)
+
+    assert rows_read(spark, lambda: run(start)) // len(records) == 1
+    ledger = [("a.csv", NOON, True, len(records), 3, 1)]
+    assert bag(loads.object_ledger(warehouse).read()) == bag(ledger)
+    assert stored_plays(warehouse, "video") == {("a",): 2, (None,): 1}
+    assert bag(warehouse.quarantine.read().select("corrupt_record", "reason")) == bag(
+        [(None, "title_null"), (None, "events_null"), ("cut", "corrupt_record")]
+    )
