@@ -150,15 +150,16 @@ def _keep_ledger(
     def load(batch: DataFrame, number: int) -> None:
         by_key = batch.where(F.col(key).isNotNull()).groupBy(key)
         announced = snapshot(by_key.agg(F.min("received_at").alias("first_notice_at")))
-        known = snapshot(lookup(ledger.scan(), announced, key, "left_semi"))
-        noted = known.withColumnRenamed("first_notice_at", "noted_at").join(announced, key)
-        entries = noted.where(F.col("first_notice_at") < F.col("noted_at")).select(known.columns)
-        new = announced.join(known, key, "left_anti")
+        recorded = ledger.scan()
+        noted = recorded.withColumnRenamed("first_notice_at", "noted_at")
+        known = snapshot(lookup(noted, announced, key, "inner"))
+        entries = known.where(F.col("first_notice_at") < F.col("noted_at")).select(recorded.columns)
+        new = snapshot(announced.join(known, key, "left_anti"))
         if not new.isEmpty():
             batch_id = batch_id_of(batch, number)
             figures = load_new(new.select(key), batch_id)
             loaded = new.join(figures, key, "left").fillna(0).fillna(False)
-            entries = entries.union(in_batch(loaded, batch_id).select(known.columns))
+            entries = entries.union(in_batch(loaded, batch_id).select(recorded.columns))
         ledger.upsert(snapshot(entries), [key])
 
     return run.start(notices, load)
