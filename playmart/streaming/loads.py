@@ -13,14 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from playmart.functions.titles import video_of
 from playmart.operators.lookup import lookup
 from playmart.plans.load import Load
-from playmart.plans.staging import (
-    DEFAULT_RULES,
-    OUTCOME,
-    STAGED,
-    StagingRules,
-    is_staged,
-    judged_hits,
-)
+from playmart.plans.staging import DEFAULT_RULES, OUTCOME, STAGED, StagingRules, judged_hits
 from playmart.schemas import FLAG, HIT_FIELDS, LONG, RAW_HITS, TEXT, TIME, columns
 from playmart.session import FEW_LISTING_TASKS, FEW_READING_TASKS, session_defaults
 from playmart.sources.arrivals import Store, plain_path
@@ -82,9 +75,9 @@ def load_on_notice(
         # Hits that are plainly no plays are only counted, so their texts need not be shuffled.
         matters = F.col("events").isNull() | rules.has_play_code()
         texts = {name: F.when(matters, F.col(name)).otherwise("") for name in HIT_FIELDS.names}
-        lines = snapshot(hits.withColumns(texts).distinct())
+        lines = judged_hits(hits.withColumns(texts).distinct(), rules)
         Load(warehouse, batch_id, rules, lane).from_hits(lines)
-        plays = F.count_if(is_staged(rules)).alias("fact_rows")
+        plays = F.count_if(F.col(OUTCOME) == STAGED).alias("fact_rows")
         return lines.groupBy("file_id").agg(F.count("*").alias("lines"), plays)
 
     return _keep_ledger(notices, file_ledger(warehouse), run, load_new)

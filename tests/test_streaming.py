@@ -220,6 +220,27 @@ def test_each_announced_file_is_loaded_once(spark, tmp_path, warehouse, run):
     assert stored_plays(warehouse, "video") == {("read twice",): 1, ("c",): 1}
 
 
+def test_lines_that_are_no_plays_are_read_again_only_to_be_counted(spark, tmp_path, warehouse, run):
+    inbox, hits = tmp_path / "inbox", tmp_path / "hits"
+    # The unreadable hits are made up for the test.
+    odd = [(TIME, "a", "206"), (TIME, "Web|", "206"), ("never", "b", "206"), (TIME, None, "206")]
+    lines = [*odd, (None, None, None), *[(TIME, "no play", "118")] * 5000]
+    rows = [(1, line, *hit) for line, hit in enumerate(lines)]
+    deliver(hits, RAW_HITS, rows + rows[:9])
+    deliver(inbox, FILE_NOTICES, [(1, 1, NOON, ""), (2, None, NOON, "")])
+
+    def start(attempt):
+        notices = stream_table(spark, str(inbox), FILE_NOTICES)
+        return loads.load_on_notice(notices, str(hits), warehouse, attempt)
+
+    assert rows_read(spark, lambda: run(start)) // len(lines) == 2
+    assert bag(loads.file_ledger(warehouse).read()) == bag([(1, NOON, len(lines), 2)])
+    assert stored_plays(warehouse, "video") == {("a",): 1, (None,): 1}
+    assert bag(warehouse.quarantine.read().select("line_no", "date_time", "reason")) == bag(
+        [(2, "never", "date_time_invalid"), (3, TIME, "title_null"), (4, None, "events_null")]
+    )
+
+
 def test_each_announced_object_is_loaded_once(spark, tmp_path, warehouse, run):
     inbox, store, odd_key = tmp_path / "inbox", tmp_path / "store", "day 1/[a+b]%41.csv"
     (store / "day 1").mkdir(parents=True)
