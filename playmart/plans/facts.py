Reuse a load's deltas when its facts look up their keys

Symptom: stream_notice_load scanned each staged batch nine times, like any load into large dimensions.
Evidence: Three of the scans gathered the batch's days, times and videos, which the dimension step had just stored as deltas; those steps read 5,768,423 rows.
Fix: A load hands its deltas to the fact step. Backfills and step-by-step loads have no deltas that they can rely on, and read the batch as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 807 -> 679 s, shuffle 2.16 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 2.40 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 336 -> 369 MB; at 6 GB of input CPU 5652 -> 4401 s, shuffle 15.55 -> 14.64 GB, spill 7.87 -> 7.87 GB, read 26.59 -> 17.06 GB, longest task 40 -> 39 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 690 -> 872 s, shuffle 2.23 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 3.78 -> 2.37 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -1,5 +1,7 @@
 """From staged plays to fact rows, and from fact rows back to readable names."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,17 +15,26 @@ from playmart.sources.scratch import scratch_scope, snapshot
 from playmart.sources.table import Partition
 from playmart.warehouse import Warehouse, in_batch
 
+# For some dimensions, a stored table with one row for each distinct value of a staged batch.
+Deltas = Mapping[Dimension, DataFrame]
+
 
-def append_facts(warehouse: Warehouse, staged: DataFrame, batch_id: str) -> None:
+def append_facts(
+    warehouse: Warehouse, staged: DataFrame, batch_id: str, deltas: Deltas | None = None
+) -> None:
     """Add a staged batch to the fact table.
 
     The rows go into folders of the batch's own, so another attempt under the same id replaces them,
     archived or not, instead of doubling them. A batch recorded as finished is left as it is.
+    Pass the batch's ``deltas`` if they are at hand, and its values are not gathered a second time.
     """
+    deltas = deltas or {}
     with warehouse.star_lease(), scratch_scope(warehouse.spark):
         if not warehouse.is_finished(batch_id):
-            members = {dim: warehouse.members_near(dim, staged) for dim in DIMENSIONS}
-            rows = in_batch(fact_rows(staged, members), batch_id)
+            members = {
+                dim: warehouse.members_near(dim, deltas.get(dim, staged)) for dim in DIMENSIONS
+            }
+            rows = in_batch(fact_rows(staged, members, deltas), batch_id)
             warehouse.facts.replace(rows, [{"batch_id": batch_id}])
             warehouse.archive.truncate({"batch_id": batch_id})
 
@@ -60,15 +71,17 @@ def unarchived_months(warehouse: Warehouse, plays: DataFrame) -> list[Partition]
     return months
 
 
-def fact_rows(staged: DataFrame, members: Members) -> DataFrame:
+def fact_rows(staged: DataFrame, members: Members, deltas: Deltas | None = None) -> DataFrame:
     """Swap the staged values for the keys of the dimensions as they stand.
 
     A value that no member holds, or null, gives a null key and keeps its row. A value that several
     members hold gives a row for each of them.
     """
-    rows = _look_up_times(staged.select([dim.value for dim in members]), members[DIM_DATE])
+    deltas = deltas or {}
+    rows = staged.select([dim.value for dim in members])
+    rows = _look_up_times(rows, members[DIM_DATE], deltas.get(DIM_DATE, rows))
     for dimension in NAMED_DIMENSIONS:
-        in_use = _members_in_use(staged, members[dimension], dimension)
+        in_use = _members_in_use(staged, members[dimension], dimension, deltas.get(dimension))
         rows = lookup(rows, in_use, dimension.value, traffic=staged).drop(dimension.value)
     return rows.select(FACT_PLAYS.names)
 
@@ -82,16 +95,17 @@ def with_names(facts: DataFrame, members: Members) -> DataFrame:
     return rows
 
 
-def _look_up_times(rows: DataFrame, dates: DataFrame) -> DataFrame:
+def _look_up_times(rows: DataFrame, dates: DataFrame, times: DataFrame) -> DataFrame:
     """The rows with their time as the date dimension has it: not at all, once or repeatedly.
 
     A time that is held once comes out as it went in. So if the dimension is too large to broadcast,
     the rows are joined only to the exceptions, which are few once the dimension has been loaded.
+    They are sought among ``times``, which holds each time of the rows at least once.
     """
     if fits_broadcast(dates):
         listed, held_if_unlisted = dates.withColumn("held", F.lit(True)), False
     else:
-        listed, held_if_unlisted = _irregular_times(rows, dates), True
+        listed, held_if_unlisted = _irregular_times(times, dates), True
     is_held = F.coalesce("held", F.lit(held_if_unlisted))
     matched = lookup(rows, listed, "date_time")
     return matched.withColumn("date_time", F.when(is_held, F.col("date_time"))).drop("held")
@@ -108,7 +122,9 @@ def _irregular_times(rows: DataFrame, dates: DataFrame) -> DataFrame:
     return snapshot(repeat_rows(irregular, "rows"))
 
 
-def _members_in_use(staged: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
+def _members_in_use(
+    staged: DataFrame, members: DataFrame, dimension: Dimension, delta: DataFrame | None
+) -> DataFrame:
     """A dimension's members; if they are many, only those whose value is in the batch.
 
     Videos accumulate for years while a batch uses few of them. That part often fits a broadcast
@@ -116,5 +132,5 @@ def _members_in_use(staged: DataFrame, members: DataFrame, dimension: Dimension)
     """
     if fits_broadcast(members):
         return members
-    values = snapshot(staged.select(dimension.value).distinct())
+    values = snapshot(staged.select(dimension.value).distinct()) if delta is None else delta
     return snapshot(lookup(members, values, dimension.value, "left_semi"))

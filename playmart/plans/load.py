@@ -35,7 +35,8 @@ from playmart.warehouse import MAIN_LANE, Warehouse, checked_name
 
 log = logging.getLogger(__name__)
 
-DimensionLoad = Callable[[Warehouse, Dimension, DataFrame], None]
+# Adds the members that a staged batch needs, and returns the batch's delta if it has stored one.
+DimensionLoad = Callable[[Warehouse, Dimension, DataFrame], DataFrame | None]
 
 
 @dataclass(frozen=True)
@@ -115,14 +116,13 @@ class Load:
     def _stage(self, hits: DataFrame) -> None:
         stage_batch(self.warehouse, hits, self.batch_id, self.rules, self.lane)
 
-    def _run(
-        self, stage: Callable[[], None] | None, extend: DimensionLoad = load_dimension
-    ) -> None:
-        warehouse = self.warehouse
+    def _run(self, stage: Callable[[], None] | None, extend: DimensionLoad | None = None) -> None:
+        warehouse, extend = self.warehouse, extend or _load_dimension_from_delta
 
-        def dimension_step(dimension: Dimension, staged: DataFrame) -> None:
-            extend(warehouse, dimension, staged)
+        def dimension_step(dimension: Dimension, staged: DataFrame) -> DataFrame | None:
+            delta = extend(warehouse, dimension, staged)
             self._wrote(dimension.table)
+            return delta
 
         with warehouse.batch_lease(self.batch_id), warehouse.lane_lease(self.lane):
             if warehouse.is_finished(self.batch_id):
@@ -133,8 +133,9 @@ class Load:
                 self._wrote("staged_hits")
             with warehouse.staged_batch(self.lane) as staged, warehouse.star_lease():
                 steps = [partial(dimension_step, dimension, staged) for dimension in DIMENSIONS]
-                in_parallel(warehouse.spark, steps)
-                append_facts(warehouse, staged, self.batch_id)
+                stored = zip(DIMENSIONS, in_parallel(warehouse.spark, steps), strict=True)
+                deltas = {dimension: delta for dimension, delta in stored if delta is not None}
+                append_facts(warehouse, staged, self.batch_id, deltas)
                 self._wrote("fact_plays")
                 # Writing a table has created it. This adds those that the batch had no rows for.
                 warehouse.initialize()
@@ -166,6 +167,13 @@ def _file_column(hits: DataFrame) -> str:
     return "file_id" if "file_id" in hits.columns else "file_path"
 
 
+def _load_dimension_from_delta(
+    warehouse: Warehouse, dimension: Dimension, staged: DataFrame
+) -> DataFrame:
+    load_dimension(warehouse, dimension, staged)
+    return warehouse.deltas[dimension].read()
+
+
 def _load_dimension_by_first_day(
     warehouse: Warehouse, dimension: Dimension, staged: DataFrame
 ) -> None:

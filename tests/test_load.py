@@ -11,12 +11,16 @@ from playmart.plans.load import Load
 from playmart.queries.loads import ADDED_PLAYS_SQL, star_load_incremental
 from playmart.schemas import DIM_VIDEO
 from tests.support import (
+    NOON,
     Stop,
+    at,
     bag,
     data_files,
+    fill,
     lost_shuffles,
     play,
     raw_hits,
+    rows_read,
     sql_rows,
     staged,
     stored_plays,
@@ -106,6 +110,30 @@ def test_a_backfill_gives_earlier_days_lower_ids(spark, warehouse):
     assert video_ids(warehouse) == [(1, "z"), (2, "b"), (3, "c"), (4, "a")]
 
 
+def test_the_facts_do_not_gather_the_values_of_a_batch_again(spark, warehouse, no_broadcast):
+    plays = staged(spark, *[play("a"), play("b")] * 2500)
+    read = rows_read(spark, lambda: Load(warehouse, "batch").from_plays(plays))
+    # Each dimension reads its column for its delta and for its hot keys. Then come the facts.
+    assert read // 5000 == 4 + 4 + 1
+    assert stored_plays(warehouse, "video") == {("a",): 2500, ("b",): 2500}
+
+
+def test_null_values_keep_their_rows_and_repeated_members_multiply(spark, warehouse, no_broadcast):
+    later = at("2024-04-01 00:00:00")
+    fill(warehouse, dim_date=[(NOON,), (NOON,)], dim_video=[(1, "a"), (2, "a"), (3, None)])
+    plays = [play("a"), play(None, later), play(None, later), play("b", None, None, None)]
+    Load(warehouse, "batch").from_plays(staged(spark, *plays))
+    # The null platform and the null site sort first, so they become the members with id 1.
+    expected = [(NOON, 2, 2, 1), (NOON, 2, 2, 2), (later, 2, 2, None)] * 2 + [(None, None, None, 4)]
+    assert bag(warehouse.facts.read()) == bag(expected)
+
+
+def test_a_backfill_ignores_the_deltas_of_an_earlier_batch(spark, warehouse, no_broadcast):
+    warehouse.deltas[DIM_VIDEO].replace(staged(spark, play("earlier")))
+    Load(warehouse, "archive").from_archive(raw_hits(spark, (TIME, "a", "206")))
+    assert stored_plays(warehouse, "video") == {("a",): 1}
+
+
 def test_a_refused_file_is_set_aside_whole(spark, warehouse):
     clean = raw_hits(spark, (TIME, "a", "206"), ("never", "no play", "118"), file_id=1)
     dirty = raw_hits(spark, (TIME, "b", "206"), (TIME, None, "206"), (TIME, "c", "1"), file_id=2)
