@@ -9,8 +9,8 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -52,7 +52,13 @@ def spot_signatures(text: Column | str, settings: SpotSettings = SpotSettings())
     a text without a single spot every word is an anchor, so that such texts are not all alike. Only
     a null or wordless text has no signature.
     """
-    return map_texts(partial(_signatures, settings=settings), text, "array<long>")
+    per_block = partial(
+        _signatures,
+        settings=settings,
+        anchor_words=_hashed(settings.anchors),
+        skipped_words=_hashed(settings.anchors, settings.function_words),
+    )
+    return map_texts(per_block, text, "array<long>")
 
 
 def resemblance(left: Column | str, right: Column | str) -> Column:
@@ -61,17 +67,19 @@ def resemblance(left: Column | str, right: Column | str) -> Column:
     return F.coalesce(F.try_divide(F.size(left) + F.size(right) - union, union), F.lit(1.0))
 
 
-def _signatures(texts: pa.Array, settings: SpotSettings) -> pa.Array:
+def _signatures(
+    texts: pa.Array, settings: SpotSettings, anchor_words: pa.Array, skipped_words: pa.Array
+) -> pa.Array:
     words = Words.of_prose(texts)
     hashes = words.hashes()
-    is_anchor = _among(hashes, settings.anchors)
-    content = np.flatnonzero(~is_anchor & ~_among(hashes, settings.function_words))
+    is_skipped = _among(hashes, skipped_words)
+    skipped, content = np.flatnonzero(is_skipped), np.flatnonzero(~is_skipped)
     content_ends = np.searchsorted(content, words.bounds[1:])
 
     def first_links(spots: np.ndarray) -> np.ndarray:
         return np.searchsorted(content, spots, side="right") + settings.spot_distance - 1
 
-    anchors = np.flatnonzero(is_anchor)
+    anchors = skipped[_among(hashes[skipped], anchor_words)]
     anchors = anchors[first_links(anchors) < content_ends[words.owners(anchors)]]
     bare = np.diff(np.searchsorted(anchors, words.bounds)) == 0
     spots = np.append(anchors, ranges(words.bounds[:-1][bare], np.diff(words.bounds)[bare]))
@@ -90,5 +98,9 @@ def _signatures(texts: pa.Array, settings: SpotSettings) -> pa.Array:
     return ragged(bounds, (keys + repeats).view(np.int64))
 
 
-def _among(hashes: np.ndarray, listed: str) -> np.ndarray:
-    return pd.Index(hashes).isin(Words.of_prose(pa.array([listed])).hashes())
+def _hashed(*lists: str) -> pa.Array:
+    return pa.array(Words.of_prose(pa.array(lists)).hashes())
+
+
+def _among(hashes: np.ndarray, listed: pa.Array) -> np.ndarray:
+    return pc.is_in(pa.array(hashes), listed).to_numpy(zero_copy_only=False)

@@ -4,11 +4,15 @@ import random
 import re
 from collections import Counter
 from itertools import islice
+from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 
+from playmart.llm import spotsigs
 from playmart.llm.spot_matching import match_fingerprints
 from playmart.llm.spotsigs import SpotSettings, resemblance, spot_signatures
+from playmart.llm.texts import Words
 from tests.llm.corpus import documents, groups_of, odd_rows, prose, smallest_ids, with_clashes
 from tests.support import bag, frame
 
@@ -56,6 +60,16 @@ def test_a_menu_before_the_prose_changes_nothing(spark):
     assert docs.select(spot_signatures("text")).distinct().count() == 1
 
 
+@pytest.mark.parametrize("settings, spots", [(SpotSettings(), 1), (SpotSettings("", ""), 4)])
+def test_the_word_lists_are_not_split_again_for_each_block(monkeypatch, settings, spots):
+    monkeypatch.setattr(spotsigs, "map_texts", lambda per_block, text, kind: per_block)
+    per_block = spot_signatures("text", settings)
+    with patch.object(Words, "of_prose", wraps=Words.of_prose) as split:
+        found = [per_block(pa.array([text])) for text in ("The house of cards", "", "?!")]
+    assert split.call_count == 3
+    assert [len(block[0]) for block in found] == [spots, 0, 0]
+
+
 @pytest.mark.parametrize("threshold", [0.8, 0.5])
 def test_classes_equal_those_of_all_pairs(spark, threshold):
     rng, texts = random.Random(3), []
